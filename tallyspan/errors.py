@@ -1,0 +1,12 @@
+"""Errors that the library raises, and the argument check that most operators share."""
+
+
+class MalformedInputError(ValueError):
+    """An input row was rejected while running in strict mode."""
+
+
+def require_positive(**arguments: float) -> None:
+    """Raise ``ValueError`` for the first of the named arguments that is not above zero."""
+    for name, value in arguments.items():
+        if not value > 0:
+            raise ValueError(f"{name} must be positive, got {value}")

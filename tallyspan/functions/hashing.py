@@ -1,0 +1,26 @@
+"""Seeded pseudo-random values derived from row keys.
+
+A hash of the key, unlike ``rand()``, is the same for any partitioning and after any task retry.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyspan.functions.columns import ColumnOrName, as_column
+
+DEFAULT_SEED = 1211142
+
+
+def draw_order(key: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
+    """A random order that any SQL engine can reproduce: the MD5 of ``'<seed>:<key>'``."""
+    return F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
+
+
+def random_bucket(n_buckets: Column | int, *keys: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
+    """A uniformly random bucket from 0 to ``n_buckets - 1``."""
+    return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(n_buckets))
+
+
+def random_fraction(*keys: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
+    """A uniformly random double in [0, 1)."""
+    return random_bucket(2**53, *keys, seed=seed) / float(2**53)

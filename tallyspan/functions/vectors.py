@@ -1,0 +1,52 @@
+"""Expressions over vectors held as ``array<double>``."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyspan.functions.columns import ColumnOrName, as_column
+
+
+def is_finite(number: ColumnOrName) -> Column:
+    """False for NaN and the infinities; Spark orders NaN above infinity."""
+    return F.abs(number) < math.inf
+
+
+def all_finite(vec: ColumnOrName) -> Column:
+    """True if the vector has coordinates and none is null, NaN or infinite. Never null."""
+    # array_contains is null, not false, when the array holds a null.
+    finite = (
+        ~F.array_contains(vec, math.nan)
+        & (F.array_min(vec) > -math.inf)
+        & (F.array_max(vec) < math.inf)
+    )
+    return F.coalesce(finite, F.lit(False))
+
+
+def is_point(vec: ColumnOrName, dimension: int) -> Column:
+    """True if the vector is exactly ``dimension`` finite numbers."""
+    return (F.size(vec) == dimension) & all_finite(vec)
+
+
+def vector_status(vec: ColumnOrName, dimension: int) -> Column:
+    """``'ok'``, or the first reason why the vector is not a point."""
+    vec = as_column(vec)
+    return (
+        F.when(vec.isNull(), "missing")
+        .when(F.size(vec) != dimension, "wrong_dimension")
+        .when(all_finite(vec), "ok")
+        .when(F.sort_array(vec)[0].isNull(), "null_coordinate")
+        .otherwise("not_finite")
+    )
+
+
+def sq_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Squared Euclidean distance, summed from the first coordinate to the last."""
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Euclidean distance."""
+    return F.sqrt(sq_distance(a, b))

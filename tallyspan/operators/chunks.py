@@ -1,0 +1,163 @@
+"""Run vectorised Python over bounded pieces of a DataFrame.
+
+A *kernel* takes an Arrow table whose rows share their ``keys``, and yields mappings from output
+column names to arrays. The keys are put in front of its output.
+
+A *reducer* takes such a table and returns a smaller one with the same columns. It is applied
+again to unions of its own results, as the combiner of an aggregate is.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyspan.settings import CHUNK_BYTES
+
+Keys = Sequence[str]
+Columns = Mapping[str, Any] | pa.Table
+Kernel = Callable[[pa.Table], Iterable[Columns]]
+Reducer = Callable[[pa.Table], pa.Table]
+
+# Task results are merged in this many lanes first, which caps what the last merge receives.
+MERGE_LANES = 512
+
+
+class KernelOutput:
+    """The schema of a kernel's output, and the conversion of that output to Arrow."""
+
+    def __init__(self, df: DataFrame, keys: Keys, columns: str | StructType):
+        if isinstance(columns, str):
+            columns = StructType.fromDDL(columns)
+        self.schema = StructType([*(df.schema[key] for key in keys), *columns]).toNullable()
+        self._arrow_schema = to_arrow_schema(self.schema)
+        self._keys = list(keys)
+        self._fields = list(self._arrow_schema)[len(keys) :]
+
+    def batch(self, group: pa.Table, columns: Columns) -> pa.RecordBatch:
+        """One result of a kernel, led by the keys of the group that it came from."""
+        arrays = [_to_arrow(columns[field.name], field.type) for field in self._fields]
+        keys = [pa.repeat(group[key][0], len(arrays[0])) for key in self._keys]
+        return pa.RecordBatch.from_arrays(keys + arrays, schema=self._arrow_schema)
+
+
+def map_chunks(df: DataFrame, keys: Keys, kernel: Kernel, columns: str | StructType) -> DataFrame:
+    """Apply a kernel to the rows where they lie. No shuffle: a set may come in many pieces."""
+    output = KernelOutput(df, keys, columns)
+    chunk_bytes = CHUNK_BYTES.get(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_bytes):
+            for group in split_by_key(chunk, keys):
+                yield from (output.batch(group, result) for result in kernel(group))
+
+    return df.mapInArrow(run, output.schema)
+
+
+def map_groups(df: DataFrame, keys: Keys, kernel: Kernel, columns: str | StructType) -> DataFrame:
+    """Apply a kernel to whole sets. The caller must have bounded their size."""
+    output = KernelOutput(df, keys, columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        yield from (output.batch(group, result) for result in kernel(group))
+
+    return df.groupBy(*keys).applyInArrow(run, output.schema)
+
+
+def thin(df: DataFrame, keys: Keys, reducer: Reducer) -> DataFrame:
+    """Reduce each task's share of every set, without a shuffle."""
+    output = KernelOutput(df, (), df.schema)
+    chunk_bytes = CHUNK_BYTES.get(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in _chunks(batches, chunk_bytes):
+            groups = split_by_key(concat(*held, chunk), keys)
+            kept = concat(*map(reducer, groups)).combine_chunks()
+            held = [kept]
+            if kept.nbytes > chunk_bytes // 2:
+                yield output.batch(kept, held.pop())
+        yield from (output.batch(kept, kept) for kept in held)
+
+    return df.mapInArrow(run, output.schema)
+
+
+def merge_summaries(summaries: DataFrame, keys: Keys, reducer: Reducer) -> DataFrame:
+    """Merge the tasks' partial results into one per set. The reducer's result must be bounded."""
+    output = KernelOutput(summaries, (), summaries.schema)
+    names = summaries.columns
+    chunk_bytes = CHUNK_BYTES.get(summaries.sparkSession)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in _chunks(batches, chunk_bytes):
+            held = [reducer(concat(*held, chunk.select(names)))]
+        yield from (output.batch(kept, kept) for kept in held)
+
+    lanes = summaries.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+    merged = lanes.groupBy(*keys, "_lane").applyInArrow(fold, output.schema)
+    return merged.groupBy(*keys).applyInArrow(fold, output.schema)
+
+
+def summarize(df: DataFrame, keys: Keys, reducer: Reducer) -> DataFrame:
+    """Reduce every set to one bounded summary in one pass. Only summaries are shuffled."""
+    return merge_summaries(thin(df, keys, reducer), keys, reducer)
+
+
+def split_by_key(rows: pa.Table, keys: Keys) -> list[pa.Table]:
+    """Divide an Arrow table by its keys, keeping the order of rows within each part."""
+    if not rows.num_rows:
+        return []
+    if not keys:
+        return [rows]
+    codes = [
+        pc.dictionary_encode(rows[key].combine_chunks(), null_encoding="encode").indices.to_numpy()
+        for key in keys
+    ]
+    order = np.lexsort(codes)
+    changes = np.flatnonzero(np.any([np.diff(code[order]) for code in codes], axis=0))
+    rows = rows.take(order)
+    return [rows[start:stop] for start, stop in pairwise([0, *(changes + 1), len(order)])]
+
+
+def concat(*tables: pa.Table) -> pa.Table:
+    """Stack Arrow tables. Columns that some of them lack are null there."""
+    return pa.concat_tables(tables, promote_options="permissive")
+
+
+def with_columns(rows: pa.Table, **columns: Any) -> pa.Table:
+    """Add or replace columns of an Arrow table."""
+    for name, values in columns.items():
+        if name in rows.column_names:
+            rows = rows.drop_columns(name)
+        rows = rows.append_column(name, _to_arrow(values))
+    return rows
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    buffered, size = [], 0
+    for batch in batches:
+        buffered.append(batch)
+        size += batch.nbytes
+        if size >= chunk_bytes:
+            yield pa.Table.from_batches(buffered)
+            buffered, size = [], 0
+    if buffered:
+        yield pa.Table.from_batches(buffered)
+
+
+def _to_arrow(values: Any, data_type: pa.DataType | None = None) -> pa.Array:
+    if isinstance(values, pa.ChunkedArray):
+        return values.combine_chunks()
+    if isinstance(values, np.ndarray) and values.ndim == 2:
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, values.ravel())
+    return pa.array(values, data_type)

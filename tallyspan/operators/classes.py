@@ -1,0 +1,78 @@
+"""Class counts over labelled items ``(item_id, label)``.
+
+No label is reserved. Labels compare exactly, and order by their UTF-16 units.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyspan.functions.text import frequency_order, utf16_order
+from tallyspan.operators.chunks import Keys
+from tallyspan.operators.partitioning import bucket_by_id, deal
+from tallyspan.operators.ranking import with_rank
+
+
+def class_count(items: DataFrame, keys: Keys = ()) -> DataFrame:
+    """``(keys, label, cnt)``: the items of each class."""
+    return items.groupBy(*keys, "label").agg(F.expr("count(*) AS cnt"))
+
+
+def merge_counts(partials: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Sum partial class counts into ``(keys, label, cnt)``."""
+    return partials.groupBy(*keys, "label").agg(F.expr("sum(cnt) AS cnt"))
+
+
+def class_count_bucketed(items: DataFrame, n_buckets: int) -> DataFrame:
+    """``(label, cnt)``, counted per bucket of ids first and then overall."""
+    return merge_counts(class_count(bucket_by_id(items, n_buckets), ["bucket"]))
+
+
+def class_count_by_partition(items: DataFrame, n_partitions: int) -> DataFrame:
+    """``(label, cnt)``, counted per evenly filled partition first. The ids are never read."""
+    return merge_counts(class_count(deal(items, n_partitions), ["partition_no"]))
+
+
+def bucket_breakdown(items: DataFrame, n_buckets: int) -> DataFrame:
+    """Class counts per bucket of ids, beside the bucket's size and the class's total."""
+    counts = class_count(bucket_by_id(items, n_buckets), ["bucket"])
+    sizes = counts.groupBy("bucket").agg(F.expr("sum(cnt) AS bucket_size"))
+    # A label has at most one row per bucket, so its window is small. A bucket's would not be.
+    label_total = F.sum("cnt").over(Window.partitionBy("label"))
+    return counts.join(sizes, "bucket").withColumn("label_total", label_total)
+
+
+def filter_key(counts: DataFrame, label: str, keep: bool) -> DataFrame:
+    """Keep only, or drop, one label of a frequency table."""
+    matches = F.col("label").eqNullSafe(label)
+    return counts.where(matches if keep else ~matches)
+
+
+def sort_counts(counts: DataFrame) -> DataFrame:
+    """A frequency table in ascending order of its labels."""
+    return counts.orderBy(utf16_order("label"))
+
+
+def rank_labels(counts: DataFrame) -> DataFrame:
+    """Add to a frequency table ``pos``, the label's place in ascending order, from 1."""
+    return with_rank(counts, [utf16_order("label")], "cnt").drop("running")
+
+
+def most_frequent_class(counts: DataFrame) -> DataFrame:
+    """The row of a frequency table with the largest count; a tie goes to the first label."""
+    return counts.orderBy(F.desc("cnt"), utf16_order("label")).limit(1)
+
+
+def top_class_per_group(counts: DataFrame, keys: Keys) -> DataFrame:
+    """Sum up ``(keys, label, cnt)`` per set.
+
+    Returns ``n_items`` and ``n_unlabelled``, the items with and without a label; ``n_labels``;
+    and ``top_label`` with ``top_cnt``, which are null and 0 where no item has a label.
+    """
+    top = F.min(frequency_order("label", "cnt"))
+    return counts.groupBy(*keys).agg(
+        F.expr("sum(IF(label IS NULL, 0, cnt)) AS n_items"),
+        F.expr("sum(IF(label IS NULL, cnt, 0)) AS n_unlabelled"),
+        F.expr("count(label) AS n_labels"),
+        top["text"].alias("top_label"),
+        F.coalesce(top["cnt"], F.lit(0)).alias("top_cnt"),
+    )

@@ -1,0 +1,111 @@
+"""Placing rows in buckets and partitions, and measuring how evenly they lie."""
+
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspan.errors import require_positive
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with ``n_rows``."""
+    return df.agg(F.count("*").alias("n_rows"))
+
+
+def bucket_by_id(df: DataFrame, n_buckets: int, id_column: str = "item_id") -> DataFrame:
+    """Add ``bucket``, the id modulo ``n_buckets``. It is not negative even where the id is."""
+    require_positive(n_buckets=n_buckets)
+    return df.withColumn("bucket", F.pmod(id_column, F.lit(n_buckets)))
+
+
+def rebalance(df: DataFrame, n_partitions: int, persist: bool = False) -> DataFrame:
+    """Shuffle the rows evenly over ``n_partitions``, whatever their keys."""
+    require_positive(n_partitions=n_partitions)
+    balanced = df.repartition(n_partitions)
+    return balanced.persist() if persist else balanced
+
+
+def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance a scan that has too few splits to use the cluster; leave a large one alone."""
+    if min_partitions is None:
+        min_partitions = scan.sparkSession.sparkContext.defaultParallelism
+    require_positive(min_partitions=min_partitions)
+    return scan if scan.rdd.getNumPartitions() >= min_partitions else scan.repartition(min_partitions)
+
+
+def deal(df: DataFrame, n_partitions: int) -> DataFrame:
+    """Add ``partition_no``, dealing the rows out evenly without moving them.
+
+    Every ``n_partitions`` consecutive rows of a task get one number each. Each such hand starts
+    at a random number, so that a pattern in the input cannot favour a partition.
+    """
+    require_positive(n_partitions=n_partitions)
+    start = f"pmod(xxhash64(_place DIV {n_partitions}), {n_partitions})"
+    return (
+        df.withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("partition_no", F.expr(f"(_place + {start}) % {n_partitions}"))
+        .drop("_place")
+    )
+
+
+def with_partition_no(df: DataFrame) -> DataFrame:
+    """Add ``partition_no``, the physical partition that holds the row."""
+    return df.withColumn("partition_no", F.spark_partition_id().cast("long"))
+
+
+def max_partition_size(df: DataFrame) -> DataFrame:
+    """One row with ``max_partition_size``, the rows in the fullest physical partition."""
+    sizes = with_partition_no(df).groupBy("partition_no").count()
+    return sizes.selectExpr("coalesce(max(count), 0) AS max_partition_size")
+
+
+def partition_sizes(placed: DataFrame, n_partitions: int) -> DataFrame:
+    """``(partition_no, n_rows, total_rows)`` for every partition number, used or not."""
+    unused = placed.sparkSession.range(n_partitions, numPartitions=1)
+    sizes = (
+        placed.selectExpr("partition_no", "1 AS n_rows")
+        .union(unused.selectExpr("id", "0"))
+        .groupBy("partition_no")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    return sizes.withColumn("total_rows", sizes.agg(F.sum("n_rows")).scalar())
+
+
+def bucket_skew(df: DataFrame, key_names: Sequence[str], bucket_counts: Sequence[int]) -> DataFrame:
+    """Try ``key mod n_buckets`` for every key and bucket count, in one scan.
+
+    One row per combination: the rows placed (null keys are not), the buckets used, the size and
+    number of the fullest, and ``skew``, that size relative to an even share.
+    """
+    for n_buckets in bucket_counts:
+        require_positive(n_buckets=n_buckets)
+    trials = list(product(key_names, bucket_counts))
+    buckets = F.array(*(F.pmod(F.col(key).cast("long"), F.lit(n)) for key, n in trials))
+    sizes = (
+        df.select(F.posexplode(buckets).alias("trial", "bucket"))
+        .where("bucket IS NOT NULL")
+        .groupBy("trial", "bucket")
+        .count()
+    )
+    every_trial = df.sparkSession.range(len(trials), numPartitions=1)
+    return (
+        sizes.union(every_trial.selectExpr("int(id)", "NULL", "0"))
+        .groupBy("trial")
+        .agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("count(bucket) AS n_used"),
+            F.expr("max(count) AS max_size"),
+            F.expr("min_by(bucket, struct(-count, bucket)) AS max_bucket"),
+        )
+        .select(
+            F.get(F.lit([key for key, _ in trials]), "trial").alias("key_name"),
+            F.get(F.lit([n for _, n in trials]), "trial").cast("long").alias("n_buckets"),
+            "n_rows",
+            "n_used",
+            "max_size",
+            "max_bucket",
+        )
+        .withColumn("skew", F.expr("try_divide(double(max_size) * n_buckets, n_rows)"))
+    )

@@ -1,0 +1,160 @@
+"""Statistics of the distinct words of documents ``(doc_id, line)``."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyspan.errors import require_positive
+from tallyspan.functions.text import utf16_length, utf16_order, words
+from tallyspan.operators.chunks import MERGE_LANES, Keys
+from tallyspan.operators.joins import SideTable
+from tallyspan.operators.words import word_count
+from tallyspan.session import checkpoint
+
+# 2**14 HyperLogLog registers give a standard error of 0.8%.
+SKETCH_PRECISION = 14
+
+
+def distinct_word_count(docs: DataFrame) -> DataFrame:
+    """One row with ``n_words``, the exact size of the vocabulary."""
+    return corpus_report(docs).select("n_words")
+
+
+def avg_word_length(docs: DataFrame) -> DataFrame:
+    """One row with the mean length of the distinct words, rounded down and exact."""
+    return corpus_report(docs).select("avg_len", "avg_len_exact")
+
+
+def corpus_report(docs: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Documents, tokens, vocabulary size and mean length of the distinct words, in one scan.
+
+    With keys there is a row per set, and ``n_own_words`` counts the words of no other set.
+    """
+    n_sets = F.count("*").over(Window.partitionBy("word")) if keys else F.lit(1)
+    counts = _counts_with_documents(docs, keys).withColumns(
+        {"n_sets": n_sets, "word_len": utf16_length("word")}
+    )
+    return counts.groupBy(*keys).agg(
+        F.expr("coalesce(sum(n_opened), 0) AS n_docs"),
+        F.expr("coalesce(sum(cnt), 0) AS n_tokens"),
+        F.expr("count(word) AS n_words"),
+        F.expr("count_if(word IS NOT NULL AND n_sets = 1) AS n_own_words"),
+        F.expr("try_divide(sum(word_len), count(word)) AS avg_len_exact"),
+        F.expr("sum(word_len) DIV nullif(count(word), 0) AS avg_len"),
+    )
+
+
+def length_histogram(docs: DataFrame) -> DataFrame:
+    """The distinct words and the occurrences of each word length."""
+    by_length = word_count(docs).groupBy(utf16_length("word").alias("word_len"))
+    return by_length.agg(F.expr("count(*) AS n_words"), F.expr("sum(cnt) AS n_tokens"))
+
+
+def growth_by_day(docs: DataFrame, day: str) -> DataFrame:
+    """Each day's documents, distinct words and new words, and the vocabulary size so far."""
+    is_new = F.col(day) == F.min(day).over(Window.partitionBy("word"))
+    daily = (
+        _counts_with_documents(docs.where(F.col(day).isNotNull()), [day])
+        .withColumn("is_new", is_new)
+        .groupBy(day)
+        .agg(
+            F.expr("sum(n_opened) AS n_docs"),
+            F.expr("count(word) AS n_words"),
+            F.expr("count_if(word IS NOT NULL AND is_new) AS n_new_words"),
+        )
+    )
+    # This window sees one row per calendar day, however large the corpus is.
+    return daily.withColumn("vocabulary_size", F.sum("n_new_words").over(Window.orderBy(day)))
+
+
+def profile_distances(docs: DataFrame, key: str) -> DataFrame:
+    """Euclidean distances between the word-share vectors of the non-null values of ``key``.
+
+    Returns ``(<key>_a, <key>_b, n_shared_words, dist)``. The vectors stay sparse: only shared
+    words are joined, each with at most one row per profile. What the unshared words add follows
+    from sums of squared counts, kept as decimals so that nothing is lost in the subtraction.
+    """
+    named = docs.select(F.col(key).alias("name"), "line").where("name IS NOT NULL")
+    counts = checkpoint(word_count(named, ["name"])).withColumn(
+        "square", F.expr("CAST(cnt AS DECIMAL(18)) * CAST(cnt AS DECIMAL(18))")
+    )
+    sums = [F.expr("double(sum(cnt)) AS total"), F.expr("sum(square) AS squares")]
+    totals = SideTable(counts.groupBy("name").agg(*sums), ["name"])
+    # A space is never a word. As a word of weight zero it links profiles that share no other.
+    link = totals.df.selectExpr("name", "' ' AS word", "0 AS cnt", "0 AS square")
+    profiles = totals.join_to(counts.unionByName(link)).withColumn("units", utf16_order("name"))
+    pairs = (
+        profiles.alias("a")
+        .join(profiles.hint("merge").alias("b"), F.expr("a.word = b.word AND a.units < b.units"))
+        .groupBy(F.col("a.name").alias(f"{key}_a"), F.col("b.name").alias(f"{key}_b"))
+    )
+    shared = "sum(pow(a.cnt / a.total - b.cnt / b.total, 2))"
+    unshared = "double(max({0}.squares) - sum({0}.square)) / pow(max({0}.total), 2)"
+    return pairs.agg(
+        F.expr("count_if(a.cnt > 0) AS n_shared_words"),
+        F.expr(f"sqrt({shared} + {unshared.format('a')} + {unshared.format('b')}) AS dist"),
+    )
+
+
+def estimate_vocabulary(docs: DataFrame, key: str) -> DataFrame:
+    """Estimate the vocabulary size for each value of ``key`` and overall, without shuffling words.
+
+    Returns ``(tier, <key>, n_tokens, approx_words)``; ``tier`` is the key's name or ``'all'``.
+    """
+    # Words are hashed because the sketch would skip the empty one.
+    sketch = f"hll_sketch_agg(IF(word IS NULL, NULL, xxhash64(word)), {SKETCH_PRECISION})"
+    sketches = (
+        docs.select(key, F.explode_outer(words("line")).alias("word"))
+        .groupBy(key, (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .agg(F.expr("count(word) AS n_tokens"), F.expr(f"{sketch} AS sketch"))
+    )
+    merged = [
+        F.expr("coalesce(sum(n_tokens), 0) AS n_tokens"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS approx_words"),
+    ]
+    per_key = sketches.groupBy(key).agg(*merged).select(F.lit(key).alias("tier"), "*")
+    overall = sketches.agg(*merged).withColumn("tier", F.lit("all"))
+    return per_key.unionByName(overall, allowMissingColumns=True)
+
+
+def frequent_words(docs: DataFrame, min_share: float, error: float) -> DataFrame:
+    """Find the words with at least ``min_share`` of all tokens, without shuffling the vocabulary.
+
+    Returns ``(word, approx_cnt, n_tokens)``. A count is never too low, and too high by at most
+    ``error * n_tokens``; so a reported word has at least ``min_share - error`` of the tokens.
+    """
+    require_positive(error=error)
+    if not error < min_share:
+        raise ValueError("error must be smaller than min_share")
+    n_candidates = math.ceil(1 / (min_share - error))
+    # A frequent-items sketch errs by at most 3.5 / slots, and tracks 0.75 words per slot.
+    n_tracked = max(math.ceil(0.75 * 3.5 / error), n_candidates)
+    sketches = (
+        docs.select(F.explode(words("line")).alias("word"))
+        .groupBy((F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .agg(
+            F.expr("count(*) AS n_tokens"),
+            F.expr(f"approx_top_k_accumulate(word, {n_tracked}) AS sketch"),
+        )
+    )
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr("sum(n_tokens) AS n_tokens"),
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"),
+    )
+    return (
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n_candidates}))", "n_tokens")
+        .where(F.expr("count / n_tokens") >= min_share)
+        .selectExpr("item AS word", "count AS approx_cnt", "n_tokens")
+    )
+
+
+def _counts_with_documents(docs: DataFrame, keys: Keys) -> DataFrame:
+    """Word counts with ``n_opened``, the documents that begin with the word.
+
+    A document without words counts under a null word, so ``n_opened`` sums to all documents.
+    """
+    tokens = docs.select(*keys, F.posexplode_outer(words("line")).alias("pos", "word"))
+    return tokens.groupBy(*keys, "word").agg(
+        F.expr("count(word) AS cnt"), F.expr("count_if(coalesce(pos, 0) = 0) AS n_opened")
+    )

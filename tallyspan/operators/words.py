@@ -1,0 +1,91 @@
+"""Word counts over documents ``(doc_id, line)``.
+
+Every count is summed within a task before it is shuffled, so a very common word reaches its
+reducer as one row per task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspan.errors import require_positive
+from tallyspan.functions.hashing import DEFAULT_SEED, random_bucket
+from tallyspan.functions.text import frequency_order, term_counts, utf16_order, words
+from tallyspan.operators.chunks import Keys
+from tallyspan.operators.joins import join_on_keys
+from tallyspan.operators.partitioning import spread, with_partition_no
+from tallyspan.operators.ranking import top_per_group, with_rank
+
+
+def tokenize(docs: DataFrame) -> DataFrame:
+    """``(doc_id, pos, word)`` for every occurrence of a word, ``pos`` counting from 1."""
+    tokens = docs.select("doc_id", F.posexplode(words("line")).alias("pos", "word"))
+    return tokens.selectExpr("doc_id", "pos + 1L AS pos", "word")
+
+
+def doc_term_counts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, word, cnt)`` for every distinct word of a document. Needs no shuffle."""
+    return docs.select("doc_id", F.inline(term_counts(words("line"))))
+
+
+def doc_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's length, vocabulary size and most frequent word. Needs no shuffle."""
+    counted = docs.select("doc_id", term_counts(words("line")).alias("terms"))
+    top = F.array_min(F.transform("terms", lambda term: frequency_order(term.word, term.cnt)))
+    return counted.withColumn("top", top).selectExpr(
+        "doc_id",
+        "aggregate(terms, 0L, (total, term) -> total + term.cnt) AS n_tokens",
+        "bigint(size(terms)) AS n_words",
+        "top.text AS top_word",
+        "coalesce(top.cnt, 0) AS top_cnt",
+    )
+
+
+def word_count(docs: DataFrame, keys: Keys = ()) -> DataFrame:
+    """``(keys, word, cnt)``: the occurrences of each word."""
+    tokens = docs.select(*keys, F.explode(words("line")).alias("word"))
+    return tokens.groupBy(*keys, "word").agg(F.expr("count(*) AS cnt"))
+
+
+def word_and_document_count(docs: DataFrame) -> DataFrame:
+    """``(word, cnt, n_docs)``: the occurrences of each word and the documents that hold it."""
+    by_word = doc_term_counts(docs).groupBy("word")
+    return by_word.agg(F.expr("sum(cnt) AS cnt"), F.expr("count(*) AS n_docs"))
+
+
+def word_count_salted(docs: DataFrame, n_buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Count words in two steps: per random bucket, then overall.
+
+    A document's count of a word goes to one bucket. Besides ``word`` and ``cnt``, the result has
+    the number of buckets that hold the word and its largest total in one of them.
+    """
+    require_positive(n_buckets=n_buckets)
+    bucket = random_bucket(n_buckets, "doc_id", "word", seed=seed)
+    partials = doc_term_counts(docs).groupBy("word", bucket).agg(F.expr("sum(cnt) AS partial"))
+    return partials.groupBy("word").agg(
+        F.expr("sum(partial) AS cnt"),
+        F.expr("count(*) AS n_buckets"),
+        F.expr("max(partial) AS max_partial"),
+    )
+
+
+def word_count_by_partition(docs: DataFrame, min_partitions: int) -> DataFrame:
+    """``(word, cnt)``, counted per physical partition first and then overall."""
+    partials = word_count(with_partition_no(spread(docs, min_partitions)), ["partition_no"])
+    return partials.groupBy("word").agg(F.expr("sum(cnt) AS cnt"))
+
+
+def top_words(docs: DataFrame, n: int, key: str) -> DataFrame:
+    """The ``n`` most frequent words for each value of ``key``, with their share of its words."""
+    counts = word_count(docs, [key])
+    totals = counts.groupBy(key).agg(F.expr("sum(cnt) AS n_tokens"))
+    top = top_per_group(counts, n, [key], [F.desc("cnt"), utf16_order("word")])
+    return join_on_keys(top, totals, [key]).select(
+        key, "pos", "word", "cnt", F.expr("cnt / n_tokens AS share")
+    )
+
+
+def rank_words(counts: DataFrame) -> DataFrame:
+    """Add to ``(word, cnt)`` the place by frequency and the share of the text covered so far."""
+    ranked = with_rank(counts, [F.desc("cnt"), utf16_order("word")], "cnt")
+    n_tokens = ranked.agg(F.sum("cnt")).scalar()
+    return ranked.select("word", "cnt", "pos", (F.col("running") / n_tokens).alias("cum_share"))

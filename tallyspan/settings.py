@@ -1,0 +1,34 @@
+"""Size limits that choose between physical strategies.
+
+No limit changes a result. Each is read from the session, so it can be set with ``--conf``.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tallyspan.errors import require_positive
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A positive integer session setting with a default."""
+
+    key: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        value = int(spark.conf.get(self.key, str(self.default)))
+        require_positive(**{self.key: value})
+        return value
+
+
+# The most points of one set that a task holds at once. Larger sets are divided among tasks.
+BLOCK_ROWS = Limit("spark.tallyspan.blockRows", 32_768)
+
+# A table is broadcast only if it is within both limits. Otherwise it is shuffled.
+BROADCAST_ROWS = Limit("spark.tallyspan.broadcastRows", 65_536)
+BROADCAST_BYTES = Limit("spark.tallyspan.broadcastBytes", 64 * 2**20)
+
+# How much input a Python task buffers before it works on it.
+CHUNK_BYTES = Limit("spark.tallyspan.chunkBytes", 32 * 2**20)

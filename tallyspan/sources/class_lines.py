@@ -1,0 +1,41 @@
+"""Labelled items written as ``<id> <class>`` lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyspan.functions.columns import evaluated_once
+from tallyspan.sources.screening import accepted
+from tallyspan.sources.text_files import read_lines
+
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+
+
+def parse_class_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status``, ``item_id`` and ``label`` to rows with a ``line``; works on streams too.
+
+    Fields are separated by single spaces, and those after the second are ignored. The status is
+    ``'blank'``, ``'bad_id'`` (no 64-bit integer), ``'no_class'`` or ``'ok'``. Only good lines have
+    an id and a label.
+    """
+    id_text, label = F.col("_fields")[0], F.get("_fields", 1)
+    number = F.when(id_text.rlike(INTEGER_PATTERN), id_text.try_cast("long"))
+    status = """
+        CASE WHEN _fields IS NULL OR (size(_fields) = 1 AND _fields[0] = '') THEN 'blank'
+             WHEN _number IS NULL THEN 'bad_id'
+             WHEN size(_fields) = 1 THEN 'no_class'
+             ELSE 'ok' END"""
+    return (
+        lines.withColumn("_fields", evaluated_once(F.split(F.rtrim("line"), " ", 3)))
+        .withColumn("_number", evaluated_once(number))
+        .select(
+            *lines.columns,
+            F.expr(status).alias("status"),
+            F.when(label.isNotNull(), F.col("_number")).alias("item_id"),
+            F.when(F.isnotnull("_number"), label).alias("label"),
+        )
+    )
+
+
+def read_labeled_pairs(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """``(item_id, label)`` from text files. A malformed line is an error, or else skipped."""
+    return accepted(parse_class_lines(read_lines(spark, path)), strict).select("item_id", "label")

@@ -1,0 +1,60 @@
+"""Load delivered lines into stored tables, each file once.
+
+The lines come from ``read_numbered_lines``, or from a table with ``line_id``, ``file_name`` and
+``line``. Every load records its files in the store's ``files`` table, in the same transaction as
+their rows, so offering a file again adds nothing. Files are known by path where the lines have
+one, and by name otherwise.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspan.sources.class_lines import parse_class_lines
+from tallyspan.sources.point_lines import parse_point_lines, points_of
+from tallyspan.sources.screening import accepted, rejected
+from tallyspan.sources.store import TableStore, Transaction
+
+QUARANTINE_COLUMNS = ("line_id", "file_name", "line", "status")
+
+
+def load_documents(lines: DataFrame, store: TableStore) -> None:
+    """Add the lines of new files to the table ``documents``."""
+    with _loading(lines, store) as (change, new_lines):
+        documents = new_lines.drop("file_path").withColumnRenamed("line_id", "doc_id")
+        change.append("documents", documents)
+
+
+def load_items(lines: DataFrame, store: TableStore, strict: bool = False) -> None:
+    """Parse the ``<id> <class>`` lines of new files into ``items`` and ``quarantine``."""
+    with _loading(lines, store) as (change, new_lines):
+        parsed = parse_class_lines(new_lines)
+        change.append("items", accepted(parsed, strict).select("line_id", "item_id", "label"))
+        change.append("quarantine", rejected(parsed).select(*QUARANTINE_COLUMNS))
+
+
+def load_points(lines: DataFrame, dimension: int, store: TableStore, strict: bool = False) -> None:
+    """Parse the comma-separated lines of new files into ``points`` and ``quarantine``."""
+    with _loading(lines, store) as (change, new_lines):
+        parsed = parse_point_lines(new_lines, dimension)
+        change.append("points", points_of(parsed, strict))
+        change.append("quarantine", rejected(parsed).select(*QUARANTINE_COLUMNS))
+
+
+@contextmanager
+def _loading(lines: DataFrame, store: TableStore) -> Iterator[tuple[Transaction, DataFrame]]:
+    """Open a transaction over the lines of files not yet loaded, and record those files in it."""
+    from_files = "file_path" in lines.columns
+    source = "file_path" if from_files else "file_name"
+    known = store.read("files", "file STRING, last_line_id BIGINT")
+    new_lines = lines.join(known, F.col(source) == F.col("file"), "anti")
+    if from_files:
+        # Every read numbers its lines from zero, so go on from the last id in the store.
+        (first_id,) = known.selectExpr("coalesce(max(last_line_id) + 1, 0)").first()
+        new_lines = new_lines.withColumn("line_id", F.col("line_id") + first_id)
+    with store.transaction() as change:
+        yield change, new_lines
+        by_file = new_lines.groupBy(F.col(source).alias("file"))
+        change.append("files", by_file.agg(F.expr("max(line_id) AS last_line_id")))

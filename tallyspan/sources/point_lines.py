@@ -1,0 +1,68 @@
+"""Points written as headerless lines of comma-separated decimals."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyspan.errors import require_positive
+from tallyspan.functions.columns import evaluated_once
+from tallyspan.functions.vectors import all_finite
+from tallyspan.sources.screening import accepted
+from tallyspan.sources.store import TableStore
+from tallyspan.sources.text_files import read_numbered_lines
+
+# From these characters, a cast accepts plain decimals only: no NaN, hexadecimal or type suffix.
+DECIMALS_PATTERN = r"\A[0-9eE+\-., ]*\z"
+
+
+def parse_point_lines(lines: DataFrame, dimension: int) -> DataFrame:
+    """Add ``status`` and ``vec`` to rows with a ``line``; works on streams too.
+
+    Trailing commas and spaces around numbers are ignored. The status is ``'blank'``,
+    ``'bad_number'`` (a field is no finite decimal), ``'wrong_dimension'`` or ``'ok'``. Only good
+    lines have a vector.
+    """
+    require_positive(dimension=dimension)
+    status = (
+        F.when(F.expr("coalesce(trim(TRIM(TRAILING ',' FROM line)), '') = ''"), "blank")
+        .when(~all_finite("_numbers"), "bad_number")
+        .when(F.size("_numbers") != dimension, "wrong_dimension")
+        .otherwise("ok")
+    )
+    checked = _with_numbers(lines).withColumn("status", evaluated_once(status))
+    return checked.select(*lines.columns, "status", F.expr("IF(status = 'ok', _numbers, NULL) vec"))
+
+
+def infer_dimension(lines: DataFrame) -> int:
+    """The most common number of fields among the numeric lines; 1 if there are none."""
+    numeric = _with_numbers(lines).where(all_finite("_numbers"))
+    votes = numeric.groupBy(F.size("_numbers").alias("dimension")).count()
+    winner = votes.orderBy(F.desc("count"), "dimension").first()
+    return winner.dimension if winner else 1
+
+
+def points_of(parsed: DataFrame, strict: bool = False) -> DataFrame:
+    """The good rows of ``parse_point_lines`` as points, with ``line_id`` as their id."""
+    return accepted(parsed, strict).selectExpr("line_id AS id", "vec")
+
+
+def read_points(
+    spark: SparkSession, path: str, dimension: int | None = None, strict: bool = True
+) -> DataFrame:
+    """Points from text files, with their place in the input as id.
+
+    A malformed line is an error, or else skipped. The dimension is inferred unless it is given.
+    """
+    lines = read_numbered_lines(spark, path)
+    if dimension is None:
+        dimension = infer_dimension(lines)
+    return points_of(parse_point_lines(lines, dimension), strict)
+
+
+def export_points(points: DataFrame, store: TableStore) -> str:
+    """Write points as text that reads back to the same doubles, and return the folder.
+
+    The new export replaces the store's previous one once it is complete.
+    """
+    lines = points.selectExpr("array_join(CAST(vec AS ARRAY<STRING>), ',') AS value")
+    store.publish("export", lines, "text")
+    return store.folders("export")[0]

@@ -1,0 +1,31 @@
+"""What happens to rows once a parser or validator has given them a ``status``."""
+
+from pyspark.sql import DataFrame
+
+from tallyspan.errors import MalformedInputError
+
+# Longest description of a rejected row that an error message quotes.
+MESSAGE_CHARS = 300
+
+
+def accepted(checked: DataFrame, strict: bool = False) -> DataFrame:
+    """The rows with status ``'ok'``. In strict mode any other row is an error."""
+    if strict:
+        require_no_rejects(checked)
+    return checked.where("status = 'ok'").drop("status")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rows with any other status."""
+    return checked.where("status != 'ok'")
+
+
+def require_no_rejects(checked: DataFrame) -> None:
+    """Raise ``MalformedInputError`` that describes a rejected row, if there is one.
+
+    This runs at once, since an error expression would be pruned along with an unread column.
+    """
+    row = rejected(checked).first()
+    if row is not None:
+        fields = ", ".join(f"{k}={v!r}" for k, v in row.asDict().items() if k != "status")
+        raise MalformedInputError(f"{row.status}: {fields[:MESSAGE_CHARS]}")

@@ -1,0 +1,150 @@
+"""Stored results that change atomically.
+
+Jobs that run again and again must survive being stopped halfway. A ``TableStore`` therefore never
+writes over data: each write goes to a new folder, and a small manifest, written last, says which
+folders make up which table. A stopped run leaves the previous manifest in force.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyspan.operators.joins import join_on_keys
+from tallyspan.operators.ranking import top_per_group
+from tallyspan.session import fresh_folder
+from tallyspan.sources.folders import Folder
+
+# An upserted table is rewritten as one folder when it has gathered this many.
+MAX_UPSERT_FOLDERS = 16
+
+MANIFESTS = "_manifests"
+
+
+class TableStore:
+    """Named tables under one root folder, for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._files = Folder(spark, self.root)
+        self._own_paths: set[str] = set()
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None, purpose: str) -> "TableStore":
+        """The store at ``root``, or a new one in the shared folder if there is none."""
+        return cls(spark, root or fresh_folder(spark, purpose))
+
+    @property
+    def position(self) -> int | None:
+        """How far the input has been applied, as recorded by the last transaction that said so."""
+        return self._manifest()["position"]
+
+    def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
+        """The current rows of a table. Given a schema, a table that is not there yet is empty."""
+        table = self._manifest()["tables"].get(name)
+        if table is not None:
+            return self._load(table)
+        if schema is None:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that now hold a table, oldest first."""
+        return [f"{self.root}/{path}" for path in self._manifest()["tables"][name]["folders"]]
+
+    def publish(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Replace one table, and return it as stored."""
+        with self.transaction() as change:
+            return change.replace(name, df, file_format)
+
+    @contextmanager
+    def transaction(self, position: int | None = None) -> Iterator["Transaction"]:
+        """Writes that become visible together when the block ends, or not at all."""
+        before = self._manifest()
+        change = Transaction(self, dict(before["tables"]))
+        yield change
+        after = {
+            "version": before["version"] + 1,
+            "position": before["position"] if position is None else position,
+            "tables": change.tables,
+        }
+        self._files.create(_manifest_path(after), json.dumps(after))
+        self._own_paths |= {_manifest_path(after), *change.written}
+        # Only what this object wrote is ever removed. The previous version stays for its readers.
+        for path in self._own_paths - _paths_in(before) - _paths_in(after):
+            self._files.delete(path)
+            self._own_paths.remove(path)
+
+    def _manifest(self) -> dict:
+        names = [name for name in self._files.names(MANIFESTS) if name.endswith(".json")]
+        if not names:
+            return {"version": 0, "position": None, "tables": {}}
+        return json.loads(self._files.read(f"{MANIFESTS}/{max(names)}"))
+
+    def _load(self, table: dict) -> DataFrame:
+        def scan(*folders: str) -> DataFrame:
+            paths = [f"{self.root}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
+
+        keys, (base, *updates) = table["keys"], table["folders"]
+        if not keys or not updates:
+            return scan(base, *updates)
+        versions = [scan(folder).withColumn("_turn", F.lit(i)) for i, folder in enumerate(updates)]
+        changed = reduce(DataFrame.union, versions)
+        latest = top_per_group(changed, 1, keys, [F.desc("_turn")]) if updates[1:] else changed
+        untouched = join_on_keys(scan(base), changed.select(keys), keys, "anti")
+        return untouched.union(latest.select(untouched.columns))
+
+
+class Transaction:
+    """The pending writes of ``TableStore.transaction``. Each returns the table as it will be."""
+
+    def __init__(self, store: TableStore, tables: dict[str, dict]):
+        self._store = store
+        self.tables = tables
+        self.written: list[str] = []
+
+    def replace(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make ``df`` the whole table."""
+        self.tables.pop(name, None)
+        return self._add_folder(name, df, (), file_format)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df``."""
+        return self._add_folder(name, df, ())
+
+    def upsert(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace rows by key; ``df`` has one row per key. Only ``df`` is written."""
+        merged = self._add_folder(name, df, keys)
+        if len(self.tables[name]["folders"]) < MAX_UPSERT_FOLDERS:
+            return merged
+        return self.replace(name, merged)
+
+    def _add_folder(
+        self, name: str, df: DataFrame, keys: Sequence[str], file_format: str = "parquet"
+    ) -> DataFrame:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        df.write.save(f"{self._store.root}/{folder}", file_format)
+        self.written.append(folder)
+        self.tables[name] = {
+            "format": file_format,
+            "schema": df.schema.jsonValue(),
+            "keys": list(keys),
+            "folders": [*self.tables.get(name, {}).get("folders", ()), folder],
+        }
+        return self._store._load(self.tables[name])
+
+
+def _manifest_path(manifest: dict) -> str:
+    return f"{MANIFESTS}/{manifest['version']:012d}.json"
+
+
+def _paths_in(manifest: dict) -> set[str]:
+    folders = (folder for table in manifest["tables"].values() for folder in table["folders"])
+    return {_manifest_path(manifest), *folders}

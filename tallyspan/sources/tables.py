@@ -1,0 +1,45 @@
+"""The Parquet tables that the ready-made plans read, with the columns that they use."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_LINES = "line_id BIGINT, file_name STRING, landed_on DATE, line STRING"
+
+SCHEMAS = {
+    "doc_lines": (
+        "doc_id BIGINT, file_name STRING, landed_on DATE, feed STRING,"
+        " written_at TIMESTAMP_NTZ, line STRING"
+    ),
+    "documents": "doc_id BIGINT, text STRING",
+    "class_lines": _LINES,
+    "point_lines": _LINES,
+    "label_changes": (
+        "change_id BIGINT, item_id BIGINT, label STRING,"
+        " changed_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ"
+    ),
+    "pickups": (
+        "pickup_id BIGINT, depot_id BIGINT, service STRING,"
+        " picked_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE"
+    ),
+    "depots": "depot_id BIGINT, lat DOUBLE, lon DOUBLE",
+    "site_plans": "site_id BIGINT, plan_name STRING, lat DOUBLE, lon DOUBLE",
+    "feature_vectors": "vec_id BIGINT, label STRING, added_on DATE, vec ARRAY<DOUBLE>",
+    "probe_vectors": "probe_id BIGINT, vec ARRAY<DOUBLE>",
+    "shortlists": "list_id BIGINT, vec_id BIGINT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the same table as a stream that picks up new files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream takes a folder or a pattern, but no single file; hence the braces.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,0 +1,60 @@
+"""Text files with one record per line. A path may name a file, a folder or a glob."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyspan.operators.joins import SideTable
+from tallyspan.operators.ranking import with_rank
+from tallyspan.session import checkpoint
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` for every line, lazily. LF, CR and CRLF all end a line."""
+    return _scan(spark, path).select("file_name", "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, file_path, file_name, line_no, line)`` for every line.
+
+    ``line_no`` counts from 1 within a file, and ``line_id`` from 0 through all files in order of
+    their paths. Neither depends on how the files are split among tasks.
+
+    The text is never shuffled: lines are numbered within their split and shifted by the lengths of
+    the splits before it. The scan is checkpointed so that both steps see the same splits.
+    """
+    split = ["file_path", "split_start"]
+    scanned = checkpoint(_scan(spark, path).withColumn("place", F.monotonically_increasing_id()))
+    lengths = scanned.groupBy(split).agg(F.expr("count(*) AS n"), F.expr("min(place) AS origin"))
+    first_id = F.expr("running - n")
+    offsets = with_rank(lengths, split, "n").select(
+        *split,
+        (first_id - F.col("origin")).alias("shift"),
+        F.min(first_id).over(Window.partitionBy("file_path")).alias("first_in_file"),
+    )
+    return (
+        SideTable(offsets, split)
+        .join_to(scanned)
+        .selectExpr(
+            "place + shift AS line_id",
+            "file_path",
+            "file_name",
+            "place + shift - first_in_file + 1 AS line_no",
+            "line",
+        )
+    )
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One document per line, blank lines included: ``(doc_id, file_name, line_no, line)``."""
+    lines = read_numbered_lines(spark, path)
+    return lines.selectExpr("line_id AS doc_id", "file_name", "line_no", "line")
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(str(path)).selectExpr(
+        "_metadata.file_path",
+        # The name comes as part of a URI, in which a plus sign stands for itself.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "make_valid_utf8(value) AS line",
+    )
