@@ -1,70 +1,58 @@
-"""NumPy distance helpers for the bounded chunks of points that a task holds.
+"""NumPy distance arithmetic for the bounded chunks of points that a task holds.
 
 Greedy choices are fragile: one flipped tie changes every later pick. So every distance that
 decides something is summed coordinate by coordinate, which gives the same bits in every task and
 in SQL. Matrix products, which are far faster but round differently, only rule candidates out.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Entries of a distance matrix that are worked on at once; about what a core's cache holds.
-MATRIX_CELLS = 2**16
-
-
-def column(rows: pa.Table, name: str) -> np.ndarray:
-    """A scalar column as an array."""
-    return rows[name].to_numpy()
+MATRIX_CELLS = 2**17
 
 
-def coordinates(rows: pa.Table, name: str = "vec") -> np.ndarray:
-    """A vector column as a matrix with one row per point."""
-    vectors = rows[name].combine_chunks()
+def coordinates(rows: pa.Table) -> np.ndarray:
+    """The ``vec`` column as a matrix with one row per point."""
+    vectors = rows["vec"].combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     if not 0 < lengths.min() == lengths.max() or not np.isfinite(values).all():
-        raise ValueError("points must be finite vectors of one dimension; see as_points")
+        raise ValueError("points must be finite vectors of one dimension")
     return values.reshape(len(vectors), -1)
 
 
+def vector_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an ``ARRAY<DOUBLE>`` column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def in_id_order(rows: pa.Table) -> pa.Table:
-    """The first row of each id, by ascending id, so that ties go to the smallest id."""
-    return rows.take(np.unique(column(rows, "id"), return_index=True)[1])
+    """One row per id, ascending, so that ``argmax`` and ``argmin`` give ties to the smallest id."""
+    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
 
 
-def position_codes(points: np.ndarray) -> np.ndarray:
-    """Number the distinct rows of a matrix in order of first appearance."""
+def distinct_positions(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of the first point at each position, and each point's place among those."""
     # Adding zero turns -0.0 into 0.0, so that equal positions have equal bytes.
     raw = np.ascontiguousarray(points + 0.0)
     row_type = pa.binary(raw.itemsize * raw.shape[1])
-    rows = pa.Array.from_buffers(row_type, len(raw), [None, pa.py_buffer(raw)])
-    return pc.dictionary_encode(rows).indices.to_numpy()
-
+    as_bytes = pa.Array.from_buffers(row_type, len(raw), [None, pa.py_buffer(raw)])
+    position = pc.dictionary_encode(as_bytes).indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(position), prepend=-1)), position
 
-def first_copies(points: np.ndarray, copies: int = 1) -> np.ndarray:
-    """Ascending indexes of the first ``copies`` points at each distinct position."""
-    codes = position_codes(points)
-    if copies == 1:
-        return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-    return first_of_each(codes, copies)
 
-
-def first_of_each(codes: np.ndarray, count: int) -> np.ndarray:
-    """Ascending indexes of the first ``count`` entries with each code."""
-    order = np.argsort(codes, kind="stable")
-    ordered = codes[order]
+def first_of_each(groups: np.ndarray, count: int) -> np.ndarray:
+    """Ascending indexes of the first ``count`` entries of each group."""
+    order = np.argsort(groups, kind="stable")
+    ordered = groups[order]
     return np.sort(order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < count])
 
 
-def smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """Indexes of the ``count`` smallest values, smallest first, ties to the smallest index."""
-    if len(values) <= count:
-        return np.argsort(values, kind="stable")
-    near = np.flatnonzero(values <= np.partition(values, count - 1)[count - 1])
-    return near[np.argsort(values[near], kind="stable")[:count]]
-
-
 def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances along the last axis; the other axes broadcast."""
     if a.shape[-1] != b.shape[-1]:
@@ -77,71 +65,77 @@ def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def sq_distance_matrix(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Exact squared distances, one row per point and one column per target."""
-    result = np.empty((len(targets), len(points)))
-    for rows in slices(len(points), MATRIX_CELLS // len(targets)):
-        result[:, rows] = sq_distances(np.asfortranarray(points[rows]), targets[:, None, :])
-    return result.T
-
-
-def slices(length: int, step: int, start: int = 0) -> list[slice]:
-    """Consecutive slices of about ``step`` entries that cover ``range(start, length)``."""
-    step = max(step, 1)
-    return [slice(i, min(i + step, length)) for i in range(start, length, step)]
-
-
-class DistanceEstimator:
-    """Squared distances to fixed targets from one matrix product, with a bound on their error."""
-
-    def __init__(self, targets: np.ndarray):
-        self._origin = targets.mean(axis=0)
-        shifted = targets - self._origin
+def mean_distance(points: np.ndarray) -> float | None:
+    """The mean distance over all pairs of a few points; None without pairs."""
+    if len(points) < 2:
+        return None
+    total = np.sqrt(sq_distances(points[:, None], points)).sum()
+    return float(total / (len(points) * (len(points) - 1)))
+
+
+def estimate_sq_distances(
+    points: np.ndarray, targets: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Squared distances to all targets from a matrix product, a few points at a time.
+
+    Yields the slice of points, their estimates, and for each point the ``slack``: more than twice
+    the most that rounding can have moved its estimates.
+    """
+    dimension = targets.shape[1]
+    if points.shape[1] != dimension:
+        raise ValueError(f"points differ in dimension: {points.shape[1]} and {dimension}")
+    origin = targets.mean(axis=0)
+    targets = targets - origin
+    target_norms = np.einsum("ij,ij->i", targets, targets)
+    factors = np.vstack([-2 * targets.T, np.ones(len(targets)), target_norms])
+    rounding = 16 * (dimension + 4) * np.finfo(float).eps
+    largest_norm = target_norms.max()
+
+    step = max(MATRIX_CELLS // max(targets.shape), 32)
+    for start in range(0, len(points), step):
+        shifted = points[start : start + step] - origin
         norms = np.einsum("ij,ij->i", shifted, shifted)
-        self._largest_norm = norms.max()
-        self._factors = np.vstack([-2 * shifted.T, np.ones(len(norms)), norms])
-
-    def estimate(
-        self, points: np.ndarray, targets: slice = slice(None)
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Return the estimates and, per point, a gap beyond which two of them compare rightly."""
-        dimension = len(self._origin)
-        if points.shape[1] != dimension:
-            raise ValueError(f"points differ in dimension: {points.shape[1]} and {dimension}")
-        terms = np.ones((len(points), dimension + 2))
-        shifted = np.subtract(points, self._origin, out=terms[:, :dimension])
-        terms[:, dimension] = norms = np.einsum("ij,ij->i", shifted, shifted)
-        slack = 16 * (dimension + 4) * np.finfo(float).eps * (norms + self._largest_norm)
-        return terms @ self._factors[:, targets], slack
-
-
-def nearest(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's first nearest target, and the exact squared distance to it."""
-    return _extreme_target(points, targets, sign=1)
+        estimates = np.column_stack([shifted, norms, np.ones(len(norms))]) @ factors
+        yield slice(start, start + len(norms)), estimates, rounding * (norms + largest_norm)
 
 
-def farthest(points: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's first farthest target, and the exact squared distance to it."""
-    return _extreme_target(points, targets, sign=-1)
-
-
-def _extreme_target(
-    points: np.ndarray, targets: np.ndarray, sign: int
+def nearest(
+    points: np.ndarray, targets: np.ndarray, farthest: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    distinct = first_copies(targets)
+    """Each point's first nearest (or farthest) target, and the exact squared distance to it."""
+    distinct, _ = distinct_positions(targets)
     targets = targets[distinct]
-    estimator = DistanceEstimator(targets)
+    sign = -1 if farthest else 1
     winners, sq_dist = np.empty(len(points), np.intp), np.empty(len(points))
-    for rows in slices(len(points), max(MATRIX_CELLS // max(targets.shape), 32)):
-        part = points[rows]
-        scores, slack = estimator.estimate(part)
-        if sign < 0:
+    for part, scores, slack in estimate_sq_distances(points, targets):
+        if farthest:
             np.negative(scores, out=scores)
-        each, best = np.arange(len(part)), scores.argmin(axis=1)
+        each, best = np.arange(len(scores)), scores.argmin(axis=1)
         margin = scores[each, best] + slack
         scores[each, best] = np.inf
         unsure = ~(scores[each, scores.argmin(axis=1)] > margin)
         if unsure.any():
-            best[unsure] = (sign * sq_distance_matrix(part[unsure], targets)).argmin(axis=1)
-        winners[rows], sq_dist[rows] = best, sq_distances(part, targets[best])
+            best[unsure] = (sign * sq_distances(points[part][unsure, None], targets)).argmin(axis=1)
+        winners[part], sq_dist[part] = best, sq_distances(points[part], targets[best])
     return distinct[winners], sq_dist
+
+
+def traverse(
+    points: np.ndarray, count: int, first: int = 0, sq_dist: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pick ``first``, then each time the point farthest from all picks, up to ``count`` points.
+
+    ``sq_dist`` holds the squared distances to centers chosen before, if there are any. Returns the
+    indexes of the picks and how far, squared, each was from the others when it was picked.
+    """
+    points = np.asfortranarray(points)
+    sq_dist = np.full(len(points), np.inf) if sq_dist is None else sq_dist.copy()
+    picks, gaps = [], []
+    pick = first
+    for _ in range(min(count, len(points))):
+        picks.append(pick)
+        gaps.append(sq_dist[pick])
+        np.minimum(sq_dist, sq_distances(points, points[pick]), out=sq_dist)
+        sq_dist[pick] = -1.0
+        pick = sq_dist.argmax()
+    return np.array(picks), np.array(gaps)

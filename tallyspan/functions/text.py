@@ -4,88 +4,64 @@ Nothing is normalised: case, punctuation and Unicode form all matter. Lengths an
 UTF-16 units, so that they agree with those of JVM strings.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspan.functions.columns import ColumnOrName, as_column
-
 
-def words(line: ColumnOrName) -> Column:
-    """The pieces of ``line`` between single spaces.
+def words(line: str) -> Column:
+    """The pieces of a text column between single spaces.
 
     Leading and inner empty pieces are words, trailing ones are not. An empty line is one empty
     word; a null or all-space line has none.
     """
-    line = as_column(line)
     trimmed = F.rtrim(line)
-    return F.when((trimmed != "") | (line == ""), F.split(trimmed, " ")).otherwise(F.array())
-
-
-def lines(text: ColumnOrName) -> Column:
-    """The lines of ``text``, ended by LF, CR or CRLF. A final line end starts no new line."""
-    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    return _let(
-        F.split(unified, "\n"),
-        lambda pieces: F.slice(
-            pieces, 1, F.size(pieces) - (F.element_at(pieces, -1) == "").cast("int")
-        ),
-    )
+    has_words = (trimmed != "") | (F.col(line) == "")
+    return F.when(has_words, F.split(trimmed, " ")).otherwise(F.array())
 
 
 def term_counts(tokens: Column) -> Column:
-    """The distinct values of an array of words, as ``(word, cnt)`` structs.
+    """The distinct values of an array of words, as an array of ``(word, cnt)``.
 
-    Runs of the sorted array are measured within the row, so counting needs no shuffle.
+    The runs of the sorted array are measured within the row, so counting needs no shuffle.
     """
 
-    def runs(ordered: Column) -> Column:
+    def count_runs(ordered: Column) -> Column:
         size = F.size(ordered)
-        edges = F.filter(
+        boundaries = F.filter(
             F.sequence(F.lit(0), size),
             lambda i: (i == 0) | (i == size) | (F.get(ordered, i) != F.get(ordered, i - 1)),
         )
-        return _let(
-            edges,
+        return F.transform(
+            F.array(boundaries),
             lambda cuts: F.transform(
                 F.slice(cuts, 1, F.size(cuts) - 1),
-                lambda start, i: F.struct(
+                lambda start, run: F.struct(
                     F.get(ordered, start).alias("word"),
-                    (F.get(cuts, i + 1) - start).cast("long").alias("cnt"),
+                    (F.get(cuts, run + 1) - start).cast("long").alias("cnt"),
                 ),
             ),
-        )
+        )[0]
 
-    return _let(F.sort_array(tokens), runs)
+    # Transforming a one-element array binds its value to a lambda variable. Used directly inside
+    # the inner lambdas, the sort and the boundaries would be recomputed for every word.
+    return F.transform(F.array(F.sort_array(tokens)), count_runs)[0]
 
 
-def utf16_order(text: ColumnOrName) -> Column:
-    """A sort key that orders strings by their UTF-16 units."""
+def utf16_units(text: Column | str) -> Column:
+    """A text column as big-endian UTF-16, whose byte order is the order of its units."""
     return F.encode(text, "UTF-16BE")
 
 
-def utf16_length(text: ColumnOrName) -> Column:
+def utf16_length(text: str) -> Column:
     """Length in UTF-16 units: a character above U+FFFF counts twice."""
-    return F.shiftright(F.octet_length(utf16_order(text)), 1).cast("long")
+    return (F.octet_length(utf16_units(text)) / 2).cast("long")
 
 
-def frequency_order(text: ColumnOrName, count: ColumnOrName) -> Column:
-    """A sort key whose minimum is the most frequent text, ties going to the first in order.
+def most_frequent(text: str, count: str) -> Column:
+    """Aggregate a frequency table to the text with the largest count.
 
-    The key's ``text`` and ``cnt`` fields give the winner back. It is null for a null text, which
-    ``min`` and ``array_min`` therefore skip.
+    Ties go to the first text in UTF-16 order. Null texts never win; without any other the result
+    is null.
     """
-    text, count = as_column(text), as_column(count)
-    key = F.struct(
-        (-count).alias("rarity"),
-        utf16_order(text).alias("units"),
-        text.alias("text"),
-        count.alias("cnt"),
-    )
-    return F.when(text.isNotNull(), key)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a lambda variable, so that ``body`` can reuse it without recomputing."""
-    return F.transform(F.array(value), body)[0]
+    order = F.when(F.col(text).isNotNull(), F.struct(-F.col(count), utf16_units(text)))
+    return F.min_by(text, order)

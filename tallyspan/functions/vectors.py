@@ -1,19 +1,28 @@
-"""Expressions over vectors held as ``array<double>``."""
+"""Expressions that tell points from broken rows, and put points in a repeatable random order."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyspan.functions.columns import ColumnOrName, as_column
+# The seed of every random choice, unless a job is given another.
+DEFAULT_SEED = 1211142
 
 
-def is_finite(number: ColumnOrName) -> Column:
-    """False for NaN and the infinities; Spark orders NaN above infinity."""
-    return F.abs(number) < math.inf
+def has_position(lat: str = "lat", lon: str = "lon") -> Column:
+    """True if neither coordinate is null, NaN or infinite.
 
+    Spark orders NaN above infinity, so plain comparisons do, and they reach the Parquet scan.
+    """
+    return (
+        (F.col(lat) > -math.inf)
+        & (F.col(lat) < math.inf)
+        & (F.col(lon) > -math.inf)
+        & (F.col(lon) < math.inf)
+    )
 
-def all_finite(vec: ColumnOrName) -> Column:
+
+def all_finite(vec: str) -> Column:
     """True if the vector has coordinates and none is null, NaN or infinite. Never null."""
     # array_contains is null, not false, when the array holds a null.
     finite = (
@@ -24,29 +33,15 @@ def all_finite(vec: ColumnOrName) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def is_point(vec: ColumnOrName, dimension: int) -> Column:
+def is_point(vec: str, dimension: int) -> Column:
     """True if the vector is exactly ``dimension`` finite numbers."""
     return (F.size(vec) == dimension) & all_finite(vec)
 
 
-def vector_status(vec: ColumnOrName, dimension: int) -> Column:
-    """``'ok'``, or the first reason why the vector is not a point."""
-    vec = as_column(vec)
-    return (
-        F.when(vec.isNull(), "missing")
-        .when(F.size(vec) != dimension, "wrong_dimension")
-        .when(all_finite(vec), "ok")
-        .when(F.sort_array(vec)[0].isNull(), "null_coordinate")
-        .otherwise("not_finite")
-    )
-
-
-def sq_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Squared Euclidean distance, summed from the first coordinate to the last."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
+def draw_order(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """A random sort key for rows: the MD5 of the text ``<seed>:<key>``.
 
-def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Euclidean distance."""
-    return F.sqrt(sq_distance(a, b))
+    Unlike ``rand()``, it is the same for any partitioning, after any task retry, and in any SQL
+    engine.
+    """
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))

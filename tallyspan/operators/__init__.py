@@ -1,6 +1,7 @@
-"""DataFrame operators.
+"""The distributed algorithms that several jobs share.
 
-They agree on column names. Documents are ``(doc_id, line)``, labelled items are
-``(item_id, label)``, and points are ``(id BIGINT, vec ARRAY<DOUBLE>)``. A ``keys`` argument names
-columns that divide the rows into independent sets; null is a key like any other.
+Points are rows with a BIGINT ``id`` and an ``ARRAY<DOUBLE>`` ``vec``. All vectors are finite and
+of one length, and distance is Euclidean. Most operators take ``by``, the columns that divide the
+rows into independent sets; null is a key like any other, and without ``by`` the whole table is
+one set. Ties go to the smallest id, so results do not depend on row order or partitioning.
 """

@@ -1,69 +1,39 @@
-"""Ranks and order statistics that never sort a table in one task."""
+"""Number the rows of a table in sort order without sorting it in one task."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspan.errors import require_positive
-from tallyspan.functions.columns import ColumnOrName
-from tallyspan.operators.chunks import Keys
-from tallyspan.session import checkpoint
-from tallyspan.settings import BLOCK_ROWS
+from tallyspan.sources.folders import require_checkpoint_dir
 
-# Rank error of the quantile sketch that narrows the search in ``nth_largest``.
-QUANTILE_ERROR = 0.0005
 
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], count: str) -> DataFrame:
+    """Add ``pos`` (from 1), ``running_total`` and ``grand_total`` of the column ``count``.
 
-def top_per_group(df: DataFrame, n: int, keys: Keys, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first ``n`` rows of each set, numbered from 1 as ``pos``.
-
-    Spark applies the limit within every task before the shuffle (with keys, for ``n`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot set costs no more than another.
+    ``order`` must have no ties. Rows are numbered within ranges of it, and shifted by the sizes of
+    the ranges before. The range bounds come from a sample, so the ranges are checkpointed before
+    they are measured.
     """
-    require_positive(n=n)
-    if not keys:
-        df = df.orderBy(*order).limit(n)
-    ranked = df.withColumn("pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"pos <= {n}").withColumn("pos", F.expr("bigint(pos)"))
-
+    require_checkpoint_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranged = ranged.checkpoint()
 
-def with_rank(df: DataFrame, order: Sequence[ColumnOrName], weight: str) -> DataFrame:
-    """Add each row's place ``pos`` in a total order, and the ``running`` sum of a count column.
-
-    Rows are ranked within ranges of the order, and shifted by the totals of the earlier ranges.
-    The ranges come from a sample, so they are checkpointed before they are measured.
-    """
-    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
     # One row per shuffle partition, whatever the size of the table.
-    totals = totals.toArrow().sort_by("_range")
-    rows, weights = totals["rows"].to_numpy(), totals["weight"].to_numpy()
-    offsets = pa.table(
-        {
-            "_range": totals["_range"],
-            "_rows_before": rows.cumsum() - rows,
-            "_weight_before": weights.cumsum() - weights,
-        }
+    ranges = ranged.groupBy("range_no").agg(F.count("*").alias("n"), F.sum(count).alias("total"))
+    up_to_range = Window.orderBy("range_no")
+    offsets = ranges.select(
+        "range_no",
+        (F.sum("n").over(up_to_range) - F.col("n")).alias("rows_before"),
+        (F.sum("total").over(up_to_range) - F.col("total")).alias("total_before"),
+        F.sum("total").over(Window.partitionBy()).alias("grand_total"),
     )
-    in_range = Window.partitionBy("_range").orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_range").select(
-        *df.columns,
-        (F.row_number().over(in_range) + F.col("_rows_before")).alias("pos"),
-        (F.sum(weight).over(so_far) + F.col("_weight_before")).alias("running"),
-    )
-
 
-def nth_largest(df: DataFrame, name: str, n: int) -> float | None:
-    """The exact ``n``-th largest value of a column without nulls, which must have ``n`` rows."""
-    require_positive(n=n)
-    values = df.select(F.col(name).alias("value"))
-    if n <= BLOCK_ROWS.get(df.sparkSession):
-        return values.orderBy(F.desc("value")).limit(n).agg(F.min("value")).first()[0]
-    share_below = max(1 - (n + 1) / values.count() - 2 * QUANTILE_ERROR, 0.0)
-    (floor,) = values.approxQuantile("value", [share_below], QUANTILE_ERROR)
-    tail = values.where(F.col("value") >= floor).groupBy("value").count()
-    ranked = with_rank(tail, [F.desc("value")], "count")
-    return ranked.where(F.col("running") >= n).agg(F.max("value")).first()[0]
+    in_range = Window.partitionBy("range_no").orderBy(*order)
+    up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(F.broadcast(offsets), "range_no").select(
+        *rows.columns,
+        (F.row_number().over(in_range) + F.col("rows_before")).alias("pos"),
+        (F.sum(count).over(up_to_row) + F.col("total_before")).alias("running_total"),
+        "grand_total",
+    )

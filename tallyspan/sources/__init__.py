@@ -1 +1 @@
-"""Readers, parsers and writers: Parquet tables, line files and stored results."""
+"""Getting data in and out: line files, validation, quarantine, exports and output folders."""

@@ -1,42 +1,80 @@
-"""Small files on whichever file system a path names, through Spark's Hadoop client."""
+"""Where jobs keep checkpoints, and how they replace stored tables safely."""
 
+import re
+import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMMIT_MARKER = "_COMMITTED"
 
-class Folder:
-    """A folder on local disk, HDFS or an object store. Paths are relative to it."""
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the shared folder named by ``spark.checkpoint.dir``, ready for ``checkpoint()``.
+
+    Checkpoints have to outlive executors, so only a local session may leave the setting out. It
+    then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tallyspan-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_output_dir(spark: SparkSession, job: str) -> str:
+    """An unused path in the shared folder, for a run that was not told where to write."""
+    return f"{require_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+class VersionedFolder:
+    """An output folder whose tables are replaced together or not at all.
+
+    Overwriting Parquet in place destroys the old table before the new one exists, and cannot be
+    done to a table that the job also reads. So each run writes to the next of ``v00000001``,
+    ``v00000002``, ... and marks it once all writes have succeeded. Readers take the highest marked
+    version; what a stopped run leaves behind is never read. One writer at a time is assumed.
+
+    An instance that writes many versions, as a stream does, keeps its latest two and removes its
+    own older ones. Versions from other runs are left to the retention rules of the storage.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_class(root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def names(self, path: str) -> list[str]:
-        """The entries of a subfolder; none if it is not there."""
-        folder = self._resolve(path)
-        if not self._system.exists(folder):
+        self.root = str(root).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written_here: list[str] = []
+
+    def current(self) -> str | None:
+        """The folder of the latest complete version, or None before the first."""
+        for number in sorted(self._numbers(), reverse=True):
+            version = f"{self.root}/v{number:08d}"
+            if self._files.exists(self._path(f"{version}/{COMMIT_MARKER}")):
+                return version
+        return None
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Yield an empty folder, which becomes current if the block ends without an error."""
+        version = f"{self.root}/v{max(self._numbers(), default=0) + 1:08d}"
+        self._files.mkdirs(self._path(version))
+        yield version
+        self._files.create(self._path(f"{version}/{COMMIT_MARKER}"), False).close()
+        self._written_here.append(version)
+        if len(self._written_here) > 2:
+            self._files.delete(self._path(self._written_here.pop(0)), True)
+
+    def _numbers(self) -> list[int]:
+        root = self._path(self.root)
+        if not self._files.exists(root):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(folder)]
-
-    def read(self, path: str) -> str:
-        """The text of a file."""
-        with closing(self._system.open(self._resolve(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def create(self, path: str, text: str) -> None:
-        """Make a file appear with its whole text at once. It must not exist yet."""
-        draft, target = self._resolve(f"{path}.{uuid.uuid4().hex}.draft"), self._resolve(path)
-        with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"another writer made {self._root}/{path} first")
-
-    def delete(self, path: str) -> None:
-        """Remove a file or subfolder."""
-        self._system.delete(self._resolve(path), True)
-
-    def _resolve(self, path: str):
-        return self._path_class(f"{self._root}/{path}")
+        names = [entry.getPath().getName() for entry in self._files.listStatus(root)]
+        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{8}", name)]
