@@ -2,7 +2,7 @@
 
 No row is ever too late, so there are no watermarks. The running counts live in Spark's state store,
 and each batch writes totals rather than increments, so a batch that is replayed after a failure
-changes nothing. For large state, run with the RocksDB state store, as the command line does.
+changes nothing. For large state, run with the RocksDB state store.
 """
 
 from collections.abc import Iterator
