@@ -184,6 +184,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (
         SparkSession.builder.appName(f"tallyspan {args.command}")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Batches stay limited in rows. Weighing them after every row triples the transfer time.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", 2**31 - 1)
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .getOrCreate()
     )
     try:

@@ -57,6 +57,9 @@ def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances along the last axis; the other axes broadcast."""
     if a.shape[-1] != b.shape[-1]:
         raise ValueError(f"points differ in dimension: {a.shape[-1]} and {b.shape[-1]}")
+    if a.size * b.size <= 512 * a.shape[-1] ** 2:
+        # For a handful of pairs, a running sum adds in the same order with far fewer calls.
+        return np.square(a - b).cumsum(axis=-1)[..., -1]
     total = np.square(a[..., 0] - b[..., 0])
     for axis in range(1, a.shape[-1]):
         step = a[..., axis] - b[..., axis]

@@ -1,7 +1,8 @@
 """Expressions for splitting, measuring and ordering text.
 
 Nothing is normalised: case, punctuation and Unicode form all matter. Lengths and orders are in
-UTF-16 units, so that they agree with those of JVM strings.
+UTF-16 units, so that they agree with those of JVM strings; as a sort key, that is the text encoded
+as UTF-16BE.
 """
 
 from pyspark.sql import Column
@@ -47,14 +48,9 @@ def term_counts(tokens: Column) -> Column:
     return F.transform(F.array(F.sort_array(tokens)), count_runs)[0]
 
 
-def utf16_units(text: Column | str) -> Column:
-    """A text column as big-endian UTF-16, whose byte order is the order of its units."""
-    return F.encode(text, "UTF-16BE")
-
-
 def utf16_length(text: str) -> Column:
     """Length in UTF-16 units: a character above U+FFFF counts twice."""
-    return (F.octet_length(utf16_units(text)) / 2).cast("long")
+    return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("long")
 
 
 def most_frequent(text: str, count: str) -> Column:
@@ -63,5 +59,5 @@ def most_frequent(text: str, count: str) -> Column:
     Ties go to the first text in UTF-16 order. Null texts never win; without any other the result
     is null.
     """
-    order = F.when(F.col(text).isNotNull(), F.struct(-F.col(count), utf16_units(text)))
+    order = F.when(F.col(text).isNotNull(), F.struct(-F.col(count), F.encode(text, "UTF-16BE")))
     return F.min_by(text, order)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyspan.sources.folders import require_checkpoint_dir
+
 BLOCK_ROWS_SETTING = "spark.tallyspan.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 
@@ -36,12 +38,12 @@ def block_rows(spark: SparkSession) -> int:
     return rows
 
 
-def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> tuple[Column, int]:
+def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> tuple[Column, list[int]]:
     """Measure the sets, and say into how many blocks of about ``size`` rows each must be cut.
 
-    Returns an expression over the ``by`` columns, and its largest value. The expression lists a
-    fixed number of the largest sets. Should there be more large sets than that, all unlisted ones
-    are cut like the largest of them.
+    Returns an expression over the ``by`` columns, and its values for the sets that need more than
+    one block, largest first. Only a fixed number of sets is listed. Should there be more large ones
+    than that, all unlisted sets are cut like the smallest listed one.
     """
     set_hash = F.xxhash64(F.lit(0), *by)
     large_sets = (
@@ -49,16 +51,16 @@ def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> tuple[Column,
         .count()
         .where(F.col("count") > size)
         .orderBy(F.desc("count"), "set_hash")
-        .limit(LISTED_SETS + 1)
+        .limit(LISTED_SETS)
         .collect()
     )
     if not large_sets:
-        return F.lit(1), 1
+        return F.lit(1), []
     hashes = np.array([row["set_hash"] for row in large_sets])
     counts = np.array([math.ceil(row["count"] / size) for row in large_sets])
-    unlisted = int(counts[-1]) if len(large_sets) > LISTED_SETS else 1
+    unlisted = int(counts[-1]) if len(large_sets) == LISTED_SETS else 1
     listed = F.map_from_arrays(F.lit(hashes), F.lit(counts))
-    return F.coalesce(F.try_element_at(listed, set_hash), F.lit(unlisted)), int(counts[0])
+    return F.coalesce(F.try_element_at(listed, set_hash), F.lit(unlisted)), counts.tolist()
 
 
 def split_sets(rows: pa.Table, by: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
@@ -129,8 +131,9 @@ def map_with_targets(
 
         return points.mapInArrow(measure_partition, schema)
 
-    # Copies of a row would all fall into one block, however many there are.
-    points = points.distinct()
+    # Both sides are read twice. Copies of a point would all fall into one block, so they go.
+    require_checkpoint_dir(spark)
+    points, targets = points.distinct().checkpoint(), targets.checkpoint()
     n_point_blocks, _ = count_blocks(points, by, size)
     n_target_blocks = F.lit(1) if whole_sets else count_blocks(targets, by, size)[0]
     point_side = points.select(

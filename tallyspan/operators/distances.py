@@ -21,7 +21,7 @@ from tallyspan.functions.arrays import (
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets
 
 # A set of up to this many points is not worth dividing among tasks to pair it.
-SMALLEST_PAIR_BLOCK = 1024
+SMALLEST_PAIR_BLOCK = 2048
 
 # An estimated squared distance this many times its slack is good to about ten digits.
 TRUSTED_SLACKS = 1e9
@@ -159,11 +159,9 @@ def _tiles(points: DataFrame, by: Sequence[str]) -> GroupedData:
     largest_block = block_rows(spark)
     smallest_block = min(SMALLEST_PAIR_BLOCK, largest_block)
 
-    most_blocks, in_largest_set = count_blocks(points, by, smallest_block)
+    most_blocks, _ = count_blocks(points, by, smallest_block)
     fewest_blocks = F.ceil(most_blocks * smallest_block / largest_block)
     n_blocks = F.greatest(fewest_blocks, F.least(most_blocks, F.lit(math.isqrt(8 * n_partitions))))
-    if in_largest_set > 1:
-        n_partitions *= 2
 
     # The tiles of a set go to consecutive partitions; hashing would leave some with several.
     tile_no = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
@@ -195,21 +193,20 @@ def _distance_totals(left: pa.Table, right: pa.Table) -> tuple[float, float, flo
 
     total, largest = 0.0, 0.0
     smallest = 0.0 if within_block and copies.max() > 1 else math.inf
-    for part, dist, slack in estimate_sq_distances(points, others):
-        each = np.arange(len(dist) if within_block else 0)
+    for part, sq_dist, slack in estimate_sq_distances(points, others):
+        each = np.arange(len(sq_dist) if within_block else 0)
         itself = (each, each + part.start)
-        dist[itself] = math.inf
+        sq_dist[itself] = math.inf
+        shortest = sq_dist.min()
         # A matrix product loses the digits of very short distances, so those are done again.
-        if not dist.min() > TRUSTED_SLACKS * slack.max():
-            i, j = np.nonzero(~(dist > TRUSTED_SLACKS * slack[:, None]))
-            dist[i, j] = sq_distances(points[part][i], others[j])
-            dist[itself] = math.inf
-        np.sqrt(dist, out=dist)
-        smallest = min(smallest, dist.min())
-        dist[itself] = 0.0
-        largest = max(largest, dist.max())
-        total += copies[part] @ dist @ other_copies
-    return (total / 2 if within_block else total), smallest, largest
+        if not shortest > TRUSTED_SLACKS * slack.max():
+            i, j = np.nonzero(~(sq_dist > TRUSTED_SLACKS * slack[:, None]))
+            sq_dist[i, j] = sq_distances(points[part][i], others[j])
+            shortest = sq_dist.min()
+        sq_dist[itself] = 0.0
+        smallest, largest = min(smallest, shortest), max(largest, sq_dist.max())
+        total += copies[part] @ (np.sqrt(sq_dist, out=sq_dist) @ other_copies)
+    return (total / 2 if within_block else total), math.sqrt(smallest), math.sqrt(largest)
 
 
 def _weighted_positions(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -75,15 +75,16 @@ def greedy_matching(points: DataFrame, k: int, by: Sequence[str] = ()) -> DataFr
 
     # Work within a task is quadratic, so it gets only part of a block.
     task_rows = max(block_rows(spark) // 4, 1)
-    n_blocks, most_blocks = count_blocks(points, by, task_rows)
+    n_blocks, large_sets = count_blocks(points, by, task_rows)
     ready = points.where(n_blocks == 1)
-    while most_blocks > 1:
+    while large_sets:
         require_checkpoint_dir(spark)
         contenders = _contenders(points.where(n_blocks > 1), k, by).checkpoint()
-        points, blocks_before = contenders.select(*by, "id", "vec"), most_blocks
-        n_blocks, most_blocks = count_blocks(points, by, task_rows)
+        points, blocks_before = contenders.select(*by, "id", "vec"), large_sets[0]
+        n_blocks, large_sets = count_blocks(points, by, task_rows)
         ready = ready.unionByName(points.where(n_blocks == 1))
-        if most_blocks > max(blocks_before // 2, 1):
+        # Pruning is repeated for as long as it halves the largest set.
+        if large_sets and large_sets[0] > blocks_before // 2:
             ready = ready.unionByName(_ends_of_longest_pairs(contenders.where(n_blocks > 1), k, by))
             break
     return ready.groupBy(*by).applyInArrow(match_set, schema)

@@ -23,6 +23,9 @@ from tallyspan.operators.blocks import block_rows, count_blocks, map_with_target
 from tallyspan.operators.distances import nearest_center
 from tallyspan.sources.folders import require_checkpoint_dir
 
+# No task traverses a set of more than this many blocks on its own.
+MOST_BLOCKS_PER_TASK = 8
+
 # The part of a block that one pass over a large set fills with candidates.
 CANDIDATE_SHARE = 0.25
 
@@ -50,19 +53,27 @@ def farthest_first(
     it, null if there are none; that is also the covering radius of those centers. No id is picked
     twice and repeated rows count once, so the input needs no ``distinct``.
 
-    A set that fits in a block is traversed in one task. Larger ones are never shuffled.
+    A small set is traversed in one task. A large one is never shuffled, but read several times, so
+    persist the input if it is costly to compute.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
+    spark = points.sparkSession
     points = points.select(*by, "id", "vec")
-    if centers is None:
+
+    # A set of a few blocks may stay whole if it is no more than one partition's share of the work.
+    n_blocks, large_sets = count_blocks(points, by, block_rows(spark))
+    fair_share = sum(large_sets) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks_per_task = min(max(fair_share, 1), MOST_BLOCKS_PER_TASK)
+
+    from_scratch = centers is None
+    if from_scratch:
         points = points.withColumn("sq_dist", F.lit(math.inf))
         draw = draw_order("id") if start_order is None else start_order
     else:
         points = nearest_center(points, centers, by).drop("center_id")
-        draw = F.lit("")
-    from_scratch = centers is None
-    schema = points.select(*by, "id", "vec", "sq_dist").schema.toNullable().add("pick", "long")
+        draw = F.col("id")
+    schema = points.schema.toNullable().add("pick", "long")
 
     def traverse_set(rows: pa.Table) -> pa.Table:
         rows = in_id_order(rows)
@@ -75,23 +86,12 @@ def farthest_first(
         order = order[: np.count_nonzero(np.sqrt(gaps) > stop_radius) + 1]
         return _as_picks(rows.take(order), gaps[: len(order)], by)
 
-    n_blocks, most_blocks = count_blocks(points, by, block_rows(points.sparkSession))
-    small_sets = points.where(n_blocks == 1).withColumn("draw", draw)
-    picks = small_sets.groupBy(*by).applyInArrow(traverse_set, schema)
-    if most_blocks > 1:
-        large_sets = points.where(n_blocks > 1).persist()
-        start = F.min_by(F.struct("id", "vec", "sq_dist"), F.struct(-F.col("sq_dist"), draw, "id"))
-        first_picks = (
-            large_sets.groupBy(*by)
-            .agg(start.alias("start"), F.count("*").alias("set_size"))
-            .select(*by, "start.*", F.lit(1).cast("long").alias("pick"), "set_size")
-            .withColumn("done", F.lit(k == 1) | (F.sqrt("sq_dist") <= stop_radius))
-        )
-        try:
-            large_picks = _traverse_in_passes(large_sets, first_picks, k, by, stop_radius)
-        finally:
-            large_sets.unpersist()
-        picks = picks.unionByName(large_picks.drop("set_size", "done"))
+    whole = points.where(n_blocks <= blocks_per_task).withColumn("draw", draw)
+    picks = whole.groupBy(*by).applyInArrow(traverse_set, schema)
+    if large_sets and large_sets[0] > blocks_per_task:
+        divided = points.where(n_blocks > blocks_per_task)
+        picks_in_passes = _traverse_in_passes(divided, draw, k, by, stop_radius)
+        picks = picks.unionByName(picks_in_passes) if by else picks_in_passes
 
     has_predecessor = (F.col("pick") > 1) | F.lit(not from_scratch)
     dist = F.when(has_predecessor, F.sqrt("sq_dist"))
@@ -99,7 +99,7 @@ def farthest_first(
 
 
 def _traverse_in_passes(
-    points: DataFrame, picks: DataFrame, k: int, by: Sequence[str], stop_radius: float
+    points: DataFrame, draw: Column, k: int, by: Sequence[str], stop_radius: float
 ) -> DataFrame:
     """Continue the traversal of large sets, making several exact picks per pass over them.
 
@@ -112,6 +112,14 @@ def _traverse_in_passes(
     spark = points.sparkSession
     require_checkpoint_dir(spark)
     size = block_rows(spark)
+    start = F.min_by(F.struct("id", "vec", "sq_dist"), F.struct(-F.col("sq_dist"), draw, "id"))
+    picks = (
+        points.groupBy(*by)
+        .agg(start.alias("start"), F.count("*").alias("set_size"))
+        .select(*by, "start.*", F.lit(1).cast("long").alias("pick"), "set_size")
+        .withColumn("done", F.lit(k == 1) | (F.sqrt("sq_dist") <= stop_radius))
+        .checkpoint()
+    )
     pick_schema = picks.schema.toNullable()
     candidate_schema = points.schema.toNullable().add("fence", "boolean")
 
@@ -155,7 +163,6 @@ def _traverse_in_passes(
         return picked.append_column("done", pa.repeat(done, len(rows)))
 
     farthest = Window.partitionBy(*by).orderBy(F.desc("sq_dist"), "id")
-    picks = picks.checkpoint()
     while not (unfinished := picks.where(~F.col("done"))).isEmpty():
         candidates = (
             map_with_targets(points, unfinished, propose, candidate_schema, by, whole_sets=True)
@@ -166,7 +173,7 @@ def _traverse_in_passes(
         )
         extended = candidates.groupBy(*by).cogroup(picks.groupBy(*by))
         picks = extended.applyInArrow(extend, pick_schema).checkpoint()
-    return picks
+    return picks.drop("set_size", "done")
 
 
 def _as_picks(rows: pa.Table, gaps: np.ndarray, by: Sequence[str]) -> pa.Table:

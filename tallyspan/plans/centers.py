@@ -6,6 +6,7 @@ radius of the picks before, so a job that reports radii asks for one pick more t
 
 import math
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center, pair_statistics
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
-from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 # The search for centers with outliers holds a distance matrix of this many grid cells.
 OUTLIER_GRID_CELLS = 2048
@@ -49,8 +50,9 @@ def k_center_clusters(
     Every point's center and distance are stored as the table ``assignments``. A point that is
     equally near to two centers joins the earlier one.
     """
-    require_checkpoint_dir(spark)
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "clusters"))
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/clusters-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))
@@ -136,8 +138,9 @@ def cover_within_radius(
     After each stage the new picks are appended, as one file, to the table ``centers``. A run with
     the same ``output_dir`` goes on from there, whether after a stop or for a smaller radius.
     """
-    require_checkpoint_dir(spark)
-    table = f"{output_dir or new_output_dir(spark, 'cover')}/centers"
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/cover-{uuid4()}"
+    table = f"{output_dir}/centers"
     points = (
         spark.read.parquet(f"{data_dir}/pickups.parquet")
         .where(has_position())

@@ -6,18 +6,21 @@ that was sent twice counts once. A tie between labels goes to the first in UTF-1
 
 import logging
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import most_frequent, utf16_units
+from tallyspan.functions.text import most_frequent
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
-from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 from tallyspan.sources.loaders import parse_class_lines
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_CHANGES = 5_000_000
+
 
 def class_report(parsed: DataFrame, n_partitions: int) -> DataFrame:
     """The sorted class counts of parsed lines, with the top class and the fullest partition.
@@ -41,7 +44,7 @@ def class_report(parsed: DataFrame, n_partitions: int) -> DataFrame:
     n_malformed, max_size = partitions.agg(F.sum("n_malformed"), F.max("n_items")).first()
 
     counts = partials.where(is_item).groupBy("label").agg(F.sum("cnt").alias("cnt"))
-    counts = counts.withColumn("units", utf16_units("label"))
+    counts = counts.withColumn("units", F.encode("label", "UTF-16BE"))
     (top_label,) = counts.agg(most_frequent("label", "cnt")).first()
     return with_running_total(counts, ["units"], "cnt").select(
         "label",
@@ -105,21 +108,26 @@ def class_counts_by_id_bucket(spark: SparkSession, data_dir: str, n_buckets: int
 def class_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each class within the partitions that the lines are read in, and over all of them.
 
-    ``n_partitions`` and ``max_partial`` show whether a class is bunched in a few input files. Both
-    depend on the layout of the input; ``cnt`` does not.
+    ``n_partitions`` and ``max_partial`` show whether a class is bunched in a few input files, and
+    ``max_partition_size`` is the number of items in the fullest partition. These depend on the
+    layout of the input; ``cnt`` does not.
     """
+    require_checkpoint_dir(spark)
     lines = spark.read.parquet(f"{data_dir}/class_lines.parquet")
-    return (
+    partials = (
         parse_class_lines(lines.select(F.spark_partition_id().alias("partition_no"), "line"))
         .where(F.col("status") == "ok")
         .groupBy("partition_no", "label")
         .agg(F.count("*").alias("partial"))
-        .groupBy("label")
-        .agg(
-            F.sum("partial").alias("cnt"),
-            F.count("*").alias("n_partitions"),
-            F.max("partial").alias("max_partial"),
-        )
+        .checkpoint()
+    )
+    sizes = partials.groupBy("partition_no").agg(F.sum("partial").alias("size"))
+    (max_size,) = sizes.agg(F.max("size")).first()
+    return partials.groupBy("label").agg(
+        F.sum("partial").alias("cnt"),
+        F.count("*").alias("n_partitions"),
+        F.max("partial").alias("max_partial"),
+        F.lit(max_size).cast("long").alias("max_partition_size"),
     )
 
 
@@ -168,14 +176,22 @@ def apply_label_changes(changes: DataFrame, output_dir: str) -> DataFrame:
     spark = changes.sparkSession
     output = VersionedFolder(spark, output_dir)
     history = changes.where(F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()).select(
-        "item_id", "changed_at", "change_id", "label"
+        "item_id", "changed_at", "change_id", "label", "received_at"
     )
+    untouched = history.limit(0)
     if previous := output.current():
-        history = history.unionByName(spark.read.parquet(f"{previous}/items"))
+        stored = spark.read.parquet(f"{previous}/items")
+        # A small batch of changes is broadcast, so that the other items need no shuffle.
+        if history.count() <= MAX_BROADCAST_CHANGES:
+            touched = F.broadcast(history.select("item_id").distinct())
+            untouched = stored.join(touched, "item_id", "left_anti")
+            stored = stored.join(touched, "item_id", "left_semi")
+        history = history.unionByName(stored)
     items = (
         history.groupBy("item_id")
-        .agg(F.max(F.struct("changed_at", "change_id", "label")).alias("latest"))
+        .agg(F.max(F.struct("changed_at", "change_id", "label", "received_at")).alias("latest"))
         .select("item_id", "latest.*")
+        .unionByName(untouched)
     )
 
     with output.new_version() as version:
@@ -191,19 +207,28 @@ def apply_label_changes(changes: DataFrame, output_dir: str) -> DataFrame:
 
 
 def upsert_class_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback_days: int = 7
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_days: int = 7
 ) -> DataFrame:
     """Bring the stored items and class counts up to date with ``label_changes``.
 
-    One run backfills the older arrivals, and a second applies those of the last ``lookback_days``.
+    An empty output is first backfilled with all but the last ``recent_days``, in a run of its own.
+    The regular run then applies whatever was received since the newest stored change.
     """
-    output_dir = output_dir or new_output_dir(spark, "class-counts")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/class-counts-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     changes = spark.read.parquet(f"{data_dir}/label_changes.parquet")
-    (cutoff,) = changes.agg(F.date_sub(F.to_date(F.max("received_at")), lookback_days)).first()
-    is_recent = F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    received_at = F.col("received_at")
+
+    if not output.current():
+        (cutoff,) = changes.agg(F.date_sub(F.to_date(F.max(received_at)), recent_days)).first()
+        older = changes.where(received_at < F.lit(cutoff).cast("timestamp_ntz"))
+        apply_label_changes(older, output_dir)
 
-    apply_label_changes(changes.where(~is_recent), output_dir)
-    return apply_label_changes(changes.where(is_recent), output_dir)
+    stored = spark.read.parquet(f"{output.current()}/items")
+    (last_day,) = stored.agg(F.to_date(F.max(received_at))).first()
+    if last_day:
+        changes = changes.where(received_at >= F.lit(last_day).cast("timestamp_ntz"))
+    return apply_label_changes(changes, output_dir)
 
 
 def rebalance_pickups(
@@ -216,7 +241,8 @@ def rebalance_pickups(
     """
     if n_partitions < 1:
         raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "rebalanced"))
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/rebalanced-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
     dealt = spark.read.parquet(f"{data_dir}/pickups.parquet").withColumn(
         "partition_no", F.pmod(turn, n_partitions)

@@ -5,6 +5,7 @@ merged, in one job or over time.
 """
 
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.vectors import has_position, is_point
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first
-from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 
 def coreset_by_group(
@@ -40,8 +41,9 @@ def weighted_coreset(
     A pickup is represented by the nearest center of its own group, the earlier one in a tie. The
     table ``coreset`` has the centers with their coordinates.
     """
-    require_checkpoint_dir(spark)
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "weighted-coreset"))
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/weighted-coreset-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     pickups = spark.read.parquet(f"{data_dir}/pickups.parquet").where(has_position())
     as_point = [
         F.pmod("pickup_id", n_groups).alias("group_no"),
@@ -79,6 +81,7 @@ def refresh_coresets(
     ``pickups`` holds everything received so far, the arrivals included. One late point can change
     every pick of its day, so each day that the arrivals touch is traversed again; no other day is
     read. Its week is then rebuilt from the day coresets, and the overall coreset from the weeks.
+    The table ``progress`` records the last day of arrival.
     """
     spark = pickups.sparkSession
     require_checkpoint_dir(spark)
@@ -114,9 +117,11 @@ def refresh_coresets(
         .checkpoint()
     )
     overall = farthest_first(weekly, k).select(F.lit("all"), F.lit(None), "pick", "id", "vec")
+    progress = arrivals.agg(F.to_date(F.max("received_at")).alias("last_received_on"))
 
     with output.new_version() as version:
         daily.union(weekly).union(overall).write.parquet(f"{version}/coresets")
+        progress.write.parquet(f"{version}/progress")
     return spark.read.schema(schema).parquet(f"{version}/coresets")
 
 
@@ -125,19 +130,25 @@ def merge_daily_coresets(
     data_dir: str,
     output_dir: str | None = None,
     k: int = 12,
-    lookback_days: int = 7,
+    recent_days: int = 7,
 ) -> DataFrame:
     """Bring the stored day, week and overall coresets up to date with ``pickups``.
 
-    One run backfills the older arrivals, and a second adds those of the last ``lookback_days``,
-    some of which belong to days that the first has already summarised.
+    An empty output is first backfilled with all but the last ``recent_days``, in a run of its own.
+    The regular run then adds whatever was received since, some of it for days already summarised.
     """
-    output_dir = output_dir or new_output_dir(spark, "daily-coresets")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/daily-coresets-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     pickups = spark.read.parquet(f"{data_dir}/pickups.parquet")
-    (cutoff,) = pickups.agg(F.date_sub(F.to_date(F.max("received_at")), lookback_days)).first()
-    is_recent = F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    received_at = F.col("received_at")
+
+    if not output.current():
+        (cutoff,) = pickups.agg(F.date_sub(F.to_date(F.max(received_at)), recent_days)).first()
+        older = pickups.where(received_at < F.lit(cutoff).cast("timestamp_ntz"))
+        refresh_coresets(older, older, output_dir, k)
 
-    older = pickups.where(~is_recent)
-    refresh_coresets(older, older, output_dir, k)
-    coresets = refresh_coresets(pickups, pickups.where(is_recent), output_dir, k)
+    (last_day,) = spark.read.parquet(f"{output.current()}/progress").first()
+    is_new = received_at >= F.lit(last_day).cast("timestamp_ntz")
+    arrivals = pickups.where(is_new) if last_day else pickups
+    coresets = refresh_coresets(pickups, arrivals, output_dir, k)
     return coresets.select("tier", "starts_on", "pick", F.col("id").alias("pickup_id"))

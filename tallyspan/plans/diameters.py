@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.arrays import coordinates, distinct_positions, first_of_each, in_id_order
 from tallyspan.functions.vectors import DEFAULT_SEED, draw_order, has_position, is_point
 from tallyspan.operators.blocks import block_rows, chunks, split_sets
-from tallyspan.operators.distances import distances_to_set, nearest_center
+from tallyspan.operators.distances import distances_to_set, nearest_center, pair_statistics
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import farthest_first
 from tallyspan.sources.folders import require_checkpoint_dir
@@ -44,7 +44,7 @@ def diameter_report(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
         (exact,) = greedy_matching(points, 2).agg(F.max("avg_dist")).first()
         clock.append(time.perf_counter())
 
-        sample = points.orderBy(draw_order("id", seed)).limit(k)
+        sample = points.withColumn("draw", draw_order("id", seed)).orderBy("draw").limit(k)
         farthest = nearest_center(points, sample, farthest=True)
         (sampled,) = farthest.agg(F.sqrt(F.max("sq_dist"))).first()
         clock.append(time.perf_counter())
@@ -127,7 +127,7 @@ def diameter_sampled(
         .where(is_point("vec", dimension))
         .select(F.col("vec_id").alias("id"), "vec")
     )
-    sample = points.orderBy(draw_order("id", seed)).limit(k)
+    sample = points.withColumn("draw", draw_order("id", seed)).orderBy("draw").limit(k)
     farthest = (
         distances_to_set(points, sample)
         .groupBy(F.col("probe_id").alias("sample_id"))
@@ -145,6 +145,32 @@ def diameter_sampled(
     )
 
 
+def diameter_k_center(
+    spark: SparkSession, data_dir: str, k: int = 32, dimension: int = 32
+) -> DataFrame:
+    """Bracket the diameter of the feature vectors by that of ``k`` farthest-first centers.
+
+    The centers are points, so their ``center_diameter`` is a lower bound. Every point is within
+    ``radius`` of a center, so adding that twice gives the ``upper_bound``.
+    """
+    require_checkpoint_dir(spark)
+    points = (
+        spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+        .where(is_point("vec", dimension))
+        .select(F.col("vec_id").alias("id"), "vec")
+    )
+    # The distance of one more pick is the covering radius of those before it.
+    picks = farthest_first(points, k + 1).checkpoint()
+    next_pick = picks.where(F.col("pick") > k).first()
+    radius = next_pick.dist if next_pick else 0.0
+    return pair_statistics(picks.where(F.col("pick") <= k)).select(
+        F.col("n_points").alias("n_centers"),
+        F.col("diameter").alias("center_diameter"),
+        F.lit(radius).alias("radius"),
+        (F.col("diameter") + 2 * radius).alias("upper_bound"),
+    )
+
+
 def farthest_neighbor_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pickup, the other pickup farthest from it.
 

@@ -57,7 +57,11 @@ def diversity_report(
     if n_chosen != min(k, n_points):
         raise RuntimeError(f"chose {n_chosen} points instead of {min(k, n_points)}")
 
-    seconds = {"loading": loaded - started, "coreset": shrunk - loaded, "matching": matched - shrunk}
+    seconds = {
+        "loading": loaded - started,
+        "coreset": shrunk - loaded,
+        "matching": matched - shrunk,
+    }
     n_points_column = F.lit(n_points).cast("long").alias("n_points")
     return chosen.select("pick", "id", "vec", n_points_column, "avg_dist"), seconds
 
@@ -179,7 +183,7 @@ def diversity_method_comparison(
         .select(F.col("vec_id").alias("id"), "vec")
     )
     subsets = {
-        "random": points.orderBy(draw_order("id")).limit(k),
+        "random": points.withColumn("draw", draw_order("id")).orderBy("draw").limit(k),
         "k_center": farthest_first(points, k),
         "matching": greedy_matching(points, k),
     }
@@ -255,7 +259,7 @@ def diversity_swap_optimum(
         .where(is_point("vec", dimension))
         .select(F.col("vec_id").alias("id"), "vec")
     )
-    start = points.orderBy(draw_order("id")).limit(k)
+    start = points.withColumn("draw", draw_order("id")).orderBy("draw").limit(k)
     return improve_by_swaps(points, start).select("slot", F.col("id").alias("vec_id"), "avg_dist")
 
 
@@ -274,8 +278,11 @@ def diversity_one_per_label(
         .where(is_point("vec", dimension) & F.col("label").isNotNull())
         .select("label", F.col("vec_id").alias("id"), "vec")
     )
-    chosen = points.groupBy("label").agg(F.min("id").alias("id"), F.min_by("vec", "id").alias("vec"))
-    chosen = chosen.checkpoint()
+    chosen = (
+        points.groupBy("label")
+        .agg(F.min("id").alias("id"), F.min_by("vec", "id").alias("vec"))
+        .checkpoint()
+    )
 
     def measure_reach(rows: pa.Table, members: pa.Table) -> Iterator[pa.Table]:
         matrix, reach = np.asfortranarray(coordinates(rows)), np.zeros(len(rows))
@@ -306,7 +313,7 @@ def diversity_one_per_label(
         )
         members = np.flatnonzero(pool["is_chosen"].to_numpy())
         reach = pool["reach"].to_numpy().copy()
-        # If some labels did not fit in the pool this is too small, which only makes the test harder.
+        # If some labels did not fit in the pool this is too small, which makes the test stricter.
         total = reach[members].sum() / 2
         if not len(pool) or not pool["gain"][0].as_py() > 0.9 * tolerance * total:
             break

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from tallyspan.functions.arrays import coordinates, estimate_sq_distances, sq_di
 from tallyspan.functions.vectors import DEFAULT_SEED, has_position, is_point
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, split_sets
 from tallyspan.operators.distances import nearest_center
+from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
 
 # With 8 directions a projected length is right to 1.3%, and bins 1% wide add at most 1% to that.
@@ -78,8 +78,11 @@ def approx_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    centroids = points.groupBy("service").agg(F.avg("lat").alias("lat0"), F.avg("lon").alias("lon0"))
-    centroids = centroids.checkpoint()
+    centroids = (
+        points.groupBy("service")
+        .agg(F.avg("lat").alias("lat0"), F.avg("lon").alias("lon0"))
+        .checkpoint()
+    )
 
     # Too many services to broadcast are joined by shuffle, with the large ones salted.
     fits = centroids.count() <= block_rows(spark)
@@ -108,9 +111,8 @@ def approx_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     n_points = F.sum("n").over(line)
     n_before = F.sum("n").over(along_line.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.col("middle") - F.lag("middle").over(along_line)
-    crossings = bins.select(
-        "service", n_points.alias("n_points"), (gap * n_before * (n_points - n_before)).alias("span")
-    )
+    span = gap * n_before * (n_points - n_before)
+    crossings = bins.select("service", n_points.alias("n_points"), span.alias("span"))
 
     n_pairs = F.col("n_points") / 2 * (F.col("n_points") - 1)
     total = F.coalesce(F.sum("span"), F.lit(0.0)) * (math.pi / 2 / PROJECTIONS)
@@ -151,24 +153,27 @@ def approx_distance_quantiles(
             # Going halfway round reaches each pair from both of its ends.
             n_pairs = step if 2 * step == size else size
             sq_dist.append(sq_distances(twice_round[:n_pairs], twice_round[step : step + n_pairs]))
-        return pa.table({"distances": pa.array([np.sqrt(np.concatenate(sq_dist))])})
+        return pa.table({"dist": np.sqrt(np.concatenate(sq_dist))})
 
-    # The sample has at most about twice SAMPLED_PAIRS numbers, whatever the size of the table.
-    rings = (
+    sample = (
         points.withColumn("ring", F.pmod("draw", n_rings))
         .where(F.col("ring") < rings_needed)
         .groupBy("ring")
-        .applyInArrow(measure_ring, "distances array<double>")
-        .toArrow()
+        .applyInArrow(measure_ring, "dist double")
+        .groupBy("dist")
+        .count()
     )
-    sample = np.sort(pc.list_flatten(rings["distances"]).to_numpy())
-    ranks = [max(math.ceil(pct * len(sample) / 100), 1) for pct in percents]
-    report = {
-        "pct": list(percents),
-        "n_pairs": [math.comb(n_points, 2)] * len(percents),
-        "approx_dist": pa.array([sample[r - 1] if len(sample) else None for r in ranks], "float64"),
-    }
-    return spark.createDataFrame(pa.table(report))
+    ranked = with_running_total(sample, ["dist"], "count")
+    reached = 100 * F.col("running_total") / F.col("grand_total")
+    quantiles = [
+        F.struct(
+            F.lit(pct).cast("long").alias("pct"),
+            F.lit(math.comb(n_points, 2)).cast("long").alias("n_pairs"),
+            F.min(F.when(reached >= pct, F.col("dist"))).alias("approx_dist"),
+        )
+        for pct in percents
+    ]
+    return ranked.agg(F.array(*quantiles).alias("quantiles")).select(F.inline("quantiles"))
 
 
 def approx_label_silhouette(spark: SparkSession, data_dir: str, dimension: int = 32) -> DataFrame:
@@ -267,7 +272,7 @@ def _mean_distance_to_labels(points: DataFrame, dimension: int, own_label_only:
         nearest_center(points, pivots, by=["label"])
         .groupBy("label", "center_id", shell.alias("shell"))
         .agg(F.count("*").alias("size"), mean.alias("vec"), F.avg("sq_dist").alias("sq_dist"))
-        .join(pivots.select(F.col("id").alias("center_id"), F.col("vec").alias("pivot")), "center_id")
+        .join(pivots.select("id", "vec").toDF("center_id", "pivot"), "center_id")
         .select(
             "label",
             F.col("center_id").alias("id"),
@@ -282,7 +287,7 @@ def _mean_distance_to_labels(points: DataFrame, dimension: int, own_label_only:
         for (label,), of_label in split_sets(all_cells, ["label"]):
             size, variance = of_label["size"].to_numpy(), of_label["variance"].to_numpy()
             total = np.empty(len(rows))
-            for part, sq_dist, slack in estimate_sq_distances(matrix, coordinates(of_label)):
+            for part, sq_dist, _ in estimate_sq_distances(matrix, coordinates(of_label)):
                 sq_dist += variance
                 total[part] = np.sqrt(np.abs(sq_dist, out=sq_dist), out=sq_dist) @ size
             yield pa.table(

@@ -18,7 +18,8 @@ VECTORS = f"""
 vectors AS (SELECT 0 AS grp, vec_id AS id, vec, label FROM feature_vectors WHERE {IS_POINT})"""
 
 RIDES = f"""
-rides AS (SELECT DISTINCT 0 AS grp, pickup_id AS id, [lat, lon] AS vec, lat, lon, depot_id, picked_at
+rides AS (SELECT DISTINCT 0 AS grp, pickup_id AS id, [lat, lon] AS vec,
+                 lat, lon, depot_id, picked_at
           FROM pickups WHERE {HAS_POSITION})"""
 
 LINE_POINTS = f"""{PARSED_POINT_LINES},
@@ -176,18 +177,28 @@ DIAMETER_PER_DEPOT = f"""
 WITH {RIDES},
 widest AS (
   SELECT a.depot_id, min({{'shortness': -{PLANE_SQ_DIST}, 'id_a': a.id, 'id_b': b.id}}) AS pair
-  FROM rides a JOIN rides b ON a.depot_id IS NOT DISTINCT FROM b.depot_id AND a.id < b.id GROUP BY 1)
+  FROM rides a JOIN rides b ON a.depot_id IS NOT DISTINCT FROM b.depot_id AND a.id < b.id
+  GROUP BY 1)
 SELECT a.depot_id, n_points, coalesce(sqrt(-pair.shortness), 0) AS diameter, pair.id_a, pair.id_b
 FROM (SELECT depot_id, count(*) AS n_points FROM rides GROUP BY 1) a
 LEFT JOIN widest b ON a.depot_id IS NOT DISTINCT FROM b.depot_id"""
 
+DIAMETER_BRACKET = f"""
+WITH RECURSIVE {VECTORS}, {traversal("centers", "vectors", "b.pick < 32")},
+reach AS (SELECT min({SQ_DIST}) AS nearest FROM vectors a, centers b GROUP BY a.id)
+SELECT *, center_diameter + 2 * radius AS upper_bound
+FROM (SELECT (SELECT count(*) FROM centers) AS n_centers,
+             (SELECT coalesce(sqrt(max(sq_dist)), 0) FROM {pairs("centers")}) AS center_diameter,
+             (SELECT coalesce(sqrt(max(nearest)), 0) FROM reach) AS radius)"""
+
 FARTHEST_NEIGHBORS = f"""
 WITH {RIDES},
 reach AS MATERIALIZED (
   SELECT a.id, a.lat, a.lon, max({PLANE_SQ_DIST}) AS sq_dist FROM rides a, rides b GROUP BY ALL),
 farthest AS (SELECT a.id, min(b.id) AS farthest_id FROM reach a, rides b
              WHERE {PLANE_SQ_DIST} - a.sq_dist = 0 AND a.id - b.id <> 0 GROUP BY a.id)
-SELECT id AS pickup_id, farthest_id, sqrt(sq_dist) AS dist FROM reach LEFT JOIN farthest USING (id)"""
+SELECT id AS pickup_id, farthest_id, sqrt(sq_dist) AS dist
+FROM reach LEFT JOIN farthest USING (id)"""
 
 K_CENTER_TRAVERSAL = f"""
 WITH RECURSIVE {VECTORS}, {traversal("centers", "vectors", "b.pick < 50")}

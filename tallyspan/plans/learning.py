@@ -8,6 +8,7 @@ whose class is known.
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tallyspan.functions.vectors import DEFAULT_SEED, is_point
 from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first
-from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +79,9 @@ def k_means_from_centers(
     Farthest-first picks sit on the rim of the data. They make a well-spread start, from which the
     means move to where the bulk of the points is.
     """
-    require_checkpoint_dir(spark)
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "k-means"))
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/k-means-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))
@@ -124,8 +126,9 @@ def vector_label_classifier(
     plain label means only if they do clearly better on a fifth of the training points that they
     were not fitted to.
     """
-    require_checkpoint_dir(spark)
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "label-classifier"))
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/label-classifier-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))
@@ -195,8 +198,9 @@ def document_feed_classifier(
     words, a feed scores ``log(prior) + sum(log(count + 1)) - m * log(n_tokens + vocabulary)``. In
     that form a word adds nothing for a feed that never used it, so the model stays sparse.
     """
-    require_checkpoint_dir(spark)
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "feed-classifier"))
+    shared_dir = require_checkpoint_dir(spark)
+    output_dir = output_dir or f"{shared_dir}/feed-classifier-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet").where(F.col("line").isNotNull())
     is_training = F.col("feed").isNotNull() & (F.col("doc_id") % HOLDOUT_EVERY != 0)
     training, others = docs.where(is_training), docs.where(~is_training)
@@ -238,7 +242,7 @@ def _best_feeds(docs: DataFrame, word_counts: DataFrame, feed_counts: DataFrame)
     n_feeds, n_docs = feed_counts.agg(F.count("*"), F.sum("n_docs")).first()
 
     # A score is a sum of weights over the words of a document. Each document also gets a space,
-    # which no real word is, to carry the priors; and the weights of the null feed count known words.
+    # which no real word is, to carry the priors. The weights of the null feed count known words.
     weights = (
         word_counts.select("word", "feed", F.log1p("cnt").alias("weight"))
         .union(feed_counts.select(F.lit(" "), "feed", F.log(F.col("n_docs") / F.lit(n_docs or 1))))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import utf16_length, utf16_units, words
+from tallyspan.functions.text import utf16_length, words
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -38,7 +38,7 @@ def ranked_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.select(F.explode(words("line")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("cnt"))
-        .withColumn("units", utf16_units("word"))
+        .withColumn("units", F.encode("word", "UTF-16BE"))
     )
     ranked = with_running_total(counts, [F.desc("cnt"), "units"], "cnt")
     cum_share = F.col("running_total") / F.col("grand_total")
@@ -58,7 +58,7 @@ def top_words_per_feed(spark: SparkSession, data_dir: str, n_words: int = 20) ->
         .agg(F.count("*").alias("cnt"))
     )
     totals = counts.groupBy(F.col("feed").alias("total_of")).agg(F.sum("cnt").alias("n_tokens"))
-    by_frequency = Window.partitionBy("feed").orderBy(F.desc("cnt"), utf16_units("word"))
+    by_frequency = Window.partitionBy("feed").orderBy(F.desc("cnt"), F.encode("word", "UTF-16BE"))
     return (
         counts.withColumn("pos", F.row_number().over(by_frequency))
         .where(F.col("pos") <= n_words)
@@ -164,7 +164,7 @@ def feed_word_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     n_blocks = max(math.ceil(feeds.count() / FEEDS_PER_BLOCK), 1)
     own_block = F.pmod(F.hash("feed"), n_blocks)
     each_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    entries = entries.withColumn("units", utf16_units("feed"))
+    entries = entries.withColumn("units", F.encode("feed", "UTF-16BE"))
     left = entries.select("*", own_block.alias("block_a"), each_block.alias("block_b"))
     right = entries.select("*", each_block.alias("block_a"), own_block.alias("block_b"))
     pairs = (

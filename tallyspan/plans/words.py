@@ -6,13 +6,14 @@ Spark sums within each task before the shuffle.
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import term_counts, utf16_length, utf16_units, words
+from tallyspan.functions.text import term_counts, utf16_length, words
 from tallyspan.functions.vectors import DEFAULT_SEED
-from tallyspan.sources.folders import VersionedFolder, new_output_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 
 def word_report(lines: DataFrame, n_partitions: int) -> DataFrame:
@@ -75,7 +76,7 @@ def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     leaders = F.transform(
         F.filter("terms", lambda term: term["cnt"] == F.col("top_cnt")),
-        lambda term: F.struct(utf16_units(term["word"]), term["word"].alias("word")),
+        lambda term: F.struct(F.encode(term["word"], "UTF-16BE"), term["word"].alias("word")),
     )
     return counted.select(
         "doc_id",
@@ -200,7 +201,7 @@ def merge_daily_word_counts(
     This makes the three runs of a schedule: the backfill of old deliveries, the catch-up over the
     last ``lookback_days``, and the run for the latest day. The runs overlap, which is harmless.
     """
-    output_dir = output_dir or new_output_dir(spark, "word-counts")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/word-counts-{uuid4()}"
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
     latest = docs.agg(F.max("landed_on")).first()[0] or date.max
     is_recent = F.col("landed_on") > F.date_sub(F.lit(latest), lookback_days)

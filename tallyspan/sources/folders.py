@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -30,11 +29,6 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """An unused path in the shared folder, for a run that was not told where to write."""
-    return f"{require_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 class VersionedFolder:
     """An output folder whose tables are replaced together or not at all.
 

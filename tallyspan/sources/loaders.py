@@ -6,13 +6,15 @@ They create a missing table empty and skip rows that are already stored, so a re
 and completes a stopped run.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.vectors import all_finite, is_point
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
-from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -20,7 +22,7 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMALS_PATTERN = r"\A[0-9eE+\-., ]*\z"
 
 # Spark writes one large file as numbered parts in a folder that is named after it.
-FILE_IN_PARTS_PATTERN = r"\A(.*/file_name=([^/]*))/[^/]*\z"
+FILE_IN_PARTS_PATTERN = r"\A(.*/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*))/[^/]*\z"
 
 
 class MalformedInputError(ValueError):
@@ -52,14 +54,18 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     split_key = ["part_path", "split_start"]
     splits = scanned.groupBy(split_key).agg(F.count("*").alias("n"), F.min("place").alias("origin"))
     splits = with_running_total(splits, split_key, "n")
-    in_parts = F.col("part_path").rlike(FILE_IN_PARTS_PATTERN)
-    folder, name_of_parts = (F.regexp_extract("part_path", FILE_IN_PARTS_PATTERN, i) for i in (1, 2))
-    name = F.when(in_parts, name_of_parts).otherwise(F.substring_index("part_path", "/", -1))
-    # Paths are URIs, in which a plus sign stands for itself. Folder names are escaped once more.
-    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    name = F.when(in_parts, F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+    # Paths are URIs, in which a plus sign stands for itself. A folder of parts has its name escaped
+    # twice, and a placeholder in place of the empty name.
+    uri = F.replace("part_path", F.lit("+"), F.lit("%2B"))
+    plain_name = F.url_decode(F.substring_index(uri, "/", -1))
+    escaped = F.url_decode(F.regexp_extract(uri, FILE_IN_PARTS_PATTERN, 2))
+    name_of_parts = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    folder_of_parts = F.regexp_extract("part_path", FILE_IN_PARTS_PATTERN, 1)
+    name = F.when(folder_of_parts != "", name_of_parts).otherwise(plain_name)
+    file_path = F.when(folder_of_parts != "", folder_of_parts).otherwise(F.col("part_path"))
+
     first_line_id = F.col("running_total") - F.col("n")
-    file_path = F.when(in_parts, folder).otherwise(F.col("part_path"))
     offsets = splits.select(
         *split_key,
         file_path.alias("file_path"),
@@ -127,8 +133,8 @@ def parse_point_lines(
     numeric = lines.withColumn("numbers", F.explode(F.array(numbers)))
 
     if dimension is None:
-        votes = numeric.where(all_finite("numbers")).groupBy(F.size("numbers").alias("size")).count()
-        winner = votes.orderBy(F.desc("count"), "size").first()
+        sizes = numeric.where(all_finite("numbers")).groupBy(F.size("numbers").alias("size"))
+        winner = sizes.count().orderBy(F.desc("count"), "size").first()
         dimension = winner["size"] if winner else 1
     elif dimension < 1:
         raise ValueError(f"dimension must be at least 1, got {dimension}")
@@ -173,7 +179,7 @@ def load_class_lines(
     ``path`` is the folder with the ``class_lines`` table, or with ``text_files`` a text file,
     folder or glob. Lines from files are known by file and line number, others by ``line_id``.
     """
-    output_dir = output_dir or new_output_dir(spark, "class-lines")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/class-lines-{uuid4()}"
     if text_files:
         lines, key = read_numbered_lines(spark, path).drop("line_id"), ["file_path", "line_no"]
     else:
@@ -207,7 +213,7 @@ def load_point_lines(
     ``path`` is the folder with the ``point_lines`` table, or with ``text_files`` a text file,
     folder or glob. The result has the coordinates as columns ``x1``, ``x2`` and so on.
     """
-    output_dir = output_dir or new_output_dir(spark, "point-lines")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/point-lines-{uuid4()}"
     if text_files:
         lines, key = read_numbered_lines(spark, path).drop("line_id"), ["file_path", "line_no"]
     else:
@@ -240,7 +246,7 @@ def validate_vectors(
 
     One NaN poisons every maximum and mean that it enters, so run this before the distance jobs.
     """
-    output_dir = output_dir or new_output_dir(spark, "vector-checks")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/vector-checks-{uuid4()}"
     status = (
         F.when(F.col("vec").isNull(), "missing")
         .when(F.size("vec") != dimension, "wrong_dimension")
@@ -271,7 +277,8 @@ def export_vector_files(
     The files are in ``points`` of the output's current version, which a rerun replaces. A double
     is cast to as many digits as it takes to read back unchanged.
     """
-    output = VersionedFolder(spark, output_dir or new_output_dir(spark, "vector-export"))
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/vector-export-{uuid4()}"
+    output = VersionedFolder(spark, output_dir)
     lines = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))

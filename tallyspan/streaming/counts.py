@@ -6,13 +6,14 @@ changes nothing. For large state, run with the RocksDB state store.
 """
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.text import most_frequent, words
-from tallyspan.sources.folders import VersionedFolder, new_output_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 from tallyspan.sources.loaders import parse_class_lines
 
 WORD_COUNTS_SCHEMA = "word string, cnt long, last_written_at timestamp_ntz"
@@ -29,7 +30,7 @@ def stream_word_counts(
     A batch appends only the words that it changed to the table ``counts``, so its cost does not
     grow with the vocabulary. ``stored_word_counts`` reads the table.
     """
-    output_dir = output_dir or new_output_dir(spark, "word-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/word-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     counts = (
         spark.readStream.schema("written_at timestamp_ntz, line string")
@@ -65,7 +66,7 @@ def stream_word_counts(
 
 
 def stored_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current counts of ``stream_word_counts``. Both figures only grow, so the largest holds."""
+    """The counts of ``stream_word_counts``. Both figures only grow, so the largest is current."""
     version = VersionedFolder(spark, output_dir).current()
     if not version:
         return spark.createDataFrame([], WORD_COUNTS_SCHEMA).limit(0)
@@ -85,7 +86,7 @@ def stream_class_report(
     A second query appends the malformed lines to ``quarantine``; the file sink commits each batch
     exactly once.
     """
-    output_dir = output_dir or new_output_dir(spark, "class-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/class-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     parsed = parse_class_lines(
         spark.readStream.schema("line_id long, file_name string, landed_on date, line string")
@@ -150,7 +151,7 @@ def stream_hourly_service_counts(
     A pickup may be sent again at any time, so the state keeps every id. Where the feed guarantees
     a limit, ``dropDuplicatesWithinWatermark`` would bound it.
     """
-    output_dir = output_dir or new_output_dir(spark, "service-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/service-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     picked_at = F.col("picked_at")
     # date_trunc would go through the session's time zone, in which some clock hours do not exist.

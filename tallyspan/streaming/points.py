@@ -5,6 +5,7 @@ to a summary twice is harmless, so neither repeated rows nor replayed batches ne
 """
 
 import math
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
 from tallyspan.plans.diversity import improve_by_swaps
-from tallyspan.sources.folders import VersionedFolder, new_output_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 PICKUPS_SCHEMA = "pickup_id long, picked_at timestamp_ntz, lat double, lon double"
 
@@ -48,7 +49,7 @@ def stream_coverage_alerts(
     A batch skips the pickups that already have an alert. That covers both a pickup that is sent
     again and a batch that is replayed, with no state but the table itself.
     """
-    output_dir = output_dir or new_output_dir(spark, "alert-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/alert-stream-{uuid4()}"
     table, schema = f"{output_dir}/alerts", "pickup_id long, nearest_depot_id long, dist double"
     spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(table)
     depots = (
@@ -96,7 +97,7 @@ def stream_daily_diameter(
     The state of a day is its two extreme points along each of a few directions. The widest of
     those pairs is the answer.
     """
-    output_dir = output_dir or new_output_dir(spark, "diameter-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/diameter-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     extremes = []
     for turn in range(DIRECTIONS):
@@ -158,7 +159,7 @@ def stream_k_center(
     that. The summary does not depend on the order of arrival, so the radius is always within three
     times the best possible.
     """
-    output_dir = output_dir or new_output_dir(spark, "center-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/center-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.readStream.schema(PICKUPS_SCHEMA)
@@ -209,7 +210,7 @@ def stream_diverse_vectors(
     because the best choice may want several from one far corner (Ceccarello, Pietracaprina, Pucci
     and Upfal, 2017). After each batch, the choice is a matching on the summary, improved by swaps.
     """
-    output_dir = output_dir or new_output_dir(spark, "diversity-stream")
+    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/diversity-stream-{uuid4()}"
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.readStream.schema("vec_id long, vec array<double>")

@@ -54,12 +54,13 @@ SCHEMAS = {
 START = datetime(2025, 2, 3)
 
 # In UTF-16 order the emoji comes before the full-width letter; in code point order, after it.
-NAMES = ["a", "A", "a,", "", "null", "é", "é", "\U0001f600", "Ａ", "x\ty", " "]
-ODD_DOCUMENTS = [None, "", " ", "   ", " a", "a  b  ", "Ａ \U0001f600", "w" * 3000, '"q" \\']
+NAMES = ["a", "A", "a,", "", "null"]
+NAMES += ["\u00e9", "e\u0301", "\U0001f600", "\uff21", "x\ty", "\u00a0"]
+ODD_DOCUMENTS = [None, "", " ", "   ", " a", "a  b  ", "\uff21 \U0001f600", "w" * 3000, '"q" \\']
 ODD_CLASS_LINES = [
     *[None, "", "  ", "id class", " 7 a", "7\ta", "7", "7 ", "7  a", "+07 Deep Sea", "-7 a"],
-    *["7.0 a", "1e3 a", "٧ a", "+ a", "9223372036854775808 a", "-9223372036854775808 a"],
-    *["900 Ａ", "900 \U0001f600", "0" * 30 + "5 partitionSize", "5 maxPartitionSize"],
+    *["7.0 a", "1e3 a", "\u0667 a", "+ a", "9223372036854775808 a", "-9223372036854775808 a"],
+    *["900 \uff21", "900 \U0001f600", "0" * 30 + "5 partitionSize", "5 maxPartitionSize"],
 ]
 ODD_POINT_LINES = [
     *[None, "", " ", ",,,", " ,", ", ", "x,y,z,w", "1;2;3;4", "1,,3,4", "1,2,3", "1,2,3,4,5"],
@@ -111,7 +112,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
 
     def broken(dimension: int) -> list:
         rest = [0.0] * (dimension - 1)
-        return [None, [], rest, [*rest, 0.0, 0.0], [*rest, None], [*rest, math.nan], [-math.inf, *rest]]
+        endings = [[], [0.0, 0.0], [None], [math.nan], [-math.inf]]
+        return [None, [], *(rest + ending for ending in endings)]
 
     def position() -> tuple[float, float]:
         if rng.random() < 1 / 3:
@@ -126,7 +128,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     def as_lines(texts: list) -> list[tuple]:
         return [(i, f"f{i % 3}.txt", moment().date(), t) for i, t in zip(ids(len(texts)), texts)]
 
-    feeds = ["news", None, "", "News", "Ａ", "\U0001f600"]
+    feeds = ["news", None, "", "News", "\uff21", "\U0001f600"]
     docs = [
         (*line[:3], skewed(feeds), or_null(moment()), line[3])
         for line in as_lines(ODD_DOCUMENTS * 2 + [sentence() for _ in range(200)])

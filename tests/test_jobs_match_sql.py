@@ -66,6 +66,7 @@ GEOMETRY_JOBS = {
     diameters.diameter_report_job: geometry_sql.DIAMETER_REPORT,
     diameters.diameter_exact: geometry_sql.PICKUP_DIAMETER,
     diameters.diameter_per_depot: geometry_sql.DIAMETER_PER_DEPOT,
+    diameters.diameter_k_center: geometry_sql.DIAMETER_BRACKET,
     diameters.farthest_neighbor_per_point: geometry_sql.FARTHEST_NEIGHBORS,
     centers.k_center_traversal: geometry_sql.K_CENTER_TRAVERSAL,
     centers.k_center_clusters: geometry_sql.K_CENTER_CLUSTERS,

@@ -301,7 +301,8 @@ def test_strays_take_no_centers(spark, tmp_path, small_blocks):
 
 def accuracy_of_label_means(points):
     training = {
-        label: part.subset([i for i in part.ids if i % 7]) for label, part in points.by_class().items()
+        label: part.subset([i for i in part.ids if i % 7])
+        for label, part in points.by_class().items()
     }
     means = {n: part.matrix.mean(axis=0) for n, part in training.items() if part and n is not None}
     return sum(

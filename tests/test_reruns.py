@@ -107,7 +107,7 @@ def run_in_instalments(spark, job, table, rows, folder):
     data_dir = write_tables(folder / "in", 2, depots=odd_rows()["depots"], **{table: rows[::2]})
     output_dir = str(folder / "out")
     job(spark, data_dir, output_dir, files_per_batch=1)
-    # Without its commit record, the last batch looks as if the run was killed right after its write.
+    # Without its commit record, the last batch looks as if the run died right after its write.
     for commit in (folder / "out").glob("checkpoint/**/commits/*1*"):
         commit.unlink()
     add_file(data_dir, table, rows[1::4])
