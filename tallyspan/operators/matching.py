@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import (
@@ -177,67 +177,48 @@ def _floors(known: np.ndarray, k: int) -> tuple[float, np.ndarray]:
 def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """Measure contenders against the outer ones, and keep the few points that matching can reach.
 
-    At most ``k - 2`` points are gone before a choice. So a pair is never chosen if ``k`` longer
-    ones share an end with it; and when those are dropped, each point that goes takes at most
+    At most ``k - 2`` points are gone before a choice. So a pair is never chosen if ``k - 1``
+    longer ones share an end with it. Once those are dropped, each point that goes takes at most
     ``2 * k`` pairs with it, so only the longest ``2 * k * k`` are needed.
     """
-    max_pairs = 2 * k * k
-
-    def longest(id_a: np.ndarray, id_b: np.ndarray, sq_dist: np.ndarray) -> np.ndarray:
-        order = np.lexsort((id_b, id_a, -sq_dist))
-        # A pair of two outer points is met from both ends.
-        repeated = (id_a[order[1:]] == id_a[order[:-1]]) & (id_b[order[1:]] == id_b[order[:-1]])
-        order = np.delete(order, np.flatnonzero(repeated))
-        order = order[first_of_each(id_a[order], k)]
-        return order[first_of_each(id_b[order], k)][:max_pairs]
-
-    def longest_in_tile(rows: pa.Table, outer: pa.Table) -> Iterator[pa.Table]:
-        ids = np.concatenate([rows["id"].to_numpy(), outer["id"].to_numpy()])
-        matrix = np.vstack([coordinates(rows), coordinates(outer)])
-        sq_floor = outer["floor"][0].as_py() ** 2
-        a, b, sq_dist = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
-        for part, estimates, slack in estimate_sq_distances(*np.split(matrix, [len(rows)])):
-            i, j = np.nonzero(~(estimates < (sq_floor - slack)[:, None]))
-            i, j = i + part.start, j + len(rows)
-            i, j = i[ids[i] != ids[j]], j[ids[i] != ids[j]]
-            if not len(i):
-                continue
-            a = np.concatenate([a, np.where(ids[i] < ids[j], i, j)])
-            b = np.concatenate([b, np.where(ids[i] < ids[j], j, i)])
-            sq_dist = np.concatenate([sq_dist, sq_distances(matrix[i], matrix[j])])
-            kept = longest(ids[a], ids[b], sq_dist)
-            a, b, sq_dist = a[kept], b[kept], sq_dist[kept]
-            if len(kept) == max_pairs:
-                sq_floor = max(sq_floor, sq_dist[-1])
-
-        # The smallest ids are needed too. Each travels as a pair with itself, of length -1.
-        smallest = np.unique(ids, return_index=True)[1][: k + 1]
-        a, b = np.concatenate([a, smallest]), np.concatenate([b, smallest])
-        yield pa.table(
-            {
-                **{name: pa.repeat(rows[name][0], len(a)) for name in by},
-                "id_a": ids[a],
-                "vec_a": vector_column(matrix[a]),
-                "id_b": ids[b],
-                "vec_b": vector_column(matrix[b]),
-                "sq_dist": np.concatenate([sq_dist, np.full(len(smallest), -1.0)]),
-            }
-        )
-
-    def merge_pairs(pairs: pa.Table) -> pa.Table:
-        id_a, id_b, sq_dist = (pairs[name].to_numpy() for name in ("id_a", "id_b", "sq_dist"))
-        real, single = np.flatnonzero(id_a != id_b), np.flatnonzero(id_a == id_b)
-        real = real[longest(id_a[real], id_b[real], sq_dist[real])]
-        single = single[np.unique(id_a[single], return_index=True)[1][: k + 1]]
-        return pairs.take(np.concatenate([real, single]))
-
-    points = contenders.select(*by, "id", "vec")
+    points = contenders.select(*by, "id", "vec").distinct()
     outer = contenders.where(F.col("outer")).select(*by, "id", "vec", "floor")
-    ends = [F.col(name).alias(f"{name}_{end}") for end in "ab" for name in ("id", "vec")]
-    schema = points.select(*by, *ends).schema.toNullable().add("sq_dist", "double")
-    pairs = summarize(map_with_targets(points, outer, longest_in_tile, schema, by), merge_pairs, by)
-    both_ends = F.array(
-        F.struct(F.col("id_a").alias("id"), F.col("vec_a").alias("vec")),
-        F.struct(F.col("id_b").alias("id"), F.col("vec_b").alias("vec")),
+    schema = points.select(*by).schema.toNullable()
+    schema.add("id_a", "long").add("id_b", "long").add("sq_dist", "double")
+
+    def farthest_partners(rows: pa.Table, ends: pa.Table) -> Iterator[pa.Table]:
+        end_ids, end_points = ends["id"].to_numpy(), coordinates(ends)
+        ids, partners = rows["id"].to_numpy(), coordinates(rows)
+        sq_floor = ends["floor"][0].as_py() ** 2
+        for part, estimates, slack in estimate_sq_distances(end_points, partners):
+            end, partner = np.nonzero(~(estimates < (sq_floor - slack)[:, None]))
+            end += part.start
+            sq_dist = sq_distances(end_points[end], partners[partner])
+            order = np.lexsort((ids[partner], -sq_dist))
+            kept = order[first_of_each(end[order], k)]
+            yield pa.table(
+                {
+                    **{name: pa.repeat(rows[name][0], len(kept)) for name in by},
+                    "id_a": np.minimum(end_ids[end[kept]], ids[partner[kept]]),
+                    "id_b": np.maximum(end_ids[end[kept]], ids[partner[kept]]),
+                    "sq_dist": sq_dist[kept],
+                }
+            )
+
+    longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
+    reachable = (
+        map_with_targets(points, outer, farthest_partners, schema, by)
+        .where(F.col("id_a") != F.col("id_b"))
+        .distinct()
     )
-    return pairs.select(*by, F.inline(both_ends))
+    for sharing, n_kept in [(["id_a"], k), (["id_b"], k), ([], 2 * k * k)]:
+        rank = F.row_number().over(Window.partitionBy(*by, *sharing).orderBy(longest_first))
+        reachable = reachable.withColumn("rank", rank).where(F.col("rank") <= n_kept)
+
+    # Inside a struct, null keys match each other.
+    key = F.struct(*by, "id").alias("key")
+    end_keys = reachable.withColumn("id", F.explode(F.array("id_a", "id_b"))).select(key)
+    ends = points.select("*", key).join(end_keys, "key", "left_semi").drop("key")
+    id_rank = F.row_number().over(Window.partitionBy(*by).orderBy("id"))
+    smallest_ids = points.withColumn("rank", id_rank).where(F.col("rank") <= k + 1).drop("rank")
+    return ends.unionByName(smallest_ids)

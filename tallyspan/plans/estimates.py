@@ -273,6 +273,8 @@ def _mean_distance_to_labels(points: DataFrame, dimension: int, own_label_only:
         .groupBy("label", "center_id", shell.alias("shell"))
         .agg(F.count("*").alias("size"), mean.alias("vec"), F.avg("sq_dist").alias("sq_dist"))
         .join(pivots.select("id", "vec").toDF("center_id", "pivot"), "center_id")
+        # Copies of the pivot are in no shell. Their computed mean could be off by a rounding.
+        .withColumn("vec", F.when(F.col("shell").isNull(), F.col("pivot")).otherwise(F.col("vec")))
         .select(
             "label",
             F.col("center_id").alias("id"),

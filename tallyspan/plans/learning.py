@@ -247,6 +247,7 @@ def _best_feeds(docs: DataFrame, word_counts: DataFrame, feed_counts: DataFrame)
         word_counts.select("word", "feed", F.log1p("cnt").alias("weight"))
         .union(feed_counts.select(F.lit(" "), "feed", F.log(F.col("n_docs") / F.lit(n_docs or 1))))
         .union(vocabulary.select("word", F.lit(None), F.lit(1.0)))
+        .checkpoint()
     )
     tokens = docs.select("doc_id", F.explode(F.array_append(words("line"), " ")).alias("word"))
 
@@ -258,6 +259,7 @@ def _best_feeds(docs: DataFrame, word_counts: DataFrame, feed_counts: DataFrame)
         .orderBy(F.desc("cnt"), "word")
         .limit(n_common)
         .select("word")
+        .checkpoint()
     )
     common_weights = weights.join(F.broadcast(common), "word", "left_semi")
     rare_tokens = tokens.join(F.broadcast(common), "word", "left_anti")

@@ -214,6 +214,12 @@ def test_silhouette(spark, data_dir):
     }
 
 
+def test_silhouette_of_labels_on_one_spot(spark, tmp_path):
+    rows = [(i, "few" if i < 3 else "many", START.date(), [0.1] * 32) for i in range(50)]
+    result = estimates.approx_label_silhouette(spark, write_tables(tmp_path, feature_vectors=rows))
+    assert sorted(result.collect()) == [("few", 3, 0.0), ("many", 47, 0.0)]
+
+
 def test_medoids(spark, data_dir):
     parts = labelled_sets(data_dir)
     rows = estimates.approx_label_medoids(spark, data_dir).collect()
