@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # Entries of a distance matrix that are worked on at once; about what a core's cache holds.
 MATRIX_CELLS = 2**17
 
+# Up to this many pairs, the time goes into calling NumPy rather than into arithmetic.
+FEW_PAIRS = 512
+
 
 def coordinates(rows: pa.Table) -> np.ndarray:
     """The ``vec`` column as a matrix with one row per point."""
@@ -57,8 +60,8 @@ def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances along the last axis; the other axes broadcast."""
     if a.shape[-1] != b.shape[-1]:
         raise ValueError(f"points differ in dimension: {a.shape[-1]} and {b.shape[-1]}")
-    if a.size * b.size <= 512 * a.shape[-1] ** 2:
-        # For a handful of pairs, a running sum adds in the same order with far fewer calls.
+    if a.size * b.size <= FEW_PAIRS * a.shape[-1] ** 2:
+        # A running sum adds in the same order as the loop below.
         return np.square(a - b).cumsum(axis=-1)[..., -1]
     total = np.square(a[..., 0] - b[..., 0])
     for axis in range(1, a.shape[-1]):
@@ -106,9 +109,13 @@ def nearest(
     points: np.ndarray, targets: np.ndarray, farthest: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's first nearest (or farthest) target, and the exact squared distance to it."""
+    sign = -1 if farthest else 1
+    if len(points) * len(targets) <= FEW_PAIRS:
+        scores = sign * sq_distances(points[:, None], targets)
+        return scores.argmin(axis=1), np.abs(scores.min(axis=1))
+
     distinct, _ = distinct_positions(targets)
     targets = targets[distinct]
-    sign = -1 if farthest else 1
     winners, sq_dist = np.empty(len(points), np.intp), np.empty(len(points))
     for part, scores, slack in estimate_sq_distances(points, targets):
         if farthest:

@@ -1,4 +1,9 @@
-"""Expressions that tell points from broken rows, and put points in a repeatable random order."""
+"""The definitions that all jobs share, as Column expressions: what a word is, and what a point.
+
+Text is never normalised: case, punctuation and Unicode form all matter. Lengths and orders are in
+UTF-16 units, so that they agree with those of JVM strings. Jobs therefore sort text by its encoding
+as UTF-16BE.
+"""
 
 import math
 
@@ -9,6 +14,32 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 1211142
 
 
+def words(line: str) -> Column:
+    """The pieces of a text column between single spaces.
+
+    Leading and inner empty pieces are words, trailing ones are not. An empty line is one empty
+    word; a null or all-space line has none.
+    """
+    trimmed = F.rtrim(line)
+    has_words = (trimmed != "") | (F.col(line) == "")
+    return F.when(has_words, F.split(trimmed, " ")).otherwise(F.array())
+
+
+def utf16_length(text: str) -> Column:
+    """Length in UTF-16 units: a character above U+FFFF counts twice."""
+    return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("long")
+
+
+def most_frequent(text: str, count: str) -> Column:
+    """Aggregate a frequency table to the text with the largest count.
+
+    Ties go to the first text in UTF-16 order. Null texts never win; without any other the result
+    is null.
+    """
+    order = F.when(F.col(text).isNotNull(), F.struct(-F.col(count), F.encode(text, "UTF-16BE")))
+    return F.min_by(text, order)
+
+
 def has_position(lat: str = "lat", lon: str = "lon") -> Column:
     """True if neither coordinate is null, NaN or infinite.
 

@@ -116,14 +116,16 @@ def _farthest_pairs(points: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.nd
 
 
 def _contenders(points: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
-    """Drop points that cannot be chosen. Adds ``floor`` and ``outer`` to the others.
+    """Drop the points that cannot be chosen.
 
     Each set is covered by balls around some of its points. Matching those centers gives a
     ``floor`` under the length of every chosen pair, and a point stays only if some ball could hold
-    a partner that far from it. It is ``outer`` if it lies at least half the floor from the middle
-    of the set, as one end of every chosen pair must.
+    a partner that far from it, or if it has a ``small_id``. ``from_middle`` is its distance from
+    the mean of the centers.
     """
     n_balls = max(COVER_BALLS, 4 * k)
+    schema = points.schema.toNullable().add("floor", "double")
+    schema.add("from_middle", "double").add("small_id", "boolean")
 
     def merge_balls(balls: pa.Table) -> pa.Table:
         # Of the balls around one point, the largest holds the others.
@@ -148,14 +150,14 @@ def _contenders(points: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
         for part, sq_dist, slack in estimate_sq_distances(matrix, centers):
             keep[part] = ~((sq_dist - needed**2).max(axis=1) + slack < 0)
         # The smallest ids supply the last point for odd k, and keep the set larger than k.
-        keep[: k + 1] = True
+        small_id = np.arange(len(rows)) <= k
+        keep |= small_id
 
-        outer = ~(np.sqrt(sq_distances(matrix[keep], centers.mean(axis=0))) < floor / 2)
-        kept = rows.filter(keep).append_column("floor", pa.repeat(floor, len(outer)))
-        yield kept.append_column("outer", pa.array(outer))
+        from_middle = np.sqrt(sq_distances(matrix[keep], centers.mean(axis=0)))
+        added = [pa.repeat(floor, len(from_middle)), from_middle, small_id[keep]]
+        yield pa.table([*rows.filter(keep).columns, *added], schema.names)
 
     balls = summarize(points.withColumn("radius", F.lit(0.0)), merge_balls, by)
-    schema = points.schema.toNullable().add("floor", "double").add("outer", "boolean")
     return map_with_targets(points, balls, keep_contenders, schema, by, whole_sets=True)
 
 
@@ -175,23 +177,28 @@ def _floors(known: np.ndarray, k: int) -> tuple[float, np.ndarray]:
 
 
 def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
-    """Measure contenders against the outer ones, and keep the few points that matching can reach.
+    """Measure the pairs of contenders, and keep the few points that matching can reach.
+
+    A pair is no longer than the way through the middle of its set. So one end of a chosen pair is
+    an *outer* point, at least half the floor from the middle, and only their pairs are measured.
 
     At most ``k - 2`` points are gone before a choice. So a pair is never chosen if ``k - 1``
     longer ones share an end with it. Once those are dropped, each point that goes takes at most
     ``2 * k`` pairs with it, so only the longest ``2 * k * k`` are needed.
     """
-    points = contenders.select(*by, "id", "vec").distinct()
-    outer = contenders.where(F.col("outer")).select(*by, "id", "vec", "floor")
-    schema = points.select(*by).schema.toNullable()
+    outer = contenders.where(F.col("from_middle") >= F.col("floor") / 2)
+    schema = contenders.select(*by).schema.toNullable()
     schema.add("id_a", "long").add("id_b", "long").add("sq_dist", "double")
 
     def farthest_partners(rows: pa.Table, ends: pa.Table) -> Iterator[pa.Table]:
+        floor, longest_way = ends["floor"][0].as_py(), ends["from_middle"].to_numpy().max()
+        rows = rows.filter(rows["from_middle"].to_numpy() + longest_way >= floor)
+        if not len(rows):
+            return
         end_ids, end_points = ends["id"].to_numpy(), coordinates(ends)
         ids, partners = rows["id"].to_numpy(), coordinates(rows)
-        sq_floor = ends["floor"][0].as_py() ** 2
         for part, estimates, slack in estimate_sq_distances(end_points, partners):
-            end, partner = np.nonzero(~(estimates < (sq_floor - slack)[:, None]))
+            end, partner = np.nonzero(~(estimates < (floor * floor - slack)[:, None]))
             end += part.start
             sq_dist = sq_distances(end_points[end], partners[partner])
             order = np.lexsort((ids[partner], -sq_dist))
@@ -207,7 +214,7 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
 
     longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
     reachable = (
-        map_with_targets(points, outer, farthest_partners, schema, by)
+        map_with_targets(contenders, outer, farthest_partners, schema, by)
         .where(F.col("id_a") != F.col("id_b"))
         .distinct()
     )
@@ -218,7 +225,12 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
     # Inside a struct, null keys match each other.
     key = F.struct(*by, "id").alias("key")
     end_keys = reachable.withColumn("id", F.explode(F.array("id_a", "id_b"))).select(key)
-    ends = points.select("*", key).join(end_keys, "key", "left_semi").drop("key")
-    id_rank = F.row_number().over(Window.partitionBy(*by).orderBy("id"))
-    smallest_ids = points.withColumn("rank", id_rank).where(F.col("rank") <= k + 1).drop("rank")
-    return ends.unionByName(smallest_ids)
+    ends = contenders.select(*by, "id", "vec", key).join(end_keys, "key", "left_semi").drop("key")
+    smallest_ids = (
+        contenders.where(F.col("small_id"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy("id")))
+        .where(F.col("rank") <= k + 1)
+        .select(*by, "id", "vec")
+    )
+    return ends.distinct().unionByName(smallest_ids)

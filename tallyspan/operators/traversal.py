@@ -18,7 +18,7 @@ from tallyspan.functions.arrays import (
     traverse,
     vector_column,
 )
-from tallyspan.functions.vectors import draw_order
+from tallyspan.functions.columns import draw_order
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, summarize
 from tallyspan.operators.distances import nearest_center
 from tallyspan.sources.folders import require_checkpoint_dir
@@ -26,6 +26,9 @@ from tallyspan.sources.folders import require_checkpoint_dir
 # No task traverses a set of more than this many blocks on its own.
 MOST_BLOCKS_PER_TASK = 8
 
+# About how often a divided set is read.
+TYPICAL_PASSES = 4
+
 # The part of a block that one pass over a large set fills with candidates.
 CANDIDATE_SHARE = 0.25
 
@@ -61,10 +64,10 @@ def farthest_first(
     spark = points.sparkSession
     points = points.select(*by, "id", "vec")
 
-    # A set of a few blocks may stay whole if it is no more than one partition's share of the work.
+    # Passes repeat work, so a set of a few blocks is divided only if it would hold up the others.
     n_blocks, large_sets = count_blocks(points, by, block_rows(spark))
-    fair_share = sum(large_sets) // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks_per_task = min(max(fair_share, 1), MOST_BLOCKS_PER_TASK)
+    blocks_per_core = TYPICAL_PASSES * sum(large_sets) // spark.sparkContext.defaultParallelism
+    blocks_per_task = min(max(blocks_per_core, 1), MOST_BLOCKS_PER_TASK) if by else 1
 
     from_scratch = centers is None
     if from_scratch:
@@ -101,13 +104,12 @@ def farthest_first(
 def _traverse_in_passes(
     points: DataFrame, draw: Column, k: int, by: Sequence[str], stop_radius: float
 ) -> DataFrame:
-    """Continue the traversal of large sets, making several exact picks per pass over them.
+    """Traverse large sets, making several exact picks for each pass over them.
 
-    In a pass, each chunk of a set sends on its points farthest from the picks so far, and marks
-    the last of them as a *fence*: nothing that it held back ranks ahead of that point. The
-    traversal goes on among the candidates alone. Distances only shrink, so each pick that still
-    ranks level with or ahead of all fences is the one that the whole set would give. The first
-    always does, and on clustered data dozens do.
+    A pass finds the *candidates* of a set, its few thousand points farthest from the picks so far,
+    and the traversal goes on among those alone. Distances only shrink, so each pick that is still
+    no nearer than the last candidate was is the one that the whole set would give. The first always
+    is, and on clustered data dozens are.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
@@ -123,56 +125,61 @@ def _traverse_in_passes(
     pick_schema = picks.schema.toNullable()
     candidate_schema = points.schema.toNullable().add("fence", "boolean")
 
-    def propose(rows: pa.Table, picked: pa.Table) -> Iterator[pa.Table]:
-        ids = rows["id"].to_numpy()
-        _, sq_dist = nearest(coordinates(rows), coordinates(picked))
-        np.minimum(sq_dist, rows["sq_dist"].to_numpy(), out=sq_dist)
-        unpicked = np.flatnonzero(~np.isin(ids, picked["id"].to_numpy()))
-        if not len(unpicked):
-            return
+    def farthest_of_chunk(rows: pa.Table, picked: pa.Table) -> Iterator[pa.Table]:
+        """A chunk's share of the candidates. If it has more points, the last is a ``fence``."""
         share = CANDIDATE_SHARE * size / picked["set_size"][0].as_py()
-        quota = min(math.ceil(share * len(rows)) + 3, len(unpicked))
-        far = unpicked[sq_dist[unpicked] >= np.partition(sq_dist[unpicked], -quota)[-quota]]
-        sent = far[np.lexsort((ids[far], -sq_dist[far]))[:quota]]
-        fence = (sent == sent[-1]) & (quota < len(unpicked))
-        candidates = rows.drop_columns("sq_dist").take(sent)
-        candidates = candidates.append_column("sq_dist", pa.array(sq_dist[sent]))
-        yield candidates.append_column("fence", pa.array(fence))
-
-    def extend(candidates: pa.Table, picked: pa.Table) -> pa.Table:
+        quota = math.ceil(share * len(rows)) + 3
+
+        _, to_picks = nearest(coordinates(rows), coordinates(picked))
+        sq_dist = pc.min_element_wise(rows["sq_dist"], to_picks)
+        rows = rows.drop_columns("sq_dist").append_column("sq_dist", sq_dist)
+        rows = rows.filter(pc.invert(pc.is_in(rows["id"], picked["id"])))
+        if len(rows) > quota:
+            ranking = [("sq_dist", "descending"), ("id", "ascending")]
+            rows = rows.take(pc.select_k_unstable(rows, quota, ranking)).sort_by(ranking)
+        yield rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
+
+    def pick_from_candidates(candidates: pa.Table, picked: pa.Table) -> pa.Table:
         picked = picked.sort_by("pick")
-        set_size = picked["set_size"][0]
         rows, gaps = picked.select([*by, "id", "vec"]), picked["sq_dist"].to_numpy()
-        fences = candidates.filter(candidates["fence"])
         if len(candidates):
             candidates = in_id_order(candidates)
-            ids, sq_dist = candidates["id"].to_numpy(), candidates["sq_dist"].to_numpy()
-            wanted = k - len(picked)
-            order, new_gaps = traverse(coordinates(candidates), wanted, sq_dist.argmax(), sq_dist)
-            n_new = np.count_nonzero(np.sqrt(new_gaps) > stop_radius) + 1
-            if len(fences):
-                fence = fences.sort_by([("sq_dist", "descending"), ("id", "ascending")])
-                height, fence_id = fence["sq_dist"][0].as_py(), fence["id"][0].as_py()
-                certain = (new_gaps > height) | ((new_gaps == height) & (ids[order] <= fence_id))
-                n_new = min(n_new, np.count_nonzero(certain))
+            matrix, sq_dist = coordinates(candidates), candidates["sq_dist"].to_numpy()
+            order, new_gaps = traverse(matrix, k - len(picked), sq_dist.argmax(), sq_dist)
+
+            last = np.flatnonzero(sq_dist == sq_dist.min())[-1]
+            certain = (new_gaps > sq_dist[last]) | ((new_gaps == sq_dist[last]) & (order <= last))
+            n_new = min(certain.sum(), (np.sqrt(new_gaps) > stop_radius).sum() + 1)
+
             new_rows = candidates.select(rows.column_names).take(order[:n_new])
             rows = pa.concat_tables([rows.cast(new_rows.schema), new_rows])
             gaps = np.concatenate([gaps, new_gaps[:n_new]])
-        done = len(rows) == k or not len(fences) or math.sqrt(gaps[-1]) <= stop_radius
-        picked = _as_picks(rows, gaps, by).append_column("set_size", pa.repeat(set_size, len(rows)))
-        return picked.append_column("done", pa.repeat(done, len(rows)))
 
+        done = len(rows) == k or not len(candidates) or math.sqrt(gaps[-1]) <= stop_radius
+        return (
+            _as_picks(rows, gaps, by)
+            .append_column("set_size", pa.repeat(picked["set_size"][0], len(rows)))
+            .append_column("done", pa.repeat(done, len(rows)))
+        )
+
+    # Past the first fence, the ranking may lack points that a chunk held back, so it is cut there.
     farthest = Window.partitionBy(*by).orderBy(F.desc("sq_dist"), "id")
+    fences_before = F.count_if("fence").over(farthest.rowsBetween(Window.unboundedPreceding, -1))
     while not (unfinished := picks.where(~F.col("done"))).isEmpty():
+        proposed = map_with_targets(
+            points, unfinished, farthest_of_chunk, candidate_schema, by, whole_sets=True
+        )
         candidates = (
-            map_with_targets(points, unfinished, propose, candidate_schema, by, whole_sets=True)
-            # Very many chunks can send more than a block. Cutting there is one more fence.
-            .withColumn("rank", F.row_number().over(farthest))
-            .where(F.col("rank") <= size)
-            .withColumn("fence", F.col("fence") | (F.col("rank") == size))
+            proposed.withColumn("rank", F.row_number().over(farthest))
+            .withColumn("fences_before", fences_before)
+            .where((F.col("fences_before") == 0) & (F.col("rank") <= size))
+        )
+        picks = (
+            candidates.groupBy(*by)
+            .cogroup(picks.groupBy(*by))
+            .applyInArrow(pick_from_candidates, pick_schema)
+            .checkpoint()
         )
-        extended = candidates.groupBy(*by).cogroup(picks.groupBy(*by))
-        picks = extended.applyInArrow(extend, pick_schema).checkpoint()
     return picks.drop("set_size", "done")
 
 

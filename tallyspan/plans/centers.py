@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, sq_distances, traverse
-from tallyspan.functions.text import most_frequent
-from tallyspan.functions.vectors import has_position, is_point
+from tallyspan.functions.columns import has_position, is_point, most_frequent
 from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center, pair_statistics
 from tallyspan.operators.ranking import with_running_total

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import most_frequent
+from tallyspan.functions.columns import most_frequent
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir

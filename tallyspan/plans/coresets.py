@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.vectors import has_position, is_point
+from tallyspan.functions.columns import has_position, is_point
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first
 from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, distinct_positions, first_of_each, in_id_order
-from tallyspan.functions.vectors import DEFAULT_SEED, draw_order, has_position, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, draw_order, has_position, is_point
 from tallyspan.operators.blocks import block_rows, chunks, split_sets
 from tallyspan.operators.distances import distances_to_set, nearest_center, pair_statistics
 from tallyspan.operators.matching import greedy_matching

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, in_id_order, mean_distance, sq_distances
-from tallyspan.functions.vectors import DEFAULT_SEED, draw_order, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, draw_order, is_point
 from tallyspan.operators.blocks import map_with_targets, summarize
 from tallyspan.operators.distances import pair_statistics
 from tallyspan.operators.matching import greedy_matching

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, estimate_sq_distances, sq_distances
-from tallyspan.functions.vectors import DEFAULT_SEED, has_position, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, has_position, is_point
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, split_sets
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.ranking import with_running_total

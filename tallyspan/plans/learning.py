@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tallyspan.functions.arrays import coordinates, nearest, vector_column
-from tallyspan.functions.text import words
-from tallyspan.functions.vectors import DEFAULT_SEED, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, is_point, words
 from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first

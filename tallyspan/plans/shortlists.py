@@ -7,7 +7,7 @@ members are ignored. A list that is far longer than usual is divided among tasks
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.vectors import is_point
+from tallyspan.functions.columns import is_point
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.distances import pair_distances, pair_statistics
 from tallyspan.operators.matching import greedy_matching

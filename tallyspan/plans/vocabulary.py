@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import utf16_length, words
+from tallyspan.functions.columns import utf16_length, words
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
 

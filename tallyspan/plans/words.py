@@ -8,11 +8,10 @@ Spark sums within each task before the shuffle.
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import term_counts, utf16_length, words
-from tallyspan.functions.vectors import DEFAULT_SEED
+from tallyspan.functions.columns import DEFAULT_SEED, utf16_length, words
 from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 
@@ -60,7 +59,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs within each document. Counted in the row, with no shuffle."""
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
-    return docs.select("doc_id", F.inline(term_counts(words("line"))))
+    return docs.select("doc_id", F.inline(_term_counts(words("line"))))
 
 
 def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet").where(F.col("line").isNotNull())
     counted = (
         docs.select("doc_id", words("line").alias("tokens"))
-        .withColumn("terms", term_counts(F.col("tokens")))
+        .withColumn("terms", _term_counts(F.col("tokens")))
         .withColumn("top_cnt", F.array_max("terms.cnt"))
     )
     leaders = F.transform(
@@ -209,3 +208,31 @@ def merge_daily_word_counts(
     merge_word_counts(docs.where(~is_recent), output_dir)
     merge_word_counts(docs.where(is_recent), output_dir)
     return merge_word_counts(docs.where(F.col("landed_on") == latest), output_dir)
+
+
+def _term_counts(tokens: Column) -> Column:
+    """The distinct values of an array of words, as an array of ``(word, cnt)``.
+
+    The runs of the sorted array are measured within the row, so counting needs no shuffle.
+    """
+
+    def count_runs(ordered: Column) -> Column:
+        size = F.size(ordered)
+        boundaries = F.filter(
+            F.sequence(F.lit(0), size),
+            lambda i: (i == 0) | (i == size) | (F.get(ordered, i) != F.get(ordered, i - 1)),
+        )
+        return F.transform(
+            F.array(boundaries),
+            lambda cuts: F.transform(
+                F.slice(cuts, 1, F.size(cuts) - 1),
+                lambda start, run: F.struct(
+                    F.get(ordered, start).alias("word"),
+                    (F.get(cuts, run + 1) - start).cast("long").alias("cnt"),
+                ),
+            ),
+        )[0]
+
+    # Transforming a one-element array binds its value to a lambda variable. Used directly inside
+    # the inner lambdas, the sort and the boundaries would be recomputed for every word.
+    return F.transform(F.array(F.sort_array(tokens)), count_runs)[0]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.text import most_frequent, words
+from tallyspan.functions.columns import most_frequent, words
 from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 from tallyspan.sources.loaders import parse_class_lines
 

@@ -20,7 +20,7 @@ from tallyspan.functions.arrays import (
     sq_distances,
     traverse,
 )
-from tallyspan.functions.vectors import has_position, is_point
+from tallyspan.functions.columns import has_position, is_point
 from tallyspan.operators.blocks import summarize
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.matching import greedy_matching

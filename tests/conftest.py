@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyspan.operators import traversal
 from tallyspan.operators.blocks import BLOCK_ROWS_SETTING
 from tests.odd_tables import odd_rows, single_rows, write_tables
 
@@ -32,8 +33,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def small_blocks(spark):
+def small_blocks(spark, monkeypatch):
     """Make small tables take the paths of very large ones: no broadcasts, sets cut into blocks."""
+    monkeypatch.setattr(traversal, "MOST_BLOCKS_PER_TASK", 2)
     spark.conf.set(BLOCK_ROWS_SETTING, str(SMALL_BLOCK_ROWS))
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
