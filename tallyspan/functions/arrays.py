@@ -60,7 +60,7 @@ def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances along the last axis; the other axes broadcast."""
     if a.shape[-1] != b.shape[-1]:
         raise ValueError(f"points differ in dimension: {a.shape[-1]} and {b.shape[-1]}")
-    if a.size * b.size <= FEW_PAIRS * a.shape[-1] ** 2:
+    if np.broadcast(a, b).size <= FEW_PAIRS * a.shape[-1]:
         # A running sum adds in the same order as the loop below.
         return np.square(a - b).cumsum(axis=-1)[..., -1]
     total = np.square(a[..., 0] - b[..., 0])

@@ -26,6 +26,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 # How many of the largest sets get a block count of their own.
 LISTED_SETS = 1024
 
+# With more sets than this, a chunk holds so few points of each that a shuffle is faster.
+MOST_BROADCAST_SETS = 2048
+
 # Summaries are first merged in one lane per this many shuffle partitions.
 PARTITIONS_PER_LANE = 16
 
@@ -63,21 +66,22 @@ def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> tuple[Column,
     return F.coalesce(F.try_element_at(listed, set_hash), F.lit(unlisted)), counts.tolist()
 
 
+def set_numbers(rows: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """For each row of an Arrow table, the number of its set, in order of first appearance."""
+    numbers = np.zeros(len(rows), np.int64)
+    for name in by:
+        codes = pc.dictionary_encode(rows[name].combine_chunks(), null_encoding="encode")
+        combined = numbers * len(codes.dictionary) + codes.indices.to_numpy()
+        numbers = pc.dictionary_encode(combined).indices.to_numpy().astype(np.int64)
+    return numbers
+
+
 def split_sets(rows: pa.Table, by: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """The key and the rows of each set in an Arrow table. Rows keep their order."""
-    if not rows.num_rows:
-        return
-    if not by:
-        yield (), rows
-        return
-    codes = [
-        pc.dictionary_encode(rows[name].combine_chunks(), null_encoding="encode").indices.to_numpy()
-        for name in by
-    ]
-    order = np.lexsort(codes)
-    changes = np.flatnonzero(np.any([np.diff(code[order]) for code in codes], axis=0))
-    rows = rows.take(order)
-    for start, stop in pairwise([0, *(changes + 1), len(order)]):
+    numbers = set_numbers(rows, by)
+    if by:
+        rows = rows.take(np.argsort(numbers, kind="stable"))
+    for start, stop in pairwise([0, *np.bincount(numbers).cumsum()]):
         yield tuple(rows[name][start].as_py() for name in by), rows[start:stop]
 
 
@@ -118,7 +122,7 @@ def map_with_targets(
     size = block_rows(spark)
 
     head = targets.limit(size + 1).toArrow()
-    if len(head) <= size:
+    if len(head) <= size and set_numbers(head, by).max(initial=0) < MOST_BROADCAST_SETS:
         shared = spark.sparkContext.broadcast(head.sort_by("id"))
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +140,9 @@ def map_with_targets(
     points, targets = points.distinct().checkpoint(), targets.checkpoint()
     n_point_blocks, _ = count_blocks(points, by, size)
     n_target_blocks = F.lit(1) if whole_sets else count_blocks(targets, by, size)[0]
+    # Tiles of many targets are costly, so such a set is cut finer if that keeps more cores busy.
+    finer = F.least(8 * n_point_blocks, F.lit(2 * spark.sparkContext.defaultParallelism))
+    n_point_blocks = F.greatest(n_point_blocks, F.when(n_target_blocks > 1, finer))
     point_side = points.select(
         *by,
         F.pmod(F.xxhash64("id"), n_point_blocks).alias("point_block"),
@@ -159,12 +166,14 @@ def map_with_targets(
             for result in measure(rows, pa.Table.from_struct_array(tile_targets).sort_by("id")):
                 yield from result.cast(arrow_schema).to_batches()
 
-    tile_key = [*by, "point_block", "target_block"]
+    # Tiles are dealt to partitions in turn; hashing would give some several and others none.
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tile_no = F.col("point_block") * n_target_blocks + F.col("target_block")
     results = (
         point_side.unionByName(target_side, allowMissingColumns=True)
-        # With a fixed count, adaptive execution does not merge these small but costly partitions.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile_key)
-        .groupBy(*tile_key)
+        .withColumn("task", F.pmod(F.hash(F.lit(0), *by) + tile_no, n_partitions).cast("int"))
+        .repartitionById(n_partitions, "task")
+        .groupBy(*by, "point_block", "target_block", "task")
         .applyInArrow(measure_tile, schema)
     )
     return combine(results) if combine else results

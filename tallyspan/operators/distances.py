@@ -200,8 +200,10 @@ def _distance_totals(left: pa.Table, right: pa.Table) -> tuple[float, float, flo
         shortest = sq_dist.min()
         # A matrix product loses the digits of very short distances, so those are done again.
         if not shortest > TRUSTED_SLACKS * slack.max():
-            i, j = np.nonzero(~(sq_dist > TRUSTED_SLACKS * slack[:, None]))
+            trusted = sq_dist > TRUSTED_SLACKS * slack[:, None]
+            i, j = np.divmod(np.flatnonzero(~trusted), len(others))
             sq_dist[i, j] = sq_distances(points[part][i], others[j])
+            sq_dist[itself] = math.inf
             shortest = sq_dist.min()
         sq_dist[itself] = 0.0
         smallest, largest = min(smallest, shortest), max(largest, sq_dist.max())

@@ -140,6 +140,7 @@ def _contenders(points: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     def keep_contenders(rows: pa.Table, balls: pa.Table) -> Iterator[pa.Table]:
         centers, radius = coordinates(balls), balls["radius"].to_numpy() / SAFETY
         floor, partner_floor = _floors(centers, k)
+        # How far a point must be from each center to have a partner in its ball.
         needed = np.fmax(np.maximum(floor, partner_floor - radius) - radius, 0.0)
 
         # At most k points are chosen, and among equal ones always those with the smallest ids.
@@ -186,6 +187,9 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
     longer ones share an end with it. Once those are dropped, each point that goes takes at most
     ``2 * k`` pairs with it, so only the longest ``2 * k * k`` are needed.
     """
+    cores = contenders.sparkSession.sparkContext.defaultParallelism
+    if contenders.rdd.getNumPartitions() < cores:
+        contenders = contenders.repartition(cores)
     outer = contenders.where(F.col("from_middle") >= F.col("floor") / 2)
     schema = contenders.select(*by).schema.toNullable()
     schema.add("id_a", "long").add("id_b", "long").add("sq_dist", "double")
@@ -197,20 +201,27 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
             return
         end_ids, end_points = ends["id"].to_numpy(), coordinates(ends)
         ids, partners = rows["id"].to_numpy(), coordinates(rows)
+        run_starts = np.arange(k) * len(partners) // k
+        found = []
         for part, estimates, slack in estimate_sq_distances(end_points, partners):
-            end, partner = np.nonzero(~(estimates < (floor * floor - slack)[:, None]))
-            end += part.start
-            sq_dist = sq_distances(end_points[end], partners[partner])
+            # Each of k runs of partners has one at least this far, so nearer ones are not needed.
+            k_as_far = np.maximum.reduceat(estimates, run_starts, axis=1).min(axis=1)
+            too_short = estimates < (np.maximum(k_as_far, floor * floor) - slack)[:, None]
+            end, partner = np.divmod(np.flatnonzero(~too_short), len(partners))
+            sq_dist = sq_distances(end_points[part][end], partners[partner])
             order = np.lexsort((ids[partner], -sq_dist))
             kept = order[first_of_each(end[order], k)]
-            yield pa.table(
-                {
-                    **{name: pa.repeat(rows[name][0], len(kept)) for name in by},
-                    "id_a": np.minimum(end_ids[end[kept]], ids[partner[kept]]),
-                    "id_b": np.maximum(end_ids[end[kept]], ids[partner[kept]]),
-                    "sq_dist": sq_dist[kept],
-                }
-            )
+            found.append((end_ids[part][end[kept]], ids[partner[kept]], sq_dist[kept]))
+
+        end_id, partner_id, sq_dist = map(np.concatenate, zip(*found))
+        yield pa.table(
+            {
+                **{name: pa.repeat(rows[name][0], len(sq_dist)) for name in by},
+                "id_a": np.minimum(end_id, partner_id),
+                "id_b": np.maximum(end_id, partner_id),
+                "sq_dist": sq_dist,
+            }
+        )
 
     longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
     reachable = (

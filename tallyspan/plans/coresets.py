@@ -4,7 +4,6 @@ The union of the groups' coresets is a coreset of the whole, so they can be buil
 merged, in one job or over time.
 """
 
-from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,28 +91,35 @@ def refresh_coresets(
     else:
         stored = spark.createDataFrame([], schema).limit(0)
 
-    day = F.to_date("picked_at")
-    is_point_of_a_day = has_position() & F.col("picked_at").isNotNull()
-    days = [row[0] for row in arrivals.where(is_point_of_a_day).select(day).distinct().collect()]
-    mondays = sorted({touched - timedelta(days=touched.weekday()) for touched in days})
+    # Days are handled as their numbers since 1970; there is at most one row for each.
+    day, monday = F.to_date("picked_at"), F.trunc("picked_at", "week")
+    touched = (
+        arrivals.where(has_position() & F.col("picked_at").isNotNull())
+        .select(F.unix_date(day).alias("day"), F.unix_date(monday).alias("monday"))
+        .distinct()
+        .collect()
+    )
+    days, mondays = [row.day for row in touched], list({row.monday for row in touched})
     # The scan can use a bound on the column itself to skip old files.
-    since = F.lit(min(days, default=date.max)).cast("timestamp_ntz")
-    points = pickups.where(has_position() & (F.col("picked_at") >= since) & day.isin(days)).select(
-        day.alias("starts_on"), F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec")
+    since = F.date_from_unix_date(F.lit(min(days, default=0))).cast("timestamp_ntz")
+    points = (
+        pickups.where(has_position() & (F.col("picked_at") >= since) & F.unix_date(day).isin(days))
+        .withColumn("starts_on", day)
+        .select("starts_on", F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
     )
 
-    tier, starts_on = F.col("tier"), F.col("starts_on")
+    tier, start_day = F.col("tier"), F.unix_date("starts_on")
     daily = (
         farthest_first(points, k, by=["starts_on"])
         .select(F.lit("day").alias("tier"), "starts_on", "pick", "id", "vec")
-        .union(stored.where((tier == "day") & ~starts_on.isin(days)))
+        .union(stored.where((tier == "day") & ~start_day.isin(days)))
         .checkpoint()
     )
     in_weeks = daily.withColumn("starts_on", F.trunc("starts_on", "week"))
     weekly = (
-        farthest_first(in_weeks.where(starts_on.isin(mondays)), k, by=["starts_on"])
+        farthest_first(in_weeks.where(start_day.isin(mondays)), k, by=["starts_on"])
         .select(F.lit("week").alias("tier"), "starts_on", "pick", "id", "vec")
-        .union(stored.where((tier == "week") & ~starts_on.isin(mondays)))
+        .union(stored.where((tier == "week") & ~start_day.isin(mondays)))
         .checkpoint()
     )
     overall = farthest_first(weekly, k).select(F.lit("all"), F.lit(None), "pick", "id", "vec")

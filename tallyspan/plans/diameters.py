@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, distinct_positions, first_of_each, in_id_order
 from tallyspan.functions.columns import DEFAULT_SEED, draw_order, has_position, is_point
-from tallyspan.operators.blocks import block_rows, chunks, split_sets
+from tallyspan.operators.blocks import block_rows, chunks, set_numbers, split_sets
 from tallyspan.operators.distances import distances_to_set, nearest_center, pair_statistics
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import farthest_first
 from tallyspan.sources.folders import require_checkpoint_dir
 from tallyspan.sources.loaders import parse_point_lines
 
+# Of fewer points than this, so many are corners that all are kept.
+SMALLEST_HULL_INPUT = 24
+
 
 def diameter_report(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(method, n_points, max_distance, seconds)`` for three ways to find the diameter.
@@ -198,7 +201,7 @@ def farthest_neighbor_per_point(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _hull_corners(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the plane points that are hull corners of their chunk of their set; checkpointed.
+    """Drop plane points that are no hull corners of their chunk of their set; checkpointed.
 
     Of several points on one corner, the two smallest ids stay. Nothing is shuffled.
     """
@@ -207,7 +210,10 @@ def _hull_corners(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def keep_corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
-            for _, rows in split_sets(chunk, by):
+            set_no = set_numbers(chunk, by)
+            is_few = np.bincount(set_no)[set_no] < SMALLEST_HULL_INPUT
+            yield from chunk.filter(is_few).to_batches()
+            for _, rows in split_sets(chunk.filter(~is_few), by):
                 rows = in_id_order(rows.filter(_on_hull_corner(coordinates(rows))))
                 _, corner = distinct_positions(coordinates(rows))
                 yield from rows.take(first_of_each(corner, 2)).to_batches()

@@ -196,7 +196,7 @@ WITH {RIDES},
 reach AS MATERIALIZED (
   SELECT a.id, a.lat, a.lon, max({PLANE_SQ_DIST}) AS sq_dist FROM rides a, rides b GROUP BY ALL),
 farthest AS (SELECT a.id, min(b.id) AS farthest_id FROM reach a, rides b
-             WHERE {PLANE_SQ_DIST} - a.sq_dist = 0 AND a.id - b.id <> 0 GROUP BY a.id)
+             WHERE {PLANE_SQ_DIST} - a.sq_dist = 0 AND xor(a.id, b.id) <> 0 GROUP BY a.id)
 SELECT id AS pickup_id, farthest_id, sqrt(sq_dist) AS dist
 FROM reach LEFT JOIN farthest USING (id)"""
 

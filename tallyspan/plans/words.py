@@ -165,7 +165,8 @@ def merge_word_counts(offered: DataFrame, output_dir: str) -> DataFrame:
     if previous:
         merged = spark.read.parquet(f"{previous}/deliveries")
         # One row per day. As a filter, the days let the scan skip the files of old deliveries.
-        new_days = [row.landed_on for row in deliveries.subtract(merged).collect()]
+        unmerged = deliveries.subtract(merged).collect()
+        new_days = [F.lit(str(row.landed_on)).cast("date") for row in unmerged]
         if not new_days:
             return spark.read.parquet(f"{previous}/counts")
         offered = offered.where(F.col("landed_on").isin(new_days))

@@ -155,6 +155,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         for picked_at, delay in [(moment(), timedelta(minutes=skewed([1, -5, 10, 11, 9000])))]
     ]
     pickups.append((9000, 77, "lone", datetime(2025, 1, 1), START, 0.5, 0.5))
+    pickups.append((-(2**63), 10, "news", datetime.min, START, 0.0, -0.0))
+    pickups.append((2**63 - 1, 10, "news", datetime(9999, 12, 31), START, 5e-324, 0.0))
     depots = [(10, 0.0, 0.0), (-3, 0.0, 0.0), (20, 1.0, 1.0), (30, -1.0, 1.0), (40, None, 0.0)]
     depots += [(100 + i, *position()) for i in range(40)]
     sites = [(i, skewed(["big", "Big", ""]), *position()) for i in ids(70)]
