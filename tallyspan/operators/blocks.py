@@ -34,7 +34,7 @@ PARTITIONS_PER_LANE = 16
 
 
 def block_rows(spark: SparkSession) -> int:
-    """The number of points that a task holds at once, or that may be broadcast."""
+    """The points in a block. A task holds a few blocks at most, and a broadcast one."""
     rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     if rows < 1:
         raise ValueError(f"{BLOCK_ROWS_SETTING} must be at least 1, got {rows}")

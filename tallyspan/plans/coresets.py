@@ -19,6 +19,8 @@ def coreset_by_group(
     spark: SparkSession, data_dir: str, k: int = 8, n_groups: int = 32, dimension: int = 32
 ) -> DataFrame:
     """Shrink the feature vectors to ``k`` centers from each group ``vec_id mod n_groups``."""
+    if n_groups < 1:
+        raise ValueError(f"n_groups must be at least 1, got {n_groups}")
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))
@@ -40,6 +42,8 @@ def weighted_coreset(
     A pickup is represented by the nearest center of its own group, the earlier one in a tie. The
     table ``coreset`` has the centers with their coordinates.
     """
+    if n_groups < 1:
+        raise ValueError(f"n_groups must be at least 1, got {n_groups}")
     shared_dir = require_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/weighted-coreset-{uuid4()}"
     output = VersionedFolder(spark, output_dir)

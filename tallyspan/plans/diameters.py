@@ -125,6 +125,8 @@ def diameter_sampled(
 
     By the triangle inequality every ``dist`` is at least half the diameter.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))

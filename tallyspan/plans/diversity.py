@@ -89,6 +89,8 @@ def diverse_embeddings(
     spark: SparkSession, data_dir: str, k: int = 7, n_groups: int = 4, dimension: int = 64
 ) -> DataFrame:
     """Choose ``k`` distant ``embeddings`` in two rounds, scored by their mean distance."""
+    if n_groups < 1:
+        raise ValueError(f"n_groups must be at least 1, got {n_groups}")
     require_checkpoint_dir(spark)
     points = (
         spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -116,6 +118,8 @@ def diversity_per_label(
     spark: SparkSession, data_dir: str, k: int = 6, n_groups: int = 8, dimension: int = 32
 ) -> DataFrame:
     """Choose ``k`` distant representatives of each label, null included, in two rounds."""
+    if n_groups < 1:
+        raise ValueError(f"n_groups must be at least 1, got {n_groups}")
     require_checkpoint_dir(spark)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
@@ -254,6 +258,8 @@ def diversity_swap_optimum(
     spark: SparkSession, data_dir: str, k: int = 12, dimension: int = 32
 ) -> DataFrame:
     """Choose ``k`` feature vectors whose mean distance no single exchange raises by over 0.1%."""
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))

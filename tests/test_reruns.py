@@ -16,7 +16,7 @@ from tallyspan.streaming import points as point_streams
 from tallyspan.streaming import sql as stream_sql
 from tests.brute_force import PointSet
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import START, add_file, odd_rows, write_tables
+from tests.odd_tables import SCHEMAS, START, add_file, odd_rows, write_tables
 
 
 class Stopped(Exception):
@@ -85,6 +85,24 @@ def test_late_points_refresh_only_their_day(spark, odd_dir, tmp_path):
     assert_same_rows(picks, run_sql(geometry_sql.TIERED_CORESETS, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (classes.upsert_class_counts, "label_changes", counting_sql.CURRENT_CLASS_COUNTS),
+        (coresets.merge_daily_coresets, "pickups", geometry_sql.TIERED_CORESETS),
+    ],
+    ids=["classes", "coresets"],
+)
+def test_a_later_run_takes_up_new_arrivals(spark, tmp_path, monkeypatch, job, table, sql):
+    monkeypatch.setattr(classes, "MAX_BROADCAST_CHANGES", 0)
+    received_at = list(SCHEMAS[table]).index("received_at")
+    rows = sorted(odd_rows()[table], key=lambda row: row[received_at])
+    data_dir = write_tables(tmp_path / "in", **{table: rows[:100]})
+    job(spark, data_dir, f"{tmp_path}/out")
+    add_file(data_dir, table, rows[100:])
+    assert_same_rows(job(spark, data_dir, f"{tmp_path}/out"), run_sql(sql, data_dir))
+
+
 def test_cover_resumes_from_its_stored_centers(spark, odd_dir, tmp_path, monkeypatch):
     traverse = centers.farthest_first
 
