@@ -110,7 +110,7 @@ def map_with_targets(
     """Call ``measure(points, targets)`` so that each point meets each target of its set once.
 
     Targets that fit in one block are broadcast, and the points stay where they are. Otherwise both
-    sides are cut into blocks, and every block of points is cogrouped with every block of targets
+    sides are cut into blocks, and every block of points is grouped with every block of targets
     of its set. A point may then meet its targets in several calls, whose results ``combine`` puts
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
     each set to be small, such as k centers.
@@ -135,15 +135,16 @@ def map_with_targets(
 
         return points.mapInArrow(measure_partition, schema)
 
-    # Both sides are read twice. Copies of a point would all fall into one block, so they go.
+    # All tiles must see the same targets, also after a retry.
     require_checkpoint_dir(spark)
-    points, targets = points.distinct().checkpoint(), targets.checkpoint()
+    targets = targets.checkpoint()
     n_point_blocks, _ = count_blocks(points, by, size)
     n_target_blocks = F.lit(1) if whole_sets else count_blocks(targets, by, size)[0]
     # Tiles of many targets are costly, so such a set is cut finer if that keeps more cores busy.
     finer = F.least(8 * n_point_blocks, F.lit(2 * spark.sparkContext.defaultParallelism))
     n_point_blocks = F.greatest(n_point_blocks, F.when(n_target_blocks > 1, finer))
-    point_side = points.select(
+    # Copies of a row would all fall into one block, however many there are.
+    point_side = points.distinct().select(
         *by,
         F.pmod(F.xxhash64("id"), n_point_blocks).alias("point_block"),
         F.explode(F.sequence(F.lit(0), n_target_blocks - 1)).alias("target_block"),

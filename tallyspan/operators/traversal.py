@@ -135,13 +135,14 @@ def _traverse_in_passes(
         rows = rows.drop_columns("sq_dist").append_column("sq_dist", sq_dist)
         rows = rows.filter(pc.invert(pc.is_in(rows["id"], picked["id"])))
         if len(rows) > quota:
-            ranking = [("sq_dist", "descending"), ("id", "ascending")]
-            rows = rows.take(pc.select_k_unstable(rows, quota, ranking)).sort_by(ranking)
+            farthest = [("sq_dist", "descending"), ("id", "ascending")]
+            rows = rows.take(pc.select_k_unstable(rows, quota, farthest)).sort_by(farthest)
         yield rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
 
-    def pick_from_candidates(candidates: pa.Table, picked: pa.Table) -> pa.Table:
-        picked = picked.sort_by("pick")
-        rows, gaps = picked.select([*by, "id", "vec"]), picked["sq_dist"].to_numpy()
+    def pick_from_candidates(ranked: pa.Table) -> pa.Table:
+        picked = ranked.filter(ranked["pick"].is_valid()).sort_by("pick")
+        candidates = ranked.filter(ranked["pick"].is_null())
+        rows, gaps = picked, picked["sq_dist"].to_numpy()
         if len(candidates):
             candidates = in_id_order(candidates)
             matrix, sq_dist = coordinates(candidates), candidates["sq_dist"].to_numpy()
@@ -151,8 +152,7 @@ def _traverse_in_passes(
             certain = (new_gaps > sq_dist[last]) | ((new_gaps == sq_dist[last]) & (order <= last))
             n_new = min(certain.sum(), (np.sqrt(new_gaps) > stop_radius).sum() + 1)
 
-            new_rows = candidates.select(rows.column_names).take(order[:n_new])
-            rows = pa.concat_tables([rows.cast(new_rows.schema), new_rows])
+            rows = pa.concat_tables([picked, candidates.take(order[:n_new])])
             gaps = np.concatenate([gaps, new_gaps[:n_new]])
 
         done = len(rows) == k or not len(candidates) or math.sqrt(gaps[-1]) <= stop_radius
@@ -163,20 +163,19 @@ def _traverse_in_passes(
         )
 
     # Past the first fence, the ranking may lack points that a chunk held back, so it is cut there.
-    farthest = Window.partitionBy(*by).orderBy(F.desc("sq_dist"), "id")
-    fences_before = F.count_if("fence").over(farthest.rowsBetween(Window.unboundedPreceding, -1))
+    ranking = Window.partitionBy(*by).orderBy(F.asc_nulls_last("pick"), F.desc("sq_dist"), "id")
+    fences_before = F.count_if("fence").over(ranking.rowsBetween(Window.unboundedPreceding, -1))
     while not (unfinished := picks.where(~F.col("done"))).isEmpty():
         proposed = map_with_targets(
             points, unfinished, farthest_of_chunk, candidate_schema, by, whole_sets=True
         )
-        candidates = (
-            proposed.withColumn("rank", F.row_number().over(farthest))
-            .withColumn("fences_before", fences_before)
-            .where((F.col("fences_before") == 0) & (F.col("rank") <= size))
-        )
+        # Checkpoints keep their size estimate. A join or cogroup here would multiply it in every
+        # pass, until planning spends minutes on the digits; a union only adds to it.
         picks = (
-            candidates.groupBy(*by)
-            .cogroup(picks.groupBy(*by))
+            picks.unionByName(proposed, allowMissingColumns=True)
+            .withColumns({"rank": F.row_number().over(ranking), "fences_before": fences_before})
+            .where((F.col("fences_before") == 0) & (F.col("rank") <= k + size))
+            .groupBy(*by)
             .applyInArrow(pick_from_candidates, pick_schema)
             .checkpoint()
         )

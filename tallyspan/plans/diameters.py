@@ -5,7 +5,6 @@ whole set is a corner of any part that holds it. So the jobs on pickups first dr
 task, all points but the corners. In other dimensions ``greedy_matching`` does its own pruning.
 """
 
-import math
 import time
 from collections.abc import Iterator, Sequence
 
@@ -184,11 +183,16 @@ def farthest_neighbor_per_point(spark: SparkSession, data_dir: str) -> DataFrame
     pickups = spark.read.parquet(f"{data_dir}/pickups.parquet").where(has_position())
     as_point = [F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec")]
 
-    # Take hulls of ever fewer blocks of corners, for as long as that shrinks them.
+    # The corners of all chunks are regrouped into blocks and thinned again, until one block has
+    # held them all or they stop halving.
     rim = _hull_corners(pickups.select(as_point))
-    n_blocks = math.inf
-    while n_blocks > 1 and (fewer := rim.count() // block_rows(spark) + 1) <= n_blocks / 2:
-        rim, n_blocks = _hull_corners(rim.repartition(fewer, "id")), fewer
+    n_corners = rim.count()
+    while True:
+        n_blocks = n_corners // block_rows(spark) + 1
+        rim = _hull_corners(rim.repartition(n_blocks, "id"))
+        n_before, n_corners = n_corners, rim.count()
+        if n_blocks == 1 or n_corners > n_before / 2:
+            break
 
     # A point is its own farthest only if all points coincide and it has the smallest id. It then
     # gets the second smallest, if there is one.

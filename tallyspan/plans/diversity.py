@@ -154,22 +154,19 @@ def diversity_parameter_sweep(
     )
     picks = farthest_first(points, max(ks), by=["n_groups", "group_no"]).checkpoint()
 
-    # The grid itself is among the rows, so that a setting appears even when there are no points.
-    rows = []
+    results = []
     for k in ks:
-        setting = [F.lit(k).cast("long").alias("k"), "n_groups"]
         coresets = picks.where(F.col("pick") <= k)
+        sizes = coresets.groupBy("n_groups").agg(F.count("*").alias("coreset_size"))
         chosen = greedy_matching(coresets, k, by=["n_groups"])
-        grid = spark.range(1, numPartitions=1).select(each_group_count.alias("n_groups"))
-        rows += [
-            grid.select(setting),
-            coresets.select(*setting, "id"),
-            chosen.select(*setting, "avg_dist"),
-        ]
+        scores = chosen.where(F.col("pick") == 1).select("n_groups", "avg_dist")
+        results.append(sizes.join(scores, "n_groups").withColumn("k", F.lit(k)))
+
+    grid = pa.Table.from_pylist([{"k": k, "n_groups": n} for k in ks for n in group_counts])
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
-        .groupBy("k", "n_groups")
-        .agg(F.count("id").alias("coreset_size"), F.max("avg_dist").alias("avg_dist"))
+        spark.createDataFrame(grid)
+        .join(reduce(DataFrame.union, results), ["k", "n_groups"], "left")
+        .fillna(0, ["coreset_size"])
     )
 
 
