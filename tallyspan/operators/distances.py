@@ -1,4 +1,8 @@
-"""Distances from points to a set of targets, and between the points of a set."""
+"""Distances from points to a set of targets, and between the points of a set.
+
+Spark divides, shuffles and aggregates; the arithmetic itself runs in NumPy. Spark's lambda
+functions over arrays are interpreted, and take several times as long even counting the transfer.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
