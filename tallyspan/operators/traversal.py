@@ -32,7 +32,8 @@ TYPICAL_PASSES = 4
 # The part of a block that one pass over a large set fills with candidates.
 CANDIDATE_SHARE = 0.25
 
-# With this many grid cells per center, a cell's diagonal is below the best possible radius.
+# With this many grid cells per center, a cell's diagonal is below the best possible radius:
+# k disks any smaller could not reach into that many cells of the next finer grid.
 CELLS_PER_CENTER = 64
 
 

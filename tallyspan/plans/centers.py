@@ -2,6 +2,7 @@
 
 Most jobs here rest on ``farthest_first``. The distance at which it makes a pick is the covering
 radius of the picks before, so a job that reports radii asks for one pick more than it returns.
+The windows here run over those few picks, never over the points.
 """
 
 import math
@@ -137,6 +138,8 @@ def cover_within_radius(
     After each stage the new picks are appended, as one file, to the table ``centers``. A run with
     the same ``output_dir`` goes on from there, whether after a stop or for a smaller radius.
     """
+    if radius < 0:
+        raise ValueError(f"radius must not be negative, got {radius}")
     shared_dir = require_checkpoint_dir(spark)
     output_dir = output_dir or f"{shared_dir}/cover-{uuid4()}"
     table = f"{output_dir}/centers"
@@ -148,6 +151,7 @@ def cover_within_radius(
     schema = "pick long, id long, vec array<double>, dist double"
     spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(table)
 
+    # The last stored pick is the first that was not needed. A short stage means no points are left.
     n_expected = 0
     while True:
         stored = spark.read.schema(schema).parquet(table)
@@ -262,7 +266,8 @@ def k_center_with_outliers(
         n_points = points.count()
         n_outliers = n_points // points_per_outlier
         spare = points.orderBy("id").limit(k).toArrow()
-        centers, radius = spark.createDataFrame(spare), math.inf if n_points > k else 0.0
+        centers = spark.createDataFrame(spare)
+        radius = math.inf if n_points > k else 0.0
 
         nearby, finest_level = points, math.inf
         while radius > 0:
@@ -282,6 +287,7 @@ def k_center_with_outliers(
             found_radius = _radius_without_outliers(points, found, n_points, n_outliers)
             if found_radius < radius:
                 centers, radius = found, found_radius
+            # On a grid this much finer than the radius, zooming further has little to gain.
             if side < radius / 16:
                 break
             in_reach = F.sqrt("sq_dist") <= 1.5 * radius
@@ -329,6 +335,7 @@ def _cover_most(
 
     covers = [traverse(xy, k)[0]]
     for claim in (3.0, 1.5):
+        # Bisect the guesses, down to a small part of the precision that the points have.
         low, high = 0, len(guesses)
         while low < high and (high - low == 1 or guesses[high - 1] - guesses[low] > precision / 8):
             middle = (low + high) // 2

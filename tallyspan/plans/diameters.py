@@ -140,6 +140,7 @@ def diameter_sampled(
             F.sqrt(F.max("sq_dist")).alias("dist"),
         )
     )
+    # The windows hold one row for each of the k drawn points.
     return farthest.select(
         F.row_number().over(Window.orderBy("sample_id")).cast("long").alias("slot"),
         "sample_id",

@@ -321,6 +321,7 @@ def diversity_one_per_label(
         if not len(pool) or not pool["gain"][0].as_py() > 0.9 * tolerance * total:
             break
 
+        # The pool lists one label after another, each starting with its chosen point.
         matrix, label_no = coordinates(pool), pool["is_chosen"].to_numpy().cumsum() - 1
         while (gains := reach - reach[members[label_no]]).max() > 0.01 * tolerance * total:
             newcomer = gains.argmax()

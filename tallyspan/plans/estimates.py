@@ -59,6 +59,7 @@ def sample_k_points(
             break
         share *= 16
 
+    # The window holds the k drawn rows only.
     slot = F.row_number().over(Window.orderBy("pickup_id")).cast("long")
     return sample.select(slot.alias("slot"), "pickup_id", "lat", "lon")
 
