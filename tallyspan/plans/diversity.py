@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, in_id_order, mean_distance, sq_distances
-from tallyspan.functions.columns import DEFAULT_SEED, draw_order, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, draw_order, has_position, is_point
 from tallyspan.operators.blocks import map_with_targets, summarize
 from tallyspan.operators.distances import pair_statistics
 from tallyspan.operators.matching import greedy_matching
@@ -102,6 +102,29 @@ def diverse_embeddings(
     return greedy_matching(coreset, k).select("pick", F.col("id").alias("vec_id"), "avg_dist")
 
 
+def diverse_pickups(
+    spark: SparkSession, data_dir: str, k: int = 16, n_groups: int = 64
+) -> DataFrame:
+    """Choose ``k`` distant ``pickups`` in two rounds; they outline the area that is served."""
+    if n_groups < 1:
+        raise ValueError(f"n_groups must be at least 1, got {n_groups}")
+    require_checkpoint_dir(spark)
+    points = (
+        spark.read.parquet(f"{data_dir}/pickups.parquet")
+        .where(has_position())
+        .select(F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
+        .withColumn("group_no", F.pmod("id", n_groups))
+    )
+    coreset = farthest_first(points, k, by=["group_no"]).checkpoint()
+    return greedy_matching(coreset, k).select(
+        "pick",
+        F.col("id").alias("pickup_id"),
+        F.col("vec")[0].alias("lat"),
+        F.col("vec")[1].alias("lon"),
+        "avg_dist",
+    )
+
+
 def diversity_matching(
     spark: SparkSession, data_dir: str, k: int = 7, dimension: int = 32
 ) -> DataFrame:

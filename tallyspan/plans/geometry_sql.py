@@ -284,6 +284,13 @@ coreset AS (SELECT 0 AS grp, id, vec FROM centers), {matching("chosen", "coreset
 SELECT pick, id AS vec_id, (SELECT avg(sqrt(sq_dist)) FROM {pairs("chosen")}) AS avg_dist
 FROM chosen"""
 
+DIVERSE_PICKUPS = f"""
+WITH RECURSIVE {RIDES}, {traversal("centers", "rides", "b.pick < 16", bucket(64))},
+coreset AS (SELECT 0 AS grp, id, vec FROM centers), {matching("chosen", "coreset", 16)}
+SELECT pick, id AS pickup_id, vec[1] AS lat, vec[2] AS lon,
+       (SELECT avg(sqrt(sq_dist)) FROM {pairs("chosen")}) AS avg_dist
+FROM chosen"""
+
 GREEDY_MATCHING = f"""
 WITH RECURSIVE {VECTORS}, {matching("chosen", "vectors", 7)}
 SELECT pick, id AS vec_id, sqrt(sq_dist) AS pair_dist FROM chosen"""

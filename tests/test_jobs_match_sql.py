@@ -79,6 +79,7 @@ GEOMETRY_JOBS = {
     coresets.merge_daily_coresets: geometry_sql.TIERED_CORESETS,
     diversity.diversity_report_job: geometry_sql.DIVERSITY_REPORT,
     diversity.diverse_embeddings: geometry_sql.DIVERSE_EMBEDDINGS,
+    diversity.diverse_pickups: geometry_sql.DIVERSE_PICKUPS,
     diversity.diversity_matching: geometry_sql.GREEDY_MATCHING,
     diversity.diversity_per_label: geometry_sql.DIVERSE_PER_LABEL,
     diversity.diversity_parameter_sweep: geometry_sql.DIVERSITY_SWEEP,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyspan.plans import centers, classes, coresets, counting_sql, geometry_sql, words
+from tallyspan.plans import centers, classes, coresets, counting_sql, geometry_sql, learning, words
 from tallyspan.sources.folders import VersionedFolder
 from tallyspan.sources.sql import CLASS_LINE_FATES
 from tallyspan.streaming import counts as count_streams
@@ -52,6 +52,29 @@ def test_only_own_old_versions_are_removed(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == [f"v0000000{n}" for n in (1, 4, 5)]
 
 
+def test_stored_tables_agree_with_the_reports(spark, odd_dir, tmp_path):
+    def run(job, table):
+        report = job(spark, odd_dir, f"{tmp_path}/{table}").collect()
+        version = VersionedFolder(spark, tmp_path / table).current()
+        return report, spark.read.parquet(f"{version}/{table}").collect()
+
+    vectors, pickups = PointSet.of_vectors(odd_dir), PointSet.of_pickups(odd_dir)
+
+    _, assignments = run(centers.k_center_clusters, "assignments")
+    assert sorted(row.vec_id for row in assignments) == vectors.ids
+    for row in assignments:
+        assert row.dist == vectors.distances_to(row.center_id)[vectors.index[row.vec_id]]
+
+    _, coreset = run(coresets.weighted_coreset, "coreset")
+    assert sum(row.weight for row in coreset) == len(pickups)
+    for row in coreset:
+        assert [row.lat, row.lon] == pickups.matrix[pickups.index[row.pickup_id]].tolist()
+
+    report, means = run(learning.k_means_from_centers, "centers")
+    sq_dist = np.min([np.square(vectors.matrix - row.vec).sum(axis=1) for row in means], axis=0)
+    assert sum(row.sum_sq_dist for row in report) == pytest.approx(sq_dist.sum())
+
+
 def test_word_counts_merge_each_delivery_once(spark, odd_dir, tmp_path):
     docs = spark.read.parquet(f"{odd_dir}/doc_lines.parquet")
     words.merge_word_counts(docs.where(F.day("landed_on") % 2 == 0), str(tmp_path))
@@ -208,7 +231,7 @@ def test_summary_streams_resume(spark, tmp_path, job, check):
     # The widely spread points all arrive in the first run, so the second needs what it kept.
     rng = np.random.default_rng(0)
     if job is point_streams.stream_diverse_vectors:
-        matrix = rng.normal(size=(600, 32)) * np.resize([50, 1], (600, 1))
+        matrix = rng.normal(size=(1100, 32)) * np.resize([50, 1], (1100, 1))
         table = "feature_vectors"
         rows = [(i, None, START.date(), vec) for i, vec in enumerate(matrix.tolist())]
     else:
@@ -219,3 +242,8 @@ def test_summary_streams_resume(spark, tmp_path, job, check):
             for i, xy in enumerate(matrix.tolist())
         ]
     check(*run_in_instalments(spark, job, table, rows, tmp_path))
+
+    most_kept = {point_streams.stream_k_center: 6400, point_streams.stream_diverse_vectors: 1024}
+    if job in most_kept:
+        version = VersionedFolder(spark, tmp_path / "out").current()
+        assert spark.read.parquet(f"{version}/summary").count() <= most_kept[job] < len(rows)
