@@ -1,0 +1,69 @@
+"""Connected components: first within the task that finds the links, then across the cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspan.sources.folders import require_checkpoint_dir
+
+SALTS = 256
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of ``left[i]`` and ``right[i]``, in place.
+
+    ``roots`` names the smallest member of each item's set, before and after. A task that folds its
+    links into such an array emits at most one link per item, however many it found.
+    """
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From undirected links ``(a, b)`` to ``(node, root)``, the smallest node within reach.
+
+    Nodes are non-null values of any ordered type. Roots themselves get no row. Large-star and
+    small-star steps (Kiveris et al., 2014) alternate until every component is a star. They never
+    add to the number of edges, and a chain of n nodes takes about log n of them.
+    """
+    require_checkpoint_dir(links.sparkSession)
+    edges = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        .distinct()
+        .checkpoint()
+    )
+    while True:
+        salted = edges.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+        from_above = salted.select("root", F.col("root").alias("lowest"), "salt")
+        from_below = edges.select(F.col("node").alias("root"), F.col("root").alias("lowest"))
+        neighborhoods = (
+            from_above.unionByName(from_below, allowMissingColumns=True)
+            .groupBy("root")
+            .agg(
+                F.min("lowest").alias("lowest"),
+                F.count("*").alias("degree"),
+                F.collect_set("salt").alias("salts"),
+            )
+            .checkpoint()
+        )
+        if neighborhoods.where((F.col("lowest") < F.col("root")) & (F.col("degree") > 1)).isEmpty():
+            return edges
+
+        # Large star: a node hands its larger neighbours to its lowest one. The salt divides a hub.
+        lowest = neighborhoods.select("root", "lowest", F.explode("salts").alias("salt"))
+        handed = salted.join(lowest, ["root", "salt"]).select("node", "lowest")
+
+        # Small star: a node ties itself and its smaller neighbours to the lowest of them.
+        new_roots = handed.groupBy("node").agg(F.min("lowest").alias("root"))
+        child = F.when(F.col("lowest") == F.col("root"), F.col("node")).otherwise(F.col("lowest"))
+        stepped = handed.join(new_roots, "node").select(child.alias("node"), "root").distinct()
+
+        # A checkpoint inherits its plan's size estimate, which every join multiplies. Counting the
+        # cached rows first replaces the estimate by the true size and keeps planning time flat.
+        stepped.persist().count()
+        edges = stepped.checkpoint()
+        stepped.unpersist()
