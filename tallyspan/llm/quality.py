@@ -267,27 +267,25 @@ def remove_frequent_lines(
         .where(F.col("share").isNotNull())
     )
 
-    removed, lost_share = F.col("loss.removed"), F.coalesce("loss.share", F.lit(0.0))
     # The one-element array makes Spark split the text once, and not once for each kept line.
     kept_lines = F.transform(
         F.array(F.split("doc.text", "\n")),
         lambda split: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(split) - 1), removed), lambda i: split[i]
+            F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed"), lambda i: split[i]
         ),
     )[0]
-    cleaned = F.when(removed.isNull(), F.col("doc.text")).otherwise(F.array_join(kept_lines, "\n"))
+    text = F.when(F.isnull("removed"), F.col("doc.text")).otherwise(F.array_join(kept_lines, "\n"))
+    lost_share = F.coalesce("share", F.lit(0.0))
+    docs = docs.drop("n_lines_removed", "lost_share", "depleted")
     return (
-        docs.alias("doc")
-        .join(losses.alias("loss"), page == F.col("loss.page"), "left")
-        .withColumns(
-            {
-                "text": cleaned,
-                "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-                "lost_share": lost_share,
-                "depleted": lost_share > max_loss,
-            }
+        docs.select(F.struct("*").alias("doc"), page.alias("page"))
+        .join(losses, "page", "left")
+        .select(
+            *[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns],
+            F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"),
+            lost_share.alias("lost_share"),
+            (lost_share > max_loss).alias("depleted"),
         )
-        .drop(F.col("loss.page"), removed, F.col("loss.share"))
     )
 
 
