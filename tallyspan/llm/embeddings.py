@@ -6,6 +6,7 @@ one task, so a link is counted once and is found if either of its ends finds the
 """
 
 from collections.abc import Iterator
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -242,7 +243,9 @@ def search_index(index: DataFrame, min_cosine: float) -> DataFrame:
         roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         # One bit for each link, so that a link found from both its ends counts once.
         counted = np.zeros((sizes[0], sizes[-1] // 8 + 1), np.uint8)
-        for asking, asked in [(0, 0)] if len(graphs) == 1 else [(0, 1), (1, 0)]:
+        # A shard that no vector was dealt to leaves its partner with nothing to search.
+        across = permutations(range(len(graphs)), 2)
+        for asking, asked in [(0, 0)] if rows["low"][0] == rows["high"][0] else across:
             beam = rows["beam"][offsets[asked]].as_py()
             for queries, nodes in graphs[asked].links(graphs[asking].exact, beam, min_cosine):
                 ends = queries + offsets[asking], nodes + offsets[asked]
