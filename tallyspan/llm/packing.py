@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -83,7 +84,7 @@ def pack_documents(
             n_tokens = np.array([len(ids) // ID_BYTES for ids in encoded], dtype=np.int64)
             yield pa.record_batch(
                 {
-                    "part": batch["part"],
+                    "part": pa.repeat(TaskContext.get().partitionId(), len(batch)),
                     "doc_id": batch["doc_id"],
                     "offset_in_part": n_before + np.cumsum(n_tokens) - n_tokens,
                     "doc_tokens": n_tokens,
@@ -95,13 +96,12 @@ def pack_documents(
     # Both passes read this checkpoint, so they see the same partitions even if a task is retried.
     encoded = (
         docs.select(
-            F.spark_partition_id().alias("part"),
             F.col("doc_id").cast("long"),
             F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         )
         .mapInArrow(
             encode_partition,
-            "part int, doc_id long, offset_in_part long, doc_tokens long, ids binary",
+            "part long, doc_id long, offset_in_part long, doc_tokens long, ids binary",
         )
         .checkpoint()
     )
