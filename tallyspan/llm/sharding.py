@@ -62,9 +62,9 @@ def propagate_labels(
 ) -> tuple[DataFrame, list[int]]:
     """Move ``nodes`` (``doc_id, size, degree, draw, shard``) towards their neighbours' shards.
 
-    ``edges`` (``doc_id, neighbor``) lists every link in both directions. Two neighbours never move
-    in the same round, so each move lowers the number of cut links. No move takes a shard above
-    ``capacity``. Returns the nodes and the load of each shard.
+    ``edges`` (``doc_id, neighbor``) lists every link in both directions. Moves that could spoil each
+    other are never made in the same round, so every round lowers the number of cut links. No move
+    takes a shard above ``capacity``. Returns the nodes and the load of each shard.
     """
     for round_no in range(max_rounds + 1):
         load_of = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
@@ -81,7 +81,7 @@ def propagate_labels(
             .groupBy("doc_id", "target")
             .agg(F.count("*").alias("votes"))
             .join(nodes, "doc_id")
-            .groupBy("doc_id", "size", "degree", "draw")
+            .groupBy("doc_id", "size", "degree", "draw", "shard")
             .agg(
                 F.max_by("target", votes_away * n_shards - F.col("target")).alias("target"),
                 F.max(votes_away).alias("votes_away"),
@@ -94,19 +94,16 @@ def propagate_labels(
         if wishes.isEmpty():
             break
 
-        # Of two neighbours that both wish to move, the one with more links waits for the other.
-        rank = F.struct("degree", "draw", "doc_id")
-        rivals = wishes.select(F.col("doc_id").alias("neighbor"), rank.alias("rival_rank"))
+        # If a document heads for the shard that a neighbour leaves, the one with more links waits.
+        wish = F.struct("degree", "draw", "doc_id", "shard", "target")
+        own, rival = F.col("own"), F.col("rival")
+        clash = (own["target"] == rival["shard"]) | (rival["target"] == own["shard"])
         waiting = (
-            edges.join(rivals, "neighbor")
-            .groupBy("doc_id")
-            .agg(F.min("rival_rank").alias("rival_rank"))
-        )
-        movers = (
-            wishes.join(waiting, "doc_id", "left")
-            .where(F.col("rival_rank").isNull() | (rank < F.col("rival_rank")))
-            .checkpoint()
+            edges.join(wishes.select("doc_id", wish).toDF("neighbor", "rival"), "neighbor")
+            .join(wishes.select("doc_id", wish.alias("own")), "doc_id")
+            .where(clash & (rival < own))
         )
+        movers = wishes.join(waiting, "doc_id", "left_anti").checkpoint()
 
         # Each shard admits the movers that save the most links first, until its quota is used.
         queue = with_offset(
