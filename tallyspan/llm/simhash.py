@@ -19,6 +19,7 @@ from tallyspan.llm.components import SALTS, connected_components, unite
 from tallyspan.sources.folders import require_checkpoint_dir
 
 BITS = 64
+BIT_VALUES = np.left_shift(1, np.arange(BITS, dtype=np.int64))
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -83,25 +84,20 @@ def link_fingerprints(leaves: DataFrame, max_distance: int, max_leaves: int) ->
     up to there have to meet. A subtrie of over ``max_leaves`` is divided again in the same way on
     its other bits. No link is lost, and no task gets an unbounded group.
     """
-    spark = leaves.sparkSession
     n_blocks = max_distance + 1
     masks = {0}
     crowded = leaves.select("node", "fingerprint", F.lit(0).cast("long").alias("mask"))
     subtries = None
     while True:
-        splits = set()
-        for mask in masks:
-            free = [-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in range(BITS)]
-            free = [value for value in free if not mask & value]
-            splits |= {(mask, mask + sum(free[block::n_blocks])) for block in range(n_blocks)}
         # The number of masks depends on the parameters alone: at most 1,024 with the defaults.
-        finer = spark.createDataFrame(pa.table(list(zip(*splits)), names=["mask", "finer_mask"]))
-        divided = crowded.join(F.broadcast(finer), "mask").select(
-            "node",
-            "fingerprint",
-            F.col("finer_mask").alias("mask"),
-            F.col("fingerprint").bitwiseAND(F.col("finer_mask")).alias("path"),
-        )
+        finer_masks = []
+        for mask in masks:
+            free = BIT_VALUES[BIT_VALUES & mask == 0]
+            finer = [mask + free[block::n_blocks].sum() for block in range(n_blocks)]
+            finer_masks += [F.lit(mask).cast("long"), F.lit(np.array(finer))]
+        divided = crowded.select(
+            "node", "fingerprint", F.explode(F.create_map(finer_masks)[F.col("mask")]).alias("mask")
+        ).withColumn("path", F.col("fingerprint").bitwiseAND(F.col("mask")))
         too_large = (
             divided.groupBy("mask", "path").count().where(F.col("count") > max_leaves).checkpoint()
         )
