@@ -8,7 +8,6 @@ whose class is known.
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tallyspan.functions.columns import DEFAULT_SEED, is_point, words
 from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +77,8 @@ def k_means_from_centers(
     Farthest-first picks sit on the rim of the data. They make a well-spread start, from which the
     means move to where the bulk of the points is.
     """
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/k-means-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "k-means")
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
@@ -125,8 +124,8 @@ def vector_label_classifier(
     plain label means only if they do clearly better on a fifth of the training points that they
     were not fitted to.
     """
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/label-classifier-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "label-classifier")
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
@@ -197,8 +196,8 @@ def document_feed_classifier(
     words, a feed scores ``log(prior) + sum(log(count + 1)) - m * log(n_tokens + vocabulary)``. In
     that form a word adds nothing for a feed that never used it, so the model stays sparse.
     """
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/feed-classifier-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "feed-classifier")
     output = VersionedFolder(spark, output_dir)
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet").where(F.col("line").isNotNull())
     is_training = F.col("feed").isNotNull() & (F.col("doc_id") % HOLDOUT_EVERY != 0)

@@ -1,12 +1,16 @@
 """Where jobs keep checkpoints, and how they replace stored tables safely."""
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_COMMITTED"
 
@@ -29,6 +33,13 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh shared folder for a job that was given none, reported so that it can be found."""
+    folder = f"{require_checkpoint_dir(spark)}/{name}-{uuid4()}"
+    log.warning("Writing to %s; pass it as output_dir to continue from there", folder)
+    return folder
+
+
 class VersionedFolder:
     """An output folder whose tables are replaced together or not at all.
 

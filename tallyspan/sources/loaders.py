@@ -3,10 +3,11 @@
 A parser gives every line a ``status`` rather than failing. The loaders append good rows to a typed
 table and the others to a quarantine; in strict mode one bad row stops the job before it writes.
 They create a missing table empty and skip rows that are already stored, so a rerun adds nothing
-and completes a stopped run.
+and completes a stopped run. A text file is read once; one that has changed since is refused.
 """
 
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.columns import all_finite, is_point
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -29,19 +30,70 @@ class MalformedInputError(ValueError):
     """An input row was rejected in strict mode."""
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+class ChangedFileError(ValueError):
+    """A file differs from the one of that name that was loaded before."""
+
+
+class FileLedger:
+    """The table ``files`` of a loader's output: which files it has begun, and which completed.
+
+    Opening the ledger lists ``path`` without reading any file. ``unread`` is then the files that are
+    not complete. Stored rows are known by file and line number, so a begun file whose size or
+    modification time has changed would mix two texts, and raises ``ChangedFileError``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, output_dir: str):
+        require_checkpoint_dir(spark)
+        self.table = f"{output_dir}/files"
+        part_path = F.col("_metadata.file_path")
+        folder = F.nullif(F.regexp_extract(part_path, FILE_IN_PARTS_PATTERN, 1), F.lit(""))
+        listed = (
+            spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
+            .groupBy(F.coalesce(folder, part_path).alias("file_path"))
+            .agg(
+                F.struct(
+                    F.sum("length").alias("size"), F.max("modificationTime").alias("modified_at")
+                ).alias("stamp"),
+                F.collect_list(part_path).alias("parts"),
+            )
+            .checkpoint()
+        )
+        entries = listed.select("file_path", "stamp", F.lit(False).alias("is_complete"))
+        entries.limit(0).write.mode("ignore").parquet(self.table)
+        known = spark.read.parquet(self.table).withColumnRenamed("stamp", "known_stamp")
+
+        changed = listed.join(known, "file_path").where(F.col("stamp") != F.col("known_stamp"))
+        if file := changed.first():
+            raise ChangedFileError(f"{file.file_path} has changed since it was loaded")
+        complete = known.where(F.col("is_complete"))
+        self._pending = listed.join(complete, "file_path", "left_anti").checkpoint()
+        # Spark already holds the listing of these files on the driver.
+        self.unread = [part for row in self._pending.collect() for part in row.parts]
+
+    @contextmanager
+    def loading(self) -> Iterator[None]:
+        """Record the unread files as begun, and as complete if the block ends without an error."""
+        files = self._pending.drop("parts")
+        files.withColumn("is_complete", F.lit(False)).write.mode("append").parquet(self.table)
+        yield
+        files.withColumn("is_complete", F.lit(True)).write.mode("append").parquet(self.table)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
     """``(line_id, file_path, file_name, line_no, line)`` for a text file, folder or glob.
 
     LF, CR and CRLF all end a line. ``line_no`` counts from 1 within a file, and ``line_id`` from 0
     through all files in order of their paths. Neither depends on how the files are split among
-    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name.
+    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name. If ``only``
+    lists the URIs of some files, the others are not opened.
 
     The text is not sorted: lines are numbered within their split and shifted by the lengths of the
     splits before it. The scan is checkpointed so that both steps see the same splits.
     """
     require_checkpoint_dir(spark)
+    text = spark.read.text(str(path), recursiveFileLookup=True)
     scanned = (
-        spark.read.text(str(path), recursiveFileLookup=True)
+        text.where(F.lit(True) if only is None else F.col("_metadata.file_path").isin(only))
         .select(
             F.col("_metadata.file_path").alias("part_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -158,12 +210,14 @@ def load_document_files(spark: SparkSession, path: str, output_dir: str) -> Data
 
     A document is known by its file and line number. Blank and repeated lines are kept.
     """
-    documents = read_numbered_lines(spark, path).drop("line_id")
+    ledger = FileLedger(spark, path, output_dir)
+    documents = read_numbered_lines(spark, path, ledger.unread).drop("line_id")
     table = f"{output_dir}/documents"
     documents.limit(0).write.mode("ignore").parquet(table)
     stored = spark.read.schema(documents.schema).parquet(table)
     new_documents = documents.join(stored, ["file_path", "line_no"], "left_anti")
-    new_documents.write.mode("append").parquet(table)
+    with ledger.loading():
+        new_documents.write.mode("append").parquet(table)
     return spark.read.parquet(table).select("file_name", "line_no", "line")
 
 
@@ -179,19 +233,22 @@ def load_class_lines(
     ``path`` is the folder with the ``class_lines`` table, or with ``text_files`` a text file,
     folder or glob. Lines from files are known by file and line number, others by ``line_id``.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/class-lines-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "class-lines")
     if text_files:
-        lines, key = read_numbered_lines(spark, path).drop("line_id"), ["file_path", "line_no"]
+        ledger, key = FileLedger(spark, path, output_dir), ["file_path", "line_no"]
+        lines = read_numbered_lines(spark, path, ledger.unread).drop("line_id")
     else:
         lines, key = spark.read.parquet(f"{path}/class_lines.parquet"), ["line_id"]
     parsed = parse_class_lines(lines, strict)
 
     items = parsed.where(F.col("status") == "ok").select(*key, "item_id", "label")
     rejects = parsed.where(F.col("status") != "ok").select(*key, "file_name", "line", "status")
-    for rows, table in [(items, f"{output_dir}/items"), (rejects, f"{output_dir}/quarantine")]:
-        rows.limit(0).write.mode("ignore").parquet(table)
-        stored = spark.read.schema(rows.schema).parquet(table)
-        rows.join(stored, key, "left_anti").write.mode("append").parquet(table)
+    with ledger.loading() if text_files else nullcontext():
+        for rows, name in [(items, "items"), (rejects, "quarantine")]:
+            table = f"{output_dir}/{name}"
+            rows.limit(0).write.mode("ignore").parquet(table)
+            stored = spark.read.schema(rows.schema).parquet(table)
+            rows.join(stored, key, "left_anti").write.mode("append").parquet(table)
 
     stored_items = spark.read.parquet(f"{output_dir}/items")
     stored_rejects = spark.read.parquet(f"{output_dir}/quarantine")
@@ -213,19 +270,22 @@ def load_point_lines(
     ``path`` is the folder with the ``point_lines`` table, or with ``text_files`` a text file,
     folder or glob. The result has the coordinates as columns ``x1``, ``x2`` and so on.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/point-lines-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "point-lines")
     if text_files:
-        lines, key = read_numbered_lines(spark, path).drop("line_id"), ["file_path", "line_no"]
+        ledger, key = FileLedger(spark, path, output_dir), ["file_path", "line_no"]
+        lines = read_numbered_lines(spark, path, ledger.unread).drop("line_id")
     else:
         lines, key = spark.read.parquet(f"{path}/point_lines.parquet"), ["line_id"]
     parsed = parse_point_lines(lines, dimension, strict)
 
     points = parsed.where(F.col("status") == "ok").select(*key, "vec")
     rejects = parsed.where(F.col("status") != "ok").select(*key, "file_name", "line", "status")
-    for rows, table in [(points, f"{output_dir}/points"), (rejects, f"{output_dir}/quarantine")]:
-        rows.limit(0).write.mode("ignore").parquet(table)
-        stored = spark.read.schema(rows.schema).parquet(table)
-        rows.join(stored, key, "left_anti").write.mode("append").parquet(table)
+    with ledger.loading() if text_files else nullcontext():
+        for rows, name in [(points, "points"), (rejects, "quarantine")]:
+            table = f"{output_dir}/{name}"
+            rows.limit(0).write.mode("ignore").parquet(table)
+            stored = spark.read.schema(rows.schema).parquet(table)
+            rows.join(stored, key, "left_anti").write.mode("append").parquet(table)
 
     stored_points = spark.read.parquet(f"{output_dir}/points")
     stored_rejects = spark.read.parquet(f"{output_dir}/quarantine")
@@ -246,7 +306,7 @@ def validate_vectors(
 
     One NaN poisons every maximum and mean that it enters, so run this before the distance jobs.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/vector-checks-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "vector-checks")
     status = (
         F.when(F.col("vec").isNull(), "missing")
         .when(F.size("vec") != dimension, "wrong_dimension")
@@ -277,7 +337,7 @@ def export_vector_files(
     The files are in ``points`` of the output's current version, which a rerun replaces. A double
     is cast to as many digits as it takes to read back unchanged.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/vector-export-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "vector-export")
     output = VersionedFolder(spark, output_dir)
     lines = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
