@@ -71,6 +71,14 @@ def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def stacked_sq_distances(rows: pa.Table, stack: np.ndarray) -> np.ndarray:
+    """For each row of ``stack``, which lists the rows of one small set, that set's exact matrix."""
+    points = coordinates(rows.select(["vec"]).take(stack.ravel()))
+    # Each coordinate is made contiguous, because the sum goes through them one at a time.
+    points = np.moveaxis(points.T.copy().reshape(-1, *stack.shape), 0, -1)
+    return sq_distances(points[:, :, None], points[:, None])
+
+
 def mean_distance(points: np.ndarray) -> float | None:
     """The mean distance over all pairs of a few points; None without pairs."""
     if len(points) < 2:

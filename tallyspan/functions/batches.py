@@ -1,32 +1,49 @@
 """Hand many small groups to one Python call."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The pairs of points that are worked on at once when small groups are stacked.
+PAIRS_PER_STACK = 2**15
 
-def group_starts(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The first row of each run of equal keys. There must be a row, and no key may be null."""
-    changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+
+def group_starts(*keys: pa.ChunkedArray) -> np.ndarray:
+    """The first row of each run that is equal in all ``keys``. There must be a row."""
+    changes = np.zeros(len(keys[0]) - 1, bool)
+    for key in keys:
+        codes = pc.dictionary_encode(key.combine_chunks(), null_encoding="encode").indices
+        changes |= np.diff(codes.to_numpy()) != 0
     return np.concatenate([[0], np.flatnonzero(changes) + 1])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int) -> Iterator[pa.Table]:
+def stack_by_size(starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Matrices of row numbers, with one row for each of some groups of the same size."""
+    for size in np.unique(sizes):
+        of_size = starts[sizes == size]
+        step = max(PAIRS_PER_STACK // size**2, 1)
+        for first in range(0, len(of_size), step):
+            yield of_size[first : first + step, None] + np.arange(size)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str | Sequence[str], min_rows: int
+) -> Iterator[pa.Table]:
     """Recut a partition that is sorted by ``key`` into tables that never divide a key.
 
     ``applyInArrow`` calls Python once per group, which is slow when groups are tiny. Here a table
     ends with the group that brings it to ``min_rows``, so its size is bounded by that number plus
     the largest group.
     """
-    held = None
+    names, held = [key] if isinstance(key, str) else list(key), None
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        starts = group_starts(held[key])
+        starts = group_starts(*held.select(names).columns)
         begin = 0
         while (group := np.searchsorted(starts, begin + min_rows)) < len(starts):
             yield held.slice(begin, starts[group] - begin).combine_chunks()

@@ -9,11 +9,12 @@ a broadcast. It decides how the work is divided, never what an exact operator re
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,14 +24,14 @@ from tallyspan.sources.folders import require_checkpoint_dir
 BLOCK_ROWS_SETTING = "spark.tallyspan.blockRows"
 DEFAULT_BLOCK_ROWS = 65_536
 
-# How many of the largest sets get a block count of their own.
-LISTED_SETS = 1024
-
 # With more sets than this, a chunk holds so few points of each that a shuffle is faster.
 MOST_BROADCAST_SETS = 2048
 
-# Summaries are first merged in one lane per this many shuffle partitions.
-PARTITIONS_PER_LANE = 16
+# Long vectors can make few targets large, so a broadcast is limited in bytes too.
+MOST_BROADCAST_BYTES = 128 << 20
+
+# A task merges at most this many summaries of a set.
+FAN_IN = 32
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -41,29 +42,40 @@ def block_rows(spark: SparkSession) -> int:
     return rows
 
 
-def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> tuple[Column, list[int]]:
-    """Measure the sets, and say into how many blocks of about ``size`` rows each must be cut.
+class BlockCounts(NamedTuple):
+    """Into how many blocks each set is cut. ``table`` and ``total`` cover those with several."""
 
-    Returns an expression over the ``by`` columns, and its values for the sets that need more than
-    one block, largest first. Only a fixed number of sets is listed. Should there be more large ones
-    than that, all unlisted sets are cut like the smallest listed one.
-    """
-    set_hash = F.xxhash64(F.lit(0), *by)
+    by: Sequence[str]
+    table: DataFrame
+    largest: int
+    total: int
+
+    def attach(self, rows: DataFrame, name: str = "n_blocks") -> DataFrame:
+        """Add the block count of each row's set."""
+        if self.largest == 1 or not self.by:
+            return rows.withColumn(name, F.lit(self.largest))
+        counts = self.table.toDF("set_hash", name)
+        joined = rows.join(counts, F.xxhash64(F.lit(0), *self.by) == F.col("set_hash"), "left")
+        return joined.drop("set_hash").fillna(1, name)
+
+
+def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> BlockCounts:
+    """Measure the sets, and say into how many blocks of about ``size`` rows each must be cut."""
+    spark = rows.sparkSession
     large_sets = (
-        rows.groupBy(set_hash.alias("set_hash"))
-        .count()
-        .where(F.col("count") > size)
-        .orderBy(F.desc("count"), "set_hash")
-        .limit(LISTED_SETS)
-        .collect()
+        rows.groupBy(F.xxhash64(F.lit(0), *by).alias("set_hash"))
+        .agg(F.ceil(F.count("*") / size).alias("n_blocks"))
+        .where(F.col("n_blocks") > 1)
     )
-    if not large_sets:
-        return F.lit(1), []
-    hashes = np.array([row["set_hash"] for row in large_sets])
-    counts = np.array([math.ceil(row["count"] / size) for row in large_sets])
-    unlisted = int(counts[-1]) if len(large_sets) == LISTED_SETS else 1
-    listed = F.map_from_arrays(F.lit(hashes), F.lit(counts))
-    return F.coalesce(F.try_element_at(listed, set_hash), F.lit(unlisted)), counts.tolist()
+    head = large_sets.limit(block_rows(spark) + 1).toArrow()
+    if not len(head):
+        return BlockCounts(by, large_sets, 1, 0)
+    if len(head) <= block_rows(spark):
+        counts = head["n_blocks"].to_pylist()
+        return BlockCounts(by, F.broadcast(spark.createDataFrame(head)), max(counts), sum(counts))
+    require_checkpoint_dir(spark)
+    table = large_sets.checkpoint()
+    return BlockCounts(by, table, *table.agg(F.max("n_blocks"), F.sum("n_blocks")).first())
 
 
 def set_numbers(rows: pa.Table, by: Sequence[str]) -> np.ndarray:
@@ -115,14 +127,15 @@ def map_with_targets(
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
     each set to be small, such as k centers.
 
-    Both sides have an ``id``; a repeated row of ``points`` may be measured once or each time.
-    Neither table passed to ``measure`` is ever empty, and the targets come in id order.
+    Both sides have an ``id``; a repeated row is measured each time. Neither table passed to
+    ``measure`` is ever empty, and the targets come in id order.
     """
     spark = points.sparkSession
     size = block_rows(spark)
 
     head = targets.limit(size + 1).toArrow()
-    if len(head) <= size and set_numbers(head, by).max(initial=0) < MOST_BROADCAST_SETS:
+    target_rows = min(size, max(MOST_BROADCAST_BYTES * len(head) // max(head.nbytes, 1), 1))
+    if len(head) <= target_rows and set_numbers(head, by).max(initial=0) < MOST_BROADCAST_SETS:
         shared = spark.sparkContext.broadcast(head.sort_by("id"))
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,23 +148,33 @@ def map_with_targets(
 
         return points.mapInArrow(measure_partition, schema)
 
-    # All tiles must see the same targets, also after a retry.
+    # All tiles must see the same rows, also after a retry. Points are dealt by their place and not
+    # by their id, or the copies of a row would all fall into one block.
     require_checkpoint_dir(spark)
     targets = targets.checkpoint()
-    n_point_blocks, _ = count_blocks(points, by, size)
-    n_target_blocks = F.lit(1) if whole_sets else count_blocks(targets, by, size)[0]
+    numbered = points.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    point_blocks = count_blocks(numbered, by, size)
+    sides = [point_blocks.attach(side) for side in (numbered, targets)]
+    if whole_sets:
+        sides = [side.withColumn("n_target_blocks", F.lit(1)) for side in sides]
+    else:
+        target_blocks = count_blocks(targets, by, target_rows)
+        sides = [target_blocks.attach(side, "n_target_blocks") for side in sides]
+
     # Tiles of many targets are costly, so such a set is cut finer if that keeps more cores busy.
-    finer = F.least(8 * n_point_blocks, F.lit(2 * spark.sparkContext.defaultParallelism))
-    n_point_blocks = F.greatest(n_point_blocks, F.when(n_target_blocks > 1, finer))
-    # Copies of a row would all fall into one block, however many there are.
-    point_side = points.distinct().select(
+    n_target_blocks = F.col("n_target_blocks")
+    finer = F.least(8 * F.col("n_blocks"), F.lit(2 * spark.sparkContext.defaultParallelism))
+    n_point_blocks = F.greatest("n_blocks", F.when(n_target_blocks > 1, finer))
+    point_side = sides[0].select(
         *by,
-        F.pmod(F.xxhash64("id"), n_point_blocks).alias("point_block"),
+        n_target_blocks,
+        F.pmod(F.xxhash64("place"), n_point_blocks).alias("point_block"),
         F.explode(F.sequence(F.lit(0), n_target_blocks - 1)).alias("target_block"),
         F.struct(*points.columns).alias("point"),
     )
-    target_side = targets.select(
+    target_side = sides[1].select(
         *by,
+        n_target_blocks,
         F.explode(F.sequence(F.lit(0), n_point_blocks - 1)).alias("point_block"),
         F.pmod(F.xxhash64("id"), n_target_blocks).alias("target_block"),
         F.struct(*targets.columns).alias("target"),
@@ -187,7 +210,7 @@ def summarize(
 
     ``shrink`` takes rows of one set and returns a bounded number with the same columns. Like the
     combiner of an aggregate, it is applied again to unions of its own results: within each task,
-    then within lanes of tasks, and last across the lanes.
+    then up a tree that is as deep as the number of tasks requires.
     """
     spark = rows.sparkSession
     size = block_rows(spark)
@@ -202,15 +225,19 @@ def summarize(
         for summary in summaries.values():
             yield from summary.to_batches()
 
-    summaries = rows.mapInArrow(shrink_partition, schema)
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_lanes = n_partitions // PARTITIONS_PER_LANE
-    if n_lanes > 1:
+    require_checkpoint_dir(spark)
+    summaries = rows.mapInArrow(shrink_partition, schema).checkpoint()
+    n_lanes = summaries.rdd.getNumPartitions()
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    while n_lanes > 1:
+        # The summaries of a set lie in consecutive partitions from its own first one on.
+        n_tasks, n_lanes = max(n_lanes, n_partitions), math.ceil(n_lanes / FAN_IN)
+        first_task = F.pmod(F.xxhash64(F.lit(0), *by), F.lit(n_partitions))
+        lane = F.pmod(F.spark_partition_id() - first_task, F.lit(n_tasks)) % n_lanes
         summaries = (
-            summaries.withColumn("lane", F.spark_partition_id() % n_lanes)
-            .repartition(*by, "lane")
-            .drop("lane")
+            summaries.withColumn("task", (first_task + lane).cast("int"))
+            .repartitionById(max(n_lanes, n_partitions), "task")
+            .drop("task")
             .mapInArrow(shrink_partition, schema)
         )
-    gathered = summaries.repartition(*by) if by else summaries.repartition(1)
-    return gathered.mapInArrow(shrink_partition, schema)
+    return summaries

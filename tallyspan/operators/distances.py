@@ -5,12 +5,12 @@ functions over arrays are interpreted, and take several times as long even count
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +21,17 @@ from tallyspan.functions.arrays import (
     estimate_sq_distances,
     nearest,
     sq_distances,
+    stacked_sq_distances,
 )
+from tallyspan.functions.batches import group_starts, stack_by_size, whole_groups
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets
 
 # A set of up to this many points is not worth dividing among tasks to pair it.
 SMALLEST_PAIR_BLOCK = 2048
 
+# Sets of up to this many points are stacked, and measured many at a time.
+STACKED_SET_ROWS = 64
+
 # An estimated squared distance this many times its slack is good to about ten digits.
 TRUSTED_SLACKS = 1e9
 
@@ -41,8 +46,9 @@ def nearest_center(
     """Add ``center_id``, the nearest (or farthest) center of the point's set, and ``sq_dist``.
 
     ``carry`` names further columns of that center to add. Ties go to the center with the smallest
-    id. Points of a set without centers give no row.
+    id. Points of a set without centers give no row, and all other rows one each, repeated or not.
     """
+    points = points.withColumn("row_no", F.monotonically_increasing_id())
     added = centers.select(F.col("id").alias("center_id"), *carry, F.lit(0.0).alias("sq_dist"))
     schema = StructType([*points.schema, *added.schema]).toNullable()
     names = schema.names
@@ -55,10 +61,11 @@ def nearest_center(
     def best_of_blocks(partial: DataFrame) -> DataFrame:
         order = F.struct(-F.col("sq_dist") if farthest else F.col("sq_dist"), "center_id")
         best = F.min_by(F.struct(*names), order)
-        return partial.groupBy(*by, "id").agg(best.alias("best")).select("best.*")
+        return partial.groupBy("row_no").agg(best.alias("best")).select("best.*")
 
     centers = centers.select(*by, "id", "vec", *carry)
-    return map_with_targets(points, centers, assign, schema, by, combine=best_of_blocks)
+    assigned = map_with_targets(points, centers, assign, schema, by, combine=best_of_blocks)
+    return assigned.drop("row_no")
 
 
 def distances_to_set(points: DataFrame, probes: DataFrame) -> DataFrame:
@@ -88,8 +95,20 @@ def pair_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     schema = points.select(*by).schema.toNullable()
     schema.add("id_a", "long").add("id_b", "long").add("dist", "double")
 
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = _sides(pa.Table.from_batches(batches))
+    def pairs_of_stack(rows: pa.Table, stack: np.ndarray) -> pa.Table:
+        a, b = np.triu_indices(stack.shape[1], 1)
+        ids = rows["id"].to_numpy()[stack]
+        return pa.table(
+            {
+                **{name: rows[name].take(stack[:, a].ravel()) for name in by},
+                "id_a": np.minimum(ids[:, a], ids[:, b]).ravel(),
+                "id_b": np.maximum(ids[:, a], ids[:, b]).ravel(),
+                "dist": np.sqrt(stacked_sq_distances(rows, stack)[:, a, b]).ravel(),
+            }
+        )
+
+    def pairs_of_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        left, right = _sides(tile)
         if not (len(left) and len(right)):
             return
         left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
@@ -108,7 +127,7 @@ def pair_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                 }
             )
 
-    return _tiles(points, by).applyInArrow(list_pairs, schema)
+    return _map_tiles(points, by, pairs_of_stack, pairs_of_tile, schema)
 
 
 def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -120,14 +139,27 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     schema = points.select(*by).schema.toNullable().add("n_points", "long")
     schema.add("total", "double").add("smallest", "double").add("largest", "double")
 
-    def reduce_pairs(tile: pa.Table) -> pa.Table:
+    def reduce_stack(rows: pa.Table, stack: np.ndarray) -> pa.Table:
+        a, b = np.triu_indices(stack.shape[1], 1)
+        dist = np.sqrt(stacked_sq_distances(rows, stack)[:, a, b])
+        return pa.table(
+            {
+                **{name: rows[name].take(stack[:, 0]) for name in by},
+                "n_points": np.full(len(stack), stack.shape[1]),
+                "total": dist.sum(axis=1),
+                "smallest": dist.min(axis=1, initial=math.inf),
+                "largest": dist.max(axis=1, initial=0.0),
+            }
+        )
+
+    def reduce_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         left, right = _sides(tile)
         total, smallest, largest = 0.0, math.inf, 0.0
         if len(left) and len(right):
             total, smallest, largest = _distance_totals(left, right)
-        return pa.table(
+        yield pa.record_batch(
             {
-                **{name: tile[name][:1] for name in by},
+                **{name: pa.repeat(tile[name][0], 1) for name in by},
                 "n_points": [len(tile) if left is right else 0],
                 "total": [total],
                 "smallest": [smallest],
@@ -138,8 +170,7 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     n_points = F.coalesce(F.sum("n_points"), F.lit(0))
     n_pairs = F.shiftright(n_points * (n_points - 1), 1)
     return (
-        _tiles(points, by)
-        .applyInArrow(reduce_pairs, schema)
+        _map_tiles(points, by, reduce_stack, reduce_tile, schema)
         .groupBy(*by)
         .agg(
             n_points.alias("n_points"),
@@ -151,8 +182,14 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _tiles(points: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Group the points so that each pair of a set lies in exactly one bounded group.
+def _map_tiles(
+    points: DataFrame,
+    by: Sequence[str],
+    of_stack: Callable[[pa.Table, np.ndarray], pa.Table],
+    of_tile: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    schema: StructType,
+) -> DataFrame:
+    """Show each pair of a set once: to ``of_stack`` if the set is small, otherwise to ``of_tile``.
 
     A set is hashed into blocks, and a tile is a pair of blocks ``low <= high``. Each point is
     copied once per block, so a set gets only as many blocks as memory requires, or as give every
@@ -163,10 +200,24 @@ def _tiles(points: DataFrame, by: Sequence[str]) -> GroupedData:
     largest_block = block_rows(spark)
     smallest_block = min(SMALLEST_PAIR_BLOCK, largest_block)
 
-    most_blocks, _ = count_blocks(points, by, smallest_block)
+    points = count_blocks(points, by, smallest_block).attach(points, "most_blocks")
+    most_blocks = F.col("most_blocks")
     fewest_blocks = F.ceil(most_blocks * smallest_block / largest_block)
     n_blocks = F.greatest(fewest_blocks, F.least(most_blocks, F.lit(math.isqrt(8 * n_partitions))))
 
+    key = [*by, "low", "high"]
+
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, key, largest_block):
+            starts = group_starts(*rows.select(key).columns)
+            sizes = np.diff(starts, append=len(rows))
+            is_one_block = (rows["low"].to_numpy() == rows["high"].to_numpy())[starts]
+            is_small = is_one_block & (sizes <= STACKED_SET_ROWS)
+            for stack in stack_by_size(starts[is_small], sizes[is_small]):
+                yield from of_stack(rows, stack).to_batches()
+            for start, size in zip(starts[~is_small], sizes[~is_small]):
+                yield from of_tile(rows.slice(start, size))
+
     # The tiles of a set go to consecutive partitions; hashing would leave some with several.
     tile_no = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
     return (
@@ -177,7 +228,8 @@ def _tiles(points: DataFrame, by: Sequence[str]) -> GroupedData:
         .withColumn("task", F.pmod(F.hash(F.lit(0), *by) + tile_no, n_partitions).cast("int"))
         .drop("n_blocks", "other")
         .repartitionById(n_partitions, "task")
-        .groupBy(*by, "low", "high", "task")
+        .sortWithinPartitions(key)
+        .mapInArrow(map_partition, schema)
     )
 
 

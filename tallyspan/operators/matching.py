@@ -5,6 +5,7 @@ can be in a chosen pair: bounds from a cover of balls rule out most points in li
 whatever they cannot decide is settled by measuring the remaining pairs in blocks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,13 +19,21 @@ from tallyspan.functions.arrays import (
     estimate_sq_distances,
     first_of_each,
     in_id_order,
-    mean_distance,
     nearest,
     sq_distances,
+    stacked_sq_distances,
     traverse,
     vector_column,
 )
-from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, summarize
+from tallyspan.functions.batches import group_starts, stack_by_size, whole_groups
+from tallyspan.operators.blocks import (
+    block_rows,
+    count_blocks,
+    map_with_targets,
+    split_sets,
+    summarize,
+)
+from tallyspan.operators.distances import STACKED_SET_ROWS
 from tallyspan.sources.folders import require_checkpoint_dir
 
 # Balls in the cover of a large set. More give tighter bounds and cost more per point.
@@ -52,42 +61,80 @@ def greedy_matching(points: DataFrame, k: int, by: Sequence[str] = ()) -> DataFr
     schema = points.select(*by, F.col("id").alias("pick"), "id", "vec").schema.toNullable()
     schema.add("pair_dist", "double").add("avg_dist", "double")
 
-    def match_set(rows: pa.Table) -> pa.Table:
-        rows = in_id_order(rows)
-        matrix = coordinates(rows)
-        chosen, pair_dist = list(range(len(rows))), []
-        if len(rows) > k:
-            pairs, sq_dist = _farthest_pairs(matrix, k // 2)
-            chosen, pair_dist = pairs.ravel().tolist(), np.sqrt(sq_dist).repeat(2).tolist()
-            if k % 2:
-                chosen.append(min(set(range(k)) - set(chosen)))
-        rows = rows.select([*by, "id"]).take(chosen)
-        return pa.table(
-            {
-                **{name: rows[name] for name in by},
-                "pick": np.arange(1, len(rows) + 1),
-                "id": rows["id"],
-                "vec": vector_column(matrix[chosen]),
-                "pair_dist": pa.array(pair_dist + [None] * (len(rows) - len(pair_dist)), "float64"),
-                "avg_dist": pa.array([mean_distance(matrix[chosen])] * len(rows), "float64"),
-            }
-        )
-
     # Work within a task is quadratic, so it gets only part of a block.
     task_rows = max(block_rows(spark) // 4, 1)
-    n_blocks, large_sets = count_blocks(points, by, task_rows)
-    ready = points.where(n_blocks == 1)
-    while large_sets:
+    blocks = count_blocks(points, by, task_rows)
+    is_large = F.col("n_blocks") > 1
+    ready = blocks.attach(points).where(~is_large).drop("n_blocks")
+    while blocks.largest > 1:
         require_checkpoint_dir(spark)
-        contenders = _contenders(points.where(n_blocks > 1), k, by).checkpoint()
-        points, blocks_before = contenders.select(*by, "id", "vec"), large_sets[0]
-        n_blocks, large_sets = count_blocks(points, by, task_rows)
-        ready = ready.unionByName(points.where(n_blocks == 1))
+        large = blocks.attach(points).where(is_large).drop("n_blocks")
+        contenders = _contenders(large, k, by).checkpoint()
+        points, blocks_before = contenders.select(*by, "id", "vec"), blocks.largest
+        blocks = count_blocks(points, by, task_rows)
+        ready = ready.unionByName(blocks.attach(points).where(~is_large).drop("n_blocks"))
         # Pruning is repeated for as long as it halves the largest set.
-        if large_sets and large_sets[0] > blocks_before // 2:
-            ready = ready.unionByName(_ends_of_longest_pairs(contenders.where(n_blocks > 1), k, by))
+        if blocks.largest > max(blocks_before // 2, 1):
+            large = blocks.attach(contenders).where(is_large).drop("n_blocks")
+            ready = ready.unionByName(_ends_of_longest_pairs(large, k, by))
             break
-    return ready.groupBy(*by).applyInArrow(match_set, schema)
+
+    key = list(by) or ["whole_table"]
+
+    def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, key, task_rows):
+            rows = rows.take(group_starts(*rows.select([*key, "id"]).columns))
+            starts = group_starts(*rows.select(key).columns)
+            for chosen, pair_dist, avg_dist in _match_sets(rows, starts, k):
+                n_sets, n_chosen = chosen.shape
+                picks = rows.take(chosen.ravel())
+                yield from pa.table(
+                    {
+                        **{name: picks[name] for name in by},
+                        "pick": np.tile(np.arange(1, n_chosen + 1), n_sets),
+                        "id": picks["id"],
+                        "vec": vector_column(coordinates(picks)),
+                        "pair_dist": pa.array(pair_dist.ravel(), from_pandas=True),
+                        "avg_dist": pa.array(avg_dist.repeat(n_chosen), from_pandas=True),
+                    }
+                ).to_batches()
+
+    ready = ready.repartition(*by) if by else ready.repartition(1).withColumn(*key, F.lit(0))
+    return ready.sortWithinPartitions(*by, "id").mapInArrow(match_partition, schema)
+
+
+def _match_sets(rows: pa.Table, starts: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Match the sets that begin at ``starts``, each in id order; the small ones many at a time.
+
+    Yields, with one line for each of some sets, the chosen rows, the length of each one's pair and
+    the mean distance among them. NaN stands for a distance that does not exist.
+    """
+    sizes = np.diff(starts, append=len(rows))
+    for stack in stack_by_size(starts, sizes):
+        (n_sets, size), each = stack.shape, np.arange(len(stack))[:, None]
+        n_pairs = k // 2 if size > k else 0
+        pairs, sq_lengths = np.empty((n_sets, n_pairs, 2), np.intp), np.empty((n_sets, n_pairs))
+        if size > STACKED_SET_ROWS:
+            for i, start in enumerate(stack[:, 0]):
+                matrix = coordinates(rows.slice(start, size))
+                pairs[i], sq_lengths[i] = _farthest_pairs(matrix, n_pairs)
+        else:
+            left = np.where(np.tri(size, dtype=bool), -1.0, stacked_sq_distances(rows, stack))
+            for turn in range(n_pairs):
+                flat = left.reshape(n_sets, -1)
+                pairs[:, turn] = np.column_stack(np.divmod(flat.argmax(axis=1), size))
+                sq_lengths[:, turn] = flat.max(axis=1)
+                left[each, pairs[:, turn]] = left[each, :, pairs[:, turn]] = -1.0
+
+        # The unpaired points with the smallest ids make up the number.
+        paired = pairs.reshape(n_sets, -1)
+        is_paired = np.zeros(stack.shape, bool)
+        is_paired[each, paired] = True
+        rest = np.argsort(is_paired, axis=1, kind="stable")[:, : min(k, size) - 2 * n_pairs]
+        chosen = stack[each, np.hstack([paired, rest])]
+        pair_dist = np.hstack([np.sqrt(sq_lengths).repeat(2, axis=1), np.full(rest.shape, np.nan)])
+        total = np.sqrt(stacked_sq_distances(rows, chosen)).sum(axis=(1, 2))
+        yield chosen, pair_dist, total / (math.perm(chosen.shape[1], 2) or np.nan)
 
 
 def _farthest_pairs(points: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +168,11 @@ def _contenders(points: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     Each set is covered by balls around some of its points. Matching those centers gives a
     ``floor`` under the length of every chosen pair, and a point stays only if some ball could hold
     a partner that far from it, or if it has a ``small_id``. ``from_middle`` is its distance from
-    the mean of the centers.
+    the mean of the centers, and ``ball`` the number of its nearest center.
     """
     n_balls = max(COVER_BALLS, 4 * k)
     schema = points.schema.toNullable().add("floor", "double")
-    schema.add("from_middle", "double").add("small_id", "boolean")
+    schema.add("from_middle", "double").add("small_id", "boolean").add("ball", "long")
 
     def merge_balls(balls: pa.Table) -> pa.Table:
         # Of the balls around one point, the largest holds the others.
@@ -147,15 +194,16 @@ def _contenders(points: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
         rows = in_id_order(rows)
         rows = rows.take(first_of_each(distinct_positions(coordinates(rows))[1], k + 1))
         matrix = coordinates(rows)
-        keep = np.empty(len(rows), bool)
+        keep, ball = np.empty(len(rows), bool), np.empty(len(rows), np.int64)
         for part, sq_dist, slack in estimate_sq_distances(matrix, centers):
             keep[part] = ~((sq_dist - needed**2).max(axis=1) + slack < 0)
+            ball[part] = sq_dist.argmin(axis=1)
         # The smallest ids supply the last point for odd k, and keep the set larger than k.
         small_id = np.arange(len(rows)) <= k
         keep |= small_id
 
         from_middle = np.sqrt(sq_distances(matrix[keep], centers.mean(axis=0)))
-        added = [pa.repeat(floor, len(from_middle)), from_middle, small_id[keep]]
+        added = [pa.repeat(floor, len(from_middle)), from_middle, small_id[keep], ball[keep]]
         yield pa.table([*rows.filter(keep).columns, *added], schema.names)
 
     balls = summarize(points.withColumn("radius", F.lit(0.0)), merge_balls, by)
@@ -177,6 +225,43 @@ def _floors(known: np.ndarray, k: int) -> tuple[float, np.ndarray]:
     return float(np.sqrt(shortest_pair) * SAFETY), np.sqrt(last_partner) * SAFETY
 
 
+def _farthest_partners(rows: pa.Table, ends: pa.Table, k: int, floor: float) -> pa.Table:
+    """``(id_a, id_b, sq_dist)``: each end's ``k`` longest pairs with ``rows`` that reach ``floor``.
+
+    The rows are taken ball by ball. An end skips a ball whose far side is nearer than the floor, or
+    than ``k`` partners that the end already has.
+    """
+    end_ids, end_points = ends["id"].to_numpy(), coordinates(ends)
+    needed = np.full(len(ends), floor * floor)
+    found = [(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0))]
+    for _, ball in split_sets(rows, ["ball"]):
+        ids, partners = ball["id"].to_numpy(), coordinates(ball)
+        middle = partners.mean(axis=0, keepdims=True)
+        radius = np.sqrt(sq_distances(partners, middle).max())
+        to_middle = [sq[:, 0] + slack for _, sq, slack in estimate_sq_distances(end_points, middle)]
+        far_side = (np.sqrt(np.concatenate(to_middle)) + radius) / SAFETY
+        asking = np.flatnonzero(far_side * far_side >= needed)
+
+        run_starts = np.arange(k) * len(partners) // k
+        for part, estimates, slack in estimate_sq_distances(end_points[asking], partners):
+            near = asking[part]
+            if len(partners) >= k:
+                # Each of k runs of partners has one at least this far, so nearer ones are not needed.
+                k_as_far = np.maximum.reduceat(estimates, run_starts, axis=1).min(axis=1)
+                needed[near] = np.maximum(needed[near], k_as_far - slack)
+            end, partner = np.nonzero(~(estimates < (needed[near] - slack)[:, None]))
+            sq_dist = sq_distances(end_points[near[end]], partners[partner])
+            order = np.lexsort((ids[partner], -sq_dist))
+            kept = order[first_of_each(end[order], k)]
+            found.append((near[end[kept]], ids[partner[kept]], sq_dist[kept]))
+
+    end, partner_id, sq_dist = map(np.concatenate, zip(*found))
+    order = np.lexsort((partner_id, -sq_dist))
+    kept = order[first_of_each(end[order], k)]
+    id_a, id_b = np.sort([end_ids[end[kept]], partner_id[kept]], axis=0)
+    return pa.table({"id_a": id_a, "id_b": id_b, "sq_dist": sq_dist[kept]})
+
+
 def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """Measure the pairs of contenders, and keep the few points that matching can reach.
 
@@ -187,9 +272,10 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
     longer ones share an end with it. Once those are dropped, each point that goes takes at most
     ``2 * k`` pairs with it, so only the longest ``2 * k * k`` are needed.
     """
-    cores = contenders.sparkSession.sparkContext.defaultParallelism
-    if contenders.rdd.getNumPartitions() < cores:
-        contenders = contenders.repartition(cores)
+    # A repeated row must not count as several partners. The shuffle also gives every core work.
+    spark = contenders.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    contenders = contenders.repartition(n_partitions, "id").dropDuplicates([*by, "id"]).checkpoint()
     outer = contenders.where(F.col("from_middle") >= F.col("floor") / 2)
     schema = contenders.select(*by).schema.toNullable()
     schema.add("id_a", "long").add("id_b", "long").add("sq_dist", "double")
@@ -197,31 +283,10 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
     def farthest_partners(rows: pa.Table, ends: pa.Table) -> Iterator[pa.Table]:
         floor, longest_way = ends["floor"][0].as_py(), ends["from_middle"].to_numpy().max()
         rows = rows.filter(rows["from_middle"].to_numpy() + longest_way >= floor)
-        if not len(rows):
-            return
-        end_ids, end_points = ends["id"].to_numpy(), coordinates(ends)
-        ids, partners = rows["id"].to_numpy(), coordinates(rows)
-        run_starts = np.arange(k) * len(partners) // k
-        found = []
-        for part, estimates, slack in estimate_sq_distances(end_points, partners):
-            # Each of k runs of partners has one at least this far, so nearer ones are not needed.
-            k_as_far = np.maximum.reduceat(estimates, run_starts, axis=1).min(axis=1)
-            too_short = estimates < (np.maximum(k_as_far, floor * floor) - slack)[:, None]
-            end, partner = np.divmod(np.flatnonzero(~too_short), len(partners))
-            sq_dist = sq_distances(end_points[part][end], partners[partner])
-            order = np.lexsort((ids[partner], -sq_dist))
-            kept = order[first_of_each(end[order], k)]
-            found.append((end_ids[part][end[kept]], ids[partner[kept]], sq_dist[kept]))
-
-        end_id, partner_id, sq_dist = map(np.concatenate, zip(*found))
-        yield pa.table(
-            {
-                **{name: pa.repeat(rows[name][0], len(sq_dist)) for name in by},
-                "id_a": np.minimum(end_id, partner_id),
-                "id_b": np.maximum(end_id, partner_id),
-                "sq_dist": sq_dist,
-            }
-        )
+        if len(rows):
+            pairs = _farthest_partners(rows, ends, k, floor)
+            keys = [pa.repeat(rows[name][0], len(pairs)) for name in by]
+            yield pa.table([*keys, *pairs.columns], schema.names)
 
     longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
     reachable = (
@@ -229,19 +294,15 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
         .where(F.col("id_a") != F.col("id_b"))
         .distinct()
     )
-    for sharing, n_kept in [(["id_a"], k), (["id_b"], k), ([], 2 * k * k)]:
-        rank = F.row_number().over(Window.partitionBy(*by, *sharing).orderBy(longest_first))
-        reachable = reachable.withColumn("rank", rank).where(F.col("rank") <= n_kept)
+    for end in ("id_a", "id_b"):
+        rank = F.row_number().over(Window.partitionBy(*by, end).orderBy(longest_first))
+        reachable = reachable.withColumn("rank", rank).where(F.col("rank") <= k)
+    longest = [("sq_dist", "descending"), ("id_a", "ascending"), ("id_b", "ascending")]
+    reachable = summarize(reachable, lambda pairs: pairs.sort_by(longest)[: 2 * k * k], by)
 
     # Inside a struct, null keys match each other.
     key = F.struct(*by, "id").alias("key")
     end_keys = reachable.withColumn("id", F.explode(F.array("id_a", "id_b"))).select(key)
     ends = contenders.select(*by, "id", "vec", key).join(end_keys, "key", "left_semi").drop("key")
-    smallest_ids = (
-        contenders.where(F.col("small_id"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy("id")))
-        .where(F.col("rank") <= k + 1)
-        .select(*by, "id", "vec")
-    )
-    return ends.distinct().unionByName(smallest_ids)
+    small_ids = contenders.where(F.col("small_id")).select(*by, "id", "vec")
+    return ends.unionByName(summarize(small_ids, lambda rows: in_id_order(rows)[: k + 1], by))

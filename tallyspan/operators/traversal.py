@@ -2,13 +2,15 @@
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyspan.functions.arrays import (
     coordinates,
@@ -19,7 +21,13 @@ from tallyspan.functions.arrays import (
     vector_column,
 )
 from tallyspan.functions.columns import draw_order
-from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, summarize
+from tallyspan.operators.blocks import (
+    MOST_BROADCAST_SETS,
+    block_rows,
+    count_blocks,
+    map_with_targets,
+    summarize,
+)
 from tallyspan.operators.distances import nearest_center
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -32,6 +40,11 @@ TYPICAL_PASSES = 4
 # The part of a block that one pass over a large set fills with candidates.
 CANDIDATE_SHARE = 0.25
 
+# Storing the points anew costs about as much as measuring them against this many picks.
+PICKS_PER_STORE = 64
+
+FARTHEST = [("sq_dist", "descending"), ("id", "ascending")]
+
 # With this many grid cells per center, a cell's diagonal is below the best possible radius:
 # k disks any smaller could not reach into that many cells of the next finer grid.
 CELLS_PER_CENTER = 64
@@ -57,8 +70,8 @@ def farthest_first(
     it, null if there are none; that is also the covering radius of those centers. No id is picked
     twice and repeated rows count once, so the input needs no ``distinct``.
 
-    A small set is traversed in one task. A large one is never shuffled, but read several times, so
-    persist the input if it is costly to compute.
+    A small set is traversed in one task. A large one is read several times, so persist the input
+    if it is costly to compute.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -66,8 +79,8 @@ def farthest_first(
     points = points.select(*by, "id", "vec")
 
     # Passes repeat work, so a set of a few blocks is divided only if it would hold up the others.
-    n_blocks, large_sets = count_blocks(points, by, block_rows(spark))
-    blocks_per_core = TYPICAL_PASSES * sum(large_sets) // spark.sparkContext.defaultParallelism
+    blocks = count_blocks(points, by, block_rows(spark))
+    blocks_per_core = TYPICAL_PASSES * blocks.total // spark.sparkContext.defaultParallelism
     blocks_per_task = min(max(blocks_per_core, 1), MOST_BLOCKS_PER_TASK) if by else 1
 
     from_scratch = centers is None
@@ -90,10 +103,11 @@ def farthest_first(
         order = order[: np.count_nonzero(np.sqrt(gaps) > stop_radius) + 1]
         return _as_picks(rows.take(order), gaps[: len(order)], by)
 
-    whole = points.where(n_blocks <= blocks_per_task).withColumn("draw", draw)
+    points = blocks.attach(points)
+    whole = points.where(F.col("n_blocks") <= blocks_per_task).withColumn("draw", draw)
     picks = whole.groupBy(*by).applyInArrow(traverse_set, schema)
-    if large_sets and large_sets[0] > blocks_per_task:
-        divided = points.where(n_blocks > blocks_per_task)
+    if blocks.largest > blocks_per_task:
+        divided = points.where(F.col("n_blocks") > blocks_per_task)
         picks_in_passes = _traverse_in_passes(divided, draw, k, by, stop_radius)
         picks = picks.unionByName(picks_in_passes) if by else picks_in_passes
 
@@ -110,35 +124,51 @@ def _traverse_in_passes(
     A pass finds the *candidates* of a set, its few thousand points farthest from the picks so far,
     and the traversal goes on among those alone. Distances only shrink, so each pick that is still
     no nearer than the last candidate was is the one that the whole set would give. The first always
-    is, and on clustered data dozens are.
+    is, and on clustered data dozens are. Candidates are merged up a tree, so no task gets more of
+    them as the set grows.
+
+    If all picks fit in a broadcast, the points stay where they are. Otherwise they are dealt into
+    blocks beforehand, and a pass shuffles only the picks. After every 64 picks or so, the points are
+    stored with their nearest distance, so the work grows with k and not with its square.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
     size = block_rows(spark)
     start = F.min_by(F.struct("id", "vec", "sq_dist"), F.struct(-F.col("sq_dist"), draw, "id"))
     picks = (
-        points.groupBy(*by)
-        .agg(start.alias("start"), F.count("*").alias("set_size"))
-        .select(*by, "start.*", F.lit(1).cast("long").alias("pick"), "set_size")
+        points.groupBy(*by, "n_blocks")
+        .agg(start.alias("start"))
+        .select(*by, "start.*", F.lit(1).cast("long").alias("pick"), "n_blocks")
         .withColumn("done", F.lit(k == 1) | (F.sqrt("sq_dist") <= stop_radius))
         .checkpoint()
     )
+    n_sets = picks.count() if by else 1
+    fits = n_sets * k <= size and n_sets <= MOST_BROADCAST_SETS
+    columns = [*by, "id", "vec", "n_blocks", "sq_dist"]
     pick_schema = picks.schema.toNullable()
-    candidate_schema = points.schema.toNullable().add("fence", "boolean")
-
-    def farthest_of_chunk(rows: pa.Table, picked: pa.Table) -> Iterator[pa.Table]:
-        """A chunk's share of the candidates. If it has more points, the last is a ``fence``."""
-        share = CANDIDATE_SHARE * size / picked["set_size"][0].as_py()
-        quota = math.ceil(share * len(rows)) + 3
+    point_schema = points.select(columns).schema.toNullable()
+    candidate_schema = point_schema.toNullable().add("fence", "boolean")
 
+    def update_distances(rows: pa.Table, picked: pa.Table) -> pa.Table:
         _, to_picks = nearest(coordinates(rows), coordinates(picked))
         sq_dist = pc.min_element_wise(rows["sq_dist"], to_picks)
-        rows = rows.drop_columns("sq_dist").append_column("sq_dist", sq_dist)
-        rows = rows.filter(pc.invert(pc.is_in(rows["id"], picked["id"])))
-        if len(rows) > quota:
-            farthest = [("sq_dist", "descending"), ("id", "ascending")]
-            rows = rows.take(pc.select_k_unstable(rows, quota, farthest)).sort_by(farthest)
-        yield rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
+        rows = rows.select(columns[:-1]).append_column("sq_dist", sq_dist)
+        return rows.filter(pc.invert(pc.is_in(rows["id"], picked["id"])))
+
+    def farthest_of_chunk(rows: pa.Table, picked: pa.Table) -> pa.Table:
+        """A chunk's share of the candidates. If it has more points, the last is a ``fence``."""
+        quota = math.ceil(CANDIDATE_SHARE * len(rows) / rows["n_blocks"][0].as_py()) + 3
+        rows = update_distances(rows, picked)
+        if len(rows) >= quota:
+            rows = rows.take(pc.select_k_unstable(rows, quota, FARTHEST)).sort_by(FARTHEST)
+        return rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
+
+    def merge_candidates(rows: pa.Table) -> pa.Table:
+        """Past the first fence, the ranking may lack points that were held back, so it ends there."""
+        rows = rows.sort_by(FARTHEST)[:size]
+        fence = rows["fence"].to_numpy() | (np.arange(len(rows)) == size - 1)
+        rows = rows.drop_columns("fence").append_column("fence", pa.array(fence))
+        return rows[: fence.argmax() + 1] if fence.any() else rows
 
     def pick_from_candidates(ranked: pa.Table) -> pa.Table:
         picked = ranked.filter(ranked["pick"].is_valid()).sort_by("pick")
@@ -159,28 +189,61 @@ def _traverse_in_passes(
         done = len(rows) == k or not len(candidates) or math.sqrt(gaps[-1]) <= stop_radius
         return (
             _as_picks(rows, gaps, by)
-            .append_column("set_size", pa.repeat(picked["set_size"][0], len(rows)))
+            .append_column("n_blocks", pa.repeat(picked["n_blocks"][0], len(rows)))
             .append_column("done", pa.repeat(done, len(rows)))
         )
 
-    # Past the first fence, the ranking may lack points that a chunk held back, so it is cut there.
-    ranking = Window.partitionBy(*by).orderBy(F.asc_nulls_last("pick"), F.desc("sq_dist"), "id")
-    fences_before = F.count_if("fence").over(ranking.rowsBetween(Window.unboundedPreceding, -1))
-    while not (unfinished := picks.where(~F.col("done"))).isEmpty():
-        proposed = map_with_targets(
-            points, unfinished, farthest_of_chunk, candidate_schema, by, whole_sets=True
+    def deal(rows: DataFrame) -> DataFrame:
+        if fits:
+            return rows
+        block = F.pmod(F.xxhash64("id"), "n_blocks")
+        dealt = rows.distinct().withColumn("block", block).repartition(*by, "block").persist()
+        # Later plans rely on the partitioning of a cache only once it is filled.
+        dealt.count()
+        return dealt
+
+    def meet(rows: DataFrame, picked: DataFrame, step: Callable, schema: StructType) -> DataFrame:
+        """Apply ``step`` to each chunk or block of the points and the picks of its set."""
+        if fits:
+            return map_with_targets(
+                rows, picked, lambda *sides: [step(*sides)], schema, by, whole_sets=True
+            )
+        empty = to_arrow_schema(schema).empty_table()
+        each_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+        return (
+            rows.groupBy(*by, "block")
+            .cogroup(picked.withColumn("block", each_block).groupBy(*by, "block"))
+            .applyInArrow(lambda a, b: step(a, b).cast(empty.schema) if a and b else empty, schema)
         )
-        # Checkpoints keep their size estimate. A join or cogroup here would multiply it in every
+
+    points, n_stored = deal(points), 0
+    while True:
+        unfinished = picks.where(~F.col("done"))
+        progress = unfinished.groupBy(*by).agg(F.max("pick").alias("n_picks"))
+        (n_picks,) = progress.agg(F.min("n_picks")).first()
+        if n_picks is None:
+            break
+        if n_picks - n_stored > PICKS_PER_STORE:
+            recent = unfinished.where(F.col("pick") > n_stored)
+            updated = meet(points, recent, update_distances, point_schema).checkpoint()
+            if not fits:
+                points.unpersist()
+            # The latest pick is measured again, so that every set has one.
+            points, n_stored = deal(updated), n_picks - 1
+
+        recent = unfinished.where(F.col("pick") > n_stored)
+        proposed = meet(points, recent, farthest_of_chunk, candidate_schema)
+        # Checkpoints keep their size estimate. A join or cogroup here would square it in every
         # pass, until planning spends minutes on the digits; a union only adds to it.
         picks = (
-            picks.unionByName(proposed, allowMissingColumns=True)
-            .withColumns({"rank": F.row_number().over(ranking), "fences_before": fences_before})
-            .where((F.col("fences_before") == 0) & (F.col("rank") <= k + size))
+            picks.unionByName(summarize(proposed, merge_candidates, by), allowMissingColumns=True)
             .groupBy(*by)
             .applyInArrow(pick_from_candidates, pick_schema)
             .checkpoint()
         )
-    return picks.drop("set_size", "done")
+    if not fits:
+        points.unpersist()
+    return picks.drop("n_blocks", "done")
 
 
 def _as_picks(rows: pa.Table, gaps: np.ndarray, by: Sequence[str]) -> pa.Table:

@@ -4,19 +4,22 @@ The union of the groups' coresets is a coreset of the whole, so they can be buil
 merged, in one job or over time.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.functions.columns import has_position, is_point
+from tallyspan.functions.columns import DEFAULT_SEED, draw_order, has_position, is_point
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.traversal import farthest_first
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
 
 def coreset_by_group(
-    spark: SparkSession, data_dir: str, k: int = 8, n_groups: int = 32, dimension: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 8,
+    n_groups: int = 32,
+    dimension: int = 32,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Shrink the feature vectors to ``k`` centers from each group ``vec_id mod n_groups``."""
     if n_groups < 1:
@@ -26,7 +29,7 @@ def coreset_by_group(
         .where(is_point("vec", dimension))
         .select(F.pmod("vec_id", n_groups).alias("group_no"), F.col("vec_id").alias("id"), "vec")
     )
-    picks = farthest_first(points, k, by=["group_no"])
+    picks = farthest_first(points, k, by=["group_no"], start_order=draw_order("id", seed))
     return picks.select("group_no", "pick", F.col("id").alias("vec_id"))
 
 
@@ -44,8 +47,8 @@ def weighted_coreset(
     """
     if n_groups < 1:
         raise ValueError(f"n_groups must be at least 1, got {n_groups}")
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/weighted-coreset-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "weighted-coreset")
     output = VersionedFolder(spark, output_dir)
     pickups = spark.read.parquet(f"{data_dir}/pickups.parquet").where(has_position())
     as_point = [
@@ -147,7 +150,7 @@ def merge_daily_coresets(
     An empty output is first backfilled with all but the last ``recent_days``, in a run of its own.
     The regular run then adds whatever was received since, some of it for days already summarised.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/daily-coresets-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "daily-coresets")
     output = VersionedFolder(spark, output_dir)
     pickups = spark.read.parquet(f"{data_dir}/pickups.parquet")
     received_at = F.col("received_at")

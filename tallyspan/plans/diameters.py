@@ -13,9 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import coordinates, distinct_positions, first_of_each, in_id_order
+from tallyspan.functions.arrays import (
+    coordinates,
+    distinct_positions,
+    first_of_each,
+    in_id_order,
+    nearest,
+)
 from tallyspan.functions.columns import DEFAULT_SEED, draw_order, has_position, is_point
-from tallyspan.operators.blocks import block_rows, chunks, set_numbers, split_sets
+from tallyspan.operators.blocks import block_rows, chunks, map_with_targets, set_numbers, split_sets
 from tallyspan.operators.distances import distances_to_set, nearest_center, pair_statistics
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import farthest_first
@@ -37,6 +43,11 @@ def diameter_report(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
         raise ValueError(f"k must be at least 1, got {k}")
     spark = points.sparkSession
     require_checkpoint_dir(spark)
+
+    def longest_of_chunk(rows: pa.Table, sample: pa.Table) -> Iterator[pa.Table]:
+        _, sq_dist = nearest(coordinates(rows), coordinates(sample), farthest=True)
+        yield pa.table({"sq_dist": [sq_dist.max()]})
+
     points = points.select("id", "vec").persist()
     try:
         n_points = points.count()
@@ -47,7 +58,7 @@ def diameter_report(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
         clock.append(time.perf_counter())
 
         sample = points.withColumn("draw", draw_order("id", seed)).orderBy("draw").limit(k)
-        farthest = nearest_center(points, sample, farthest=True)
+        farthest = map_with_targets(points, sample, longest_of_chunk, "sq_dist double")
         (sampled,) = farthest.agg(F.sqrt(F.max("sq_dist"))).first()
         clock.append(time.perf_counter())
 
@@ -67,7 +78,12 @@ def diameter_report(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
 
 
 def diameter_report_job(
-    spark: SparkSession, data_dir: str, k: int = 8, dimension: int = 4, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 8,
+    dimension: int = 4,
+    strict: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The diameter report for ``point_lines``; ``tallyspan diameter`` prints it for files."""
     lines = spark.read.parquet(f"{data_dir}/point_lines.parquet")
@@ -76,7 +92,7 @@ def diameter_report_job(
         .where(F.col("status") == "ok")
         .select(F.col("line_id").alias("id"), "vec")
     )
-    return diameter_report(points, k).drop("seconds")
+    return diameter_report(points, k, seed).drop("seconds")
 
 
 def diameter_exact(spark: SparkSession, data_dir: str) -> DataFrame:
