@@ -9,12 +9,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import coordinates, estimate_sq_distances, sq_distances
+from tallyspan.functions.arrays import MATRIX_CELLS, coordinates, sq_distances, vector_column
 from tallyspan.functions.columns import DEFAULT_SEED, has_position, is_point
-from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets, split_sets
+from tallyspan.operators.blocks import (
+    block_rows,
+    chunks,
+    count_blocks,
+    map_with_targets,
+    split_sets,
+    summarize,
+)
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
@@ -25,40 +32,44 @@ BIN_GROWTH = 1.01
 
 # A million pairs put a percentile within 0.05 points, as a standard deviation.
 SAMPLED_PAIRS = 1_000_000
-POINTS_PER_RING = 2048
+POINTS_PER_RING = 16_384
 
-# A label is summarised by shells around this many of its points, each wider than the last.
-PIVOTS_PER_LABEL = 64
-SHELL_GROWTH = 1.4
+# A ring's distances are reduced to this many, which moves a percentile by at most 0.1 points.
+STRATA_PER_RING = 512
 
-# The points of a label with the lowest estimated cost whose cost is then measured exactly.
-MEDOID_FINALISTS = 32
+# A label is summarised by shells around some of its points, each wider than the last. The number of
+# those points starts here, and grows until the summary is provably good enough.
+FIRST_PIVOTS = 16
+SHELL_GROWTH = 1.4
 
 
-def sample_k_points(
-    spark: SparkSession, data_dir: str, k: int = 1000, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Draw exactly ``k`` distinct pickups uniformly: those with the smallest hash of their id.
+def sample_rows(rows: DataFrame, key: str, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw exactly ``k`` rows with distinct ``key`` uniformly: those with the smallest hash of it.
 
     ``DataFrame.sample`` gives neither an exact size nor the same rows for another partitioning.
     To spare the shuffle that removes repeated rows, only a small range of hashes is read, and the
-    range is widened if it turns out to hold too few pickups.
+    range is widened if it turns out to hold too few keys.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    require_checkpoint_dir(spark)
-    pickups = spark.read.parquet(f"{data_dir}/pickups.parquet")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pickup_id"), 11) / float(2**53)
-    points = pickups.where(has_position()).select("pickup_id", "lat", "lon", draw.alias("draw"))
-
-    share = (2 * k + 20) / max(pickups.count(), 1)
+    require_checkpoint_dir(rows.sparkSession)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
+    share = (2 * k + 20) / max(rows.count(), 1)
     while True:
-        in_range = points.where(F.col("draw") < share).dropDuplicates(["pickup_id"])
-        sample = in_range.orderBy("draw", "pickup_id").limit(k).checkpoint()
+        sample = rows.where(draw < share).dropDuplicates([key]).orderBy(draw, key).limit(k)
+        sample = sample.checkpoint()
         if share >= 1 or sample.count() == k:
-            break
+            return sample
         share *= 16
 
+
+def sample_k_points(
+    spark: SparkSession, data_dir: str, k: int = 1000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw exactly ``k`` distinct pickups uniformly."""
+    pickups = spark.read.parquet(f"{data_dir}/pickups.parquet").where(has_position())
+    sample = sample_rows(pickups.select("pickup_id", "lat", "lon"), "pickup_id", k, seed)
+
     # The window holds the k drawn rows only.
     slot = F.row_number().over(Window.orderBy("pickup_id")).cast("long")
     return sample.select(slot.alias("slot"), "pickup_id", "lat", "lon")
@@ -87,9 +98,14 @@ def approx_average_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Too many services to broadcast are joined by shuffle, with the large ones salted.
     fits = centroids.count() <= block_rows(spark)
-    n_salts = F.lit(1) if fits else count_blocks(points, ["service"], block_rows(spark))[0]
+    if fits:
+        points, centroids = (rows.withColumn("n_salts", F.lit(1)) for rows in (points, centroids))
+    else:
+        blocks = count_blocks(points, ["service"], block_rows(spark))
+        points, centroids = (blocks.attach(rows, "n_salts") for rows in (points, centroids))
+    n_salts = F.col("n_salts")
     origins = centroids.withColumn("origin_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    origins = origins.withColumnRenamed("service", "origin_of")
+    origins = origins.drop("n_salts").withColumnRenamed("service", "origin_of")
     centered = points.join(
         F.broadcast(origins) if fits else origins,
         F.col("service").eqNullSafe(F.col("origin_of"))
@@ -130,11 +146,12 @@ def approx_distance_quantiles(
     dimension: int = 32,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Percentiles of the distance between two feature vectors, from a fixed number of random pairs.
+    """Percentiles of the distance between two feature vectors, from random pairs of all of them.
 
     The points are shuffled into rings, and each is paired with the next few of its ring. Every
     pair is equally likely, and since all points are used equally often the estimate is steadier
-    than one from independent draws. A small table has all its pairs measured.
+    than one from independent draws. A small table has all its pairs measured. A ring passes on
+    only the middle values of equal slices of its sorted distances, each with the slice's size.
     """
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
@@ -144,7 +161,6 @@ def approx_distance_quantiles(
     n_points = points.count()
     n_rings = max(n_points // POINTS_PER_RING, 1)
     n_partners = math.ceil(SAMPLED_PAIRS / max(n_points, 1))
-    rings_needed = math.ceil(SAMPLED_PAIRS / POINTS_PER_RING)
 
     def measure_ring(ring: pa.Table) -> pa.Table:
         matrix = coordinates(ring.sort_by("draw"))
@@ -154,15 +170,16 @@ def approx_distance_quantiles(
             # Going halfway round reaches each pair from both of its ends.
             n_pairs = step if 2 * step == size else size
             sq_dist.append(sq_distances(twice_round[:n_pairs], twice_round[step : step + n_pairs]))
-        return pa.table({"dist": np.sqrt(np.concatenate(sq_dist))})
+        dist = np.sqrt(np.sort(np.concatenate(sq_dist)))
+        cuts = np.unique(np.arange(STRATA_PER_RING + 1) * len(dist) // STRATA_PER_RING)
+        return pa.table({"dist": dist[(cuts[:-1] + cuts[1:]) // 2], "count": np.diff(cuts)})
 
     sample = (
         points.withColumn("ring", F.pmod("draw", n_rings))
-        .where(F.col("ring") < rings_needed)
         .groupBy("ring")
-        .applyInArrow(measure_ring, "dist double")
+        .applyInArrow(measure_ring, "dist double, count long")
         .groupBy("dist")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     ranked = with_running_total(sample, ["dist"], "count")
     reached = 100 * F.col("running_total") / F.col("grand_total")
@@ -177,57 +194,65 @@ def approx_distance_quantiles(
     return ranked.agg(F.array(*quantiles).alias("quantiles")).select(F.inline("quantiles"))
 
 
-def approx_label_silhouette(spark: SparkSession, data_dir: str, dimension: int = 32) -> DataFrame:
+def approx_label_silhouette(
+    spark: SparkSession, data_dir: str, dimension: int = 32, max_error: float = 0.02
+) -> DataFrame:
     """How well each label is separated from the others: the mean silhouette of its points.
 
     With ``a`` a point's mean distance to the rest of its label and ``b`` that to the closest other
-    label, its silhouette is ``(b - a) / max(a, b)``, or 0 where that is undefined. Every point is
-    scored, against a summary of each label in place of its points.
+    label, its silhouette is ``(b - a) / max(a, b)``, or 0 where that is undefined. A summary of each
+    label gives every point an interval that holds its silhouette. The summaries are refined until
+    the middle of each label's mean interval is within ``max_error`` of both its ends.
     """
+    if max_error < 1e-4:
+        raise ValueError(f"max_error must be at least 0.0001, got {max_error}")
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension) & F.col("label").isNotNull())
         .select("label", F.col("vec_id").alias("id"), "vec")
     )
-    to_labels = _mean_distance_to_labels(points, dimension, own_label_only=False)
+    own = F.filter("totals", lambda total: total["label"] == F.col("label"))[0]
+    others = F.filter("totals", lambda total: total["label"] != F.col("label"))
 
-    is_own = F.col("label") == F.col("other_label")
-    a, b = F.col("a"), F.col("b")
-    silhouette = F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
-    return (
-        to_labels.groupBy("label", "id")
-        .agg(
-            F.min(F.when(is_own, F.try_divide("total", F.col("n_others") - 1))).alias("a"),
-            F.min(F.when(~is_own, F.col("total") / F.col("n_others"))).alias("b"),
+    def mean_silhouette(a_bound: str, b_bound: str) -> Column:
+        a = F.try_divide(own[a_bound], own["size"] - 1)
+        b = F.array_min(F.transform(others, lambda total: total[b_bound] / total["size"]))
+        return F.avg(F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+
+    n_pivots = FIRST_PIVOTS
+    while True:
+        intervals = (
+            _bound_total_distances(points, n_pivots, by=[])
+            .groupBy("label")
+            .agg(
+                F.count("*").alias("n_points"),
+                mean_silhouette("high", "low").alias("low"),
+                mean_silhouette("low", "high").alias("high"),
+            )
+            .checkpoint()
         )
-        .groupBy("label")
-        .agg(F.count("*").alias("n_points"), F.avg(silhouette).alias("approx_silhouette"))
-    )
+        if intervals.where(F.col("high") - F.col("low") > 2 * max_error).isEmpty():
+            middle = (F.col("low") + F.col("high")) / 2
+            return intervals.select("label", "n_points", middle.alias("approx_silhouette"))
+        n_pivots *= 4
 
 
-def approx_label_medoids(spark: SparkSession, data_dir: str, dimension: int = 32) -> DataFrame:
+def approx_label_medoids(
+    spark: SparkSession, data_dir: str, dimension: int = 32, tolerance: float = 0.02
+) -> DataFrame:
     """A typical member of each label: one with nearly the least mean distance to all its points.
 
-    A summary of the label gives every point's mean distance approximately. The best few are then
-    measured against all points of the label, so ``avg_dist`` is exact.
+    A summary of the label bounds every point's mean distance. The most promising point is measured
+    exactly, and then every rival whose lower bound is more than ``tolerance`` below that. While the
+    rivals are too many, the summary is refined instead. ``avg_dist`` is exact.
     """
+    if tolerance < 0:
+        raise ValueError(f"tolerance must not be negative, got {tolerance}")
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension) & F.col("label").isNotNull())
         .select("label", F.col("vec_id").alias("id"), "vec")
     )
-    # In single precision, the order of floating-point sums cannot decide between equal points.
-    cost = F.col("total").cast("float")
-    shortlist = (
-        _mean_distance_to_labels(points, dimension, own_label_only=True)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(cost, "id")))
-        .where(F.col("rank") <= MEDOID_FINALISTS)
-        .select("id")
-        .checkpoint()
-    )
-    if shortlist.count() <= block_rows(spark):
-        shortlist = F.broadcast(shortlist)
-    finalists = points.join(shortlist, "id", "left_semi")
 
     def sum_distances(rows: pa.Table, candidates: pa.Table) -> Iterator[pa.Table]:
         matrix = np.asfortranarray(coordinates(rows))
@@ -235,79 +260,147 @@ def approx_label_medoids(spark: SparkSession, data_dir: str, dimension: int = 32
         partial = candidates.select(["label", "id"]).append_column("total", pa.array(totals))
         yield partial.append_column("n_points", pa.repeat(len(rows), len(candidates)))
 
-    schema = "label string, id long, total double, n_points long"
+    def measure(candidates: DataFrame) -> DataFrame:
+        schema = "label string, id long, total double, n_points long"
+        return (
+            map_with_targets(points, candidates, sum_distances, schema, by=["label"])
+            .groupBy("label", "id")
+            .agg(F.sum("total").alias("total"), F.sum("n_points").alias("n_points"))
+        )
+
+    n_pivots = FIRST_PIVOTS
+    while True:
+        bounds = (
+            _bound_total_distances(points, n_pivots, by=["label"])
+            .select("id", "vec", F.inline("totals"))
+            .checkpoint()
+        )
+        # In single precision, the order of floating-point sums cannot decide between equal points.
+        promise = F.struct(F.col("high").cast("float"), "id")
+        favorites = bounds.groupBy("label").agg(
+            F.min_by("id", promise).alias("id"), F.min_by("vec", promise).alias("vec")
+        )
+        favorites = measure(favorites).checkpoint()
+        rivals = (
+            bounds.join(favorites.select("label", "total"), "label")
+            .where((1 + tolerance) * F.col("low") < F.col("total"))
+            .groupBy("label", "vec")
+            .agg(F.min("id").alias("id"))
+            .checkpoint()
+        )
+        # Measuring this many rivals costs about as much as a pass with a finer summary.
+        if rivals.groupBy("label").count().where(F.col("count") > dimension * n_pivots).isEmpty():
+            break
+        n_pivots *= 4
+
+    cost = F.struct(F.col("total").cast("float"), "id")
     return (
-        map_with_targets(points, finalists, sum_distances, schema, by=["label"])
-        .groupBy("label", "id")
-        .agg(F.sum("total").alias("total"), F.sum("n_points").alias("n_points"))
+        favorites.union(measure(rivals))
         .groupBy("label", "n_points")
         .agg(
-            F.min_by("id", F.struct(cost, "id")).alias("vec_id"),
-            (F.min_by("total", F.struct(cost, "id")) / F.col("n_points")).alias("avg_dist"),
+            F.min_by("id", cost).alias("vec_id"),
+            (F.min_by("total", cost) / F.col("n_points")).alias("avg_dist"),
         )
     )
 
 
-def _mean_distance_to_labels(points: DataFrame, dimension: int, own_label_only: bool) -> DataFrame:
-    """Estimate each point's ``total`` distance to the ``n_others`` points of an ``other_label``.
+def _summarize_labels(points: DataFrame, n_pivots: int) -> DataFrame:
+    """Cut each label into cells: the points that share a nearest pivot and about their distance.
 
-    A label is cut into cells: the points that share their nearest pivot and about their distance
-    to it. The mean *squared* distance to a cell is known exactly from its mean and variance, and
-    distances vary so little within a cell that its root is close to the mean distance. Far strays
-    and heaps of copies get cells of their own, which a plain sample would miss or miscount.
+    Returns ``(label, id, shell, vec, moments)``, where ``id`` and ``vec`` are the pivot's. With v a
+    point's offset from the pivot and w = (v, |v|², 1), ``moments`` is the sum of the matrices w wᵀ.
+    Far strays and heaps of copies get cells of their own, which a sample would miss or miscount.
     """
     require_checkpoint_dir(points.sparkSession)
-    at_random = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(DEFAULT_SEED), "id"))
+    size, cell = block_rows(points.sparkSession), ["label", "id", "shell"]
+    draw = F.xxhash64(F.lit(DEFAULT_SEED), "id")
     pivots = (
-        points.withColumn("rank", F.row_number().over(at_random))
-        .where(F.col("rank") <= PIVOTS_PER_LABEL)
-        .checkpoint()
+        points.groupBy("label", F.pmod(draw, n_pivots))
+        .agg(F.min_by("id", draw).alias("id"), F.min_by("vec", draw).alias("vec"))
+        .select("label", "id", "vec", F.col("vec").alias("pivot"))
     )
-
-    shell = F.floor(F.log(F.sqrt("sq_dist")) / math.log(SHELL_GROWTH))
-    mean = F.array(*[F.avg(F.get("vec", axis)) for axis in range(dimension)])
-    mean_to_pivot = F.aggregate(
-        F.zip_with("vec", "pivot", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x
-    )
-    cells = (
-        nearest_center(points, pivots, by=["label"])
-        .groupBy("label", "center_id", shell.alias("shell"))
-        .agg(F.count("*").alias("size"), mean.alias("vec"), F.avg("sq_dist").alias("sq_dist"))
-        .join(pivots.select("id", "vec").toDF("center_id", "pivot"), "center_id")
-        # Copies of the pivot are in no shell. Their computed mean could be off by a rounding.
-        .withColumn("vec", F.when(F.col("shell").isNull(), F.col("pivot")).otherwise(F.col("vec")))
-        .select(
-            "label",
-            F.col("center_id").alias("id"),
-            "vec",
-            "size",
-            F.greatest(F.col("sq_dist") - mean_to_pivot, F.lit(0.0)).alias("variance"),
-        )
+    members = nearest_center(points, pivots, by=["label"], carry=["pivot"]).select(
+        "label",
+        F.col("center_id").alias("id"),
+        F.floor(F.log(F.sqrt("sq_dist")) / math.log(SHELL_GROWTH)).alias("shell"),
+        "pivot",
+        "vec",
     )
 
+    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, size):
+            firsts, moments = [], []
+            for _, rows in split_sets(chunk, cell):
+                offsets = coordinates(rows) - rows["pivot"][0].as_py()
+                lifted = np.column_stack([offsets, (offsets**2).sum(axis=1), np.ones(len(rows))])
+                firsts.append(rows[:1])
+                moments.append((lifted.T @ lifted).ravel())
+            cells = pa.concat_tables(firsts).select([*cell, "pivot"]).rename_columns([*cell, "vec"])
+            cells = cells.append_column("moments", vector_column(np.array(moments)))
+            yield from cells.combine_chunks().to_batches()
+
+    def add_moments(parts: pa.Table) -> pa.Table:
+        total = np.sum(parts["moments"].to_numpy(), axis=0)
+        return parts[:1].drop_columns("moments").append_column("moments", pa.array([total]))
+
+    schema = "label string, id long, shell long, vec array<double>, moments array<double>"
+    return summarize(members.mapInArrow(sum_moments, schema), add_moments, cell)
+
+
+def _bound_total_distances(points: DataFrame, n_pivots: int, by: Sequence[str]) -> DataFrame:
+    """Add ``totals``: for each ``label`` of some ``size``, bounds on the summed distance to it.
+
+    With ``by=["label"]`` only the point's own label is listed. For the distance D from a point to
+    the points of a cell, the moments give the means of D² and D⁴ exactly. The mean of D is at most
+    the root of the first (``high``), and by Hölder's inequality at least mean(D²)^1.5 / mean(D⁴)^0.5
+    (``low``). The two meet as the distances within a cell become alike.
+    """
+
     def sum_over_cells(rows: pa.Table, all_cells: pa.Table) -> Iterator[pa.Table]:
         matrix = coordinates(rows)
+        width = matrix.shape[1] + 2
+        step = max(MATRIX_CELLS // width, 1)
+        labels, sizes, bounds = [], [], []
         for (label,), of_label in split_sets(all_cells, ["label"]):
-            size, variance = of_label["size"].to_numpy(), of_label["variance"].to_numpy()
-            total = np.empty(len(rows))
-            for part, sq_dist, _ in estimate_sq_distances(matrix, coordinates(of_label)):
-                sq_dist += variance
-                total[part] = np.sqrt(np.abs(sq_dist, out=sq_dist), out=sq_dist) @ size
-            yield pa.table(
-                {
-                    "label": rows["label"],
-                    "id": rows["id"],
-                    "other_label": pa.repeat(label, len(rows)),
-                    "total": total,
-                    "n_others": pa.repeat(size.sum(), len(rows)),
-                }
-            )
+            moments = np.stack(of_label["moments"].to_numpy()).reshape(-1, width, width)
+            low, high = np.zeros((2, len(rows)))
+            for pivot, sums in zip(coordinates(of_label), moments):
+                for start in range(0, len(rows), step):
+                    part = slice(start, start + step)
+                    # D² is the product of w and this vector.
+                    away = pivot - matrix[part]
+                    sq_away = np.einsum("ij,ij->i", away, away)
+                    lifted = np.column_stack([2 * away, np.ones(len(away)), sq_away])
+                    products = lifted @ (sums / sums[-1, -1])
+                    second = np.maximum(products[:, -1], 0.0)
+                    fourth = np.maximum(np.einsum("ij,ij->i", products, lifted), second**2)
+                    total = sums[-1, -1] * np.sqrt(second)
+                    high[part] += total
+                    low[part] += total * second / np.sqrt(np.where(fourth > 0, fourth, 1.0))
+            labels.append(label)
+            sizes.append(moments[:, -1, -1].sum())
+            bounds.append([low, high])
+
+        low, high = np.transpose(bounds, (1, 2, 0)).reshape(2, -1)
+        if not np.isfinite(low).all():
+            raise ValueError("coordinates must stay below 1e70, or their fourth powers overflow")
+        totals = pa.StructArray.from_arrays(
+            [labels * len(rows), sizes * len(rows), low, high], ["label", "size", "low", "high"]
+        )
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(labels)
+        yield rows.append_column("totals", pa.ListArray.from_arrays(offsets, totals))
 
     def add_up(partial: DataFrame) -> DataFrame:
-        return partial.groupBy("label", "id", "other_label").agg(
-            F.sum("total").alias("total"), F.sum("n_others").alias("n_others")
+        sums = [F.sum(f"total.{name}").alias(name) for name in ("size", "low", "high")]
+        return (
+            partial.withColumn("total", F.explode("totals"))
+            .groupBy(*points.columns, F.col("total.label").alias("other"))
+            .agg(F.struct(F.first("total.label").alias("label"), *sums).alias("total"))
+            .groupBy(*points.columns)
+            .agg(F.collect_list("total").alias("totals"))
         )
 
-    schema = "label string, id long, other_label string, total double, n_others long"
-    by = ["label"] if own_label_only else []
+    schema = """label string, id long, vec array<double>,
+                totals array<struct<label: string, size: double, low: double, high: double>>"""
+    cells = _summarize_labels(points, n_pivots)
     return map_with_targets(points, cells, sum_over_cells, schema, by, combine=add_up)
