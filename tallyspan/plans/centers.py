@@ -6,28 +6,33 @@ The windows here run over those few picks, never over the points.
 """
 
 import math
-from collections.abc import Iterator
-from uuid import uuid4
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import coordinates, sq_distances, traverse
-from tallyspan.functions.columns import has_position, is_point, most_frequent
+from tallyspan.functions.arrays import coordinates, sq_distances
+from tallyspan.functions.columns import (
+    DEFAULT_SEED,
+    draw_order,
+    has_position,
+    is_point,
+    most_frequent,
+)
 from tallyspan.operators.blocks import block_rows, map_with_targets
 from tallyspan.operators.distances import nearest_center, pair_statistics
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
-# The search for centers with outliers holds a distance matrix of this many grid cells.
-OUTLIER_GRID_CELLS = 2048
+# The search for centers with outliers tries to cover with these shares of its best radius so far.
+TRIAL_SHARES = (0.15, 0.4, 0.7)
 
 
 def k_center_traversal(
-    spark: SparkSession, data_dir: str, k: int = 50, dimension: int = 32
+    spark: SparkSession, data_dir: str, k: int = 50, dimension: int = 32, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Choose ``k`` well-spread feature vectors, each with its distance to the earlier ones."""
     points = (
@@ -35,7 +40,8 @@ def k_center_traversal(
         .where(is_point("vec", dimension))
         .select(F.col("vec_id").alias("id"), "vec")
     )
-    return farthest_first(points, k).select("pick", F.col("id").alias("vec_id"), "dist")
+    picks = farthest_first(points, k, start_order=draw_order("id", seed))
+    return picks.select("pick", F.col("id").alias("vec_id"), "dist")
 
 
 def k_center_clusters(
@@ -44,28 +50,31 @@ def k_center_clusters(
     output_dir: str | None = None,
     k: int = 20,
     dimension: int = 32,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster the feature vectors around ``k`` centers, and report size, radius and main label.
 
     Every point's center and distance are stored as the table ``assignments``. A point that is
     equally near to two centers joins the earlier one.
     """
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/clusters-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "clusters")
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
         .where(is_point("vec", dimension))
         .select(F.col("vec_id").alias("id"), "vec", "label")
     )
-    picks = farthest_first(points, k).checkpoint()
+    picks = farthest_first(points, k, start_order=draw_order("id", seed)).checkpoint()
     centers = picks.select("pick", F.col("id").alias("center_id"))
 
-    assignments = (
-        nearest_center(points, picks.select(F.col("pick").alias("id"), "vec"))
-        .withColumnsRenamed({"id": "vec_id", "center_id": "pick"})
-        .join(F.broadcast(centers), "pick")
-        .select("vec_id", "label", "pick", "center_id", F.sqrt("sq_dist").alias("dist"))
+    by_pick = picks.select(F.col("pick").alias("id"), "vec", F.col("id").alias("picked_id"))
+    assignments = nearest_center(points, by_pick, carry=["picked_id"]).select(
+        F.col("id").alias("vec_id"),
+        "label",
+        F.col("center_id").alias("pick"),
+        F.col("picked_id").alias("center_id"),
+        F.sqrt("sq_dist").alias("dist"),
     )
     with output.new_version() as version:
         assignments.write.parquet(f"{version}/assignments")
@@ -140,8 +149,8 @@ def cover_within_radius(
     """
     if radius < 0:
         raise ValueError(f"radius must not be negative, got {radius}")
-    shared_dir = require_checkpoint_dir(spark)
-    output_dir = output_dir or f"{shared_dir}/cover-{uuid4()}"
+    require_checkpoint_dir(spark)
+    output_dir = output_dir or new_output_dir(spark, "cover")
     table = f"{output_dir}/centers"
     points = (
         spark.read.parquet(f"{data_dir}/pickups.parquet")
@@ -249,53 +258,44 @@ def k_center_with_outliers(
 ) -> DataFrame:
     """Choose ``k`` centers that cover all but the worst-served pickups, so strays get none.
 
-    The centers are found on a weighted grid summary of fixed size. Strays make that grid coarse,
-    so the job zooms in: it summarises only the points around the best centers so far, and repeats
-    while the grid gets finer. The reported radius is exact.
+    The reported radius is exact, and at most three times the best possible. Every round counts all
+    points on a grid that is tied to a third of the best radius so far, and covers them greedily.
+    The search ends only with a proof that no centers reach that third. A round that brings neither
+    the proof nor better centers halves the cells.
     """
-    if not 1 <= k <= OUTLIER_GRID_CELLS // 16:
-        raise ValueError(f"k must be between 1 and {OUTLIER_GRID_CELLS // 16}, got {k}")
+    if k < 1 or points_per_outlier < 2:
+        raise ValueError("k must be at least 1, and points_per_outlier at least 2")
+    require_checkpoint_dir(spark)
     points = (
         spark.read.parquet(f"{data_dir}/pickups.parquet")
         .where(has_position())
         .dropDuplicates(["pickup_id"])
         .select(F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
-        .persist()
+        .checkpoint()
     )
-    try:
-        n_points = points.count()
-        n_outliers = n_points // points_per_outlier
-        spare = points.orderBy("id").limit(k).toArrow()
-        centers = spark.createDataFrame(spare)
-        radius = math.inf if n_points > k else 0.0
-
-        nearby, finest_level = points, math.inf
-        while radius > 0:
-            cells = grid_summary(nearby, OUTLIER_GRID_CELLS).toArrow()
-            level = cells["level"][0].as_py()
-            if level >= finest_level:
-                break
-            finest_level, side = level, math.ldexp(1.0, level)
-
-            weights = cells["weight"].to_numpy()
-            chosen = _cover_most(coordinates(cells), weights, k, n_points - n_outliers, side)
-            found = cells.select(["id", "vec"]).take(chosen)
-            # With fewer cells than centers, the points with the smallest ids make up the number.
-            unused = spare.filter(~np.isin(spare["id"], found["id"])).cast(found.schema)
-            found = spark.createDataFrame(pa.concat_tables([found, unused])[:k])
-
-            found_radius = _radius_without_outliers(points, found, n_points, n_outliers)
-            if found_radius < radius:
-                centers, radius = found, found_radius
-            # On a grid this much finer than the radius, zooming further has little to gain.
-            if side < radius / 16:
-                break
-            in_reach = F.sqrt("sq_dist") <= 1.5 * radius
-            nearby = nearest_center(points, centers).where(in_reach).select("id", "vec")
-    finally:
-        points.unpersist()
-
-    return centers.select(
+    n_points = points.count()
+    n_outliers = n_points // points_per_outlier
+    ids = [row.id for row in farthest_first(points, k, start_order=F.col("id")).collect()]
+    radius = _radius_without_outliers(points, ids, n_points, n_outliers) if n_points > k else 0.0
+
+    lower_bound, cells_per_guess = 0.0, 4
+    while lower_bound < (guess := radius / 3 * (1 - 1e-12)):
+        disks = _disks(points, guess, cells_per_guess).persist()
+        covers, n_unclaimed = _cover_greedily(disks, guess, k)
+        if n_unclaimed > n_outliers or _least_uncovered(disks, k, n_outliers) > n_outliers:
+            lower_bound = guess
+        disks.unpersist()
+
+        # A cover may need fewer than k centers; earlier ones make up the number.
+        covers = {tuple(dict.fromkeys(picks + list(ids)))[:k] for picks in covers}
+        best = min((_radius_without_outliers(points, c, n_points, n_outliers), c) for c in covers)
+        if best[0] < radius:
+            radius, ids = best
+        else:
+            cells_per_guess *= 2
+
+    # The window holds the k centers only.
+    return points.where(F.col("id").isin(*ids)).select(
         F.row_number().over(Window.orderBy("id")).cast("long").alias("slot"),
         F.col("id").alias("pickup_id"),
         F.lit(n_outliers).cast("long").alias("n_outliers"),
@@ -303,54 +303,103 @@ def k_center_with_outliers(
     )
 
 
-def _cover_most(
-    xy: np.ndarray, weights: np.ndarray, k: int, n_covered: int, precision: float
-) -> np.ndarray:
-    """Choose ``k`` weighted points that cover ``n_covered`` of the weight within a small radius.
+def _disks(points: DataFrame, guess: float, cells_per_guess: int) -> DataFrame:
+    """Pairs of grid cells, a ``center`` and a ``member``, that may hold points within ``guess``.
+
+    Each has the ``id``, ``lat`` and ``lon`` of one of its points, their number ``weight``, and the
+    ``diagonal`` of the box around them. A cell is in a bounded number of pairs, however full it is.
+    """
+    lat, lon, side = F.col("vec")[0], F.col("vec")[1], guess / cells_per_guess
+    cells = (
+        points.groupBy(F.rint(lat / side).alias("y"), F.rint(lon / side).alias("x"))
+        .agg(
+            F.struct(
+                F.min("id").alias("id"),
+                F.min_by(lat, "id").alias("lat"),
+                F.min_by(lon, "id").alias("lon"),
+                F.count("*").alias("weight"),
+                F.hypot(F.max(lat) - F.min(lat), F.max(lon) - F.min(lon)).alias("diagonal"),
+            ).alias("member"),
+            F.array(F.min(lat), F.min(lon)).alias("low"),
+            F.array(F.max(lat), F.max(lon)).alias("high"),
+        )
+        # Cells become tiles that are wider than the guess, so only adjacent tiles have to meet.
+        .withColumns({axis: F.rint(F.col(axis) / (cells_per_guess + 2)) for axis in ("y", "x")})
+        .checkpoint()
+    )
+    centers = cells.withColumnsRenamed({"member": "center", "low": "own_low", "high": "own_high"})
+    for axis in ("y", "x"):
+        adjacent = F.array_distinct(F.array(F.col(axis) - 1, F.col(axis), F.col(axis) + 1))
+        centers = centers.withColumn(axis, F.explode(adjacent))
+    low, high, own_low, own_high = map(F.col, ["low", "high", "own_low", "own_high"])
+    gaps = [F.greatest(low[i] - own_high[i], own_low[i] - high[i], F.lit(0.0)) for i in (0, 1)]
+    return centers.join(cells, ["y", "x"]).where(F.hypot(*gaps) <= guess).select("center", "member")
+
+
+def _cover_greedily(disks: DataFrame, guess: float, k: int) -> tuple[list[list[int]], int]:
+    """Take the disk with the most unclaimed points ``k`` times; each claims a wider circle.
+
+    If any ``k`` points cover within ``guess``, then claims of three times that, plus an allowance
+    for the cells, leave only outliers (Charikar, Khuller, Mount and Narasimhan, 2001). Smaller
+    claims carry no guarantee but mostly do better, so they are tried in the same jobs. Returns the
+    centers for each claim, and the number of points that the widest leaves.
+    """
+    weight = F.col("member.weight")
+    cells = disks.where(F.col("center.id") == F.col("member.id"))
+    (diagonal,) = cells.agg(F.max("member.diagonal")).first()
+    claims = [3 * guess * share for share in TRIAL_SHARES] + [3 * guess + 4 * diagonal]
+
+    def is_within(distance: float, lat: Column | float, lon: Column | float) -> Column:
+        d_lat, d_lon = F.col("member.lat") - lat, F.col("member.lon") - lon
+        return d_lat * d_lat + d_lon * d_lon <= distance * distance
+
+    own_place = F.col("center.lat"), F.col("center.lon")
+    in_disk = [is_within(claim / 1.5, *own_place) for claim in claims[:-1]] + [F.lit(True)]
+    unclaimed, picks = [F.lit(True)] * len(claims), [[] for _ in claims]
+    for _ in range(k):
+        gains = [F.sum(F.when(near & free, weight)) for near, free in zip(in_disk, unclaimed)]
+        heaviest = (
+            disks.groupBy("center.id", "center.lat", "center.lon")
+            .agg(F.array(*gains).alias("gains"))
+            .select(F.posexplode("gains").alias("trial", "gain"), "id", "lat", "lon")
+            .where(F.col("gain") > 0)
+            .groupBy("trial")
+            .agg(F.max(F.struct("gain", "id", "lat", "lon")))
+            .collect()
+        )
+        for trial, center in heaviest:
+            picks[trial].append(center.id)
+            unclaimed[trial] &= ~is_within(claims[trial], center.lat, center.lon)
+
+    return picks, cells.where(unclaimed[-1]).agg(F.sum(weight)).first()[0] or 0
+
 
-    For a guessed radius, a greedy cover takes the disk with the most uncovered weight, ``k`` times.
-    If each disk claims three times its radius, the smallest guess that succeeds is no more than
-    the best radius (Charikar, Khuller, Mount and Narasimhan, 2001). Smaller claims carry no such
-    guarantee but mostly do better, so several are tried and the best cover is kept.
+def _least_uncovered(disks: DataFrame, k: int, n_outliers: int) -> float:
+    """A lower bound on the number of points that any ``k`` of the disks leave uncovered.
+
+    Count only a part of each cell's points, such that no disk holds more than some limit. All that
+    exceeds ``k`` times the limit then stays uncovered. Scaling each part by the room in its fullest
+    disk always gives such parts, and doing so again gives larger ones. Several limits are tried.
     """
-    dist = np.sqrt(sq_distances(xy[:, None], xy))
-    guesses = np.unique(dist)
-
-    def radius_of(centers: np.ndarray) -> float:
-        reach = dist[centers].min(axis=0)
-        order = reach.argsort()
-        return reach[order[np.searchsorted(weights[order].cumsum(), n_covered)]]
-
-    def greedy_cover(guess: float, claim: float) -> np.ndarray:
-        in_disk = dist <= guess
-        uncovered = weights.copy()
-        gain = np.einsum("i,ij->j", uncovered, in_disk)
-        centers = []
-        for _ in range(min(k, len(xy))):
-            centers.append(gain.argmax())
-            claimed = (dist[centers[-1]] <= claim * guess) & (uncovered > 0)
-            gain -= np.einsum("i,ij->j", uncovered[claimed], in_disk[claimed])
-            uncovered[claimed], gain[centers] = 0, -1
-        return np.array(centers)
-
-    covers = [traverse(xy, k)[0]]
-    for claim in (3.0, 1.5):
-        # Bisect the guesses, down to a small part of the precision that the points have.
-        low, high = 0, len(guesses)
-        while low < high and (high - low == 1 or guesses[high - 1] - guesses[low] > precision / 8):
-            middle = (low + high) // 2
-            covers.append(greedy_cover(guesses[middle], claim))
-            if radius_of(covers[-1]) <= claim * guesses[middle]:
-                high = middle
-            else:
-                low = middle + 1
-    return min(covers, key=radius_of)
+    limits = {f"part_{n}": n * (n_outliers + 1) / k for n in (1, 2, 8, 32, 256)}
+    in_disk, of_cell = Window.partitionBy("center.id"), Window.partitionBy("member.id")
+    parts = disks.withColumns({part: F.lit(1.0) for part in limits})
+    for _ in range(3):
+        parts = parts.withColumns({f"{part}_load": F.sum(part).over(in_disk) for part in limits})
+        room = {part: limit / F.max(f"{part}_load").over(of_cell) for part, limit in limits.items()}
+        parts = parts.withColumns(
+            {part: F.least("member.weight", F.col(part) * room[part]) for part in limits}
+        )
+    uncovered = [F.sum(part) * (1 - 1e-9) - k * limit for part, limit in limits.items()]
+    cells = parts.where(F.col("center.id") == F.col("member.id"))
+    return cells.agg(F.greatest(*uncovered)).first()[0]
 
 
 def _radius_without_outliers(
-    points: DataFrame, centers: DataFrame, n_points: int, n_outliers: int
+    points: DataFrame, center_ids: Sequence[int], n_points: int, n_outliers: int
 ) -> float:
     """The largest distance to a nearest center once the ``n_outliers`` largest are dropped."""
+    centers = points.where(F.col("id").isin(*center_ids))
     distances = nearest_center(points, centers).select(F.sqrt("sq_dist").alias("dist"))
     if n_outliers < block_rows(points.sparkSession):
         worst = distances.orderBy(F.desc("dist")).limit(n_outliers + 1)
