@@ -13,7 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.arrays import coordinates, in_id_order, mean_distance, sq_distances
@@ -27,7 +27,6 @@ from tallyspan.sources.loaders import parse_point_lines
 
 # One pass of the swap search brings this many of the most promising points to the driver.
 SWAP_CANDIDATES = 2048
-CANDIDATES_PER_LABEL = 128
 
 
 def diversity_report(
@@ -73,6 +72,7 @@ def diversity_report_job(
     n_groups: int = 64,
     dimension: int = 4,
     strict: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The two-round choice from ``point_lines``; ``tallyspan diversity`` prints it for files."""
     lines = spark.read.parquet(f"{data_dir}/point_lines.parquet")
@@ -81,7 +81,7 @@ def diversity_report_job(
         .where(F.col("status") == "ok")
         .select(F.col("line_id").alias("id"), "vec")
     )
-    chosen, _ = diversity_report(points, k, n_groups)
+    chosen, _ = diversity_report(points, k, n_groups, seed)
     return chosen.select("pick", F.col("id").alias("line_id"), "n_points", "avg_dist")
 
 
@@ -295,8 +295,9 @@ def diversity_one_per_label(
     """Choose one feature vector per label, so that no exchange within a label gains ``tolerance``.
 
     A point's ``reach`` is its summed distance to the chosen points of the other labels. Each pass
-    finds the points with the most reach in the labels that have most to gain, and the search
-    exchanges among those. It ends with a pass in which no label gains enough.
+    offers every label's point with the most reach. Exchanges can spoil each other, so the half that
+    gains least is withdrawn until the rest do better together than the best would alone. The search
+    ends with a pass in which no label gains enough.
     """
     require_checkpoint_dir(spark)
     points = (
@@ -324,40 +325,37 @@ def diversity_one_per_label(
         )
 
     schema = "label string, id long, vec array<double>, reach double, is_chosen boolean"
-    label = Window.partitionBy("label")
-    rank = F.row_number().over(label.orderBy(F.desc("is_chosen"), F.desc("reach"), "id"))
-    gain = F.max("reach").over(label) - F.max_by("reach", "is_chosen").over(label)
-    while True:
-        pool = (
+    # In single precision, the order of floating-point sums cannot decide between equal points.
+    most_reach = F.struct(-F.col("reach").cast("float"), "id")
+    own_reach = F.max_by("reach", "is_chosen")
+    _, n_pairs, avg_dist, *_ = pair_statistics(chosen).first()
+    while n_pairs:
+        offers = (
             map_with_targets(points, chosen, measure_reach, schema, combine=add_up)
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= CANDIDATES_PER_LABEL)
-            .withColumn("gain", gain)
-            .orderBy(F.desc("gain"), "label", "rank")
-            .limit(SWAP_CANDIDATES)
-            .toArrow()
+            .groupBy("label")
+            .agg(
+                F.min_by("id", most_reach).alias("id"),
+                F.min_by("vec", most_reach).alias("vec"),
+                ((F.min_by("reach", most_reach) - own_reach) / n_pairs).alias("gain"),
+            )
+            .where(F.col("gain") > 0.9 * tolerance * avg_dist)
+            .checkpoint()
         )
-        members = np.flatnonzero(pool["is_chosen"].to_numpy())
-        reach = pool["reach"].to_numpy().copy()
-        # If some labels did not fit in the pool this is too small, which makes the test stricter.
-        total = reach[members].sum() / 2
-        if not len(pool) or not pool["gain"][0].as_py() > 0.9 * tolerance * total:
+        n_taken, best_gain = offers.agg(F.count("*"), F.max("gain")).first()
+        if not n_taken:
             break
+        needed = avg_dist + best_gain
+        while True:
+            taken = offers.orderBy(F.desc("gain"), "label").limit(n_taken).drop("gain")
+            trial = chosen.withColumn("is_new", F.lit(False)).union(taken.select("*", F.lit(True)))
+            newest = [F.max_by(name, "is_new").alias(name) for name in ("id", "vec")]
+            trial = trial.groupBy("label").agg(*newest).checkpoint()
+            avg_dist = pair_statistics(trial).first().avg_dist
+            if n_taken == 1 or avg_dist >= needed:
+                break
+            n_taken //= 2
+        chosen = trial
 
-        # The pool lists one label after another, each starting with its chosen point.
-        matrix, label_no = coordinates(pool), pool["is_chosen"].to_numpy().cumsum() - 1
-        while (gains := reach - reach[members[label_no]]).max() > 0.01 * tolerance * total:
-            newcomer = gains.argmax()
-            slot = label_no[newcomer]
-            change = np.sqrt(sq_distances(matrix, matrix[newcomer]))
-            change -= np.sqrt(sq_distances(matrix, matrix[members[slot]]))
-            reach += change * (label_no != slot)
-            members[slot], total = newcomer, total + gains[newcomer]
-
-        updated = spark.createDataFrame(pool.select(["label", "id", "vec"]).take(members))
-        chosen = chosen.join(updated, "label", "left_anti").union(updated).checkpoint()
-
-    avg_dist = pair_statistics(chosen).first().avg_dist
     return chosen.select(
         "label", F.col("id").alias("vec_id"), F.lit(avg_dist).cast("double").alias("avg_dist")
     )

@@ -5,7 +5,6 @@ to a summary twice is harmless, so neither repeated rows nor replayed batches ne
 """
 
 import math
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
 from tallyspan.plans.diversity import improve_by_swaps
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir
 
 PICKUPS_SCHEMA = "pickup_id long, picked_at timestamp_ntz, lat double, lon double"
 
@@ -49,7 +48,7 @@ def stream_coverage_alerts(
     A batch skips the pickups that already have an alert. That covers both a pickup that is sent
     again and a batch that is replayed, with no state but the table itself.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/alert-stream-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "alert-stream")
     table, schema = f"{output_dir}/alerts", "pickup_id long, nearest_depot_id long, dist double"
     spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(table)
     depots = (
@@ -97,7 +96,7 @@ def stream_daily_diameter(
     The state of a day is its two extreme points along each of a few directions. The widest of
     those pairs is the answer.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/diameter-stream-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "diameter-stream")
     output = VersionedFolder(spark, output_dir)
     extremes = []
     for turn in range(DIRECTIONS):
@@ -159,7 +158,7 @@ def stream_k_center(
     that. The summary does not depend on the order of arrival, so the radius is always within three
     times the best possible.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/center-stream-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "center-stream")
     output = VersionedFolder(spark, output_dir)
     points = (
         spark.readStream.schema(PICKUPS_SCHEMA)
@@ -203,42 +202,74 @@ def stream_diverse_vectors(
     files_per_batch: int = 1000,
     k: int = 8,
     dimension: int = 32,
+    min_share: float = 0.75,
 ) -> DataFrame:
     """Maintain a ``choice`` of ``k`` mutually distant feature vectors while they arrive.
 
     The ``summary`` holds farthest-first centers, and up to ``k`` points from the cluster of each,
     because the best choice may want several from one far corner (Ceccarello, Pietracaprina, Pucci
     and Upfal, 2017). After each batch, the choice is a matching on the summary, improved by swaps.
+
+    Its mean distance is at least ``min_share`` times that of a matching on all points. To prove
+    that, the summary also keeps the ``k`` points farthest from an ``anchor``, which bound the mean
+    distance of any ``k`` points; the choice is stored with that ``upper_bound``. Should it fall
+    short of the share, the table is read once more for the exact matching and a better anchor.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/diversity-stream-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "diversity-stream")
     output = VersionedFolder(spark, output_dir)
+    table, table_schema = f"{data_dir}/{{feature_vectors.parquet}}", "vec_id long, vec array<double>"
     points = (
-        spark.readStream.schema("vec_id long, vec array<double>")
+        spark.readStream.schema(table_schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{feature_vectors.parquet}}")
+        .parquet(table)
         .where(is_point("vec", dimension))
-        .select(F.col("vec_id").alias("id"), "vec")
+        .toDF("id", "vec")
     )
 
-    def keep_delegates(rows: pa.Table) -> pa.Table:
+    def keep_delegates(rows: pa.Table, anchor: np.ndarray) -> pa.Table:
         rows = in_id_order(rows)
         matrix = coordinates(rows)
-        centers, _ = traverse(matrix, CLUSTERS_PER_PICK * k)
+        centers, _ = traverse(matrix, CLUSTERS_PER_PICK * k - 1)
         cluster, _ = nearest(matrix, matrix[centers])
-        # A cluster keeps its center, and then its points farthest from the middle of the data.
-        priority = sq_distances(matrix, matrix[centers].mean(axis=0))
+        # The outermost points form a cluster of their own. The others keep their center, and then
+        # their points farthest from the anchor.
+        priority = sq_distances(matrix, anchor)
+        cluster[np.argsort(-priority, kind="stable")[:k]] = -1
         priority[centers] = np.inf
         order = np.argsort(-priority, kind="stable")
         return rows.take(order[first_of_each(cluster[order], k)])
 
+    def choose(rows: DataFrame, anchor: np.ndarray, start: DataFrame | None) -> list[DataFrame]:
+        summary = summarize(rows, lambda part: keep_delegates(part, anchor)).checkpoint()
+        choice = improve_by_swaps(summary, start or greedy_matching(summary, k))
+        reach = np.sort(sq_distances(coordinates(summary.toArrow()), anchor))[-k:]
+        # A pair is no longer than the way through the anchor, and the mean squared distance of some
+        # points is twice their variance, which is no more than their spread around the anchor.
+        spread = math.sqrt(2 * reach.sum() / max(len(reach) - 1, 1))
+        upper_bound = min(2 * float(np.sqrt(reach).mean()), spread)
+        proof = {"anchor": F.lit(anchor), "upper_bound": F.lit(upper_bound)}
+        return [summary, choice.withColumnRenamed("id", "vec_id").withColumns(proof)]
+
     def update_choice(batch: DataFrame, batch_id: int) -> None:
         if previous := output.current():
+            anchor = spark.read.parquet(f"{previous}/choice").first().anchor
             batch = batch.union(spark.read.parquet(f"{previous}/summary"))
+        else:
+            anchor = batch.agg(*[F.avg(F.get("vec", axis)) for axis in range(dimension)]).first()
+            if anchor[0] is None:
+                return
+        summary, choice = choose(batch, np.array(anchor), None)
+
+        is_unproven = F.col("avg_dist") < min_share * F.col("upper_bound")
+        if not choice.where(is_unproven).isEmpty():
+            seen = spark.read.schema(table_schema).parquet(table).where(is_point("vec", dimension))
+            seen = seen.toDF("id", "vec")
+            matched = greedy_matching(seen, k).checkpoint()
+            summary, choice = choose(seen, coordinates(matched.toArrow()).mean(axis=0), matched)
+
         with output.new_version() as version:
-            summarize(batch, keep_delegates).write.parquet(f"{version}/summary")
-            summary = spark.read.parquet(f"{version}/summary")
-            choice = improve_by_swaps(summary, start=greedy_matching(summary, k))
-            choice.withColumnRenamed("id", "vec_id").coalesce(1).write.parquet(f"{version}/choice")
+            summary.write.parquet(f"{version}/summary")
+            choice.coalesce(1).write.parquet(f"{version}/choice")
 
     (
         points.writeStream.foreachBatch(update_choice)

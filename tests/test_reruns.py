@@ -247,3 +247,18 @@ def test_summary_streams_resume(spark, tmp_path, job, check):
     if job in most_kept:
         version = VersionedFolder(spark, tmp_path / "out").current()
         assert spark.read.parquet(f"{version}/summary").count() <= most_kept[job] < len(rows)
+
+
+def test_an_unproven_diverse_choice_is_checked_against_the_whole_table(spark, tmp_path):
+    # The first file lies far from the others, which leaves the anchor badly placed.
+    matrix = np.random.default_rng(0).normal(size=(300, 32)) + (np.arange(300) >= 20)[:, None] * 9
+    rows = [(i, None, START.date(), vec) for i, vec in enumerate(matrix.tolist())]
+    data_dir, output_dir = write_tables(tmp_path / "in", feature_vectors=rows[:20]), tmp_path / "out"
+    point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
+    add_file(data_dir, "feature_vectors", rows[20:])
+    point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
+
+    points = PointSet.of_vectors(data_dir)
+    stored = spark.read.parquet(f"{VersionedFolder(spark, output_dir).current()}/choice").first()
+    assert stored.upper_bound >= stored.avg_dist >= 0.75 * stored.upper_bound
+    assert stored.avg_dist >= points.subset(points.matching(8)).mean_distance() * (1 - 1e-12)
