@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan import plans, sources, streaming
+from tallyspan.functions.columns import DEFAULT_SEED
 from tallyspan.plans.classes import class_report
 from tallyspan.plans.diameters import diameter_report
 from tallyspan.plans.diversity import diversity_report
@@ -27,7 +28,8 @@ METHOD_TITLES = {
 
 def report_words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the documents and distinct words of a corpus, and their average length."""
-    lines = spark.read.text(args.path).select(F.make_valid_utf8("value").alias("line"))
+    text = spark.read.text(args.path, recursiveFileLookup=True)
+    lines = text.select(F.make_valid_utf8("value").alias("line"))
     report = word_report(lines, args.partitions).first()
     print(f"Documents = {report.n_docs}")
     print(f"Distinct words = {report.n_words}")
@@ -36,7 +38,7 @@ def report_words(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report_classes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the classes of '<id> <class>' lines."""
-    lines = spark.read.text(args.path).select(
+    lines = spark.read.text(args.path, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name"),
         F.make_valid_utf8("value").alias("line"),
@@ -58,7 +60,7 @@ def report_classes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report_diameter(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the largest distance between points: exactly, from a sample and from k centers."""
-    report = diameter_report(read_points(spark, args), args.k).collect()
+    report = diameter_report(read_points(spark, args), args.k, args.seed).collect()
     print(f"Points = {report[0].n_points}")
     print(f"k = {args.k}")
     for row in report:
@@ -69,7 +71,7 @@ def report_diameter(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report_diversity(spark: SparkSession, args: argparse.Namespace) -> None:
     """Choose k mutually distant points through coresets of L groups."""
-    chosen, seconds = diversity_report(read_points(spark, args), args.k, args.groups)
+    chosen, seconds = diversity_report(read_points(spark, args), args.k, args.groups, args.seed)
     rows = chosen.orderBy("pick").collect()
     print(f"Points = {rows[0].n_points if rows else 0}")
     print(f"k = {args.k}")
@@ -149,6 +151,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         command.add_argument("path", help=path_help)
         command.add_argument("k", type=positive_integer, help="points to choose")
         command.add_argument("--dimension", type=positive_integer, help="default: the commonest")
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the random choices")
     diversity.add_argument("groups", metavar="L", type=positive_integer, help="groups")
 
     for command in (classes, diameter, diversity):
@@ -165,10 +168,13 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     args = parser.parse_args(argv)
     if args.command == "run":
+        signature, options = inspect.signature(table_jobs()[args.job]), dict(args.options)
         try:
-            inspect.signature(table_jobs()[args.job]).bind(None, args.path, **dict(args.options))
+            signature.bind(None, args.path, **options)
         except TypeError as error:
             run.error(f"{args.job}: {error}")
+        if "output_dir" in signature.parameters and "output_dir" not in options:
+            run.error(f"{args.job} stores tables; say where with output_dir=DIR")
     return args
 
 
@@ -192,5 +198,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     try:
         args.run(spark, args)
-    except loaders.MalformedInputError as error:
+    except (loaders.MalformedInputError, loaders.ChangedFileError) as error:
         raise SystemExit(f"tallyspan: {error}") from None

@@ -6,7 +6,6 @@ that was sent twice counts once. A tie between labels goes to the first in UTF-1
 
 import logging
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.columns import most_frequent
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 from tallyspan.sources.loaders import parse_class_lines
 
 log = logging.getLogger(__name__)
@@ -64,18 +63,10 @@ def class_report_job(
     return class_report(parse_class_lines(lines, strict), n_partitions)
 
 
-def class_counts_without_key(
-    spark: SparkSession, data_dir: str, key: str = "Unsorted"
-) -> DataFrame:
-    """Counts and shares of all classes but a catch-all one, whose own count is logged."""
-    require_checkpoint_dir(spark)
-    counts = (
-        parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
-        .where(F.col("status") == "ok")
-        .groupBy("label")
-        .agg(F.count("*").alias("cnt"))
-        .checkpoint()
-    )
+def count_classes_without_key(items: DataFrame, key: str) -> DataFrame:
+    """Counts and shares of every ``label`` but ``key``, whose own count is logged."""
+    require_checkpoint_dir(items.sparkSession)
+    counts = items.groupBy("label").agg(F.count("*").alias("cnt")).checkpoint()
     is_key = F.col("label") == key
     n_dropped, n_kept = counts.agg(
         F.sum(F.when(is_key, F.col("cnt"))), F.sum(F.when(~is_key, F.col("cnt")))
@@ -84,15 +75,22 @@ def class_counts_without_key(
     return counts.where(~is_key).withColumn("share", F.col("cnt") / F.lit(n_kept).cast("long"))
 
 
-def class_counts_by_id_bucket(spark: SparkSession, data_dir: str, n_buckets: int = 16) -> DataFrame:
-    """Count each class within the buckets ``item_id mod n_buckets``, and over all of them."""
+def class_counts_without_key(
+    spark: SparkSession, data_dir: str, key: str = "Unsorted"
+) -> DataFrame:
+    """Counts and shares of all classes but a catch-all one."""
+    parsed = parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
+    return count_classes_without_key(parsed.where(F.col("status") == "ok"), key)
+
+
+def count_classes_in_buckets(items: DataFrame, n_buckets: int) -> DataFrame:
+    """Count each ``label`` within the buckets ``item_id mod n_buckets``, and over all of them."""
     if n_buckets < 1:
         raise ValueError(f"n_buckets must be at least 1, got {n_buckets}")
+    spark = items.sparkSession
     require_checkpoint_dir(spark)
     counts = (
-        parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
-        .where(F.col("status") == "ok")
-        .groupBy(F.pmod("item_id", n_buckets).alias("bucket"), "label")
+        items.groupBy(F.pmod("item_id", n_buckets).alias("bucket"), "label")
         .agg(F.count("*").alias("cnt"))
         .checkpoint()
     )
@@ -105,18 +103,27 @@ def class_counts_by_id_bucket(spark: SparkSession, data_dir: str, n_buckets: int
     return counts.join(sizes, "bucket").withColumn("label_total", label_total)
 
 
-def class_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each class within the partitions that the lines are read in, and over all of them.
+def class_counts_by_id_bucket(spark: SparkSession, data_dir: str, n_buckets: int = 16) -> DataFrame:
+    """Count each class within buckets of item ids, and over all of them."""
+    parsed = parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
+    return count_classes_in_buckets(parsed.where(F.col("status") == "ok"), n_buckets)
 
-    ``n_partitions`` and ``max_partial`` show whether a class is bunched in a few input files, and
-    ``max_partition_size`` is the number of items in the fullest partition. These depend on the
-    layout of the input; ``cnt`` does not.
+
+def count_classes_by_partition(items: DataFrame, n_partitions: int) -> DataFrame:
+    """Count each ``label`` within each of at least ``n_partitions``, and over all of them.
+
+    In the result, ``n_partitions`` and ``max_partial`` show whether a class is bunched in a few
+    partitions, and ``max_partition_size`` is the number of items in the fullest. These depend on
+    the layout; ``cnt`` does not.
     """
-    require_checkpoint_dir(spark)
-    lines = spark.read.parquet(f"{data_dir}/class_lines.parquet")
+    if n_partitions < 1:
+        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
+    require_checkpoint_dir(items.sparkSession)
+    items = items.select("label")
+    if items.rdd.getNumPartitions() < n_partitions:
+        items = items.repartition(n_partitions)
     partials = (
-        parse_class_lines(lines.select(F.spark_partition_id().alias("partition_no"), "line"))
-        .where(F.col("status") == "ok")
+        items.select(F.spark_partition_id().alias("partition_no"), "label")
         .groupBy("partition_no", "label")
         .agg(F.count("*").alias("partial"))
         .checkpoint()
@@ -131,6 +138,14 @@ def class_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_counts_by_partition(
+    spark: SparkSession, data_dir: str, n_partitions: int = 7
+) -> DataFrame:
+    """Count each class per partition and then overall, and report the fullest partition."""
+    parsed = parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
+    return count_classes_by_partition(parsed.where(F.col("status") == "ok"), n_partitions)
+
+
 def conflicting_item_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that were given more than one class, each with the class it was given most."""
     return (
@@ -214,7 +229,7 @@ def upsert_class_counts(
     An empty output is first backfilled with all but the last ``recent_days``, in a run of its own.
     The regular run then applies whatever was received since the newest stored change.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/class-counts-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "class-counts")
     output = VersionedFolder(spark, output_dir)
     changes = spark.read.parquet(f"{data_dir}/label_changes.parquet")
     received_at = F.col("received_at")
@@ -241,7 +256,7 @@ def rebalance_pickups(
     """
     if n_partitions < 1:
         raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/rebalanced-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "rebalanced")
     output = VersionedFolder(spark, output_dir)
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
     dealt = spark.read.parquet(f"{data_dir}/pickups.parquet").withColumn(

@@ -1,18 +1,18 @@
 """Counting the words of a corpus with one document per line.
 
-A null line is no document; blank and repeated lines are. ``functions.text.words`` says what a word
-is. The commonest word can be a large part of the corpus, so every count here is an aggregate that
-Spark sums within each task before the shuffle.
+A null line is no document; blank and repeated lines are. ``functions.columns.words`` says what a
+word is. The commonest word can be a large part of the corpus, so every count here is an aggregate
+that Spark sums within each task before the shuffle. The operators take any DataFrame with a ``line``
+and, where documents are told apart, a ``doc_id``; the jobs apply them to ``doc_lines``.
 """
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import DEFAULT_SEED, utf16_length, words
-from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, new_output_dir
 
 
 def word_report(lines: DataFrame, n_partitions: int) -> DataFrame:
@@ -47,21 +47,27 @@ def word_report_job(spark: SparkSession, data_dir: str, n_partitions: int = 7) -
     return word_report(spark.read.parquet(f"{data_dir}/doc_lines.parquet"), n_partitions)
 
 
+def tokenize(docs: DataFrame) -> DataFrame:
+    """``(doc_id, pos, word)`` for every word, with positions from 1."""
+    tokens = docs.select("doc_id", F.posexplode(words("line")).alias("offset", "word"))
+    return tokens.select("doc_id", (F.col("offset") + 1).cast("long").alias("pos"), "word")
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every document, with its position from 1."""
-    return (
-        spark.read.parquet(f"{data_dir}/doc_lines.parquet")
-        .select("doc_id", F.posexplode(words("line")).alias("offset", "word"))
-        .select("doc_id", (F.col("offset") + 1).cast("long").alias("pos"), "word")
-    )
+    return tokenize(spark.read.parquet(f"{data_dir}/doc_lines.parquet"))
 
 
-def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs within each document. Counted in the row, with no shuffle."""
-    docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
+def count_terms(docs: DataFrame) -> DataFrame:
+    """``(doc_id, word, cnt)`` for the distinct words of each document, with no shuffle."""
     return docs.select("doc_id", F.inline(_term_counts(words("line"))))
 
 
+def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs within each document."""
+    return count_terms(spark.read.parquet(f"{data_dir}/doc_lines.parquet"))
+
+
 def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length, vocabulary size and most frequent word, with no shuffle.
 
@@ -86,14 +92,14 @@ def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_words(docs: DataFrame) -> DataFrame:
     """Every word's occurrences ``cnt``, and ``n_docs``, the number of documents that use it.
 
     A document's distinct words are listed again behind its words, and counted apart. That gives
     both figures from one shuffle of the vocabulary; a distinct count would shuffle every pair of
     document and word.
     """
-    docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet").select(words("line").alias("tokens"))
+    docs = docs.select(words("line").alias("tokens"))
     listed = docs.withColumn("n_tokens", F.size("tokens")).select(
         "n_tokens",
         F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("pos", "word"),
@@ -104,9 +110,12 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_counts_random_buckets(
-    spark: SparkSession, data_dir: str, n_buckets: int = 7, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's occurrences, and the number of documents that use it."""
+    return count_words(spark.read.parquet(f"{data_dir}/doc_lines.parquet"))
+
+
+def count_words_in_buckets(docs: DataFrame, n_buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Count words in two rounds through random buckets, showing how a hot word's load is spread.
 
     A document's count of a word goes undivided to one bucket. The bucket is a hash of both, so a
@@ -116,8 +125,7 @@ def word_counts_random_buckets(
         raise ValueError(f"n_buckets must be at least 1, got {n_buckets}")
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "word"), n_buckets)
     return (
-        spark.read.parquet(f"{data_dir}/doc_lines.parquet")
-        .select("doc_id", F.explode(words("line")).alias("word"))
+        docs.select("doc_id", F.explode(words("line")).alias("word"))
         .groupBy(bucket.alias("bucket"), "word")
         .agg(F.count("*").alias("partial"))
         .groupBy("word")
@@ -129,15 +137,27 @@ def word_counts_random_buckets(
     )
 
 
-def word_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words per input partition and then overall, showing what combining in tasks saves.
+def word_counts_random_buckets(
+    spark: SparkSession, data_dir: str, n_buckets: int = 7, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Count words in two rounds through random buckets."""
+    docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
+    return count_words_in_buckets(docs, n_buckets, seed)
+
+
+def count_words_by_partition(docs: DataFrame, n_partitions: int) -> DataFrame:
+    """Count words within each of at least ``n_partitions``, and then overall.
 
-    ``n_partitions`` is the number of partial counts that a word sends into the shuffle, and
-    ``max_partial`` the largest. Both depend on the layout of the input; ``cnt`` does not.
+    In the result, ``n_partitions`` is the number of partial counts that a word sends into the
+    shuffle, and ``max_partial`` the largest. Both depend on the layout; ``cnt`` does not.
     """
+    if n_partitions < 1:
+        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
+    docs = docs.select("line")
+    if docs.rdd.getNumPartitions() < n_partitions:
+        docs = docs.repartition(n_partitions)
     return (
-        spark.read.parquet(f"{data_dir}/doc_lines.parquet")
-        .select(F.spark_partition_id().alias("partition_no"), "line")
+        docs.select(F.spark_partition_id().alias("partition_no"), "line")
         .select("partition_no", F.explode(words("line")).alias("word"))
         .groupBy("partition_no", "word")
         .agg(F.count("*").alias("partial"))
@@ -150,6 +170,14 @@ def word_counts_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_counts_by_partition(
+    spark: SparkSession, data_dir: str, n_partitions: int = 7
+) -> DataFrame:
+    """Count words per partition and then overall, showing what combining in tasks saves."""
+    docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
+    return count_words_by_partition(docs, n_partitions)
+
+
 def merge_word_counts(offered: DataFrame, output_dir: str) -> DataFrame:
     """Merge whole deliveries of documents into the stored counts, and return those.
 
@@ -201,7 +229,7 @@ def merge_daily_word_counts(
     This makes the three runs of a schedule: the backfill of old deliveries, the catch-up over the
     last ``lookback_days``, and the run for the latest day. The runs overlap, which is harmless.
     """
-    output_dir = output_dir or f"{require_checkpoint_dir(spark)}/word-counts-{uuid4()}"
+    output_dir = output_dir or new_output_dir(spark, "word-counts")
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
     latest = docs.agg(F.max("landed_on")).first()[0] or date.max
     is_recent = F.col("landed_on") > F.date_sub(F.lit(latest), lookback_days)

@@ -2,11 +2,13 @@
 
 import gzip
 import logging
+import os
 
 import pytest
 
 from tallyspan.cli import main, table_jobs
-from tallyspan.plans.classes import class_counts_without_key
+from tallyspan.plans import words
+from tallyspan.plans.classes import class_counts_without_key, count_classes_in_buckets
 from tallyspan.sources import loaders
 from tallyspan.sources.folders import VersionedFolder
 from tests.odd_tables import START, write_tables
@@ -60,6 +62,71 @@ def test_loading_documents_again_adds_only_new_files(spark, tmp_path):
     assert second == [("a.txt", 1, "new"), *first]
 
 
+def test_a_loaded_file_is_not_read_again(spark, tmp_path):
+    path = tmp_path / "a b+%20.txt.gz"
+    path.write_bytes(gzip.compress(b"zipped\n"))
+    first = loaders.load_document_files(spark, f"{tmp_path}/*.gz", f"{tmp_path}/out").collect()
+    # Made-up damage that keeps the size and the time, and would fail any reader.
+    stamp = path.stat()
+    path.write_bytes(b"x" * stamp.st_size)
+    os.utime(path, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    again = loaders.load_document_files(spark, f"{tmp_path}/*.gz", f"{tmp_path}/out")
+    assert again.collect() == first == [(path.name, 1, "zipped")]
+
+
+@pytest.mark.parametrize(
+    ("load", "options"),
+    [
+        (loaders.load_document_files, {}),
+        (loaders.load_class_lines, {"text_files": True}),
+        (loaders.load_point_lines, {"text_files": True}),
+    ],
+)
+def test_a_changed_file_is_refused(spark, tmp_path, load, options):
+    path = tmp_path / "lines.txt"
+    path.write_text("x y\n")
+    load(spark, str(path), f"{tmp_path}/out", **options)
+    path.write_text("new\nx y\n")
+    with pytest.raises(loaders.ChangedFileError, match="lines.txt"):
+        load(spark, str(path), f"{tmp_path}/out", **options)
+
+
+def test_a_default_output_folder_is_reported(spark, odd_dir, caplog):
+    loaders.validate_vectors(spark, odd_dir)
+    (folder,) = [record.args[0] for record in caplog.records if record.name.startswith("tallyspan")]
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 7
+
+
+def test_counting_operators_take_a_text_file(spark, tmp_path):
+    (tmp_path / "items.txt").write_text("1 a\n2 b\n3 a\n1 a\n")
+    lines = loaders.read_numbered_lines(spark, tmp_path).withColumnRenamed("line_id", "doc_id")
+    for counts in (
+        words.count_words(lines),
+        words.count_words_in_buckets(lines, 3),
+        words.count_words_by_partition(lines, 3),
+    ):
+        assert dict(row[:2] for row in counts.collect()) == {"1": 2, "2": 1, "3": 1, "a": 3, "b": 1}
+    buckets = count_classes_in_buckets(loaders.parse_class_lines(lines), 2)
+    assert sorted(buckets.collect()) == [(0, "b", 1, 1, 1), (1, "a", 3, 3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("command", "line", "printed"),
+    [
+        ("words 1 {}", "a", "Documents = 2"),
+        ("classes 1 {}", "1 a", "(a,2)"),
+        ("diameter {} 1 --seed 5", "1,2", "Points = 2"),
+        ("diversity {} 1 1 --seed 5", "1,2", "Points = 2"),
+    ],
+)
+def test_all_commands_read_sub_folders(spark, tmp_path, capsys, command, line, printed):
+    (tmp_path / "below").mkdir()
+    for name in ("top.txt", "below/more.txt"):
+        (tmp_path / name).write_text(line)
+    main(command.format(tmp_path).split())
+    assert printed in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("load", [loaders.load_class_lines, loaders.load_point_lines])
 def test_loading_a_table_again_adds_nothing(spark, odd_dir, tmp_path, load):
     first = sorted(load(spark, odd_dir, str(tmp_path)).collect())
@@ -164,7 +231,15 @@ def test_any_job_runs_from_the_command_line(spark, odd_dir, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["", "words 0 x", "classes x", "diameter x 0", "diversity x 2 0", "run word_counts x k=1"],
+    [
+        "",
+        "words 0 x",
+        "classes x",
+        "diameter x 0",
+        "diversity x 2 0",
+        "run word_counts x k=1",
+        "run stream_word_counts x",
+    ],
 )
 def test_wrong_arguments_are_a_usage_error(arguments, capsys):
     with pytest.raises(SystemExit) as stopped:

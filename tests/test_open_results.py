@@ -5,13 +5,17 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspan.plans import (
     centers,
     classes,
     counting_sql,
     diameters,
+    distances,
     diversity,
     estimates,
     learning,
@@ -107,6 +111,18 @@ def test_class_report(spark, data_dir):
 
     by_partition = classes.class_counts_by_partition(spark, data_dir).collect()
     assert {row.label: row.cnt for row in by_partition} == counts
+    assert all(row.max_partition_size <= even + 3 for row in by_partition)
+
+
+def test_counts_by_partition_report_an_uneven_layout(spark):
+    rows = [(0, "a")] * 5 + [(0, "b")] * 2 + [(1, "a"), (2, "b"), (2, "b"), (2, "b"), (2, "c")]
+    items = spark.createDataFrame(rows, "part int, label string").repartitionById(3, "part")
+    expected = [("a", 6, 2, 5, 7), ("b", 5, 2, 3, 7), ("c", 1, 1, 1, 7)]
+    assert sorted(classes.count_classes_by_partition(items, 3).collect()) == expected
+    by_word = words.count_words_by_partition(items.select(F.col("label").alias("line")), 2)
+    assert sorted(by_word.collect()) == [row[:4] for row in expected]
+    spread = classes.count_classes_by_partition(items.coalesce(1), 4).collect()
+    assert all(3 <= row.max_partition_size <= 4 for row in spread)
 
 
 @without_blocks
@@ -188,14 +204,24 @@ def test_distance_quantiles(spark, data_dir):
     check_quantiles(spark, data_dir)
 
 
-def test_distance_quantiles_from_a_sample_of_pairs(spark, tmp_path):
+@pytest.mark.parametrize("ring_size", [500, 16_384])
+def test_distance_quantiles_from_a_sample_of_pairs(spark, tmp_path, monkeypatch, ring_size):
+    monkeypatch.setattr(estimates, "POINTS_PER_RING", ring_size)
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(4200, 32)) * np.sort(rng.lognormal(size=(4200, 1)), axis=0)
     rows = [(i, None, START.date(), vec) for i, vec in enumerate(matrix.tolist())]
     check_quantiles(spark, write_tables(tmp_path, feature_vectors=rows))
 
 
-def test_silhouette(spark, data_dir):
+def test_distance_quantiles_give_every_point_a_partner(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "SAMPLED_PAIRS", 10)
+    monkeypatch.setattr(estimates, "POINTS_PER_RING", 20)
+    rows = [(i, None, START.date(), [float(i == 777)] + [0.0] * 31) for i in range(1000)]
+    folder = write_tables(tmp_path, feature_vectors=rows)
+    assert estimates.approx_distance_quantiles(spark, folder, [100]).first().approx_dist == 1.0
+
+
+def check_silhouette(spark, data_dir, error, **options):
     points, parts = PointSet.of_vectors(data_dir), labelled_sets(data_dir)
     labels = np.array(points.classes)
 
@@ -207,27 +233,53 @@ def test_silhouette(spark, data_dir):
         b = min(distances[labels == other].mean() for other in parts if other != own)
         return (b - a) / max(a, b)
 
-    rows = estimates.approx_label_silhouette(spark, data_dir).collect()
+    rows = estimates.approx_label_silhouette(spark, data_dir, **options).collect()
     assert {row.label: row[1:] for row in rows} == {
-        label: (len(part), pytest.approx(np.mean([score(i, label) for i in part.ids]), abs=0.01))
+        label: (len(part), pytest.approx(np.mean([score(i, label) for i in part.ids]), abs=error))
         for label, part in parts.items()
     }
 
 
+def test_silhouette(spark, data_dir):
+    check_silhouette(spark, data_dir, 0.01)
+
+
+@pytest.fixture
+def rings_dir(tmp_path, monkeypatch):
+    """Labels on circles, which a coarse summary describes badly and whose points nearly tie."""
+    monkeypatch.setattr(estimates, "FIRST_PIVOTS", 1)
+    angles = np.random.default_rng(0).uniform(0, 2 * math.pi, 600).tolist()
+    vectors = [[i % 2 + math.cos(a), math.sin(a)] + [0.0] * 30 for i, a in enumerate(angles)]
+    rows = [(i, str(i % 2), START.date(), vec) for i, vec in enumerate(vectors)]
+    return write_tables(tmp_path, feature_vectors=rows)
+
+
+def test_silhouette_is_refined_to_the_error_asked_for(spark, rings_dir):
+    check_silhouette(spark, rings_dir, 0.0002, max_error=0.0002)
+
+
 def test_silhouette_of_labels_on_one_spot(spark, tmp_path):
     rows = [(i, "few" if i < 3 else "many", START.date(), [0.1] * 32) for i in range(50)]
     result = estimates.approx_label_silhouette(spark, write_tables(tmp_path, feature_vectors=rows))
     assert sorted(result.collect()) == [("few", 3, 0.0), ("many", 47, 0.0)]
 
 
-def test_medoids(spark, data_dir):
+def check_medoids(spark, data_dir, factor, **options):
     parts = labelled_sets(data_dir)
-    rows = estimates.approx_label_medoids(spark, data_dir).collect()
+    rows = estimates.approx_label_medoids(spark, data_dir, **options).collect()
     assert {row.label: row.n_points for row in rows} == {n: len(p) for n, p in parts.items()}
     for row in rows:
         part = parts[row.label]
         assert row.avg_dist == pytest.approx(part.distances_to(row.vec_id).mean(), rel=1e-12)
-        assert row.avg_dist <= 1.02 * min(part.distances_to(i).mean() for i in part.ids)
+        assert row.avg_dist <= factor * min(part.distances_to(i).mean() for i in part.ids)
+
+
+def test_medoids(spark, data_dir):
+    check_medoids(spark, data_dir, 1.02)
+
+
+def test_medoids_without_tolerance_are_exact(spark, rings_dir):
+    check_medoids(spark, rings_dir, 1 + 1e-6, tolerance=0.0)
 
 
 def check_no_swap_helps(points, rows, allowed):
@@ -262,8 +314,7 @@ def test_one_per_label(spark, data_dir):
     check_one_per_label(spark, data_dir)
 
 
-def test_one_per_label_with_more_labels_than_fit(spark, tmp_path, small_blocks, monkeypatch):
-    monkeypatch.setattr(diversity, "SWAP_CANDIDATES", 100)
+def test_one_per_label_with_more_labels_than_fit(spark, tmp_path, small_blocks):
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(200, 32)) * rng.lognormal(size=(200, 1))
     rows = [(i, f"label {i % 40}", START.date(), vec) for i, vec in enumerate(matrix.tolist())]
@@ -305,6 +356,32 @@ def test_strays_take_no_centers(spark, tmp_path, small_blocks):
     assert rows[0].radius <= 3 * points.radius(range(16), 49)
 
 
+def test_a_tight_village_wins_over_a_heavier_loose_cloud(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    places = [((0, 0), 50, 2100), ((10.3, 20.3), 0.1, 100), ((-10.7, -20.7), 0.001, 90)]
+    places += [((6 * i - 44.7, 0.3), 0.001, 146_514) for i in range(15)]
+    xy = np.vstack([at + rng.uniform(-r, r, (n, 2)) for at, r, n in places]).round(4)
+    pickups = pa.table({"pickup_id": np.arange(len(xy)), "lat": xy[:, 0], "lon": xy[:, 1]})
+    pq.write_table(pickups, tmp_path / "pickups.parquet", row_group_size=200_000)
+
+    def radius_of(ids):
+        return np.sort(np.min([np.hypot(*(xy - xy[i]).T) for i in ids], axis=0))[-2201]
+
+    rows = centers.k_center_with_outliers(spark, str(tmp_path)).collect()
+    assert rows[0][2:] == (2200, pytest.approx(radius_of(row.pickup_id for row in rows)))
+    assert rows[0].radius <= 3 * radius_of(np.cumsum([n for *_, n in places])[1:-1])
+
+
+@pytest.mark.parametrize("min_neighbors", [31, 70])
+def test_isolated_pickups_for_any_number_of_neighbors(spark, tmp_path, min_neighbors):
+    positions = np.random.default_rng(0).normal(size=(2000, 2))
+    folder = write_tables(tmp_path, pickups=as_pickups(positions))
+    points = PointSet.of_pickups(folder)
+    counts = [(i, (points.distances_to(i) <= 1.0).sum() - 1) for i in points.ids]
+    rows = distances.isolated_pickups(spark, folder, 1.0, min_neighbors).collect()
+    assert sorted(rows) == [(i, n) for i, n in counts if n < min_neighbors]
+
+
 def accuracy_of_label_means(points):
     training = {
         label: part.subset([i for i in part.ids if i % 7])
