@@ -18,14 +18,16 @@ from tallyspan.llm.offsets import with_offset
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
 
+SALTS = 256
+
 
 class Mix(NamedTuple):
     """What ``mix_sources`` decides.
 
-    ``documents`` has a row for each input row: ``doc_id, source, size, source_size, target, taken``.
-    ``pieces`` has a row for each stretch of a document in a block: ``slot, slot_offset, source,
-    doc_id, content_hash, row_id, epoch, first_word, n_words``. Its first two columns give the
-    order of the mix; slot numbers have gaps.
+    ``documents`` has a row for each input row: ``doc_id, source, size, source_size, target,
+    taken``. ``pieces`` has a row for each stretch of a document in a block: ``slot, slot_offset,
+    source, doc_id, content_hash, row_id, epoch, first_word, n_words``. Its first two columns give
+    the order of the mix; slot numbers have gaps.
     """
 
     documents: DataFrame
@@ -123,11 +125,14 @@ def mix_sources(
         F.xxhash64("source", "text").alias("content_hash"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
     ).checkpoint()
+    # A source's figures are sent to each salt in which it occurs, so no task gets all its rows.
+    sized = sized.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(SALTS)))
 
+    weights = weights.groupBy(source_key).agg(F.sum("weight").alias("weight"))
     sources = (
         sized.groupBy("source_key")
-        .agg(F.sum("size").alias("source_size"))
-        .join(weights.groupBy(source_key).agg(F.sum("weight").alias("weight")), "source_key", "left")
+        .agg(F.sum("size").alias("source_size"), F.collect_set("salt").alias("salts"))
+        .join(weights, "source_key", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
         .checkpoint()
     )
@@ -136,9 +141,8 @@ def mix_sources(
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("n_blocks", F.ceil(F.col("quota") / block_words))
     )
-    quotas = with_running_total(quotas, ["source_key"], "n_blocks").withColumnRenamed(
-        "pos", "source_no"
-    )
+    quotas = with_running_total(quotas, ["source_key"], "n_blocks")
+    quotas = quotas.withColumnRenamed("pos", "source_no")
     slots = schedule_slots(
         quotas.where(F.col("n_blocks") > 0).select(
             "source_no",
@@ -148,7 +152,8 @@ def mix_sources(
     )
 
     # A source's stream is its documents in a new random order for each epoch, up to its quota.
-    quoted = sized.join(quotas, "source_key").withColumn("source", F.col("source_key.source"))
+    salted_quotas = quotas.withColumn("salt", F.explode("salts")).drop("salts")
+    quoted = sized.join(salted_quotas, ["source_key", "salt"]).select("*", "source_key.source")
     visits = (
         quoted.where(F.col("size") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))))
@@ -199,13 +204,11 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     cuts short loses the rest of its text. Of rows that agree in id, source and text, one stands in
     for all.
     """
-    visits = (
-        mix.pieces.groupBy(F.struct("doc_id", "content_hash").alias("key"), "row_id", "epoch")
-        .agg(
-            F.sum("n_words").alias("n_words"),
-            F.min_by("slot", "first_word").alias("slot"),
-            F.min_by("slot_offset", "first_word").alias("slot_offset"),
-        )
+    pieces = mix.pieces.withColumn("key", F.struct("doc_id", "content_hash"))
+    visits = pieces.groupBy("key", "row_id", "epoch").agg(
+        F.sum("n_words").alias("n_words"),
+        F.min_by("slot", "first_word").alias("slot"),
+        F.min_by("slot_offset", "first_word").alias("slot_offset"),
     )
     key = F.struct("doc_id", F.xxhash64("source", "text").alias("content_hash")).alias("key")
     # Shuffling first lets the removal of repeats and the join share one shuffle and one sort.
@@ -224,7 +227,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix of 150% of the corpus, in at most two epochs."""
+    """What a mix of 150% of the corpus, in two epochs at most, takes of each document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mix = mix_sources(docs, cyclic_weights(docs))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -220,6 +220,8 @@ def remove_frequent_lines(
     boilerplate. Null is a host like any other, ids are not read, and null or empty texts stay as
     they are. The texts are shuffled only if the caller selects the cleaned ``text``.
     """
+    if not 1 <= min_limit <= max_limit:
+        raise ValueError("need 1 <= min_limit <= max_limit")
     require_checkpoint_dir(docs.sparkSession)
     page = F.struct(F.xxhash64(host, "text").alias("hash"), F.crc32("text").alias("crc"))
     lines = (
@@ -239,11 +241,12 @@ def remove_frequent_lines(
         .withColumn("salt", F.pmod("page.hash", F.lit(LINE_SALTS)))
     )
 
-    limit = F.least(F.greatest(max_share * F.col("n_pages"), F.lit(min_limit)), F.lit(max_limit))
+    # Only large hosts have more than the lowest limit. Theirs is sent to every salt of their lines.
     limits = (
-        lines.groupBy("host")
-        .agg(F.count_distinct("page").alias("n_pages"))
-        .select(F.col("host").alias("limited_host"), limit.alias("limit"))
+        lines.groupBy(F.struct("host").alias("host_key"))
+        .agg(F.least(max_share * F.count_distinct("page"), F.lit(max_limit)).alias("limit"))
+        .where(F.col("limit") > min_limit)
+        .withColumn("line_salt", F.explode(F.sequence(F.lit(0), F.lit(LINE_SALTS - 1))))
     )
     # A frequent line is sent to each salt in which it occurs, so no task gets all its documents.
     frequent = (
@@ -251,9 +254,11 @@ def remove_frequent_lines(
         .distinct()
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"), F.collect_set("salt").alias("salts"))
-        .where(F.col("n_pages") > min(min_limit, max_limit))
-        .join(limits, F.col("host").eqNullSafe(F.col("limited_host")))
-        .where(F.col("n_pages") > F.col("limit"))
+        .where(F.col("n_pages") > min_limit)
+        .withColumn("host_key", F.struct("host"))
+        .withColumn("line_salt", F.pmod("line_hash", F.lit(LINE_SALTS)))
+        .join(limits, ["host_key", "line_salt"], "left")
+        .where(F.isnull("limit") | (F.col("n_pages") > F.col("limit")))
         .select("line_hash", F.explode("salts").alias("salt"), F.lit(True).alias("frequent"))
     )
     lost_letters = F.sum(F.when(F.col("frequent"), F.col("n_letters")))
@@ -277,11 +282,12 @@ def remove_frequent_lines(
     text = F.when(F.isnull("removed"), F.col("doc.text")).otherwise(F.array_join(kept_lines, "\n"))
     lost_share = F.coalesce("share", F.lit(0.0))
     docs = docs.drop("n_lines_removed", "lost_share", "depleted")
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": text}
     return (
         docs.select(F.struct("*").alias("doc"), page.alias("page"))
         .join(losses, "page", "left")
         .select(
-            *[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns],
+            *[column.alias(name) for name, column in columns.items()],
             F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"),
             lost_share.alias("lost_share"),
             (lost_share > max_loss).alias("depleted"),
