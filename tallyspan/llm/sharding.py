@@ -62,9 +62,9 @@ def propagate_labels(
 ) -> tuple[DataFrame, list[int]]:
     """Move ``nodes`` (``doc_id, size, degree, draw, shard``) towards their neighbours' shards.
 
-    ``edges`` (``doc_id, neighbor``) lists every link in both directions. Moves that could spoil each
-    other are never made in the same round, so every round lowers the number of cut links. No move
-    takes a shard above ``capacity``. Returns the nodes and the load of each shard.
+    ``edges`` (``doc_id, neighbor``) lists every link in both directions. Moves that could spoil
+    each other are never made in the same round, so every round lowers the number of cut links. No
+    move takes a shard above ``capacity``. Returns the nodes and the load of each shard.
     """
     for round_no in range(max_rounds + 1):
         load_of = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
@@ -229,3 +229,29 @@ def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def write_shards(docs: DataFrame, layout: DataFrame, path: str) -> None:
+    """Write ``docs`` as Parquet to the new folder ``path``, as ``shard_layout`` has placed them.
+
+    Each shard is a sub-folder whose files hold ranges of ``slot`` in order, so a large shard is
+    written by many tasks. Of rows that agree in id and text, one stands in for all.
+    """
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct(
+        "doc_id",
+        (F.octet_length(text).cast("long") + ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    places = layout.select(F.struct("doc_id", "size", "text_crc32").alias("key"), "shard", "slot")
+    (
+        docs.drop("shard", "slot")
+        .select(key.alias("key"), F.struct("*").alias("doc"))
+        .repartition("key")
+        .dropDuplicates(["key"])
+        .join(places, "key")
+        .orderBy("shard", "slot")
+        .select("doc.*", "shard", "slot")
+        .write.partitionBy("shard")
+        .parquet(path)
+    )

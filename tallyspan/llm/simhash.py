@@ -23,6 +23,7 @@ BIT_VALUES = np.left_shift(1, np.arange(BITS, dtype=np.int64))
 HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+SHINGLES_PER_STEP = 16_384
 LEAVES_PER_WALK = 16_384
 NODE_PAIRS_PER_STEP = 65_536
 
@@ -33,7 +34,10 @@ def simhash(text: bytes, shingle_words: int) -> int:
     shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))))
     digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
     hashes = np.fromiter(digests, "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), SHINGLES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + SHINGLES_PER_STEP].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
@@ -136,7 +140,8 @@ def group_near_duplicates(
 
     The fingerprint covers all shingles of the whole text, with A-Z in lower case. Fingerprints link
     at ``max_distance`` differing bits or fewer. ``component_id`` is the smallest id within reach,
-    and ``kept`` marks its row. Equal fingerprints are merged before the join, so copies cost little.
+    and ``kept`` marks its row. Equal fingerprints are merged before the join, so copies cost
+    little.
 
     A text with fewer words than a shingle is one shingle. Null and blank texts have the fingerprint
     0 and link like any other. A row without an id links too, but names a component (as null) only

@@ -40,9 +40,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
 
 def documents(rows) -> pa.Table:
     """A table from tuples of id, text and optionally language and source."""
-    records = [
-        {"lang": "en", "source": "web", **dict(zip(DOCUMENTS.names, row))} for row in rows
-    ]
+    records = [{"lang": "en", "source": "web", **dict(zip(DOCUMENTS.names, row))} for row in rows]
     for record in records:
         record["n_chars"] = None if record["text"] is None else len(record["text"])
     return pa.Table.from_pylist(records, DOCUMENTS)
@@ -91,7 +89,8 @@ def read_rows(folder: str, table: str = "documents") -> list[dict]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES if name not in rows.columns})
+    extra = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns({name: F.lit("mine") for name in extra})
 
 
 def assert_extra_columns_pass(result: DataFrame, replaced: set[str]) -> None:
