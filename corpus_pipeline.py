@@ -2,9 +2,10 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage's result is written as Parquet
-and read again, so it can be inspected and a lost executor costs no earlier stage. All stages but
-the last return the columns that they were given, and all turn an empty table into an empty one.
+``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage's result is written as
+Parquet and read again, so it can be inspected and a lost executor costs no earlier stage. All
+stages but the last return the columns that they were given, and all turn an empty table into an
+empty one.
 """
 
 import argparse
@@ -52,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
         .withColumn("row", F.col("row").withField("n_chars", n_chars))
         .select("row.*", "text")
-        .to(docs.schema)
+        .to(docs.schema.toNullable())
     )
 
 
