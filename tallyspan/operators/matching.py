@@ -246,7 +246,8 @@ def _farthest_partners(rows: pa.Table, ends: pa.Table, k: int, floor: float) ->
         for part, estimates, slack in estimate_sq_distances(end_points[asking], partners):
             near = asking[part]
             if len(partners) >= k:
-                # Each of k runs of partners has one at least this far, so nearer ones are not needed.
+                # Each of k runs of partners has one at least this far, so nearer ones are not
+                # needed.
                 k_as_far = np.maximum.reduceat(estimates, run_starts, axis=1).min(axis=1)
                 needed[near] = np.maximum(needed[near], k_as_far - slack)
             end, partner = np.nonzero(~(estimates < (needed[near] - slack)[:, None]))

@@ -128,8 +128,8 @@ def _traverse_in_passes(
     them as the set grows.
 
     If all picks fit in a broadcast, the points stay where they are. Otherwise they are dealt into
-    blocks beforehand, and a pass shuffles only the picks. After every 64 picks or so, the points are
-    stored with their nearest distance, so the work grows with k and not with its square.
+    blocks beforehand, and a pass shuffles only the picks. After every 64 picks or so, the points
+    are stored with their nearest distance, so the work grows with k and not with its square.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
@@ -164,7 +164,7 @@ def _traverse_in_passes(
         return rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
 
     def merge_candidates(rows: pa.Table) -> pa.Table:
-        """Past the first fence, the ranking may lack points that were held back, so it ends there."""
+        """The ranking ends at the first fence, past which it may lack held-back points."""
         rows = rows.sort_by(FARTHEST)[:size]
         fence = rows["fence"].to_numpy() | (np.arange(len(rows)) == size - 1)
         rows = rows.drop_columns("fence").append_column("fence", pa.array(fence))

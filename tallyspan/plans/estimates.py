@@ -200,9 +200,9 @@ def approx_label_silhouette(
     """How well each label is separated from the others: the mean silhouette of its points.
 
     With ``a`` a point's mean distance to the rest of its label and ``b`` that to the closest other
-    label, its silhouette is ``(b - a) / max(a, b)``, or 0 where that is undefined. A summary of each
-    label gives every point an interval that holds its silhouette. The summaries are refined until
-    the middle of each label's mean interval is within ``max_error`` of both its ends.
+    label, its silhouette is ``(b - a) / max(a, b)``, or 0 where that is undefined. A summary of
+    each label gives every point an interval that holds its silhouette. The summaries are refined
+    until the middle of each label's mean interval is within ``max_error`` of both its ends.
     """
     if max_error < 1e-4:
         raise ValueError(f"max_error must be at least 0.0001, got {max_error}")
@@ -352,8 +352,8 @@ def _bound_total_distances(points: DataFrame, n_pivots: int, by: Sequence[str])
 
     With ``by=["label"]`` only the point's own label is listed. For the distance D from a point to
     the points of a cell, the moments give the means of D² and D⁴ exactly. The mean of D is at most
-    the root of the first (``high``), and by Hölder's inequality at least mean(D²)^1.5 / mean(D⁴)^0.5
-    (``low``). The two meet as the distances within a cell become alike.
+    the root of the first (``high``), and by Hölder's inequality at least mean(D²)^1.5 /
+    mean(D⁴)^0.5 (``low``). The two meet as the distances within a cell become alike.
     """
 
     def sum_over_cells(rows: pa.Table, all_cells: pa.Table) -> Iterator[pa.Table]:

@@ -2,8 +2,8 @@
 
 A null line is no document; blank and repeated lines are. ``functions.columns.words`` says what a
 word is. The commonest word can be a large part of the corpus, so every count here is an aggregate
-that Spark sums within each task before the shuffle. The operators take any DataFrame with a ``line``
-and, where documents are told apart, a ``doc_id``; the jobs apply them to ``doc_lines``.
+that Spark sums within each task before the shuffle. The operators take any DataFrame with a
+``line`` and, where documents are told apart, a ``doc_id``; the jobs apply them to ``doc_lines``.
 """
 
 from datetime import date

@@ -37,8 +37,8 @@ class ChangedFileError(ValueError):
 class FileLedger:
     """The table ``files`` of a loader's output: which files it has begun, and which completed.
 
-    Opening the ledger lists ``path`` without reading any file. ``unread`` is then the files that are
-    not complete. Stored rows are known by file and line number, so a begun file whose size or
+    Opening the ledger lists ``path`` without reading any file. ``unread`` is then the files that
+    are not complete. Stored rows are known by file and line number, so a begun file whose size or
     modification time has changed would mix two texts, and raises ``ChangedFileError``.
     """
 

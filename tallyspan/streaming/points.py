@@ -217,7 +217,8 @@ def stream_diverse_vectors(
     """
     output_dir = output_dir or new_output_dir(spark, "diversity-stream")
     output = VersionedFolder(spark, output_dir)
-    table, table_schema = f"{data_dir}/{{feature_vectors.parquet}}", "vec_id long, vec array<double>"
+    table = f"{data_dir}/{{feature_vectors.parquet}}"
+    table_schema = "vec_id long, vec array<double>"
     points = (
         spark.readStream.schema(table_schema)
         .option("maxFilesPerTrigger", files_per_batch)

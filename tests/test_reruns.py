@@ -253,7 +253,8 @@ def test_an_unproven_diverse_choice_is_checked_against_the_whole_table(spark, tm
     # The first file lies far from the others, which leaves the anchor badly placed.
     matrix = np.random.default_rng(0).normal(size=(300, 32)) + (np.arange(300) >= 20)[:, None] * 9
     rows = [(i, None, START.date(), vec) for i, vec in enumerate(matrix.tolist())]
-    data_dir, output_dir = write_tables(tmp_path / "in", feature_vectors=rows[:20]), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", feature_vectors=rows[:20])
+    output_dir = tmp_path / "out"
     point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
     add_file(data_dir, "feature_vectors", rows[20:])
     point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
