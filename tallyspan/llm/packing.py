@@ -5,6 +5,7 @@ slice and checksum without unpacking and ``numpy.frombuffer(ids, "<u4")`` reads.
 """
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -23,21 +24,54 @@ ID_BYTES = 4
 CACHED_BYTES = 128 << 20
 CACHE_ENTRY_BYTES = 120
 
+LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+MARKS = '.,;:!?")#$%&*'
+PLAIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([{MARKS}]*)")
+
 
 class TokenIds(dict):
-    """Packed token ids by UTF-8 text, encoded on first use and forgotten when memory runs out."""
+    """Packed token ids by UTF-8 text, encoded on first use and forgotten when memory runs out.
+
+    Most of a tokenizer's time on one word goes into normalising and splitting it. A word of Latin
+    letters needs no splitting, so it is respelled letter by letter and given straight to the
+    tokenizer's model. That shortcut is taken only if it gives the same ids on a probe.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.n_bytes = 0
+        self.spelling = {}
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return
+        for letter in LATIN_LETTERS:
+            normalised = tokenizer.normalizer.normalize_str(letter)
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+            self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probes = [*LATIN_LETTERS, LATIN_LETTERS, *(f"Word{mark}." for mark in MARKS), *added]
+        if any(self[probe.encode()] != self.encode(probe) for probe in probes):
+            self.spelling = {}
+            self.clear()
+
+    def encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __missing__(self, text: bytes) -> bytes:
+    def __missing__(self, raw: bytes) -> bytes:
         if self.n_bytes > CACHED_BYTES:
             self.clear()
             self.n_bytes = 0
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        packed = self[text] = struct.pack(f"<{len(ids)}I", *ids)
-        self.n_bytes += len(text) + len(packed) + CACHE_ENTRY_BYTES
+        text = raw.decode(errors="replace")
+        plain = self.spelling and PLAIN_WORD.fullmatch(text)
+        if not plain:
+            packed = self.encode(text)
+        elif (letters := plain[1].lower()) != text:
+            packed = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[raw] = packed
+        self.n_bytes += len(raw) + len(packed) + CACHE_ENTRY_BYTES
         return packed
 
 

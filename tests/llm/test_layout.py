@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -54,7 +55,8 @@ def test_each_source_gives_its_target(spark, corpus_dir, capsys):
     found = mix.collect()
     assert Counter((row.doc_id, row.source, row.size) for row in found) == Counter(rows)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         assert abs(row.taken - row.size * row.target / max(row.source_size, 1)) <= row.size
         taken[row.source] += row.taken
@@ -137,6 +139,20 @@ def test_sequences_decode_to_the_documents(spark):
     assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()} == texts
 
 
+@pytest.fixture(scope="module")
+def token_ids():
+    return packing.TokenIds(Tokenizer.from_file(tokenizer_file()))
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.text(packing.LATIN_LETTERS + packing.MARKS + " ") | st.text("aSé\u0301'. \n1") | st.text()
+)
+def test_encoding_by_word_equals_encoding_the_text(token_ids, text):
+    assert token_ids.spelling
+    assert b"".join(token_ids[word] for word in text.encode().split()) == token_ids.encode(text)
+
+
 def test_token_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(packing, "CACHED_BYTES", 1000)
     cache = packing.TokenIds(Tokenizer.from_file(tokenizer_file()))
@@ -167,6 +183,16 @@ def test_shard_layout(spark, corpus_dir):
     assert len({(row.text_crc32, row.shard) for row in named}) == len({r.text_crc32 for r in named})
 
 
+def test_written_shards_hold_every_row(spark, awkward_corpus, tmp_path):
+    docs = spark.read.parquet(f"{awkward_corpus}/documents.parquet")
+    layout = sharding.shard_layout(spark, awkward_corpus, 3)
+    sharding.write_shards(with_clashing_columns(docs), layout, f"{tmp_path}/shards")
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    for expected in (docs, layout.select("doc_id", "shard", "slot")):
+        assert Counter(stored.select(expected.columns).collect()) == Counter(expected.collect())
+    assert_extra_columns_pass(stored, replaced={"shard", "slot"})
+
+
 def test_a_group_larger_than_a_shard_is_divided(spark, tmp_path):
     rows = [(n, prose(0 if n % 3 == 0 else n, 20)) for n in range(900)]
     found = sharding.shard_layout(spark, write_corpus(tmp_path, documents(rows)), 8).collect()
