@@ -42,6 +42,24 @@ def small_blocks(spark, monkeypatch):
     spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@pytest.fixture
+def all_plans_of(spark, monkeypatch, capsys):
+    """Gives the plan of a result together with those of the checkpoints that led to it."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def explain_and_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    def plans(result) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_checkpoint)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

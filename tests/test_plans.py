@@ -1,10 +1,11 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from tallyspan.plans import classes, distances, shortlists, vocabulary, words
+from tallyspan.plans import centers, classes, distances, diversity, shortlists, vocabulary, words
 from tallyspan.sources.folders import require_checkpoint_dir
 
 
@@ -60,6 +61,27 @@ def test_pairs_come_from_no_cross_join(plan_of, small_blocks, job):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize("job", [centers.k_center_traversal, diversity.diversity_matching])
+def test_divided_sets_pass_through_no_single_window(spark, blocked_dir, all_plans_of, job):
+    plans = all_plans_of(job(spark, blocked_dir, k=24))
+    assert "shrink_partition" in plans
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
+    assert "NestedLoop" not in plans and "Cartesian" not in plans
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        shortlists.pairwise_distances,
+        shortlists.shortlist_diversity_scores,
+        shortlists.diversify_shortlists,
+    ],
+)
+def test_shortlists_reach_python_in_batches(plan_of, job):
+    plan = plan_of(job)
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
 def test_a_cluster_must_name_its_checkpoint_folder(spark):
     assert require_checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
