@@ -44,7 +44,7 @@ def targets_by_definition(sizes: Counter) -> dict:
         capped |= above
 
 
-def test_each_source_gives_its_target(spark, corpus_dir, capsys):
+def test_each_source_gives_its_target(spark, corpus_dir, all_plans_of):
     rows = [(r["doc_id"], r["source"], len(words_of(r["text"]))) for r in read_rows(corpus_dir)]
     sizes, taken = Counter(), Counter()
     for _, source, size in rows:
@@ -61,8 +61,7 @@ def test_each_source_gives_its_target(spark, corpus_dir, capsys):
         assert abs(row.taken - row.size * row.target / max(row.source_size, 1)) <= row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 0.5 + 1e-6 for source in sizes)
-    mix.explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", all_plans_of(mix))
 
 
 def test_every_prefix_of_the_schedule_is_near_the_weights(spark):
@@ -171,9 +170,11 @@ def assert_even_and_gapless(placed: list, n_shards: int, slack: float) -> None:
         assert load <= (1 + slack) * sum(sizes) / n_shards + max(sizes)
 
 
-def test_shard_layout(spark, corpus_dir):
+def test_shard_layout(spark, corpus_dir, all_plans_of):
     texts = [(row["doc_id"], (row["text"] or "").encode()) for row in read_rows(corpus_dir)]
-    found = sharding.shard_layout(spark, corpus_dir).collect()
+    layout = sharding.shard_layout(spark, corpus_dir)
+    assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", all_plans_of(layout))
+    found = layout.collect()
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts]
     assert Counter(row[:4] for row in found) == Counter(expected)
     assert all(row.grown_shard is None for row in found)
