@@ -9,12 +9,12 @@ where a passage goes. What is removed is decided by backward search on the words
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -25,20 +25,19 @@ from tallyspan.sources.folders import require_checkpoint_dir
 
 WINDOW_WORDS = 50
 SHARD_PASSAGES = 4096
-OUTPUT_ROWS = 10_000
+OUTPUT_ROWS = 50_000
 SALTS = 64
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-PASSAGES = pa.schema(
+PLACES = pa.schema(
     {
         "key": KEY,
-        "offset": pa.int64(),
+        "offset": pa.int32(),
+        "length": pa.int32(),
         "anchor": pa.int64(),
-        "is_single": pa.bool_(),
         "digest": pa.binary(),
-        "passage": pa.binary(),
     }
 )
 REMOVAL = pa.struct(
@@ -130,7 +129,8 @@ class FMIndex:
         lengths = np.zeros(len(at), np.int64)
         ranges = np.repeat(self.ranges[:, :1], len(at), axis=1).astype(np.int64)
         while (going := text[at] > 0).any():
-            at, readers, lengths, ranges = at[going], readers[going], lengths[going], ranges[:, going]
+            at, readers = at[going], readers[going]
+            lengths, ranges = lengths[going], ranges[:, going]
             extended = self.transform.sorted_position(text[at], ranges)
             found = self._occurs_before(extended, readers)
             advance = found | (lengths == 0)
@@ -143,16 +143,18 @@ class FMIndex:
         return statistics
 
 
-def anchored_passages(words: list[bytes], window: int) -> Iterator[tuple[int, int, int]]:
-    """``(anchor, start, end)`` of passages in which every window of ``words`` lies exactly once."""
+def anchored_passages(words: list[bytes], window: int) -> np.ndarray:
+    """Columns ``(anchor, variant, start, end)`` of passages that hold each window exactly once.
+
+    ``variant`` is a short hash of the passage, good enough to count the different ones.
+    """
     if len(words) < window:
-        return iter(())
+        return np.empty((4, 0), np.int64)
     phrase = max(window // 3, 1)
     n_phrases = window - phrase + 1
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    powers = np.cumprod(np.full(phrase, HASH_BASE))
-    anchors = (sliding_window_view(hashes, phrase) @ powers).view(np.int64)
-    covered = 1
+    phrases = np.correlate(hashes, np.full(phrase, HASH_BASE).cumprod()).view(np.int64)
+    anchors, covered = phrases, 1
     while covered < n_phrases:
         step = min(covered, n_phrases - covered)
         anchors = np.minimum(anchors[:-step], anchors[step:])
@@ -162,31 +164,30 @@ def anchored_passages(words: list[bytes], window: int) -> Iterator[tuple[int, in
     positions = np.arange(len(anchors))
     run_starts = positions.copy()
     run_starts[1:][anchors[1:] == anchors[:-1]] = 0
-    starts = np.flatnonzero((positions - np.maximum.accumulate(run_starts)) % n_phrases == 0)
-    ends = np.append(starts[1:], len(anchors)) + window - 1
-    return zip(anchors[starts].tolist(), starts.tolist(), ends.tolist())
+    starts = positions[(positions - np.maximum.accumulate(run_starts)) % n_phrases == 0]
+    ends = np.concatenate([starts[1:], [len(anchors)]]) + window - 1
+    sums = phrases.cumsum()
+    variants = (sums[ends - phrase] - sums[starts] + phrases[starts]) >> 40
+    return np.array([anchors[starts], variants, starts, ends])
 
 
 def find_shared_anchors(texts: DataFrame, window: int, max_variants: int) -> DataFrame:
     """For rows of ``key, doc``: the anchors that a document shares with another one.
 
-    They are in ``crowded`` if over ``max_variants`` different passages have them, else in ``shared``.
+    They are in ``crowded`` if over ``max_variants`` different passages have them, else in
+    ``shared``.
     """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors, variants = [], [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                words = text.split()
-                for anchor, start, end in anchored_passages(words, window):
-                    rows.append(row)
-                    anchors.append(anchor)
-                    variants.append(xxhash.xxh3_64_intdigest(b" ".join(words[start:end])) >> 40)
+            found = [anchored_passages(text.split(), window) for text in batch["text"].to_pylist()]
+            rows = np.repeat(np.arange(len(found)), [passages.shape[1] for passages in found])
+            anchors, variants, _, _ = np.hstack(found)
             yield pa.record_batch(
                 {
-                    "key": batch["key"].take(pa.array(rows, pa.int64())),
-                    "anchor": pa.array(anchors, pa.int64()),
-                    "variant": pa.array(variants, pa.int32()),
+                    "key": batch["key"].take(rows),
+                    "anchor": anchors,
+                    "variant": variants.astype(np.int32),
                 }
             )
 
@@ -266,51 +267,71 @@ def search_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
 def find_repeated_spans(texts: DataFrame, window: int, shard_passages: int) -> DataFrame:
     """For rows of ``key, doc``: ``(key, spans)``, word ranges that an earlier document holds."""
 
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for batch in batches:
             texts = batch["doc"].field("text").cast(pa.large_binary())
             for found, text in zip(batch.drop_columns("doc").to_pylist(), texts.to_pylist()):
                 words, shared, crowded = text.split(), set(found["shared"]), set(found["crowded"])
-                for anchor, start, end in anchored_passages(words, window):
-                    # A crowded anchor would overfill a shard, so each window goes by its own hash.
-                    is_single = anchor in crowded
-                    if not is_single and anchor not in shared:
+                for anchor, _, start, end in anchored_passages(words, window).T.tolist():
+                    length = end - start
+                    if anchor in crowded:
+                        # It would overfill a shard, so each of its windows travels on its own.
+                        anchor, length = None, window
+                    elif anchor not in shared:
                         continue
-                    length = window if is_single else end - start
                     for offset in range(start, end - length + 1):
-                        passage = b" ".join(words[offset : offset + length])
-                        digest = xxhash.xxh3_128_digest(passage)
-                        route = int.from_bytes(digest[:8], signed=True) if is_single else anchor
-                        rows.append((found["key"], offset, route, is_single, digest, passage))
+                        digest = xxhash.xxh3_128_digest(b" ".join(words[offset : offset + length]))
+                        rows.append((found["key"], offset, length, anchor, digest))
                     if len(rows) >= OUTPUT_ROWS:
-                        yield pa.record_batch(list(zip(*rows)), schema=PASSAGES)
+                        yield pa.record_batch(list(zip(*rows)), schema=PLACES)
                         rows = []
         if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=PASSAGES)
+            yield pa.record_batch(list(zip(*rows)), schema=PLACES)
+
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["doc"].field("text").cast(pa.large_binary()).to_pylist()
+            cuts = pa.RecordBatch.from_struct_array(batch["cuts"].flatten())
+            bounds = zip(cuts["offset"].to_pylist(), cuts["length"].to_pylist())
+            passages = [
+                b" ".join(words[offset : offset + length])
+                for words, n in zip(map(bytes.split, texts), batch["cuts"].value_lengths().tolist())
+                for offset, length in islice(bounds, n)
+            ]
+            yield cuts.append_column("passage", pa.array(passages, pa.binary()))
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "anchor", shard_passages):
             yield from search_shard(shard, window)
 
     anchors = find_shared_anchors(texts, window, shard_passages).checkpoint()
-    passages = (
+    places = (
         texts.join(anchors, "key")
-        .mapInArrow(cut_passages, from_arrow_schema(PASSAGES))
+        .mapInArrow(list_places, from_arrow_schema(PLACES))
         .withColumn("salt", F.pmod(F.hash("key"), F.lit(SALTS)))
     )
 
-    # Equal passages are merged within each task before they are shuffled, and indexed once.
+    # However often a passage occurs, its words are shuffled and indexed once: its first holder's.
     salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))
     salts = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("salts", salt) == 1)
-    matches = (
-        passages.groupBy("anchor", "is_single", "digest", "passage")
+    cut = F.struct("anchor", "digest", "first", "last", "salts", "origin.offset", "length")
+    cuts = (
+        places.groupBy("anchor", "digest", "length")
         .agg(
-            F.min("key.doc_id").alias("first"),
+            F.min(F.struct("key", "offset")).alias("origin"),
             F.max("key.doc_id").alias("last"),
             F.bit_or(salt_bit).alias("salts"),
         )
-        .where(~F.col("is_single") | (F.col("first") < F.col("last")))
+        .withColumn("first", F.col("origin.key.doc_id"))
+        .where(F.col("anchor").isNotNull() | (F.col("first") < F.col("last")))
+        .withColumn("anchor", F.coalesce("anchor", F.xxhash64("digest")))
+        .groupBy(F.col("origin.key").alias("key"))
+        .agg(F.collect_list(cut).alias("cuts"))
+    )
+    matches = (
+        texts.join(cuts, "key")
+        .mapInArrow(cut_passages, cuts.select(F.inline("cuts"), F.lit(b"").alias("passage")).schema)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(
@@ -321,7 +342,7 @@ def find_repeated_spans(texts: DataFrame, window: int, shard_passages: int) -> D
     )
     span = F.struct(*[(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")])
     return (
-        passages.join(matches, ["digest", "salt"])
+        places.join(matches, ["digest", "salt"])
         .where(F.col("is_first") == (F.col("key.doc_id") == F.col("first")))
         .groupBy("key")
         .agg(F.collect_set(span).alias("spans"))
@@ -365,7 +386,8 @@ def remove_repeated_passages(
         return pa.array(results, REMOVAL)
 
     # Every join takes the same two columns of the documents, so Spark shuffles them only once.
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long")
+    key = F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     texts = docs.drop("n_words", "n_removed", "spans").select(
         key.alias("key"), F.struct("*").alias("doc")
     )
