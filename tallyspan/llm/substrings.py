@@ -7,7 +7,7 @@ passages of its own anchor, and none at all if no other document has that anchor
 where a passage goes. What is removed is decided by backward search on the words themselves.
 """
 
-import re
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tallyspan.functions.batches import whole_groups
-from tallyspan.llm import WORD
 from tallyspan.sources.folders import require_checkpoint_dir
 
 WINDOW_WORDS = 50
 SHARD_PASSAGES = 4096
 OUTPUT_ROWS = 50_000
 SALTS = 64
-HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+HASH_BASE = 0x5851F42D4C957F2D
+IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 KEY = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -50,20 +50,24 @@ class WaveletTree:
 
     def __init__(self, symbols: np.ndarray):
         self.levels = []
+        symbols = symbols.astype(np.int32)
         for bit in range(int(symbols.max()).bit_length()):
-            is_one = (symbols >> bit) & 1 == 1
-            padded = np.pad(is_one, (0, 64 - len(is_one) % 64))
-            blocks = np.packbits(padded, bitorder="little").view("<u8")
-            ones_after = np.cumsum(np.bitwise_count(blocks), dtype=np.int64)
+            is_one = symbols & (1 << bit) > 0
+            padded = np.pad(is_one, (0, 32 - len(is_one) % 32))
+            blocks = np.packbits(padded, bitorder="little").view("<u4")
+            ones_after = np.cumsum(np.bitwise_count(blocks), dtype=np.int32)
             self.levels.append((blocks, ones_after, len(symbols) - ones_after[-1]))
-            symbols = np.concatenate([symbols[~is_one], symbols[is_one]])
+            symbols = np.concatenate([symbols.compress(~is_one), symbols.compress(is_one)])
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols, plus that of equal ones before each position."""
+        symbols, positions = symbols.astype(np.int32), positions.astype(np.int32, order="C")
         for bit, (blocks, ones_after, n_zeros) in enumerate(self.levels):
-            block, within = positions >> 6, (positions & 63).view(np.uint64)
-            ones = ones_after[block] - np.bitwise_count(blocks[block] >> within)
-            positions = np.where((symbols >> bit) & 1, n_zeros + ones, positions - ones)
+            block, within = (positions >> 5).astype(np.intp), (positions & 31).view(np.uint32)
+            ones = ones_after.take(block) - np.bitwise_count(blocks.take(block) >> within)
+            zeros = positions - ones
+            # Arithmetic chooses the side several times as fast as np.where does on random bits.
+            positions = zeros + ((symbols >> bit) & 1) * (n_zeros + ones - zeros)
         return positions
 
 
@@ -77,22 +81,25 @@ class FMIndex:
     def __init__(self, text: np.ndarray, owners: np.ndarray):
         size = len(text)
         # Sort the suffixes by prefix doubling. Every 0 ranks apart, so no match leaves a passage.
-        ranks = [np.where(text == 0, np.arange(size), size + text)]
-        while True:
-            following = np.roll(ranks[-1], -(1 << (len(ranks) - 1)))
-            distinct, rank = np.unique(ranks[-1] * 4 * size + following, return_inverse=True)
-            if len(distinct) == size:
-                break
-            ranks.append(rank)
-        suffixes = np.empty(size, np.int64)
-        suffixes[rank] = np.arange(size)
+        suffixes, tied, n_sorted = np.arange(size), np.arange(size), 1
+        rank = np.where(text == 0, suffixes, size + text)
+        while len(tied):
+            members = suffixes[tied]
+            keys = rank[members] * 4 * size + rank.take(members + n_sorted, mode="wrap")
+            order = keys.argsort()
+            suffixes[tied] = members = members[order]
+            is_edge = np.diff(keys[order], prepend=-1, append=-1) != 0
+            rank[members] = np.maximum.accumulate(tied * is_edge[:-1])
+            tied, n_sorted = tied.compress(~(is_edge[:-1] & is_edge[1:])), 2 * n_sorted
         self.transform = WaveletTree(text[suffixes - 1])
 
         # common[i] is the length of the prefix that the suffixes i - 1 and i share.
-        shared = np.zeros(size - 1, np.int32)
-        for level, rank in reversed(list(enumerate(ranks))):
-            shared[rank[suffixes[:-1] + shared] == rank[suffixes[1:] + shared]] += 1 << level
-        self.common = np.pad(shared, 1)
+        self.common = np.zeros(size + 1, np.int32)
+        rows, length = np.arange(1, size), 0
+        while len(rows):
+            symbols = text[suffixes[rows] + length]
+            rows = rows.compress((symbols == text[suffixes[rows - 1] + length]) & (symbols > 0))
+            self.common[rows] = length = length + 1
 
         # The range that shares common[i] symbols ends at the nearest smaller value on each side.
         self.ranges = np.zeros((2, size + 1), np.int32)
@@ -110,36 +117,41 @@ class FMIndex:
             self.first_owner[level, :-half] = np.minimum(below[:-half], below[half:])
 
     def _occurs_before(self, ranges: np.ndarray, readers: np.ndarray) -> np.ndarray:
-        found = ranges[0] < ranges[1]
-        low, high = ranges[:, found]
-        level = np.frexp(high - low)[1] - 1
-        halves = self.first_owner[level, low], self.first_owner[level, high - (1 << level)]
-        found[found] = np.minimum(*halves) < readers[found]
-        return found
-
-    def matching_statistics(self, text: np.ndarray, readers: np.ndarray) -> np.ndarray:
+        low, high = ranges
+        level = np.frexp(np.maximum(high - low, 1))[1] - 1
+        row = level.astype(np.intp) * self.first_owner.shape[1]
+        halves = self.first_owner.take([row + low, row + high - (1 << level)], mode="clip")
+        return (low < high) & (np.minimum(*halves) < readers)
+
+    def matching_statistics(
+        self, text: np.ndarray, readers: np.ndarray, shortest: int = 1
+    ) -> np.ndarray:
         """For each symbol, the longest match from there on whose owner precedes the reader.
 
         ``text`` holds passages as in the index, and ``readers`` has a document for each. All are
         searched together, from their last symbol to their first. A match that cannot be extended to
-        the left is shortened on the right until its range grows (Ohlebusch et al., 2010).
+        the left is shortened on the right until its range grows (Ohlebusch et al., 2010). Once no
+        match in the rest of a passage can reach the length ``shortest``, that rest is left at 0.
         """
-        statistics = np.zeros(len(text), np.int64)
+        statistics = np.zeros(len(text), np.int32)
         at = np.flatnonzero(text == 0) - 1
-        lengths = np.zeros(len(at), np.int64)
-        ranges = np.repeat(self.ranges[:, :1], len(at), axis=1).astype(np.int64)
-        while (going := text[at] > 0).any():
-            at, readers = at[going], readers[going]
-            lengths, ranges = lengths[going], ranges[:, going]
-            extended = self.transform.sorted_position(text[at], ranges)
+        n_left = np.diff(at, prepend=-2) - 1
+        lanes = np.array([at, n_left, readers, 0 * at, 0 * at, 0 * at + len(self.common) - 1])
+        while lanes.size:
+            _, n_left, _, lengths, _, _ = lanes
+            lanes = lanes.compress((n_left > 0) & (n_left + lengths >= shortest), axis=1)
+            at, n_left, readers, lengths, low, high = lanes
+            extended = self.transform.sorted_position(text.take(at), lanes[4:])
             found = self._occurs_before(extended, readers)
             advance = found | (lengths == 0)
 
-            edge = np.where(self.common[ranges[0]] >= self.common[ranges[1]], *ranges)
-            lengths = np.where(found, lengths + 1, self.common[edge])
-            ranges = np.where(found, extended, self.ranges[:, edge])
-            statistics[at[found]] = lengths[found]
-            at = at - advance
+            stuck = np.flatnonzero(~found)
+            low, high = low[stuck], high[stuck]
+            edge = np.where(self.common[low] >= self.common[high], low, high)
+            lanes[3], lanes[4:] = lengths + 1, extended
+            lanes[3, stuck], lanes[4:, stuck] = self.common[edge], self.ranges[:, edge]
+            statistics[at] = lanes[3] * found
+            lanes[:2] -= advance
         return statistics
 
 
@@ -152,8 +164,8 @@ def anchored_passages(words: list[bytes], window: int) -> np.ndarray:
         return np.empty((4, 0), np.int64)
     phrase = max(window // 3, 1)
     n_phrases = window - phrase + 1
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    phrases = np.correlate(hashes, np.full(phrase, HASH_BASE).cumprod()).view(np.int64)
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    phrases = np.correlate(hashes, np.full(phrase, HASH_BASE).cumprod())
     anchors, covered = phrases, 1
     while covered < n_phrases:
         step = min(covered, n_phrases - covered)
@@ -166,8 +178,9 @@ def anchored_passages(words: list[bytes], window: int) -> np.ndarray:
     run_starts[1:][anchors[1:] == anchors[:-1]] = 0
     starts = positions[(positions - np.maximum.accumulate(run_starts)) % n_phrases == 0]
     ends = np.concatenate([starts[1:], [len(anchors)]]) + window - 1
-    sums = phrases.cumsum()
-    variants = (sums[ends - phrase] - sums[starts] + phrases[starts]) >> 40
+    squares = phrases * phrases
+    sums = squares.cumsum()
+    variants = (sums[ends - phrase] - sums[starts] + squares[starts]) >> 40
     return np.array([anchors[starts], variants, starts, ends])
 
 
@@ -191,13 +204,13 @@ def find_shared_anchors(texts: DataFrame, window: int, max_variants: int) -> Dat
                 }
             )
 
-    # These rows are computed twice, which costs less than storing them.
     occurrences = (
         texts.select("key", F.col("doc.text").cast("binary").alias("text"))
         .where(F.col("key.doc_id").isNotNull() & F.col("text").isNotNull())
         .mapInArrow(
             list_anchors, "key struct<doc_id: long, text_hash: long>, anchor long, variant int"
         )
+        .checkpoint()
         .withColumn("salt", F.pmod(F.hash("key"), F.lit(SALTS)))
     )
     # An anchor is sent to each salt in which it occurs, so no task gets all its documents.
@@ -249,7 +262,7 @@ def search_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
 
     for is_first, readers, is_read in [(True, first, first <= last), (False, last, first < last)]:
         streamed = np.flatnonzero(is_read[passage_at])
-        lengths = index.matching_statistics(text[streamed], readers[is_read])
+        lengths = index.matching_statistics(text[streamed], readers[is_read], window)
         matched, lengths = streamed[lengths >= window], lengths[lengths >= window]
         passages, earliest = np.unique(passage_at[matched], return_index=True)
         yield pa.record_batch(
@@ -378,10 +391,10 @@ def remove_repeated_passages(
                 else:
                     spans.append(span)
             if spans:
-                words = re.findall(rb"\S+\s*", text)
-                for span in spans:
-                    words[span["start"] : span["end"]] = [b""] * (span["end"] - span["start"])
-                text = text.removesuffix(text.lstrip()) + b"".join(words)
+                is_space = IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
+                word_starts = np.append(np.flatnonzero(is_space[:-1] > is_space[1:]), len(text))
+                cuts = [0, *(word_starts[side] for span in spans for side in span.values()), None]
+                text = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
             results.append((text, n_words, sum(s["end"] - s["start"] for s in spans), spans))
         return pa.array(results, REMOVAL)
 
@@ -404,7 +417,8 @@ def remove_repeated_passages(
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    kept_words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
-    digest = F.sha2(F.concat_ws(" ", kept_words), 256)
+    # The look-ahead passes over lone spaces, which are most of the gaps and need no change.
+    kept_words = F.regexp_replace(F.coalesce("text", F.lit("")), r"(?! \S)\s+", " ")
+    digest = F.sha2(F.trim(kept_words), 256)
     cleaned = remove_repeated_passages(docs)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
