@@ -23,6 +23,7 @@ BUILD_BEAM = 48
 BEAMS = (16, 32, 64, 128, 256, 512)
 FULL_SCAN = 0
 BATCH = 512
+SCANNED_PAIRS = 1 << 21
 AUDITED_VECTORS = 256
 
 
@@ -134,29 +135,34 @@ class Graph:
                 full = overflowing[start : start + BATCH]
                 layer[targets[full]] = self._choose_edges(targets[full], merged[full], MAX_EDGES)
 
-    def links(
+    def search(
         self, queries: np.ndarray, beam: int, min_cosine: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of pairs (query, node) whose cosine, in double precision, is high enough.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Columns (query, node) of links, verified in double precision; and the crowded queries.
 
-        A query that fills half its beam with links may have more than the beam can hold. It is
-        compared with the whole shard instead, so the number of its links has no cap.
+        A query that fills half its beam with links may have more than the beam can hold. It gets no
+        pairs here and is left to ``scan``, so the number of its links has no cap.
         """
-        for start in range(0, len(queries), BATCH):
+        pairs, is_crowded = [np.empty((2, 0), np.int64)], np.ones(len(queries), bool)
+        for start in range(0, 0 if beam == FULL_SCAN else len(queries), BATCH):
             batch = queries[start : start + BATCH]
-            crowded = np.ones(len(batch), bool)
-            if beam != FULL_SCAN:
-                units, found = batch.astype(np.float32), np.zeros((len(batch), 1), np.int32)
-                for layer in reversed(self.layers):
-                    width = beam if layer is self.layers[0] else beam // 4
-                    found = self._search_layer(layer, units, found, width)
-                cosines = np.matmul(self.exact[found], batch[:, :, None])[:, :, 0]
-                linked = (cosines >= min_cosine) & (found >= 0)
-                crowded = 2 * linked.sum(axis=1) >= beam
-                rows, columns = np.nonzero(linked & ~crowded[:, None])
-                yield start + rows, found[rows, columns]
-            rows, nodes = np.nonzero(batch[crowded] @ self.exact.T >= min_cosine)
-            yield start + np.flatnonzero(crowded)[rows], nodes
+            units, found = batch.astype(np.float32), np.zeros((len(batch), 1), np.int32)
+            for layer in reversed(self.layers):
+                width = beam if layer is self.layers[0] else beam // 4
+                found = self._search_layer(layer, units, found, width)
+            cosines = np.matmul(self.exact[found], batch[:, :, None])[:, :, 0]
+            linked = (cosines >= min_cosine) & (found >= 0)
+            is_crowded[start : start + BATCH] = crowded = 2 * linked.sum(axis=1) >= beam
+            rows, columns = np.nonzero(linked & ~crowded[:, None])
+            pairs.append([start + rows, found[rows, columns]])
+        return np.hstack(pairs), np.flatnonzero(is_crowded)
+
+    def scan(self, queries: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """All links as (query, node), by brute force in bounded batches."""
+        step = max(SCANNED_PAIRS // len(self.exact), 1)
+        for start in range(0, len(queries), step):
+            rows, nodes = np.nonzero(queries[start : start + step] @ self.exact.T >= min_cosine)
+            yield start + rows, nodes
 
     def audit(self, min_cosine: float, min_recall: float) -> tuple[int, float]:
         """The narrowest beam that finds ``min_recall`` of the true links, and its recall.
@@ -172,13 +178,13 @@ class Graph:
         angle = 0.99 * np.arccos(min_cosine)
         probes = np.cos(angle) * sample + np.sin(angle) * aside
 
-        def count_links(beam: int) -> np.ndarray:
-            found = self.links(probes, beam, min_cosine)
-            return sum(np.bincount(rows, minlength=len(probes)) for rows, _ in found)
-
-        true_counts = np.maximum(count_links(FULL_SCAN), 1)
+        truth = self.scan(probes, min_cosine)
+        n_true = sum(np.bincount(rows, minlength=len(probes)) for rows, _ in truth)
         for beam in BEAMS:
-            recall = float(np.mean(count_links(beam) / true_counts))
+            (rows, _), crowded = self.search(probes, beam, min_cosine)
+            shares = np.bincount(rows, minlength=len(probes)) / np.maximum(n_true, 1)
+            shares[crowded] = 1.0
+            recall = float(shares.mean())
             if recall >= min_recall:
                 return beam, recall
         return FULL_SCAN, 1.0
@@ -189,15 +195,20 @@ def build_index(
 ) -> DataFrame:
     """Index rows of ``node, copies, vector``; the vectors are distinct, finite and not zero.
 
-    Adds ``dims``, ``n_shards``, ``shard``, ``position``, ``edges`` (those of all the node's layers)
-    and the shard's audited ``beam`` and ``recall``. Vectors of each length get their own shards.
+    Adds the vector's ``shard`` and ``position``, its ``edges`` in all its layers, and the shard's
+    audited ``beam`` and ``recall``. Vectors of each length ``dims`` get their own ``n_shards``.
     """
+    n_partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vectors = vectors.select("node", "copies", "vector", F.size("vector").alias("dims"))
+    # One row for each length, so no more rows than the longest vector has values.
     counts = vectors.groupBy("dims").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
     sharded = (
-        vectors.join(counts, "dims")
+        vectors.join(F.broadcast(counts), "dims")
         .withColumn("position", F.xxhash64("vector"))
         .withColumn("shard", F.pmod("position", "n_shards"))
+        # Shards are dealt to tasks in turn; hashing would give some several and others none.
+        .withColumn("task", F.pmod(F.col("dims") + F.col("shard"), F.lit(n_partitions)).cast("int"))
+        .repartitionById(n_partitions, "task")
     )
 
     def build_shard(rows: pa.Table) -> pa.Table:
@@ -216,7 +227,7 @@ def build_index(
 
     added = {"edges": "array<int>", "beam": "long", "recall": "double"}
     schema = sharded.withColumns({k: F.lit(None).cast(kind) for k, kind in added.items()}).schema
-    return sharded.groupBy("dims", "shard").applyInArrow(build_shard, schema)
+    return sharded.groupBy("dims", "shard", "task").applyInArrow(build_shard, schema)
 
 
 def search_index(index: DataFrame, min_cosine: float) -> DataFrame:
@@ -239,25 +250,34 @@ def search_index(index: DataFrame, min_cosine: float) -> DataFrame:
             layers = [lists[lowest[heights > level] + level] for level in range(heights[0])]
             graphs.append(Graph(shard["vector"], layers))
 
-        copies = rows["copies"].to_numpy()
-        roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        # One bit for each link, so that a link found from both its ends counts once.
-        counted = np.zeros((sizes[0], sizes[-1] // 8 + 1), np.uint8)
         # A shard that no vector was dealt to leaves its partner with nothing to search.
         across = permutations(range(len(graphs)), 2)
+        found, scans, is_scanned = [np.empty((2, 0), np.int64)], [], np.zeros(len(rows), bool)
         for asking, asked in [(0, 0)] if rows["low"][0] == rows["high"][0] else across:
-            beam = rows["beam"][offsets[asked]].as_py()
-            for queries, nodes in graphs[asked].links(graphs[asking].exact, beam, min_cosine):
-                ends = queries + offsets[asking], nodes + offsets[asked]
-                for low, high in (ends, ends[::-1]):
-                    low, high = low[low < high], high[low < high]
-                    byte, bit = np.divmod(high - offsets[-1], 8)
-                    is_new = (counted[low, byte] >> bit) & 1 == 0
-                    low, high, byte, bit = low[is_new], high[is_new], byte[is_new], bit[is_new]
-                    np.add.at(counted, (low, byte), (1 << bit).astype(np.uint8))
-                    np.add.at(n_links, low, copies[high])
-                    np.add.at(n_links, high, copies[low])
-                    unite(roots, low, high)
+            queries, beam = graphs[asking].exact, rows["beam"][offsets[asked]].as_py()
+            pairs, crowded = graphs[asked].search(queries, beam, min_cosine)
+            found.append(pairs + offsets[[asking, asked], None])
+            is_scanned[offsets[asking] + crowded] = True
+            batches = graphs[asked].scan(queries[crowded], min_cosine)
+            scans.append((offsets[asking] + crowded, offsets[asked], batches))
+
+        copies = rows["copies"].to_numpy()
+        roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+
+        def record(a: np.ndarray, b: np.ndarray, is_new: np.ndarray) -> None:
+            a, b = a[is_new], b[is_new]
+            np.add.at(n_links, a, copies[b])
+            np.add.at(n_links, b, copies[a])
+            unite(roots, a, b)
+
+        # A link counts once: in the scan of its first scanned end, or else among the search
+        # results.
+        a, b = np.unique(np.sort(np.hstack(found), axis=0), axis=1)
+        record(a, b, (a < b) & ~is_scanned[a] & ~is_scanned[b])
+        for askers, offset, batches in scans:
+            for queries, nodes in batches:
+                a, b = askers[queries], offset + nodes
+                record(a, b, (a < b) | ~is_scanned[b])
 
         linked = np.flatnonzero(n_links)
         return pa.table(
@@ -269,10 +289,14 @@ def search_index(index: DataFrame, min_cosine: float) -> DataFrame:
         )
 
     schema = index.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
+    n_partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pair_no = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
     return (
         index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-        .groupBy("dims", "low", "high")
+        .withColumn("task", F.pmod(F.col("dims") + pair_no, F.lit(n_partitions)).cast("int"))
+        .repartitionById(n_partitions, "task")
+        .groupBy("dims", "low", "high", "task")
         .applyInArrow(search_pair, schema.schema)
     )
 
@@ -281,7 +305,7 @@ def group_similar_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     min_recall: float = 0.97,
-    shard_size: int = 16_384,
+    shard_size: int = 32_768,
 ) -> DataFrame:
     """For each row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
@@ -292,9 +316,9 @@ def group_similar_vectors(
     shard, so choose ``shard_size`` as large as memory allows.
 
     Equal vectors are merged first and always link, and so do repeated rows. Vectors that are null,
-    empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of different
-    lengths. A row without an id links too, but names a component (as null) only if no other row
-    can. Other columns are ignored, and an empty table stays empty.
+    empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
+    different lengths. A row without an id links too, but names a component (as null) only if no
+    other row can. Other columns are ignored, and an empty table stays empty.
     """
     if not 0 < min_cosine < 1 or not 0 <= min_recall <= 1 or shard_size < 1:
         raise ValueError("need 0 < min_cosine < 1, 0 <= min_recall <= 1 and shard_size >= 1")
