@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.llm.automata import SuffixAutomaton
@@ -40,7 +40,7 @@ def train_languages(
 ) -> list[Language]:
     """Build an automaton for each ``lang`` from the ``text`` of a bounded random sample of rows.
 
-    A sampled row gives one passage of at most 512 bytes, from a random place. A language gets
+    A sampled row gives one passage of at most 512 bytes, from a random place. A language gets up to
     ``passages_per_language`` of them, or fewer if all languages together would exceed
     ``max_passages``. An automaton has at most three moves for each byte, so the model is at most
     18 KB for each passage: 4.7 MB a language and 302 MB in all by default.
@@ -55,13 +55,14 @@ def train_languages(
 
     spare_chars = F.greatest(F.length("text") - PASSAGE_BYTES, F.lit(0))
     start = (F.pmod("draw", spare_chars + 1) + 1).cast("int")
-    # Spark applies this limit within each task first, so a large language is no hot key.
+    # Texts are hashed to slots, and each slot keeps its smallest hash. So a large language is no
+    # hot key, and copies of a text count once.
     sample = (
         labelled.where(F.col("text").rlike(r"\p{L}"))
-        .select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+        .select("lang", "text", F.xxhash64("text").alias("draw"))
         .select("lang", "draw", F.substring("text", start, PASSAGE_BYTES).alias("passage"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= n_passages)
+        .groupBy("lang", F.pmod("draw", F.lit(n_passages)))
+        .agg(F.min_by("passage", "draw").alias("passage"))
         .select("lang", F.substring(letters_of(F.col("passage")), 1, PASSAGE_BYTES).alias("bytes"))
     )
 

@@ -30,7 +30,8 @@ def is_held_out(doc_id: int | None) -> bool:
 
 def test_every_document_gets_a_quality_score(spark, corpus_dir):
     found = quality.quality_scores(spark, corpus_dir).collect()
-    assert Counter(row.doc_id for row in found) == Counter(r["doc_id"] for r in read_rows(corpus_dir))
+    ids = Counter(row["doc_id"] for row in read_rows(corpus_dir))
+    assert Counter(row.doc_id for row in found) == ids
     for row in found:
         assert 0 <= row.score <= 1
         assert (row.held_out, row.predicted) == (is_held_out(row.doc_id), row.score >= 0.5)
@@ -51,7 +52,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
         (tmp_path / str(flip)).mkdir()
         labels = [(n, (n + 1 + flip * is_held_out(n)) % 2) for n in range(40)]
         folder = write_corpus(tmp_path / str(flip), docs, labels)
-        scores.append([row.score for row in sorted(quality.quality_scores(spark, folder).collect())])
+        found = quality.quality_scores(spark, folder).collect()
+        scores.append([row.score for row in sorted(found)])
     assert scores[0] == pytest.approx(scores[1])
 
 
@@ -73,7 +75,9 @@ def test_scores_are_the_posterior_of_two_gaussians(spark):
     assert scores == pytest.approx(densities[1] / sum(densities), abs=1e-4)
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(3, 1), (4, 1)], 0.75), ([(3, 0)], 1 / 3)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(3, 1), (4, 1)], 0.75), ([(3, 0)], 1 / 3)]
+)
 def test_without_both_classes_the_score_is_the_prior(spark, labels, score):
     docs = with_clashing_columns(spark.createDataFrame(awkward_documents()))
     described = quality.with_statistics(docs)
@@ -155,7 +159,7 @@ def test_licence_names_are_found_where_they_stand(spark, corpus_dir):
     for row in read_rows(corpus_dir):
         lowered = (row["text"] or "").encode().lower().decode()
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-        phrases = [(i, " ".join(words[i : i + n])) for n in (2, 3) for i in range(len(words) - n + 1)]
+        phrases = [(i, " ".join(words[i : i + n])) for n in (2, 3) for i in range(len(words))]
         places = {i: names[phrase] for i, phrase in phrases if phrase in names}
         ends = min(places, default=None), max(places, default=None)
         labels = ",".join(sorted(set(places.values())))
@@ -223,7 +227,7 @@ def test_phrase_counts_match_a_greedy_parse(spark):
 def test_language_ties_small_samples_and_whole_texts(spark):
     greek = "αλφα βητα γαμμα δελτα"
     rows = [(1, greek, "el"), (2, greek, "cy"), (3, "an", "xx"), (4, "123", "yy"), (5, "qq", None)]
-    rows += [(n, prose(n, 200), "en") for n in range(10, 60)]
+    rows += [(n, prose(n, 200), "en") for n in range(10, 300)]
     model = language.train_languages(spark.createDataFrame(documents(rows)), max_passages=100)
     assert [entry.lang for entry in model] == ["cy", "el", "en", "xx"]
     assert model[2].sample_bytes == 20 * language.PASSAGE_BYTES
