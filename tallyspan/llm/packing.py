@@ -5,12 +5,12 @@ slice and checksum without unpacking and ``numpy.frombuffer(ids, "<u4")`` reads.
 """
 
 import os
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,16 +21,22 @@ from tallyspan.sources.folders import require_checkpoint_dir
 SEQUENCE_LENGTH = 4096
 END_ID = 2
 ID_BYTES = 4
-CACHED_BYTES = 128 << 20
-CACHE_ENTRY_BYTES = 120
 
 LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 MARKS = '.,;:!?")#$%&*'
-PLAIN_WORD = re.compile(f"([{LATIN_LETTERS}]+)([{MARKS}]*)")
+PLAIN_WORD = f"^(?P<letters>[{LATIN_LETTERS}]+)(?P<marks>[{MARKS}]*)$"
 
 
-class TokenIds(dict):
-    """Packed token ids by UTF-8 text, encoded on first use and forgotten when memory runs out.
+def encode_distinct(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    """The packed ids of each text, with one call for each distinct one."""
+    coded = texts.dictionary_encode()
+    encoded = map(ids_of, coded.dictionary.to_numpy(zero_copy_only=False))
+    packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+    return pa.array(packed, pa.binary()).take(coded.indices)
+
+
+class Encoder:
+    """Turns columns of text into packed token ids.
 
     Most of a tokenizer's time on one word goes into normalising and splitting it. A word of Latin
     letters needs no splitting, so it is respelled letter by letter and given straight to the
@@ -39,7 +45,6 @@ class TokenIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.n_bytes = 0
         self.spelling = {}
         if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
             return
@@ -48,31 +53,30 @@ class TokenIds(dict):
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
             self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probes = [*LATIN_LETTERS, LATIN_LETTERS, *(f"Word{mark}." for mark in MARKS), *added]
-        if any(self[probe.encode()] != self.encode(probe) for probe in probes):
+        probes = pa.array([*LATIN_LETTERS, LATIN_LETTERS, *(f"Word{m}." for m in MARKS), *added])
+        if self.by_word(probes) != self.whole(probes):
             self.spelling = {}
-            self.clear()
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, raw: bytes) -> bytes:
-        if self.n_bytes > CACHED_BYTES:
-            self.clear()
-            self.n_bytes = 0
-        text = raw.decode(errors="replace")
-        plain = self.spelling and PLAIN_WORD.fullmatch(text)
-        if not plain:
-            packed = self.encode(text)
-        elif (letters := plain[1].lower()) != text:
-            packed = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            ids = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        self[raw] = packed
-        self.n_bytes += len(raw) + len(packed) + CACHE_ENTRY_BYTES
-        return packed
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        encode = self.tokenizer.encode
+        return encode_distinct(texts, lambda text: encode(text, add_special_tokens=False).ids)
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        offsets, coded = split.offsets, split.flatten().dictionary_encode()
+        del split
+        ids = self._words(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        if not self.spelling:
+            return self.whole(words)
+        letters, marks = pc.extract_regex(words, PLAIN_WORD).flatten()
+        heads = encode_distinct(
+            pc.utf8_lower(letters).fill_null(""),
+            lambda word: [token.id for token in self.model.tokenize(word.translate(self.spelling))],
+        )
+        return pc.binary_join_element_wise(heads, self.whole(pc.coalesce(marks, words)), b"")
 
 
 def pack_documents(
@@ -91,7 +95,7 @@ def pack_documents(
     The first pass encodes each partition and sums its tokens. The prefix sums of those totals place
     the partitions in one stream, which the second pass cuts. Documents keep the order of their
     partitions, and no token is shuffled. ``tokenizer_file`` is read on the driver only. Set
-    ``by_word`` for a tokenizer that drops white space: it then encodes each distinct word once.
+    ``by_word`` for a tokenizer that drops white space: it then encodes a word once per batch.
 
     Every document ends with ``end_id``, so a null or empty text is that one token. Rows with null
     or repeated ids are packed like any other, and ``doc_offset`` tells them apart. Other columns
@@ -107,22 +111,20 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TokenIds(Tokenizer.from_str(definition.value)).__getitem__
+        encoder = Encoder(Tokenizer.from_str(definition.value))
+        encode = encoder.by_word if by_word else encoder.whole
         end = struct.pack("<I", end_id)
         n_before = 0
         for batch in batches:
-            encoded = [
-                b"".join(map(ids_of, text.split() if by_word else [text])) + end
-                for text in batch["text"].to_pylist()
-            ]
-            n_tokens = np.array([len(ids) // ID_BYTES for ids in encoded], dtype=np.int64)
+            ids = pc.binary_join_element_wise(encode(batch["text"].cast(pa.string())), end, b"")
+            n_tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_BYTES
             yield pa.record_batch(
                 {
                     "part": pa.repeat(TaskContext.get().partitionId(), len(batch)),
                     "doc_id": batch["doc_id"],
                     "offset_in_part": n_before + np.cumsum(n_tokens) - n_tokens,
                     "doc_tokens": n_tokens,
-                    "ids": pa.array(encoded, batch["text"].type),
+                    "ids": ids,
                 }
             )
             n_before += n_tokens.sum()
@@ -131,7 +133,7 @@ def pack_documents(
     encoded = (
         docs.select(
             F.col("doc_id").cast("long"),
-            F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+            F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
         )
         .mapInArrow(
             encode_partition,

@@ -7,10 +7,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 import corpus_pipeline
 from tallyspan.llm import mixing, packing, sharding
@@ -139,25 +140,26 @@ def test_sequences_decode_to_the_documents(spark):
 
 
 @pytest.fixture(scope="module")
-def token_ids():
-    return packing.TokenIds(Tokenizer.from_file(tokenizer_file()))
+def encoder():
+    return packing.Encoder(Tokenizer.from_file(tokenizer_file()))
 
 
 @settings(deadline=None, max_examples=500)
 @given(
     st.text(packing.LATIN_LETTERS + packing.MARKS + " ") | st.text("aSé\u0301'. \n1") | st.text()
 )
-def test_encoding_by_word_equals_encoding_the_text(token_ids, text):
-    assert token_ids.spelling
-    assert b"".join(token_ids[word] for word in text.encode().split()) == token_ids.encode(text)
-
-
-def test_token_cache_stays_bounded(monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_BYTES", 1000)
-    cache = packing.TokenIds(Tokenizer.from_file(tokenizer_file()))
-    words = prose(0, 100).encode().split()
-    assert [cache[word] for word in words] == [cache[word] for word in words]
-    assert len(cache) < 10
+def test_encoding_by_word_equals_encoding_the_text(encoder, text):
+    assert encoder.spelling
+    (ids,) = encoder.by_word(pa.array([text])).to_pylist()
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == expected
+
+
+def test_a_tokenizer_that_keeps_capitals_gets_no_shortcut():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.normalizer = normalizers.NFC()
+    encoder, texts = packing.Encoder(tokenizer), pa.array(["Two WORDS."])
+    assert not encoder.spelling and encoder.by_word(texts) == encoder.whole(texts)
 
 
 def assert_even_and_gapless(placed: list, n_shards: int, slack: float) -> None:
