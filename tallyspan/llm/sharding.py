@@ -17,6 +17,7 @@ N_SHARDS = 24
 ID_BYTES = 8
 SALTS = 256
 STAR_ROWS = 10_000
+LINKS_PER_SALT = 100_000
 
 
 def link_groups(rows: DataFrame, group: str, star_bytes: float) -> DataFrame:
@@ -57,15 +58,53 @@ def link_groups(rows: DataFrame, group: str, star_bytes: float) -> DataFrame:
     )
 
 
+def split_hubs(links: DataFrame, links_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """Turn ``links`` (``a, b``) into edges that can be joined on either end without a hot key.
+
+    The edges ``(doc_id, doc_id_salt, neighbor, neighbor_salt)`` list every link in both directions.
+    The second table has ``(doc_id, degree, n_salts)``. A hub, which is a document with more than
+    ``links_per_salt`` links, spreads them over ``n_salts`` salts; all others have the one salt 0.
+    """
+    edges = (
+        links.select(F.col("a").alias("doc_id"), F.col("b").alias("neighbor"))
+        .union(links.select("b", "a"))
+        .where(F.col("doc_id") != F.col("neighbor"))
+        .distinct()
+        .checkpoint()
+    )
+    degrees = (
+        edges.groupBy("doc_id")
+        .agg(F.count("*").alias("degree"))
+        .withColumn("n_salts", F.ceil(F.col("degree") / links_per_salt))
+        .checkpoint()
+    )
+    hubs = degrees.where(F.col("n_salts") > 1)
+    if hubs.isEmpty():
+        return edges.withColumns({"doc_id_salt": F.lit(0), "neighbor_salt": F.lit(0)}), degrees
+
+    # An edge does not know yet that it touches a hub, so this join uses a fixed number of lanes.
+    lanes = hubs.select("doc_id", "n_salts", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    for end, other in [("doc_id", "neighbor"), ("neighbor", "doc_id")]:
+        edges = (
+            edges.withColumn("lane", F.pmod(F.xxhash64(other), F.lit(SALTS)))
+            .join(lanes.toDF(end, "n_salts", "lane"), [end, "lane"], "left")
+            .withColumn(f"{end}_salt", F.pmod(F.xxhash64(other), F.coalesce("n_salts", F.lit(1))))
+            .drop("lane", "n_salts")
+        )
+    return edges.checkpoint(), degrees
+
+
 def propagate_labels(
     nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_rounds: int
 ) -> tuple[DataFrame, list[int]]:
-    """Move ``nodes`` (``doc_id, size, degree, draw, shard``) towards their neighbours' shards.
+    """Move ``nodes`` (``doc_id, size, degree, n_salts, draw, shard``) towards their neighbours.
 
-    ``edges`` (``doc_id, neighbor``) lists every link in both directions. Moves that could spoil
-    each other are never made in the same round, so every round lowers the number of cut links. No
-    move takes a shard above ``capacity``. Returns the nodes and the load of each shard.
+    ``edges`` come from ``split_hubs``. Moves that could spoil each other are never made in the same
+    round, so every round lowers the number of cut links. No move takes a shard above ``capacity``.
+    Returns the nodes and the load of each shard.
     """
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    own_end, far_end = ["doc_id", "doc_id_salt"], ["neighbor", "neighbor_salt"]
     for round_no in range(max_rounds + 1):
         load_of = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
         loads = [load_of.get(shard, 0) for shard in range(n_shards)]
@@ -73,15 +112,15 @@ def propagate_labels(
             break
         room = F.lit([capacity - load for load in loads])[F.col("target")]
 
-        offers = nodes.select(F.col("doc_id").alias("neighbor"), F.col("shard").alias("target"))
+        offers = nodes.select("doc_id", each_salt, "shard").toDF(*far_end, "target")
         at_home = F.col("target") == F.col("shard")
         votes_away = F.when(~at_home & (F.col("size") <= room), F.col("votes"))
         wishes = (
-            edges.join(offers, "neighbor")
+            edges.join(offers, far_end)
             .groupBy("doc_id", "target")
             .agg(F.count("*").alias("votes"))
             .join(nodes, "doc_id")
-            .groupBy("doc_id", "size", "degree", "draw", "shard")
+            .groupBy("doc_id", "size", "degree", "n_salts", "draw", "shard")
             .agg(
                 F.max_by("target", votes_away * n_shards - F.col("target")).alias("target"),
                 F.max(votes_away).alias("votes_away"),
@@ -98,10 +137,13 @@ def propagate_labels(
         wish = F.struct("degree", "draw", "doc_id", "shard", "target")
         own, rival = F.col("own"), F.col("rival")
         clash = (own["target"] == rival["shard"]) | (rival["target"] == own["shard"])
+        salted_wishes = wishes.select("doc_id", each_salt, wish)
         waiting = (
-            edges.join(wishes.select("doc_id", wish).toDF("neighbor", "rival"), "neighbor")
-            .join(wishes.select("doc_id", wish.alias("own")), "doc_id")
+            edges.join(salted_wishes.toDF(*far_end, "rival"), far_end)
+            .join(salted_wishes.toDF(*own_end, "own"), own_end)
             .where(clash & (rival < own))
+            .select("doc_id")
+            .distinct()
         )
         movers = wishes.join(waiting, "doc_id", "left_anti").checkpoint()
 
@@ -130,20 +172,22 @@ def assign_shards(
     slack: float = 0.02,
     max_rounds: int = 20,
     seed: int = 0,
+    links_per_salt: int = LINKS_PER_SALT,
 ) -> DataFrame:
     """Add ``shard``, and ``slot`` (gapless from 0 in each shard), to rows of ``doc_id, size``.
 
     ``links`` (``a, b``) are pairs of ids that should share a shard. A shard holds at most
     ``1 + slack`` times the mean size, plus one document. If nearly all rows have links, a round
     moves about ``slack`` of the bytes, so raise it or ``max_rounds``. All columns of ``rows`` are
-    shuffled, so leave the texts out and join them on afterwards.
+    shuffled, so leave the texts out and join them on afterwards. A document's links are joined in
+    parts of about ``links_per_salt``, which bounds a task and has no effect on the result.
 
     Links that repeat, loop, or name a null or unknown id are ignored. A null size counts as 0. Rows
     without an id are placed as unlinked ones. Linked rows with one id move together, and every row
     gets its own slot. Ties go to the lower shard, and an empty table stays empty.
     """
-    if n_shards < 1 or slack < 0 or max_rounds < 0:
-        raise ValueError("n_shards must be at least 1, and slack and max_rounds at least 0")
+    if n_shards < 1 or links_per_salt < 1 or slack < 0 or max_rounds < 0:
+        raise ValueError("need n_shards >= 1, links_per_salt >= 1, slack >= 0 and max_rounds >= 0")
     require_checkpoint_dir(rows.sparkSession)
     items = (
         rows.drop("shard", "slot")
@@ -158,17 +202,11 @@ def assign_shards(
     )
     total = items.agg(F.sum("size")).first()[0] or 0
 
-    edges = (
-        links.select(F.col("a").alias("doc_id"), F.col("b").alias("neighbor"))
-        .union(links.select("b", "a"))
-        .where(F.col("doc_id") != F.col("neighbor"))
-        .distinct()
-        .checkpoint()
-    )
+    edges, degrees = split_hubs(links, links_per_salt)
     nodes = (
         items.groupBy("doc_id")
         .agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
-        .join(edges.groupBy("doc_id").agg(F.count("*").alias("degree")), "doc_id")
+        .join(degrees, "doc_id")
         .checkpoint()
     )
 

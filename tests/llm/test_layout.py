@@ -219,6 +219,26 @@ def test_propagation_cuts_few_links_of_a_clustered_graph(spark):
     assert cuts[0] > cuts[1] > cuts[2] and cuts[2] < 0.2 * cuts[0]
 
 
+def test_hubs_are_joined_in_parts_and_placed_as_if_whole(spark):
+    pairs = [(0, n) for n in range(1, 600)] + [(n, 1) for n in range(2, 300)]
+    pairs += [(n, n + 1) for n in range(2, 599, 2)]
+    links = spark.createDataFrame(pairs, "a long, b long")
+
+    edges = sharding.split_hubs(links, links_per_salt=25)[0].collect()
+    both_ways = pairs + [(b, a) for a, b in pairs]
+    assert Counter((edge.doc_id, edge.neighbor) for edge in edges) == Counter(both_ways)
+    for end in ("doc_id", "neighbor"):
+        assert max(Counter((edge[end], edge[f"{end}_salt"]) for edge in edges).values()) <= 50
+
+    rows = spark.createDataFrame([(n, 1 + n % 7) for n in range(800)], "doc_id long, size long")
+    whole, in_parts = (
+        sharding.assign_shards(rows, links, 4, max_rounds=2, links_per_salt=limit).collect()
+        for limit in (1000, 25)
+    )
+    assert sorted(whole) == sorted(in_parts)
+    assert_even_and_gapless(in_parts, 4, 0.02)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage = prose(500, 60)
     rows = [(n, prose(n, 80 + 20 * n), "en", "abc"[n % 3]) for n in range(60)]
