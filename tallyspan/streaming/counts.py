@@ -1,11 +1,11 @@
 """Word and class counts that stay current while rows arrive.
 
 No row is ever too late, so there are no watermarks. The running counts live in Spark's state store,
-and each batch writes totals rather than increments, so a batch that is replayed after a failure
-changes nothing. For large state, run with the RocksDB state store.
+and a batch stores only those that it changed. It writes totals rather than increments, so a batch
+that is replayed after a failure changes nothing. For large state, run with the RocksDB state store.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,52 @@ from tallyspan.sources.folders import VersionedFolder, new_output_dir
 from tallyspan.sources.loaders import parse_class_lines
 
 WORD_COUNTS_SCHEMA = "word string, cnt long, last_written_at timestamp_ntz"
+LABEL_COUNTS_SCHEMA = "landed_on date, label string, cnt long"
+SERVICE_COUNTS_SCHEMA = "hour_start timestamp_ntz, service string, cnt long, n_late long"
+CLASS_REPORT_SCHEMA = (
+    "landed_on date, n_items long, n_malformed long, n_labels long, top_label string, top_cnt long"
+)
 
-# The stored word counts are rewritten as one row per word after this many batches.
+# Stored totals are rewritten as one row per key after this many batches.
 COMPACT_EVERY = 16
 
 
+class GrowingTotals:
+    """A stored table ``counts`` whose figures only grow, so the largest of a key are current.
+
+    A batch appends the keys that it changed, and its cost does not depend on the others. Now and
+    then the table is compacted into a new version. Files are sorted by key, so a filter on the
+    first key skips most of their row groups.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self.spark, self.schema, self.keys = spark, schema, keys
+        self.output = VersionedFolder(spark, folder)
+
+    def read(self) -> DataFrame:
+        """One row for each key; none before the first batch."""
+        return self._largest(self._stored(self.spark))
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the output of a streaming aggregation in update mode."""
+        if batch_id % COMPACT_EVERY:
+            table = f"{self.output.current()}/counts"
+            changed.sortWithinPartitions(*self.keys).write.mode("append").parquet(table)
+            return
+        compacted = self._largest(changed.unionByName(self._stored(changed.sparkSession)))
+        with self.output.new_version() as version:
+            compacted.sortWithinPartitions(*self.keys).write.parquet(f"{version}/counts")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        if version := self.output.current():
+            return spark.read.schema(self.schema).parquet(f"{version}/counts")
+        return spark.createDataFrame([], self.schema).limit(0)
+
+    def _largest(self, rows: DataFrame) -> DataFrame:
+        figures = [F.max(name).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*figures)
+
+
 def stream_word_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -30,7 +71,7 @@ def stream_word_counts(
     grow with the vocabulary. ``stored_word_counts`` reads the table.
     """
     output_dir = output_dir or new_output_dir(spark, "word-stream")
-    output = VersionedFolder(spark, output_dir)
+    totals = GrowingTotals(spark, output_dir, WORD_COUNTS_SCHEMA, ["word"])
     counts = (
         spark.readStream.schema("written_at timestamp_ntz, line string")
         .option("maxFilesPerTrigger", files_per_batch)
@@ -39,42 +80,20 @@ def stream_word_counts(
         .groupBy("word")
         .agg(F.count("*").alias("cnt"), F.max("written_at").alias("last_written_at"))
     )
-
-    def store_changes(changed: DataFrame, batch_id: int) -> None:
-        if batch_id % COMPACT_EVERY:
-            changed.write.mode("append").parquet(f"{output.current()}/counts")
-            return
-        stored = stored_word_counts(changed.sparkSession, output_dir)
-        compacted = (
-            changed.union(stored)
-            .groupBy("word")
-            .agg(F.max("cnt").alias("cnt"), F.max("last_written_at").alias("last_written_at"))
-        )
-        with output.new_version() as version:
-            compacted.write.parquet(f"{version}/counts")
-
     (
         counts.writeStream.outputMode("update")
-        .foreachBatch(store_changes)
+        .foreachBatch(totals.update)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return stored_word_counts(spark, output_dir)
+    return totals.read()
 
 
 def stored_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The counts of ``stream_word_counts``. Both figures only grow, so the largest is current."""
-    version = VersionedFolder(spark, output_dir).current()
-    if not version:
-        return spark.createDataFrame([], WORD_COUNTS_SCHEMA).limit(0)
-    return (
-        spark.read.schema(WORD_COUNTS_SCHEMA)
-        .parquet(f"{version}/counts")
-        .groupBy("word")
-        .agg(F.max("cnt").alias("cnt"), F.max("last_written_at").alias("last_written_at"))
-    )
+    """The current counts of ``stream_word_counts``, for readers outside the stream."""
+    return GrowingTotals(spark, output_dir, WORD_COUNTS_SCHEMA, ["word"]).read()
 
 
 def stream_class_report(
@@ -82,27 +101,47 @@ def stream_class_report(
 ) -> DataFrame:
     """Parse ``<id> <class>`` lines as they arrive, and keep each day's ``report`` current.
 
-    A second query appends the malformed lines to ``quarantine``; the file sink commits each batch
-    exactly once.
+    A batch stores the counts that it changed under ``labels``, and works out the report anew only
+    for the span of days that it touched. A second query appends the malformed lines to
+    ``quarantine``; the file sink commits each batch exactly once.
     """
     output_dir = output_dir or new_output_dir(spark, "class-stream")
     output = VersionedFolder(spark, output_dir)
+    keys = ["landed_on", "label"]
+    totals = GrowingTotals(spark, f"{output_dir}/labels", LABEL_COUNTS_SCHEMA, keys)
     parsed = parse_class_lines(
         spark.readStream.schema("line_id long, file_name string, landed_on date, line string")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{class_lines.parquet}}")
     )
 
-    def store_report(counts: DataFrame, batch_id: int) -> None:
-        is_item = F.col("label").isNotNull()
-        n_items = F.when(is_item, F.col("count")).otherwise(0)
-        report = counts.groupBy("landed_on").agg(
-            F.sum(n_items).alias("n_items"),
-            F.sum(F.col("count") - n_items).alias("n_malformed"),
-            F.count("label").alias("n_labels"),
-            most_frequent("label", "count").alias("top_label"),
-            F.max(n_items).alias("top_cnt"),
+    def store_report(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            totals.update(changed, batch_id)
+            first_day, last_day = changed.agg(F.min("landed_on"), F.max("landed_on")).first()
+        finally:
+            changed.unpersist()
+        if first_day is None:
+            return
+
+        touched = F.col("landed_on").between(first_day, last_day)
+        n_items = F.when(F.col("label").isNotNull(), F.col("cnt")).otherwise(0)
+        report = (
+            totals.read()
+            .where(touched)
+            .groupBy("landed_on")
+            .agg(
+                F.sum(n_items).alias("n_items"),
+                F.sum(F.col("cnt") - n_items).alias("n_malformed"),
+                F.count("label").alias("n_labels"),
+                most_frequent("label", "cnt").alias("top_label"),
+                F.max(n_items).alias("top_cnt"),
+            )
         )
+        if previous := output.current():
+            stored = spark.read.schema(CLASS_REPORT_SCHEMA).parquet(f"{previous}/report")
+            report = report.unionByName(stored.where(~touched))
         with output.new_version() as version:
             report.write.parquet(f"{version}/report")
 
@@ -116,9 +155,9 @@ def stream_class_report(
     )
     try:
         (
-            parsed.groupBy("landed_on", "label")
-            .count()
-            .writeStream.outputMode("complete")
+            parsed.groupBy(*keys)
+            .agg(F.count("*").alias("cnt"))
+            .writeStream.outputMode("update")
             .foreachBatch(store_report)
             .option("checkpointLocation", f"{output_dir}/checkpoint/report")
             .trigger(availableNow=True)
@@ -129,13 +168,9 @@ def stream_class_report(
     finally:
         quarantining.stop()
 
-    schema = (
-        "landed_on date, n_items long, n_malformed long, n_labels long,"
-        " top_label string, top_cnt long"
-    )
     if version := output.current():
-        return spark.read.schema(schema).parquet(f"{version}/report")
-    return spark.createDataFrame([], schema)
+        return spark.read.schema(CLASS_REPORT_SCHEMA).parquet(f"{version}/report")
+    return spark.createDataFrame([], CLASS_REPORT_SCHEMA)
 
 
 def stream_hourly_service_counts(
@@ -147,11 +182,12 @@ def stream_hourly_service_counts(
 ) -> DataFrame:
     """Count the pickups of each service per hour of ``picked_at``, and how many arrived late.
 
-    A pickup may be sent again at any time, so the state keeps every id. Where the feed guarantees
-    a limit, ``dropDuplicatesWithinWatermark`` would bound it.
+    A batch stores only the hours that it changed, and ``stored_service_counts`` reads the table. A
+    pickup may be sent again at any time, so the state keeps every id. Where the feed guarantees a
+    limit, ``dropDuplicatesWithinWatermark`` would bound it.
     """
     output_dir = output_dir or new_output_dir(spark, "service-stream")
-    output = VersionedFolder(spark, output_dir)
+    totals = GrowingTotals(spark, output_dir, SERVICE_COUNTS_SCHEMA, ["hour_start", "service"])
     picked_at = F.col("picked_at")
     # date_trunc would go through the session's time zone, in which some clock hours do not exist.
     hour_start = F.to_date(picked_at).cast("timestamp_ntz") + F.make_dt_interval(
@@ -180,19 +216,17 @@ def stream_hourly_service_counts(
         .groupBy("hour_start", "service")
         .agg(F.count("*").alias("cnt"), F.count_if("is_late").alias("n_late"))
     )
-
-    def store_counts(current: DataFrame, batch_id: int) -> None:
-        with output.new_version() as version:
-            current.write.parquet(f"{version}/counts")
-
     (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(store_counts)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(totals.update)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    if version := output.current():
-        return spark.read.schema(counts.schema).parquet(f"{version}/counts")
-    return spark.createDataFrame([], counts.schema)
+    return totals.read()
+
+
+def stored_service_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current counts of ``stream_hourly_service_counts``, for readers outside the stream."""
+    return GrowingTotals(spark, output_dir, SERVICE_COUNTS_SCHEMA, ["hour_start", "service"]).read()

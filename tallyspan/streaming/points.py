@@ -46,11 +46,16 @@ def stream_coverage_alerts(
     """Append to ``alerts`` one row for each pickup farther than ``max_dist`` from every depot.
 
     A batch skips the pickups that already have an alert. That covers both a pickup that is sent
-    again and a batch that is replayed, with no state but the table itself.
+    again and a batch that is replayed, with no state but the table itself. Copies of a pickup agree
+    in ``picked_at``, so the table is partitioned by its week (0 if it has none), and a batch reads
+    only the weeks of its own alerts.
     """
     output_dir = output_dir or new_output_dir(spark, "alert-stream")
-    table, schema = f"{output_dir}/alerts", "pickup_id long, nearest_depot_id long, dist double"
-    spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(table)
+    table = f"{output_dir}/alerts"
+    schema = "pickup_id long, nearest_depot_id long, dist double, week long"
+    no_alerts = spark.createDataFrame([], schema).limit(0)
+    no_alerts.write.mode("ignore").partitionBy("week").parquet(table)
+    week = F.coalesce(F.floor(F.unix_date(F.col("picked_at").cast("date")) / 7), F.lit(0))
     depots = (
         spark.read.parquet(f"{data_dir}/depots.parquet")
         .where(has_position())
@@ -61,7 +66,9 @@ def stream_coverage_alerts(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{pickups.parquet}}")
         .where(has_position())
-        .select(F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
+        .select(
+            F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"), week.alias("week")
+        )
     )
 
     def append_alerts(batch: DataFrame, batch_id: int) -> None:
@@ -71,12 +78,19 @@ def stream_coverage_alerts(
                 F.col("id").alias("pickup_id"),
                 F.col("center_id").alias("nearest_depot_id"),
                 F.sqrt("sq_dist").alias("dist"),
+                "week",
             )
             .where(F.col("dist") > max_dist)
             .distinct()
+            .persist()
         )
-        stored = spark.read.schema(schema).parquet(table)
-        alerts.join(stored, "pickup_id", "left_anti").write.mode("append").parquet(table)
+        try:
+            weeks = [row.week for row in alerts.select("week").distinct().collect()]
+            stored = spark.read.schema(schema).parquet(table).where(F.col("week").isin(weeks))
+            unseen = alerts.join(stored, "pickup_id", "left_anti")
+            unseen.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(table)
+        finally:
+            alerts.unpersist()
 
     (
         points.writeStream.foreachBatch(append_alerts)
@@ -85,7 +99,7 @@ def stream_coverage_alerts(
         .start()
         .awaitTermination()
     )
-    return spark.read.schema(schema).parquet(table)
+    return spark.read.schema(schema).parquet(table).drop("week")
 
 
 def stream_daily_diameter(

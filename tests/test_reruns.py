@@ -180,6 +180,55 @@ def test_class_stream_resumes_and_quarantines_once(spark, tmp_path):
     assert_same_rows(quarantine, run_sql(malformed, data_dir))
 
 
+def test_a_late_pickup_stores_only_its_own_hour(spark, tmp_path):
+    hours = [START + timedelta(hours=n) for n in range(50)]
+    rows = [(n, 1, "basic", hour, hour, 0.0, 0.0) for n, hour in enumerate(hours)]
+    data_dir, output_dir = write_tables(tmp_path / "in", pickups=rows), str(tmp_path / "out")
+    count_streams.stream_hourly_service_counts(spark, data_dir, output_dir)
+    add_file(data_dir, "pickups", [rows[7], (99, 1, "basic", hours[0], hours[49], 0.0, 0.0)])
+    count_streams.stream_hourly_service_counts(spark, data_dir, output_dir)
+
+    counts = sorted(count_streams.stored_service_counts(spark, output_dir).collect())
+    assert [(row.cnt, row.n_late) for row in counts] == [(2, 1)] + [(1, 0)] * 49
+    version = VersionedFolder(spark, output_dir).current()
+    assert spark.read.parquet(f"{version}/counts").count() == 51
+
+
+@pytest.mark.parametrize("before_commit", [True, False])
+def test_class_report_keeps_the_days_that_a_batch_does_not_touch(spark, tmp_path, before_commit):
+    days = [START.date() + timedelta(days=n) for n in range(3)]
+    rows = [(n, "first.txt", day, f"{n} a") for n, day in enumerate(days)]
+    data_dir, output_dir = write_tables(tmp_path / "in", class_lines=rows), str(tmp_path / "out")
+    count_streams.stream_class_report(spark, data_dir, output_dir)
+    add_file(data_dir, "class_lines", [(n, "late.txt", days[1], f"{n} b") for n in (8, 9)])
+    with stopping(before_commit):
+        count_streams.stream_class_report(spark, data_dir, output_dir)
+
+    assert sorted(count_streams.stream_class_report(spark, data_dir, output_dir).collect()) == [
+        (days[0], 1, 0, 1, "a", 1),
+        (days[1], 3, 0, 2, "b", 2),
+        (days[2], 1, 0, 1, "a", 1),
+    ]
+
+
+def test_new_alerts_do_not_read_other_weeks(spark, tmp_path):
+    def far_pickup(pickup_id, picked_at):
+        return pickup_id, 1, "basic", picked_at, START, 500.0, 500.0
+
+    rows = [far_pickup(1, START), far_pickup(2, None)]
+    data_dir = write_tables(tmp_path / "in", depots=odd_rows()["depots"], pickups=rows)
+    point_streams.stream_coverage_alerts(spark, data_dir, str(tmp_path / "out"))
+
+    # The first week's file is corrupted for the test, so that reading it would fail the batch.
+    (old_file,) = tmp_path.glob("out/alerts/week=[1-9]*/*.parquet")
+    content = old_file.read_bytes()
+    old_file.write_bytes(bytes(len(content)))
+    add_file(data_dir, "pickups", [rows[1], far_pickup(3, START + timedelta(days=14))])
+    alerts = point_streams.stream_coverage_alerts(spark, data_dir, str(tmp_path / "out"))
+    old_file.write_bytes(content)
+    assert sorted(row.pickup_id for row in alerts.collect()) == [1, 2, 3]
+
+
 def check_daily_diameters(result, data_dir):
     days = PointSet.of_pickups(data_dir, by="picked_at::DATE").by_class()
     rows = result.collect()
