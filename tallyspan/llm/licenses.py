@@ -33,14 +33,23 @@ BASE_NAMES = (
     Template("gpl", "General Public License"),
 )
 
+# The word before "General Public License" in each of the GNU notices, and its label.
+GNU_VARIANTS = {"": "gpl", "Lesser": "lgpl", "Library": "lgpl", "Affero": "agpl"}
+
 # Other names of public licences, and the standard notices that those licences ask authors to use.
 TEMPLATES = (
     *BASE_NAMES,
     Template("lgpl", "Lesser General Public License"),
+    Template("lgpl", "Library General Public License"),
     Template("agpl", "Affero General Public License"),
+    Template("gfdl", "GNU Free Documentation License"),
     Template("mpl", "Mozilla Public License"),
     Template("bsd", "BSD License"),
     Template("isc", "ISC License"),
+    Template("zlib", "zlib License"),
+    Template("bsl", "Boost Software License"),
+    Template("epl", "Eclipse Public License"),
+    Template("cddl", "Common Development and Distribution License"),
     Template("cc-by", "CC BY 4.0"),
     Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-sa", "CC BY-SA"),
@@ -80,7 +89,21 @@ TEMPLATES = (
             Foundation, either version 3 of the License, or (at your option) any later version.""",
             is_notice=True,
         )
-        for label, variant in [("gpl", ""), ("lgpl", "Lesser"), ("agpl", "Affero")]
+        for variant, label in GNU_VARIANTS.items()
+    ),
+    Template(
+        "gfdl",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of
+        the GNU Free Documentation License, Version 1.3 or any later version published by the Free
+        Software Foundation""",
+        is_notice=True,
+    ),
+    Template(
+        "mpl",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at""",
+        is_notice=True,
     ),
     Template(
         "mpl",
@@ -103,6 +126,27 @@ TEMPLATES = (
         notice appear in all copies.""",
         is_notice=True,
     ),
+    Template(
+        "zlib",
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions: 1. The origin of this software must not be misrepresented""",
+        is_notice=True,
+    ),
+    Template(
+        "bsl",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a
+        copy of the software and accompanying documentation covered by this license (the "Software")
+        to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare
+        derivative works of the Software""",
+        is_notice=True,
+    ),
+    Template(
+        "cc0",
+        """Certain owners wish to permanently relinquish those rights to a Work for the purpose of
+        contributing to a commons of creative, cultural and scientific works""",
+        is_notice=True,
+    ),
     Template(
         "unlicense",
         """This is free and unencumbered software released into the public domain. Anyone is free to

@@ -196,6 +196,21 @@ def test_notices_are_chained_across_edits(spark):
     assert_extra_columns_pass(scanned, replaced={"n_words", "spans", "labels", "score"})
 
 
+def test_related_notices_are_told_apart(spark):
+    notices = [template for template in licenses.TEMPLATES if template.is_notice]
+    labelled = [(notice.label, notice.text) for notice in notices]
+    # A made-up file header, with its own name and version in the older LGPL notice.
+    header = """Madeupware is free software; you can redistribute it and/or modify it under the
+        terms of the GNU Library General Public License as published by the Free Software
+        Foundation; either version 2 of the License, or (at your option) any later version."""
+    labelled.append(("lgpl", header))
+
+    docs = spark.createDataFrame(documents(enumerate(text for _, text in labelled)))
+    scanned = sorted(licenses.scan_licenses(docs).collect())
+    found = [[span.label for span in row.spans if span.is_notice] for row in scanned]
+    assert found == [[label] for label, _ in labelled]
+
+
 def test_language_predictions(spark, corpus_dir):
     rows = read_rows(corpus_dir)
     found = language.language_predictions(spark, corpus_dir).collect()
