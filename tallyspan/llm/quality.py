@@ -169,21 +169,32 @@ def with_repetition_counts(docs: DataFrame) -> DataFrame:
     )
 
     # Sorting the windows of a text puts equal ones side by side, without a row for each word.
+    # Numbers sort far faster than phrases, so a window is first its hash followed by its start.
     words = F.col("words")
-    windows = F.transform(
+    keys = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: F.struct(
-            F.concat_ws(" ", word, words[i + 1], words[i + 2]).alias("phrase"), i.alias("start")
-        ),
+        lambda word, i: F.shiftleft(F.hash(word, words[i + 1], words[i + 2]).cast("long"), 32) + i,
     )
     counted = parts.withColumns(
         {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "windows": F.sort_array(windows),
+            "keys": F.sort_array(keys),
         }
     )
+
+    def shares_hash(key: Column, i: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get("keys", j)), 32) for j in (i - 1, i + 1))
+        return (before == 0) | (after == 0)
+
+    def spell_out(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    # Only the windows that share a hash are then compared by their words, which keeps it exact.
+    windows = F.sort_array(F.transform(F.filter("keys", shares_hash), spell_out))
     repeated = F.filter(
         "windows",
         lambda window, i: (window["phrase"] == F.get("windows", i - 1)["phrase"])
@@ -192,7 +203,8 @@ def with_repetition_counts(docs: DataFrame) -> DataFrame:
     starts = F.col("starts")
     new_words = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(3)))
     counted = (
-        counted.withColumn("starts", F.sort_array(repeated["start"]))
+        counted.withColumn("windows", windows)
+        .withColumn("starts", F.sort_array(repeated["start"]))
         .withColumn("n_repeat_words", F.aggregate(new_words, F.lit(0), lambda a, b: a + b))
         .select("doc.*", *[F.col(name).cast("long") for name in names])
     )

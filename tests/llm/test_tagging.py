@@ -107,6 +107,16 @@ def test_rule_counts_match_their_definition(spark, corpus_dir):
     assert all(row.kept == (not row.base_failed and row.lost_share <= 0.5) for row in found)
 
 
+def test_windows_with_one_hash_are_told_apart_by_their_words(spark):
+    one, other = "w103925 b c", "w213573 b c"
+    windows = spark.createDataFrame([one.split(), other.split()])
+    assert windows.select(F.hash("*")).distinct().count() == 1
+
+    texts = [f"{one} {other}", f"{one} {other} {one}"]
+    counted = quality.with_repetition_counts(spark.createDataFrame(documents(enumerate(texts))))
+    assert [row.n_repeat_words for row in sorted(counted.collect())] == [0, 6]
+
+
 def test_rule_verdicts_need_neither_python_nor_a_shuffle_of_texts(spark, sample_dir, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
