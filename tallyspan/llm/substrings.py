@@ -40,6 +40,7 @@ PLACES = pa.schema(
         "digest": pa.binary(),
     }
 )
+PASSAGE_KEY = ["anchor", "digest", "length"]
 REMOVAL = pa.struct(
     {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(SPAN)}
 )
@@ -267,7 +268,7 @@ def search_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
         passages, earliest = np.unique(passage_at[matched], return_index=True)
         yield pa.record_batch(
             {
-                "digest": shard["digest"].combine_chunks().take(passages),
+                **{name: shard[name].combine_chunks().take(passages) for name in PASSAGE_KEY},
                 "first": ids[first[passages]],
                 "salts": shard["salts"].to_numpy()[passages],
                 "is_first": np.full(len(passages), is_first),
@@ -319,10 +320,17 @@ def find_repeated_spans(texts: DataFrame, window: int, shard_passages: int) -> D
             yield from search_shard(shard, window)
 
     anchors = find_shared_anchors(texts, window, shard_passages).checkpoint()
+    # A lone window is its own anchor. The null filters drop nothing: the last join would add them
+    # to its own side only, and Spark lists the places just once if both uses have the same plan.
+    own_anchor = F.xxhash64("digest")
     places = (
         texts.join(anchors, "key")
         .mapInArrow(list_places, from_arrow_schema(PLACES))
-        .withColumn("salt", F.pmod(F.hash("key"), F.lit(SALTS)))
+        .withColumn("anchor", F.coalesce("anchor", own_anchor))
+        .withColumn("salt", F.hash("key").bitwiseAND(SALTS - 1))
+        .where(F.col("digest").isNotNull() & F.col("length").isNotNull())
+        .where(F.col("key").isNotNull() & F.col("key.doc_id").isNotNull())
+        .repartition(*PASSAGE_KEY, "salt")
     )
 
     # However often a passage occurs, its words are shuffled and indexed once: its first holder's.
@@ -330,15 +338,14 @@ def find_repeated_spans(texts: DataFrame, window: int, shard_passages: int) -> D
     salts = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("salts", salt) == 1)
     cut = F.struct("anchor", "digest", "first", "last", "salts", "origin.offset", "length")
     cuts = (
-        places.groupBy("anchor", "digest", "length")
+        places.groupBy(*PASSAGE_KEY)
         .agg(
             F.min(F.struct("key", "offset")).alias("origin"),
             F.max("key.doc_id").alias("last"),
             F.bit_or(salt_bit).alias("salts"),
         )
         .withColumn("first", F.col("origin.key.doc_id"))
-        .where(F.col("anchor").isNotNull() | (F.col("first") < F.col("last")))
-        .withColumn("anchor", F.coalesce("anchor", F.xxhash64("digest")))
+        .where((F.col("anchor") != own_anchor) | (F.col("first") < F.col("last")))
         .groupBy(F.col("origin.key").alias("key"))
         .agg(F.collect_list(cut).alias("cuts"))
     )
@@ -349,13 +356,14 @@ def find_repeated_spans(texts: DataFrame, window: int, shard_passages: int) -> D
         .sortWithinPartitions("anchor")
         .mapInArrow(
             search_shards,
-            "digest binary, first long, salts long, is_first boolean, start long, end long",
+            "anchor long, digest binary, length int, first long, salts long, is_first boolean,"
+            " start long, end long",
         )
         .withColumn("salt", F.explode(salts))
     )
     span = F.struct(*[(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")])
     return (
-        places.join(matches, ["digest", "salt"])
+        places.join(matches, [*PASSAGE_KEY, "salt"])
         .where(F.col("is_first") == (F.col("key.doc_id") == F.col("first")))
         .groupBy("key")
         .agg(F.collect_set(span).alias("spans"))

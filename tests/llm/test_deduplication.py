@@ -213,6 +213,18 @@ def test_dense_repeats_and_crowded_anchors(spark, window, shard_passages):
     assert sorted(found) == sorted(removal_by_brute_force(table.to_pylist(), window))
 
 
+def test_passages_are_listed_only_once(spark, sample_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        removal = substrings.repeated_passage_removal(spark, sample_dir)
+        removal.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    removal.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow list_places") == 1
+
+
 def test_removal_keeps_the_layout_and_other_columns(spark):
     table = documents([(1, "a b c d"), (2, " x\ta b\nc  y\n\nb c d z "), (3, None)])
     docs = with_clashing_columns(spark.createDataFrame(table))
