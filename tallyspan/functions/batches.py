@@ -19,6 +19,23 @@ def group_starts(*keys: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(changes) + 1])
 
 
+def expand_ranges(
+    starts: np.ndarray, sizes: np.ndarray, limit: int = 2**18
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """List the members of some ranges: the number of each one's range, and the member itself.
+
+    They come in parts of whole ranges, with at most ``limit`` members beyond the first range.
+    """
+    ends, first = np.cumsum(sizes), 0
+    shifts = starts + sizes - ends
+    while first < len(sizes):
+        stop = np.searchsorted(ends, ends[first] + limit, side="right")
+        owner = np.repeat(np.arange(first, stop), sizes[first:stop])
+        if len(owner):
+            yield owner, np.arange(ends[first] - sizes[first], ends[stop - 1]) + shifts[owner]
+        first = stop
+
+
 def stack_by_size(starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Matrices of row numbers, with one row for each of some groups of the same size."""
     for size in np.unique(sizes):
