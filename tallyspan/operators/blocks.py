@@ -42,6 +42,12 @@ def block_rows(spark: SparkSession) -> int:
     return rows
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan to all cores if it has fewer partitions; otherwise leave them."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+
+
 class BlockCounts(NamedTuple):
     """Into how many blocks each set is cut. ``table`` and ``total`` cover those with several."""
 
@@ -118,14 +124,16 @@ def map_with_targets(
     by: Sequence[str] = (),
     combine: Callable[[DataFrame], DataFrame] | None = None,
     whole_sets: bool = False,
-) -> DataFrame:
+    only_broadcast: bool = False,
+) -> DataFrame | None:
     """Call ``measure(points, targets)`` so that each point meets each target of its set once.
 
     Targets that fit in one block are broadcast, and the points stay where they are. Otherwise both
     sides are cut into blocks, and every block of points is grouped with every block of targets
     of its set. A point may then meet its targets in several calls, whose results ``combine`` puts
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
-    each set to be small, such as k centers.
+    each set to be small, such as k centers. A caller that has a better way than all pairs of
+    blocks sets ``only_broadcast``, and gets None if the targets are too many.
 
     Both sides have an ``id``; a repeated row is measured each time. Neither table passed to
     ``measure`` is ever empty, and the targets come in id order.
@@ -147,6 +155,8 @@ def map_with_targets(
                             yield from result.to_batches()
 
         return points.mapInArrow(measure_partition, schema)
+    if only_broadcast:
+        return None
 
     # All tiles must see the same rows, also after a retry. Points are dealt by their place and not
     # by their id, or the copies of a row would all fall into one block.

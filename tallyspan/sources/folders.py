@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,20 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the state of a loop, and count its rows.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. Counting the cached
+    rows first replaces the estimate by the true size and keeps planning time flat.
+    """
+    require_checkpoint_dir(rows.sparkSession)
+    try:
+        n_rows = rows.persist().count()
+        return rows.select("*").checkpoint(), n_rows
+    finally:
+        rows.unpersist()
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh shared folder for a job that was given none, reported so that it can be found."""
     folder = f"{require_checkpoint_dir(spark)}/{name}-{uuid4()}"
