@@ -25,6 +25,9 @@ from tallyspan.functions.arrays import (
 )
 from tallyspan.functions.batches import group_starts, stack_by_size, whole_groups
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets
+from tallyspan.operators.joins import look_up
+from tallyspan.operators.neighbors import nearest_neighbors
+from tallyspan.sources.folders import require_checkpoint_dir
 
 # A set of up to this many points is not worth dividing among tasks to pair it.
 SMALLEST_PAIR_BLOCK = 2048
@@ -47,6 +50,9 @@ def nearest_center(
 
     ``carry`` names further columns of that center to add. Ties go to the center with the smallest
     id. Points of a set without centers give no row, and all other rows one each, repeated or not.
+
+    Centers that fit in a block are broadcast. The nearest of more is found through an index that
+    sends a point to few of their blocks; with ``by`` or ``farthest``, to all blocks of its set.
     """
     points = points.withColumn("row_no", F.monotonically_increasing_id())
     added = centers.select(F.col("id").alias("center_id"), *carry, F.lit(0.0).alias("sq_dist"))
@@ -64,10 +70,27 @@ def nearest_center(
         return partial.groupBy("row_no").agg(best.alias("best")).select("best.*")
 
     centers = centers.select(*by, "id", "vec", *carry)
-    assigned = map_with_targets(points, centers, assign, schema, by, combine=best_of_blocks)
+    has_index = not by and not farthest
+    assigned = map_with_targets(
+        points, centers, assign, schema, by, combine=best_of_blocks, only_broadcast=has_index
+    )
+    if assigned is None:
+        assigned = _nearest_by_index(points, centers).select(names)
     return assigned.drop("row_no")
 
 
+def _nearest_by_index(points: DataFrame, centers: DataFrame) -> DataFrame:
+    require_checkpoint_dir(points.sparkSession)
+    points, centers = points.checkpoint(), centers.dropDuplicates(["id"]).checkpoint()
+    queries = points.select(F.col("row_no").alias("id"), "vec")
+    found = nearest_neighbors(queries, centers.select("id", "vec"), 1)
+    found = found.select("id", "neighbor_id", "sq_dist").toDF("row_no", "center_id", "sq_dist")
+    carried = centers.drop("vec").withColumnRenamed("id", "center_id")
+    if len(carried.columns) > 1:
+        found = look_up(found.checkpoint(), carried, ["center_id"], salt_by="row_no")
+    return points.join(found, "row_no")
+
+
 def distances_to_set(points: DataFrame, probes: DataFrame) -> DataFrame:
     """``(id, probe_id, sq_dist)`` for every point and probe."""
 

@@ -2,7 +2,8 @@
 
 A small set is matched within one task. A large one is first reduced, exactly, to the points that
 can be in a chosen pair: bounds from a cover of balls rule out most points in linear time, and
-whatever they cannot decide is settled by measuring the remaining pairs in blocks.
+whatever they cannot decide is settled by measuring the remaining pairs in blocks. Those blocks are
+the compact cells of a tree, and a point is sent only to the cells that reach far enough from it.
 """
 
 import math
@@ -28,11 +29,13 @@ from tallyspan.functions.arrays import (
 from tallyspan.functions.batches import group_starts, stack_by_size, whole_groups
 from tallyspan.operators.blocks import (
     block_rows,
+    chunks,
     count_blocks,
     map_with_targets,
     split_sets,
     summarize,
 )
+from tallyspan.operators.cells import PLACE, divide_into_cells
 from tallyspan.operators.distances import STACKED_SET_ROWS
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -263,6 +266,39 @@ def _farthest_partners(rows: pa.Table, ends: pa.Table, k: int, floor: float) ->
     return pa.table({"id_a": id_a, "id_b": id_b, "sq_dist": sq_dist[kept]})
 
 
+def _send_to_far_cells(ends: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the partners into cells, and copy each end to those that reach its ``floor``.
+
+    An end walks the tree of the cells' boxes, and leaves out whole subtrees whose far side is too
+    near. In many dimensions a box is much wider than its points, so a cell's ball must reach too.
+    """
+    partners, cells = divide_into_cells(partners.withColumn("tag", F.col("id")))
+    schema = ends.schema.toNullable().add("cell", "long").add("slice", "long")
+    names, size = schema.names, block_rows(ends.sparkSession)
+
+    def send(rows: pa.Table) -> Iterator[pa.Table]:
+        points, floor, boxes = coordinates(rows), rows["floor"].to_numpy(), cells.boxes
+
+        def nearness(end: np.ndarray, node: np.ndarray) -> np.ndarray:
+            is_empty = boxes.least[node] > boxes.greatest[node]
+            return np.where(is_empty, np.nan, -np.sqrt(boxes.sq_to_far_side(points[end], node)))
+
+        for end, cell in boxes.walk(np.arange(len(rows)), nearness, (-floor).take):
+            to_middle = np.sqrt(sq_distances(points[end], cells.middles[cell]))
+            reaches = (to_middle + cells.radii[cell]) / SAFETY >= floor[end]
+            end, cell = end[reaches], cell[reaches]
+            for i, slice_no in cells.slices_of(cell):
+                yield pa.table([*rows.take(end[i]).columns, cell[i], slice_no], names)
+
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An end may reach every cell, so a chunk is limited by the copies that it can give.
+        for rows in chunks(batches, max(4 * size // len(cells.radii), 16)):
+            for copies in send(rows):
+                yield from copies.to_batches()
+
+    return ends.mapInArrow(send_partition, schema), partners
+
+
 def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """Measure the pairs of contenders, and keep the few points that matching can reach.
 
@@ -289,12 +325,18 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
             keys = [pa.repeat(rows[name][0], len(pairs)) for name in by]
             yield pa.table([*keys, *pairs.columns], schema.names)
 
-    longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
-    reachable = (
-        map_with_targets(contenders, outer, farthest_partners, schema, by)
-        .where(F.col("id_a") != F.col("id_b"))
-        .distinct()
+    def farthest_in_cell(ends: pa.Table, rows: pa.Table) -> Iterator[pa.Table]:
+        return farthest_partners(rows, ends)
+
+    pairs = map_with_targets(
+        contenders, outer, farthest_partners, schema, by, only_broadcast=not by
     )
+    if pairs is None:
+        ends, partners = _send_to_far_cells(outer, contenders)
+        pairs = map_with_targets(ends, partners, farthest_in_cell, schema, PLACE, whole_sets=True)
+
+    longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
+    reachable = pairs.where(F.col("id_a") != F.col("id_b")).distinct()
     for end in ("id_a", "id_b"):
         rank = F.row_number().over(Window.partitionBy(*by, end).orderBy(longest_first))
         reachable = reachable.withColumn("rank", rank).where(F.col("rank") <= k)
