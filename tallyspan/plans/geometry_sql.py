@@ -343,3 +343,37 @@ assigned AS (SELECT arg_min(pick, ({SQ_DIST}, pick)) AS pick, min({SQ_DIST}) AS
              FROM vectors a, means b WHERE turn = 10 GROUP BY a.id)
 SELECT pick, id AS start_id, count(nearest) AS n_points, coalesce(sum(nearest), 0) AS sum_sq_dist
 FROM starts LEFT JOIN assigned USING (pick) GROUP BY pick, id"""
+
+# The distance of two parsed lines, written out because every pair of a table is measured.
+LINE_SQ_DIST = " + ".join(f"(a.x{i} - b.x{i}) * (a.x{i} - b.x{i})" for i in range(1, 5))
+
+FLAT_LINE_POINTS = f"""{PARSED_POINT_LINES},
+points AS MATERIALIZED (
+  SELECT line_id AS id, landed_on, vec[1] AS x1, vec[2] AS x2, vec[3] AS x3, vec[4] AS x4
+  FROM parsed JOIN (SELECT line_id, landed_on FROM point_lines) USING (line_id)
+  WHERE status = 'ok')"""
+
+NEAREST_NEIGHBOR_GRAPH = f"""
+WITH {FLAT_LINE_POINTS},
+reach AS (SELECT a.id, list_max(min({LINE_SQ_DIST}, 5)) AS sq_reach
+          FROM points a JOIN points b ON a.id <> b.id GROUP BY a.id),
+links AS MATERIALIZED (
+  SELECT a.id AS line_id,
+         row_number() OVER (PARTITION BY a.id ORDER BY {LINE_SQ_DIST}, b.id) AS pos,
+         b.id AS neighbor_id, sqrt({LINE_SQ_DIST}) AS dist
+  FROM (points JOIN reach USING (id)) a JOIN points b ON a.id <> b.id AND {LINE_SQ_DIST} <= sq_reach
+  QUALIFY pos <= 5)
+SELECT a.*, b.pos IS NOT NULL AS is_mutual
+FROM links a LEFT JOIN links b ON a.line_id = b.neighbor_id AND a.neighbor_id = b.line_id"""
+
+DELIVERY_NOVELTY = f"""
+WITH {FLAT_LINE_POINTS},
+matches AS (
+  SELECT a.id, a.landed_on, count(b.id) AS n_centers, sqrt(min({LINE_SQ_DIST})) AS gap,
+         arg_min(b.id, ({LINE_SQ_DIST}, b.id)) AS match_id
+  FROM points a LEFT JOIN points b ON b.landed_on < a.landed_on GROUP BY ALL)
+SELECT landed_on, count(*) AS n_points, max(n_centers) AS n_centers,
+       count(*) FILTER (gap = 0) AS n_known, avg(gap) AS avg_gap, max(gap) AS radius,
+       arg_min(id, (-gap, id)) FILTER (gap IS NOT NULL) AS farthest_id,
+       arg_min(match_id, (-gap, id)) AS match_id
+FROM matches GROUP BY landed_on"""

@@ -86,3 +86,48 @@ class PointSet:
                 chosen += [a, b]
         chosen += [i for i in range(k) if i not in chosen][: k % 2]
         return [self.ids[i] for i in chosen]
+
+
+def components(links) -> dict:
+    """The smallest node that each linked node can reach."""
+    parent = {}
+
+    def root(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for a, b in links:
+        low, high = sorted([root(a), root(b)])
+        parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+def clusters_by_density(points: PointSet, radius: float, min_points: int) -> dict:
+    """For each id, whether it is dense and its cluster, from every point's list of neighbours."""
+    ids, columns = np.array(points.ids), points.matrix.T.copy()
+    near = {
+        i: ids[np.sqrt(np.square(columns - point[:, None]).sum(axis=0)) <= radius].tolist()
+        for i, point in zip(points.ids, points.matrix)
+    }
+    dense = {i for i in near if len(near[i]) >= min_points}
+    roots = components((i, j) for i in dense for j in near[i] if j in dense)
+    reached = {i: [roots[j] for j in near[i] if j in dense] for i in near}
+    return {i: (i in dense, min(reached[i], default=None)) for i in near}
+
+
+def linkage_tree(points: PointSet) -> list[tuple]:
+    """The ascending links ``(sq_dist, id_a, id_b)``, by growing the tree from its first point."""
+    outside, newest, links = np.arange(1, len(points)), 0, []
+    sq_dist, inside = np.full(len(outside), np.inf), np.zeros_like(outside)
+    while len(outside):
+        offer = points.sq_distances_to(points.ids[newest])[outside]
+        is_better = (offer < sq_dist) | ((offer == sq_dist) & (newest < inside))
+        sq_dist[is_better], inside[is_better] = offer[is_better], newest
+        tied = np.flatnonzero(sq_dist == sq_dist.min())
+        best = min(tied, key=lambda i: sorted([inside[i], outside[i]]))
+        newest = outside[best]
+        links.append((sq_dist[best], *sorted([points.ids[inside[best]], points.ids[newest]])))
+        outside, sq_dist, inside = (np.delete(x, best) for x in (outside, sq_dist, inside))
+    return sorted(links)

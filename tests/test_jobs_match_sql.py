@@ -12,6 +12,7 @@ from tallyspan.plans import (
     diversity,
     geometry_sql,
     learning,
+    neighborhoods,
     shortlists,
     vocabulary,
     words,
@@ -59,6 +60,8 @@ GEOMETRY_JOBS = {
     distances.depot_catchments: geometry_sql.DEPOT_CATCHMENTS,
     distances.farthest_point_per_plan: geometry_sql.FARTHEST_POINT_PER_PLAN,
     distances.isolated_pickups: geometry_sql.ISOLATED_PICKUPS,
+    neighborhoods.nearest_neighbor_graph: geometry_sql.NEAREST_NEIGHBOR_GRAPH,
+    neighborhoods.delivery_novelty_report: geometry_sql.DELIVERY_NOVELTY,
     shortlists.pairwise_distances: geometry_sql.SHORTLIST_PAIR_DISTANCES,
     shortlists.shortlist_diversity_scores: geometry_sql.SHORTLIST_SCORES,
     shortlists.diversify_shortlists: geometry_sql.DIVERSE_SHORTLISTS,
