@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tallyspan.llm.automata import SuffixAutomaton
 
 UNDETERMINED = "und"
-PASSAGE_BYTES = 512
 PHRASE_LENGTH_BITS = 8
 
+# For this few texts, a plain loop over each is faster than array steps over all.
+FEW_TEXTS = 64
+
 
 class Language(NamedTuple):
     """The suffix automaton of a language's sample, as int32 triples (state, byte, next state)."""
@@ -36,93 +38,113 @@ def letters_of(text: Column) -> Column:
 
 
 def train_languages(
-    docs: DataFrame, passages_per_language: int = 256, max_passages: int = 16384
+    docs: DataFrame,
+    rows_per_language: int = 256,
+    bytes_per_language: int = 2**18,
+    max_bytes: int = 2**23,
 ) -> list[Language]:
-    """Build an automaton for each ``lang`` from the ``text`` of a bounded random sample of rows.
+    """Build an automaton for each ``lang`` from the whole texts of a bounded random sample of rows.
 
-    A sampled row gives one passage of at most 512 bytes, from a random place. A language gets up to
-    ``passages_per_language`` of them, or fewer if all languages together would exceed
-    ``max_passages``. An automaton has at most three moves for each byte, so the model is at most
-    18 KB for each passage: 4.7 MB a language and 302 MB in all by default.
+    Up to ``rows_per_language`` rows are drawn, and each in turn is taken whole if it still fits in
+    ``bytes_per_language``. That bound is lowered if all languages together would exceed
+    ``max_bytes``. An automaton has at most three moves for each byte, so the model is at most 36
+    times its sample: 9.4 MB a language and 302 MB in all by default.
 
-    Rows with a null language or without a letter teach nothing; without others the model is empty.
+    Rows with a null language or without a letter teach nothing, and nor does a text that is longer
+    than a whole sample; without others the model is empty. Equal texts count once, and columns
+    other than ``lang`` and ``text`` are not read.
     """
+    if min(rows_per_language, bytes_per_language, max_bytes) < 1:
+        raise ValueError("the bounds of the sample must be at least 1")
     labelled = docs.where(F.col("lang").isNotNull())
     n_languages = labelled.select("lang").distinct().count()
-    if n_languages > max_passages:
-        raise ValueError(f"{n_languages} languages need max_passages of at least that number")
-    n_passages = min(passages_per_language, max_passages // max(n_languages, 1))
+    n_bytes = min(bytes_per_language, max_bytes // max(n_languages, 1))
 
-    spare_chars = F.greatest(F.length("text") - PASSAGE_BYTES, F.lit(0))
-    start = (F.pmod("draw", spare_chars + 1) + 1).cast("int")
     # Texts are hashed to slots, and each slot keeps its smallest hash. So a large language is no
     # hot key, and copies of a text count once.
-    sample = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
+    drawn = (
+        labelled.where((F.octet_length("text") <= n_bytes) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text", F.xxhash64("text").alias("draw"))
-        .select("lang", "draw", F.substring("text", start, PASSAGE_BYTES).alias("passage"))
-        .groupBy("lang", F.pmod("draw", F.lit(n_passages)))
-        .agg(F.min_by("passage", "draw").alias("passage"))
-        .select("lang", F.substring(letters_of(F.col("passage")), 1, PASSAGE_BYTES).alias("bytes"))
+        .groupBy("lang", F.pmod("draw", F.lit(rows_per_language)).alias("slot"))
+        .agg(F.min_by("text", "draw").alias("text"))
+        .select("lang", "slot", F.octet_length("text").alias("size"), letters_of(F.col("text")))
+        .toDF("lang", "slot", "size", "letters")
     )
 
     def build_automaton(rows: pa.Table) -> pa.Table:
-        passages = sorted(set(rows["bytes"].to_pylist()))
-        moves = [
+        texts, room = [], n_bytes
+        for row in rows.sort_by("slot").to_pylist():
+            if row["size"] <= room:
+                texts.append(row["letters"])
+                room -= row["size"]
+        moves = (
             (state, byte, target)
-            for state, targets in enumerate(SuffixAutomaton(passages).moves)
+            for state, targets in enumerate(SuffixAutomaton(texts).moves)
             for byte, target in targets.items()
-        ]
+        )
         return pa.table(
             {
                 "lang": rows["lang"][:1],
-                "sample_bytes": [sum(map(len, passages))],
-                "moves": [np.array(moves, dtype="<i4").tobytes()],
+                "sample_bytes": [sum(map(len, texts))],
+                "moves": [np.fromiter(moves, ("<i4", 3)).tobytes()],
             }
         )
 
-    automata = sample.groupBy("lang").applyInArrow(
+    automata = drawn.groupBy("lang").applyInArrow(
         build_automaton, "lang string, sample_bytes long, moves binary"
     )
     return sorted(Language(*row) for row in automata.collect())
 
 
-def count_phrases(language: Language, columns: np.ndarray) -> np.ndarray:
-    """Parse many passages side by side; ``columns[i]`` holds byte i of each, or 0 after its end."""
+def count_phrases(language: Language, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Parse each text from end to end; returns its phrases, and its bytes that the sample lacks.
+
+    Such a byte belongs to no phrase. The texts advance side by side, a byte at a time.
+    """
     state, byte, target = np.frombuffer(language.moves, "<i4").reshape(-1, 3).T
-    # Symbol 0 is the padding, and symbol 1 stands for all bytes that the sample lacks.
+    # Symbol 0 stands for all bytes that the sample lacks.
     alphabet = np.unique(byte)
-    symbols = np.ones(256, np.int32)
-    symbols[0] = 0
-    symbols[alphabet] = np.arange(len(alphabet)) + 2
-    width = len(alphabet) + 2
+    symbols = np.zeros(256, np.uint8)
+    symbols[alphabet] = np.arange(len(alphabet)) + 1
+    width = len(alphabet) + 1
 
     # An entry is twice the start of the next state's row, plus one if the byte begins a phrase.
     # Where the match cannot go on, a state acts like the start state.
     entries = 2 * width * target
-    from_start = np.ones(width, np.int32)
-    from_start[0] = 0
-    from_start[symbols[byte[state == 0]]] += entries[state == 0]
+    from_start = np.zeros(width, np.int32)
+    from_start[symbols[byte[state == 0]]] = entries[state == 0] + 1
     table = np.tile(from_start, target.max(initial=0) + 1)
     table[(state * width + symbols[byte])[state > 0]] = entries[state > 0]
 
-    entry = np.zeros(columns.shape[1], np.int32)
-    n_phrases = np.zeros(columns.shape[1], np.int32)
-    for column in columns:
-        entry = table.take((entry >> 1) + symbols.take(column))
-        n_phrases += entry & 1
-    return n_phrases
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    spelled = [texts[i].translate(symbols.tobytes()) for i in order]
+    lengths = np.array([len(text) for text in spelled], np.int64)
+    data, starts = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(lengths) - lengths
+    entry, n_phrases = np.zeros((2, len(texts)), np.int32)
+    n_steps = lengths[FEW_TEXTS] if len(texts) > FEW_TEXTS else 0
+    for step, n in enumerate(np.searchsorted(-lengths, -np.arange(n_steps)).tolist()):
+        entry[:n] = table.take((entry[:n] >> 1) + data[step:].take(starts[:n]))
+        n_phrases[:n] += entry[:n] & 1
+
+    moves = memoryview(table)
+    for i, text in enumerate(spelled[:FEW_TEXTS]):
+        at, count = int(entry[i]), 0
+        for symbol in text[n_steps:]:
+            at = moves[(at >> 1) + symbol]
+            count += at & 1
+        n_phrases[i] += count
+    n_unseen = np.array([text.count(0) for text in spelled], np.int64)
+    return n_phrases[np.argsort(order)], n_unseen[np.argsort(order)]
 
 
 def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` for the whole ``text``; no shuffle.
+    """Add or replace ``lang_pred`` and ``score`` for the whole ``text``, however long; no shuffle.
 
     The score is the share of bits that the winner saves against the runner-up, or 1 if only one
-    language is known. A tie has the score 0 and goes to the language that sorts first. Texts are
-    parsed in passages of 512 bytes side by side, so a very long one is as fast as many short ones.
+    language is known. A tie has the score 0 and goes to the language that sorts first.
 
     Every row is judged on its own, whatever its id. A text that is null or has no letter is ``und``
-    with the score 0, and so is every text if no language is known.
+    with the score 0, and so is every text if no language is known. An empty table stays empty.
     """
     languages = sorted(languages)
     if not languages:
@@ -130,19 +152,17 @@ def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFr
     model = docs.sparkSession.sparkContext.broadcast([tuple(language) for language in languages])
 
     @F.arrow_udf("lang_pred string, score double")
-    def cross_parse(texts: pa.Array) -> pa.Array:
-        known = [Language(*fields) for fields in model.value]
-        padded = [text + bytes(-len(text) % PASSAGE_BYTES) for text in texts.to_pylist()]
-        owners = np.repeat(np.arange(len(padded)), [len(text) // PASSAGE_BYTES for text in padded])
-        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, PASSAGE_BYTES).T.copy()
+    def cross_parse(column: pa.Array) -> pa.Array:
+        known, texts = [Language(*fields) for fields in model.value], column.to_pylist()
+        # A larger sample gives longer phrases, but it costs more to point into it. An unseen byte
+        # costs the same everywhere, or a tiny sample would win all unfamiliar text.
+        phrase_bits = [math.log2(language.sample_bytes) + PHRASE_LENGTH_BITS for language in known]
 
         # The last row stays infinite, as the runner-up of a lone language.
-        bits = np.full((len(known) + 1, len(padded)), np.inf)
+        bits = np.full((len(known) + 1, len(texts)), np.inf)
         for row, language in enumerate(known):
-            # A larger sample gives longer phrases, but it costs more to point into it.
-            phrase_bits = math.log2(language.sample_bytes) + PHRASE_LENGTH_BITS
-            n_phrases = np.bincount(owners, count_phrases(language, columns), len(padded))
-            bits[row] = n_phrases * phrase_bits
+            n_phrases, n_unseen = count_phrases(language, texts)
+            bits[row] = n_phrases * phrase_bits[row] + n_unseen * max(phrase_bits)
 
         best, runner_up = np.sort(bits, axis=0)[:2]
         names = np.array([language.lang for language in known], dtype=object)
