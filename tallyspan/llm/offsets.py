@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGE_BITS = 12
+FEWEST_RANGE_BITS = 12
 
 
 def with_offset(
@@ -22,10 +22,13 @@ def with_offset(
 
     Rows are ordered by ``tiers``, then ``key``, then ``ties``. ``key`` is an integer that is spread
     evenly over ``key_bits`` bits, such as a hash. A plain window would sort a whole group in one
-    task. Here the leading bits of the key cut it into 4,096 ranges, and a row's offset is that of
-    its range plus its own within the range. ``rows`` is read twice, so it should be cheap to read.
+    task. Here the leading bits of the key cut it into at least 4,096 ranges, and several for each
+    shuffle partition. A row's offset is that of its range plus its own within the range. ``rows``
+    is read twice, so it should be cheap to read.
     """
-    leading_bits = F.shiftright(key, max(key_bits - RANGE_BITS, 0)).alias("leading_bits")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_bits = max(FEWEST_RANGE_BITS, (4 * n_partitions).bit_length())
+    leading_bits = F.shiftright(key, max(key_bits - range_bits, 0)).alias("leading_bits")
     ranged = rows.withColumn("key_range", F.struct(*by, *tiers, leading_bits))
 
     in_group = Window.partitionBy(*[F.col("key_range")[column] for column in by])

@@ -1,31 +1,38 @@
 """Divide a corpus into shards of equal size that keep linked documents together.
 
 This is balanced label propagation (Ugander and Backstrom, 2013) on built-in Spark functions alone.
-Linked documents start in random shards and move towards their neighbours while there is room.
-Documents without links have no preference, so they are placed last and even out the sizes.
+Linked documents start in random shards and move towards their neighbours until no move helps. Those
+that leave a shard make room for those that enter it, so full shards can trade documents. Documents
+without links have no preference, so they are placed last and even out the sizes.
 """
 
-from itertools import accumulate
+from collections import defaultdict
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.llm.offsets import with_offset
-from tallyspan.sources.folders import require_checkpoint_dir
+from tallyspan.sources.folders import checkpoint_counted, require_checkpoint_dir
 
 N_SHARDS = 24
 ID_BYTES = 8
 SALTS = 256
-STAR_ROWS = 10_000
 LINKS_PER_SALT = 100_000
 
+# The movers of a round are traded in about this many lots, and in one at least for two shards.
+LOTS = 65_536
+
+# The slack is released in steps, so that there is still room when trading has come to a halt.
+SLACK_SHARES = (0.75, 1.0)
+
 
 def link_groups(rows: DataFrame, group: str, star_bytes: float) -> DataFrame:
     """Links ``(a, b)`` that connect the rows (``doc_id, size``) with one value of ``group``.
 
     A group is a star around its smallest id, so there are fewer links than rows. A group of more
-    than ``star_bytes`` or 10,000 rows becomes up to 256 stars with linked centers. It can then be
-    divided among shards by cutting few links, and no id is a hot key.
+    than ``star_bytes`` becomes up to 256 stars with linked centers, so that it can be divided among
+    shards by cutting few links.
     """
     members = rows.where(F.col("doc_id").isNotNull()).select(
         "doc_id",
@@ -34,7 +41,7 @@ def link_groups(rows: DataFrame, group: str, star_bytes: float) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"),
     )
     in_group = Window.partitionBy("group")
-    n_stars = F.ceil(F.greatest(F.col("group_bytes") / star_bytes, F.col("group_rows") / STAR_ROWS))
+    n_stars = F.greatest(F.ceil(F.col("group_bytes") / star_bytes), F.lit(1))
     centers = (
         members.groupBy("group", "salt")
         .agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("doc_id").alias("first"))
@@ -95,74 +102,125 @@ def split_hubs(links: DataFrame, links_per_salt: int) -> tuple[DataFrame, DataFr
 
 
 def propagate_labels(
-    nodes: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_rounds: int
+    nodes: DataFrame,
+    edges: DataFrame,
+    n_shards: int,
+    capacities: list[float],
+    max_rounds: int | None,
 ) -> tuple[DataFrame, list[int]]:
-    """Move ``nodes`` (``doc_id, size, degree, n_salts, draw, shard``) towards their neighbours.
+    """Move ``nodes`` (``doc_id, size, n_salts, draw, shard``) towards their neighbours.
 
-    ``edges`` come from ``split_hubs``. Moves that could spoil each other are never made in the same
-    round, so every round lowers the number of cut links. No move takes a shard above ``capacity``.
-    Returns the nodes and the load of each shard.
+    ``edges`` come from ``split_hubs``. Shards trade documents under each of the rising
+    ``capacities`` until that stalls, and then fill what room is left. Every move lowers the number
+    of cut links, so this ends, and none takes a shard above the last capacity. Returns the nodes
+    and the load of each shard.
     """
-    each_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    own_end, far_end = ["doc_id", "doc_id_salt"], ["neighbor", "neighbor_salt"]
-    for round_no in range(max_rounds + 1):
+    phases = [(capacity, True) for capacity in capacities] + [(capacities[-1], False)]
+    for round_no in count():
         load_of = dict(nodes.groupBy("shard").agg(F.sum("size")).collect())
         loads = [load_of.get(shard, 0) for shard in range(n_shards)]
-        if round_no == max_rounds:
-            break
+        if not phases or round_no == max_rounds:
+            return nodes, loads
+        capacity, is_trading = phases[0]
         room = F.lit([capacity - load for load in loads])[F.col("target")]
 
-        offers = nodes.select("doc_id", each_salt, "shard").toDF(*far_end, "target")
-        at_home = F.col("target") == F.col("shard")
-        votes_away = F.when(~at_home & (F.col("size") <= room), F.col("votes"))
-        wishes = (
-            edges.join(offers, far_end)
-            .groupBy("doc_id", "target")
-            .agg(F.count("*").alias("votes"))
-            .join(nodes, "doc_id")
-            .groupBy("doc_id", "size", "degree", "n_salts", "draw", "shard")
-            .agg(
-                F.max_by("target", votes_away * n_shards - F.col("target")).alias("target"),
-                F.max(votes_away).alias("votes_away"),
-                F.max(F.when(at_home, F.col("votes")).otherwise(0)).alias("votes_home"),
-            )
-            .withColumn("cut_change", F.col("votes_home") - F.col("votes_away"))
-            .where(F.col("cut_change") < 0)
-            .checkpoint()
-        )
-        if wishes.isEmpty():
-            break
-
-        # If a document heads for the shard that a neighbour leaves, the one with more links waits.
-        wish = F.struct("degree", "draw", "doc_id", "shard", "target")
-        own, rival = F.col("own"), F.col("rival")
-        clash = (own["target"] == rival["shard"]) | (rival["target"] == own["shard"])
-        salted_wishes = wishes.select("doc_id", each_salt, wish)
-        waiting = (
-            edges.join(salted_wishes.toDF(*far_end, "rival"), far_end)
-            .join(salted_wishes.toDF(*own_end, "own"), own_end)
-            .where(clash & (rival < own))
-            .select("doc_id")
-            .distinct()
-        )
-        movers = wishes.join(waiting, "doc_id", "left_anti").checkpoint()
+        movers = choose_movers(nodes, edges, n_shards, F.col("size") <= room, is_trading, round_no)
+        if movers.isEmpty():
+            return nodes, loads
+        admitted = trade(movers, loads, capacity) if is_trading else fill_room(movers, room)
+        admitted, n_admitted = checkpoint_counted(admitted.select("doc_id", "target"))
+        if n_admitted:
+            moved = nodes.join(admitted, "doc_id", "left")
+            moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+            nodes, _ = checkpoint_counted(moved)
+        else:
+            phases.pop(0)
 
-        # Each shard admits the movers that save the most links first, until its quota is used.
-        queue = with_offset(
-            movers, "ahead", F.col("size"), "draw", ["target"], ["cut_change"], ties=["doc_id"]
-        )
-        admitted = queue.where(F.col("ahead") + F.col("size") <= room).select("doc_id", "target")
-        moved = (
-            nodes.join(admitted, "doc_id", "left")
-            .withColumn("shard", F.coalesce("target", "shard"))
-            .drop("target")
+
+def choose_movers(
+    nodes: DataFrame, edges: DataFrame, n_shards: int, fits: Column, is_trading: bool, round_no: int
+) -> DataFrame:
+    """The nodes that would cut fewer links in another shard, with that ``target``.
+
+    Outside trading, only shards in which the node ``fits`` count. Moves that could spoil each other
+    are never returned together, so any subset of them lowers the cut.
+    """
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    own_end, far_end = ["doc_id", "doc_id_salt"], ["neighbor", "neighbor_salt"]
+    offers = nodes.select("doc_id", each_salt, "shard").toDF(*far_end, "target")
+    at_home = F.col("target") == F.col("shard")
+    votes_away = F.when(~at_home & (fits | is_trading), F.col("votes"))
+    wishes = (
+        edges.join(offers, far_end)
+        .groupBy("doc_id", "target")
+        .agg(F.count("*").alias("votes"))
+        .join(nodes, "doc_id")
+        .groupBy("doc_id", "size", "n_salts", "draw", "shard")
+        .agg(
+            F.max_by("target", votes_away * n_shards - F.col("target")).alias("target"),
+            F.max(votes_away).alias("votes_away"),
+            F.max(F.when(at_home, F.col("votes")).otherwise(0)).alias("votes_home"),
         )
-        # A checkpoint inherits its plan's size estimate, which every join multiplies. Counting the
-        # cached rows first replaces the estimate by the true size and keeps planning time flat.
-        moved.persist().count()
-        nodes = moved.checkpoint()
-        moved.unpersist()
-    return nodes, loads
+        .withColumn("cut_change", F.col("votes_home") - F.col("votes_away"))
+        .where(F.col("cut_change") < 0)
+        .checkpoint()
+    )
+    if wishes.isEmpty():
+        return wishes
+
+    # If a document heads for the shard that a neighbour leaves, one of them waits: that which does
+    # not fit, or else that which saves fewer links.
+    luck = F.xxhash64("draw", F.lit(round_no))
+    wish = F.struct(~fits, "cut_change", luck, "doc_id", "shard", "target")
+    own, rival = F.col("own"), F.col("rival")
+    clash = (own["target"] == rival["shard"]) | (rival["target"] == own["shard"])
+    salted_wishes = wishes.select("doc_id", each_salt, wish)
+    waiting = (
+        edges.join(salted_wishes.toDF(*far_end, "rival"), far_end)
+        .join(salted_wishes.toDF(*own_end, "own"), own_end)
+        .where(clash & (rival < own))
+        .select("doc_id")
+        .distinct()
+    )
+    return wishes.join(waiting, "doc_id", "left_anti").checkpoint()
+
+
+def trade(movers: DataFrame, loads: list[int], capacity: float) -> DataFrame:
+    """The movers that fit if all of them move at once, counting the room that they leave behind.
+
+    They are judged in lots, whose totals are all that reaches the driver. At first every lot moves.
+    A shard that this overfills sends lots back, to the source that has the most room for them.
+    """
+    key = ["shard", "target", "lot"]
+    movers = movers.withColumn("lot", F.pmod("draw", F.lit(max(LOTS // len(loads) ** 2, 1))))
+    lots = movers.groupBy(key).agg(F.sum("size").alias("bytes"), F.avg("cut_change").alias("cut"))
+
+    room = [max(int(capacity) - load, 0) for load in loads]
+    arriving: list[dict[int, list[Row]]] = [defaultdict(list) for _ in loads]
+    for lot in sorted(lots.collect(), key=lambda lot: (lot.cut, lot[:3])):
+        arriving[lot.target][lot.shard].append(lot)
+        room[lot.target] -= lot.bytes
+        room[lot.shard] += lot.bytes
+    while min(room) < 0:
+        sources = arriving[room.index(min(room))]
+        source = max(sources, key=lambda shard: (room[shard], shard))
+        lot = sources[source].pop()
+        room[lot.target] += lot.bytes
+        room[source] -= lot.bytes
+        if not sources[source]:
+            del sources[source]
+
+    moving = [lot[:3] for sources in arriving for kept in sources.values() for lot in kept]
+    moving = movers.sparkSession.createDataFrame(moving, "shard int, target int, lot long")
+    return movers.join(F.broadcast(moving), key, "left_semi")
+
+
+def fill_room(movers: DataFrame, room: Column) -> DataFrame:
+    """Each shard admits the movers that save the most links first, until its ``room`` is used."""
+    queue = with_offset(
+        movers, "ahead", F.col("size"), "draw", ["target"], ["cut_change"], ties=["doc_id"]
+    )
+    return queue.where(F.col("ahead") + F.col("size") <= room)
 
 
 def assign_shards(
@@ -170,23 +228,25 @@ def assign_shards(
     links: DataFrame,
     n_shards: int = N_SHARDS,
     slack: float = 0.02,
-    max_rounds: int = 20,
+    max_rounds: int | None = None,
     seed: int = 0,
     links_per_salt: int = LINKS_PER_SALT,
 ) -> DataFrame:
     """Add ``shard``, and ``slot`` (gapless from 0 in each shard), to rows of ``doc_id, size``.
 
     ``links`` (``a, b``) are pairs of ids that should share a shard. A shard holds at most
-    ``1 + slack`` times the mean size, plus one document. If nearly all rows have links, a round
-    moves about ``slack`` of the bytes, so raise it or ``max_rounds``. All columns of ``rows`` are
-    shuffled, so leave the texts out and join them on afterwards. A document's links are joined in
-    parts of about ``links_per_salt``, which bounds a task and has no effect on the result.
+    ``1 + slack`` times the mean size, plus one document. Rounds go on until no document can cut
+    fewer links in a shard that has room for it, unless the caller sets ``max_rounds``. All columns
+    of ``rows`` are shuffled, so leave the texts out and join them on afterwards. A document's links
+    are joined in parts of about ``links_per_salt``, which bounds a task and has no effect on the
+    result.
 
     Links that repeat, loop, or name a null or unknown id are ignored. A null size counts as 0. Rows
     without an id are placed as unlinked ones. Linked rows with one id move together, and every row
-    gets its own slot. Ties go to the lower shard, and an empty table stays empty.
+    gets its own slot. A document larger than a shard is placed whole. Input columns with the two
+    new names are replaced. Ties go to the lower shard, and an empty table stays empty.
     """
-    if n_shards < 1 or links_per_salt < 1 or slack < 0 or max_rounds < 0:
+    if n_shards < 1 or links_per_salt < 1 or slack < 0 or (max_rounds or 0) < 0:
         raise ValueError("need n_shards >= 1, links_per_salt >= 1, slack >= 0 and max_rounds >= 0")
     require_checkpoint_dir(rows.sparkSession)
     items = (
@@ -219,8 +279,8 @@ def assign_shards(
         .drop("ahead")
         .checkpoint()
     )
-    capacity = (1 + slack) * total / n_shards
-    nodes, loads = propagate_labels(nodes, edges, n_shards, capacity, max_rounds)
+    capacities = [(1 + share * slack) * total / n_shards for share in SLACK_SHARES]
+    nodes, loads = propagate_labels(nodes, edges, n_shards, capacities, max_rounds)
 
     # The other documents fill the emptiest shards up to one level.
     level = min(
@@ -255,9 +315,8 @@ def shard_layout(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -
         )
         .checkpoint()
     )
-    # Stars of a quarter of a shard fit in beside what the shard already holds.
     shard_bytes = (rows.agg(F.sum("size")).first()[0] or 1) / max(n_shards, 1)
-    links = link_groups(rows, "digest", star_bytes=shard_bytes / 4)
+    links = link_groups(rows, "digest", star_bytes=shard_bytes)
     return assign_shards(rows.drop("digest"), links, n_shards).select(
         "doc_id",
         "size",
@@ -273,7 +332,8 @@ def write_shards(docs: DataFrame, layout: DataFrame, path: str) -> None:
     """Write ``docs`` as Parquet to the new folder ``path``, as ``shard_layout`` has placed them.
 
     Each shard is a sub-folder whose files hold ranges of ``slot`` in order, so a large shard is
-    written by many tasks. Of rows that agree in id and text, one stands in for all.
+    written by many tasks. Of rows that agree in id and text, one stands in for all. An empty table
+    gives a folder without shards.
     """
     text = F.coalesce("text", F.lit(""))
     key = F.struct(
