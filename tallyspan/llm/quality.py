@@ -18,6 +18,11 @@ LINE_SALTS = 256
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# The pages with the most copies are joined in parts; any other has at most its share of the rows.
+MOST_DIVIDED_PAGES = 10_000
+COPIES_PER_SALT = 64
+COPY_SALTS = 4096
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -43,8 +48,8 @@ class Gaussian:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add ``statistics``: eight numbers about the whole ``text``, made roughly normal.
 
-    Lengths are taken as logarithms and shares as the arcsine of their root. A null or blank text
-    has all zeros.
+    Lengths are taken as logarithms and shares as the arcsine of their root, so a very long text is
+    no outlier. A null or blank text has all zeros. An input column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     parts = docs.drop("statistics").select(
@@ -131,7 +136,8 @@ def fit_discriminant(
 def score_quality(described: DataFrame, model: tuple[Gaussian, Gaussian]) -> DataFrame:
     """Add ``score``, the probability of label 1 given ``statistics``, and ``predicted``, 0 or 1.
 
-    Every row is scored on its own, whatever its id, and a tie at 0.5 predicts 1.
+    Every row is scored on its own, whatever its id, and a tie at 0.5 predicts 1. Input columns of
+    the two names are replaced, and an empty table stays empty.
     """
     bad, good = model
     log_odds = good.log_density(F.col("statistics")) - bad.log_density(F.col("statistics"))
@@ -157,7 +163,8 @@ def with_repetition_counts(docs: DataFrame) -> DataFrame:
 
     They are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
     equal an earlier line) and ``n_repeat_words`` (words in a three-word window that occurs twice).
-    ``base_failed`` marks texts with under 50 words or with more than half of them repeated.
+    ``base_failed`` marks texts with under 50 words or with more than half of them repeated. Texts
+    may be of any length, input columns of these names are replaced, and an empty table stays empty.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = F.coalesce("text", F.lit(""))
@@ -230,7 +237,8 @@ def remove_frequent_lines(
 
     Equal texts of a host count as one document, so copies and repeated rows do not turn a text into
     boilerplate. Null is a host like any other, ids are not read, and null or empty texts stay as
-    they are. The texts are shuffled only if the caller selects the cleaned ``text``.
+    they are. Every line of a long text counts, input columns with the new names are replaced, and
+    an empty table stays empty. The texts are shuffled only if the caller selects the cleaned ones.
     """
     if not 1 <= min_limit <= max_limit:
         raise ValueError("need 1 <= min_limit <= max_limit")
@@ -247,11 +255,19 @@ def remove_frequent_lines(
             F.xxhash64("host", "letters").alias("line_hash"),
             F.length("letters").alias("n_letters"),
         )
-        .distinct()
+        .groupBy("host", "page", "line_no", "line_hash", "n_letters")
+        .agg(F.count("*").alias("n_copies"))
         .checkpoint()
-        .where(F.col("n_letters") > 0)
-        .withColumn("salt", F.pmod("page.hash", F.lit(LINE_SALTS)))
     )
+    copied_pages = F.broadcast(
+        lines.where((F.col("line_no") == 0) & (F.col("n_copies") > COPIES_PER_SALT))
+        .orderBy(F.desc("n_copies"), "page")
+        .limit(MOST_DIVIDED_PAGES)
+        .select("page", F.least(F.ceil(F.col("n_copies") / COPIES_PER_SALT), F.lit(COPY_SALTS)))
+        .toDF("page", "n_salts")
+    )
+    lines = lines.where(F.col("n_letters") > 0)
+    lines = lines.withColumn("salt", F.pmod("page.hash", F.lit(LINE_SALTS)))
 
     # Only large hosts have more than the lowest limit. Theirs is sent to every salt of their lines.
     limits = (
@@ -282,6 +298,9 @@ def remove_frequent_lines(
             (lost_letters / F.sum("n_letters")).alias("share"),
         )
         .where(F.col("share").isNotNull())
+        .join(copied_pages, "page", "left")
+        .fillna(1, "n_salts")
+        .withColumn("copy_salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
     )
 
     # The one-element array makes Spark split the text once, and not once for each kept line.
@@ -295,9 +314,15 @@ def remove_frequent_lines(
     lost_share = F.coalesce("share", F.lit(0.0))
     docs = docs.drop("n_lines_removed", "lost_share", "depleted")
     columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": text}
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    # Null texts have no lines, so they match nothing whatever their salt.
+    n_salts = F.coalesce("n_salts", F.when(F.col("is_null"), COPY_SALTS).otherwise(1))
     return (
-        docs.select(F.struct("*").alias("doc"), page.alias("page"))
-        .join(losses, "page", "left")
+        docs.select(F.struct("*"), page, F.isnull("text"))
+        .toDF("doc", "page", "is_null")
+        .join(copied_pages, "page", "left")
+        .select("doc", "page", (turn % n_salts).alias("copy_salt"))
+        .join(losses, ["page", "copy_salt"], "left")
         .select(
             *[column.alias(name) for name, column in columns.items()],
             F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_lines_removed"),

@@ -1,6 +1,7 @@
 """Quality scores and rules, licence scans and language identification."""
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -57,6 +58,37 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def statistics_by_definition(text: str | None) -> list[float]:
+    words = words_of(text)
+    chars = "".join(words)
+    kinds = Counter("stop" if c in ".,;:?" else unicodedata.category(c) for c in chars)
+    n_digits = sum(n for kind, n in kinds.items() if kind[0] == "N")
+    n_symbols = sum(n for kind, n in kinds.items() if kind[0] in "PSZC")
+    of_words = np.array([len(set(words)), sum(len(word) in (2, 3) for word in words)])
+    of_chars = np.array([kinds["Lu"], n_digits, kinds["stop"], n_symbols])
+    shares = [*of_words / max(len(words), 1), *of_chars / max(len(chars), 1)]
+    return [*np.log1p([len(words), len(chars) / max(len(words), 1)]), *np.arcsin(np.sqrt(shares))]
+
+
+def test_the_shipped_classifier_matches_its_definition(spark, sample_dir):
+    x = {row["doc_id"]: statistics_by_definition(row["text"]) for row in read_rows(sample_dir)}
+    known = [row for row in read_rows(sample_dir, "labels") if not is_held_out(row["doc_id"])]
+    classes = [np.array([x[r["doc_id"]] for r in known if r["quality"] == q]) for q in (0, 1)]
+    priors = [(len(members) + 1) / (len(known) + 2) for members in classes]
+    pooled = sum(p * np.cov(members.T, bias=True) for p, members in zip(priors, classes))
+    between = np.prod(priors) * (classes[1].mean(axis=0) - classes[0].mean(axis=0)) ** 2
+
+    ids, logs = sorted(x), []
+    for prior, members in zip(priors, classes):
+        blended = 0.7 * np.cov(members.T, bias=True) + 0.3 * pooled
+        covariance = 0.9 * blended + np.diag(0.1 * (np.diag(pooled) + between) + 1e-6)
+        centered = np.array([x[i] for i in ids]) - members.mean(axis=0)
+        distances = np.einsum("ij,jk,ik->i", centered, np.linalg.inv(covariance), centered)
+        logs.append(np.log(prior) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+    scores = [row.score for row in sorted(quality.quality_scores(spark, sample_dir).collect())]
+    assert scores == pytest.approx(np.exp(logs[1] - np.logaddexp(*logs)), abs=1e-6)
+
+
 def test_scores_are_the_posterior_of_two_gaussians(spark):
     rng = np.random.default_rng(0)
     labels = np.arange(300) % 3 > 0
@@ -107,6 +139,41 @@ def test_rule_counts_match_their_definition(spark, corpus_dir):
     assert all(row.kept == (not row.base_failed and row.lost_share <= 0.5) for row in found)
 
 
+def test_lost_shares_match_their_definition(spark, corpus_dir):
+    def lines_of(text: str | None) -> list[str]:
+        letters = ("".join(filter(str.isalpha, line)) for line in (text or "").split("\n"))
+        return [line.lower() for line in letters if line]
+
+    rows = read_rows(corpus_dir)
+    pages = {(row["source"], row["text"]) for row in rows if lines_of(row["text"])}
+    n_pages = Counter(host for host, _ in pages)
+    holders = Counter((host, line) for host, text in pages for line in set(lines_of(text)))
+    expected = []
+    for row in rows:
+        lines, limit = lines_of(row["text"]), min(max(0.002 * n_pages[row["source"]], 3), 1000)
+        lost = [line for line in lines if holders[row["source"], line] > limit]
+        expected.append((row["doc_id"], len(lost), len("".join(lost)) / (len("".join(lines)) or 1)))
+    found = quality.quality_rule_verdicts(spark, corpus_dir)
+    found = found.select("doc_id", "n_lines_removed", "lost_share").collect()
+    assert Counter(found) == Counter(expected)
+
+
+def test_copies_of_one_page_are_spread_over_tasks(spark):
+    rows = [(n, f"all pages\n{prose(n if n % 3 == 0 else 1, 9)}") for n in range(6000)]
+    docs = spark.createDataFrame(documents(rows + [(None, None)] * 2000))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        cleaned = quality.remove_frequent_lines(docs).withColumn("task", F.spark_partition_id())
+        found = cleaned.collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert Counter(row.n_lines_removed for row in found) == {1: 6000, 0: 2000}
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_windows_with_one_hash_are_told_apart_by_their_words(spark):
     one, other = "w103925 b c", "w213573 b c"
     windows = spark.createDataFrame([one.split(), other.split()])
@@ -233,29 +300,45 @@ def test_language_predictions(spark, corpus_dir):
     assert sum(row.lang_pred == truth[row.doc_id] for row in judged) >= 0.97 * len(judged)
 
 
-def test_phrase_counts_match_a_greedy_parse(spark):
-    sample = "abracadabra cadabré"
-    (model,) = language.train_languages(spark.createDataFrame(documents([(1, sample)])))
-    rng = np.random.default_rng(0)
-    passages = ["".join(rng.choice(list("abrcd éz"), n)).encode() for n in range(60)]
+def test_phrase_counts_match_a_greedy_parse_of_whole_texts(spark):
+    samples = ["abracadabra cadabré", prose(1, 900), "é" * 700]
+    (model,) = language.train_languages(spark.createDataFrame(documents(enumerate(samples))))
+    learned = "\n".join(samples).encode()
+    assert model.sample_bytes == len(learned) - 2
 
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list("abrcd éz"), n)) for n in range(60)]
+    texts += [prose(n, 150 * n) for n in range(12)] + [samples[1][7:], "a" + "é" * 3000]
     expected = []
-    for rest in passages:
-        expected.append(0)
+    for rest in map(str.encode, texts):
+        n_phrases = n_unseen = 0
         while rest:
-            longest = max(n for n in range(len(rest) + 1) if rest[:n] in sample.encode())
-            rest, expected[-1] = rest[max(longest, 1) :], expected[-1] + 1
-    columns = np.array([list(passage.ljust(120, b"\0")) for passage in passages], np.uint8).T
-    assert language.count_phrases(model, columns).tolist() == expected
+            longest = 0
+            while longest < len(rest) and rest[: longest + 1] in learned:
+                longest += 1
+            n_phrases, n_unseen = n_phrases + (longest > 0), n_unseen + (longest == 0)
+            rest = rest[max(longest, 1) :]
+        expected.append((n_phrases, n_unseen))
+    # Once more than are parsed one by one, so that the long ones also advance side by side.
+    for times in (1, 7):
+        found = language.count_phrases(model, [text.encode() for text in texts] * times)
+        assert list(zip(*found)) == expected * times
+
+
+def test_a_tiny_language_does_not_capture_unfamiliar_text(spark):
+    rows = [(n, prose(n, 300), "en") for n in range(60)] + [(99, "ok", "xx")]
+    model = language.train_languages(spark.createDataFrame(documents(rows)))
+    docs = spark.createDataFrame(documents([(1, "We would like five quick examples by Monday")]))
+    assert language.identify_languages(docs, model).first().lang_pred == "en"
 
 
 def test_language_ties_small_samples_and_whole_texts(spark):
     greek = "αλφα βητα γαμμα δελτα"
     rows = [(1, greek, "el"), (2, greek, "cy"), (3, "an", "xx"), (4, "123", "yy"), (5, "qq", None)]
-    rows += [(n, prose(n, 200), "en") for n in range(10, 300)]
-    model = language.train_languages(spark.createDataFrame(documents(rows)), max_passages=100)
+    rows += [(n, prose(n, 200)[:999] + "e", "en") for n in range(10, 300)]
+    model = language.train_languages(spark.createDataFrame(documents(rows)), max_bytes=52_000)
     assert [entry.lang for entry in model] == ["cy", "el", "en", "xx"]
-    assert model[2].sample_bytes == 20 * language.PASSAGE_BYTES
+    assert model[2].sample_bytes == 10 * 1000
 
     texts = [(1, greek.upper()), (2, f"{greek} " * 500 + prose(99, 20_000))]
     docs = with_clashing_columns(spark.createDataFrame(documents(texts)))
