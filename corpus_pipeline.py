@@ -3,24 +3,27 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 ``DATA_DIR`` holds the tables ``documents`` and ``labels``. Each stage's result is written as
-Parquet and read again, so it can be inspected and a lost executor costs no earlier stage. All
-stages but the last return the columns that they were given, and all turn an empty table into an
-empty one.
+Parquet and read again, so it can be inspected, and a run that was stopped goes on after its last
+complete stage. The command ends by writing the padded token ``sequences``.
+
+All stages but the last return the columns that they were given, whatever their names. All read
+whole texts of any length, and turn an empty table into an empty one.
 """
 
 import argparse
 import logging
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.llm.mixing import cyclic_weights, mix_sources, mixed_documents
-from tallyspan.llm.packing import packing_manifest
+from tallyspan.llm.packing import assemble_sequences, pack_with_checksums
 from tallyspan.llm.quality import fit_discriminant, score_quality, with_statistics
 from tallyspan.llm.simhash import drop_near_duplicates
 from tallyspan.llm.substrings import remove_repeated_passages
-from tallyspan.sources.folders import require_checkpoint_dir
+from tallyspan.sources.folders import VersionedFolder, require_checkpoint_dir
 
 logger = logging.getLogger(__name__)
 
@@ -28,11 +31,15 @@ logger = logging.getLogger(__name__)
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the labels that are not held out.
 
-    Only the text counts, and a null text is judged as an empty one. Without labels, all rows stay.
+    Only the text counts, so repeated rows stay or go together. A null text is judged as an empty
+    one. Without labels, all rows stay.
     """
+    require_checkpoint_dir(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     training_labels = labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
     described = with_statistics(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # The statistics cost far more than storing the rows, and both fitting and scoring need them.
+    described = described.drop("text").checkpoint()
     model = fit_discriminant(described, training_labels)
     return score_quality(described, model).where(F.col("predicted") == 1).select("row.*")
 
@@ -43,29 +50,35 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 50 words that an earlier document holds, and drop what loses all its words."""
+    """Cut runs of 50 words that an earlier document holds, and drop what loses all its words.
+
+    Earlier means a smaller id, so repeated rows do not cut each other. Null texts stay.
+    """
     cleaned = remove_repeated_passages(
         docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     )
     untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return (
-        cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
-        .withColumn("row", F.col("row").withField("n_chars", n_chars))
-        .select("row.*", "text")
-        .to(docs.schema.toNullable())
-    )
+    if "n_chars" in docs.columns:
+        n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    kept = cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
+    return kept.select("row.*", "text").to(docs.schema.toNullable())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return documents in the order of the mix, each as often as it is taken: at most twice."""
+    """Return documents in the order of the mix, each as often as it is taken: at most twice.
+
+    Repeated rows are separate documents, and texts without a word are never taken.
+    """
     mixed = mixed_documents(docs, mix_sources(docs, cyclic_weights(docs)))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the pieces of the sequences. A document that the mix repeats is packed each time."""
-    return packing_manifest(docs)
+    return pack_with_checksums(docs)
 
 
 STAGES = [
@@ -77,21 +90,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, and return the result of the last.
+def join_sequences(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """Return one row of padded token ids for each sequence, with its document boundaries."""
+    return assemble_sequences(pieces)
+
+
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    stages: Sequence[tuple[str, Callable]] = STAGES,
+) -> DataFrame:
+    """Apply the stages to ``documents``, and return the result of the last.
 
-    The results go to sub-folders of ``output_dir``, which must not hold them yet. By default that
-    is a new folder under ``spark.checkpoint.dir``.
+    Each result is the table ``rows`` in a versioned sub-folder of ``output_dir``; by default that
+    is a new folder under ``spark.checkpoint.dir``. Leading stages that are complete there are not
+    run again, so use a new folder for new input.
     """
     output_dir = output_dir or f"{require_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        logger.info("wrote %s/%s", output_dir, name)
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    docs, is_resuming = spark.read.parquet(f"{sf_dir}/documents.parquet"), True
+    for name, stage in stages:
+        output = VersionedFolder(spark, f"{output_dir}/{name}")
+        is_resuming = is_resuming and output.current() is not None
+        if not is_resuming:
+            with output.new_version() as version:
+                stage(spark, docs, sf_dir).write.parquet(f"{version}/rows")
+        logger.info("%s is in %s/rows", name, output.current())
+        docs = spark.read.parquet(f"{output.current()}/rows")
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Run all stages, and store and return the training sequences that their pieces make up."""
+    return run(spark, sf_dir, output_dir, [*STAGES, ("sequences", join_sequences)])
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
@@ -99,4 +132,4 @@ if __name__ == "__main__":
     arguments = parser.parse_args()
     logging.basicConfig(level=logging.INFO)
     session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(session, arguments.data_dir, arguments.output_dir)
+    write_sequences(session, arguments.data_dir, arguments.output_dir)

@@ -98,8 +98,9 @@ def pack_documents(
     ``by_word`` for a tokenizer that drops white space: it then encodes a word once per batch.
 
     Every document ends with ``end_id``, so a null or empty text is that one token. Rows with null
-    or repeated ids are packed like any other, and ``doc_offset`` tells them apart. Other columns
-    are ignored, and an empty table gives no pieces.
+    or repeated ids are packed like any other, and ``doc_offset`` tells them apart. A very long text
+    spans as many sequences as it needs. Other columns are ignored, and an empty table gives no
+    pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
@@ -182,7 +183,8 @@ def assemble_sequences(
     """Join the pieces of each sequence into ``(sequence_id, n_tokens, ids, boundaries)``.
 
     ``boundaries`` lists ``(offset, length, doc_id, start)`` in order, for attention masks. A short
-    sequence is padded to ``sequence_length`` unless its length is a power of two.
+    sequence is padded to ``sequence_length`` unless its length is a power of two. Without pieces
+    there are no sequences.
     """
     boundary = F.struct("offset", "length", "doc_id", "start")
     sequences = pieces.groupBy("sequence_id").agg(
@@ -197,14 +199,15 @@ def assemble_sequences(
     return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), "boundaries")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack with the word-end vocabulary, and list each piece with a checksum in place of its ids.
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the word-end vocabulary, and give each piece the checksum ``ids_crc32``.
 
     The folder of the vocabulary defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = pack_documents(docs, os.path.join(folder, "word_bpe_49k.json"), by_word=True)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*[checksum if name == "ids" else name for name in pieces.columns], "ids")
 
 
 def packed_pieces(
@@ -212,4 +215,4 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return packing_manifest(docs, tokenizer_dir)
+    return pack_with_checksums(docs, tokenizer_dir).drop("ids")

@@ -202,6 +202,20 @@ def test_a_group_larger_than_a_shard_is_divided(spark, tmp_path):
     assert_even_and_gapless(found, 8, 0.02)
 
 
+def test_full_shards_trade_until_no_pair_is_split(spark, tmp_path):
+    rows = [(n, prose(n // 2, 20)) for n in range(6000)]
+    found = sharding.shard_layout(spark, write_corpus(tmp_path, documents(rows))).collect()
+    assert_even_and_gapless(found, 24, 0.02)
+    assert len({(row.doc_id // 2, row.shard) for row in found}) == 3000
+
+
+def test_a_group_of_many_small_rows_stays_together_if_it_fits(spark, tmp_path):
+    rows = [(n, "a") for n in range(20_000)] + [(-n, prose(n, 400)) for n in range(1, 400)]
+    found = sharding.shard_layout(spark, write_corpus(tmp_path, documents(rows)), 5).collect()
+    assert_even_and_gapless(found, 5, 0.02)
+    assert len({row.shard for row in found if row.doc_id >= 0}) == 1
+
+
 def test_propagation_cuts_few_links_of_a_clustered_graph(spark):
     rng = random.Random(0)
     links = [(n, n // 10 * 10 + rng.randrange(10)) for n in range(400) for _ in range(5)]
@@ -251,7 +265,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
     good, unique, cut, mixed = (
-        spark.read.parquet(f"{folder}/out/{name}").toArrow()
+        spark.read.parquet(f"{folder}/out/{name}/v00000001/rows").toArrow()
         for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert all(table.schema == documents([]).schema for table in (good, unique, cut, mixed))
@@ -266,8 +280,34 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_packed_exactly(pieces, mixed.to_pylist())
 
 
-def test_pipeline_on_an_empty_table(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+def test_a_stopped_pipeline_resumes_and_writes_the_tokens_of_its_documents(spark, tmp_path):
+    rows = [(n, prose(n, 300), "en", "ab"[n % 2]) for n in range(12)]
+    folder = write_corpus(tmp_path, documents(rows).drop_columns("n_chars"))
+
+    def stop(spark, docs, sf_dir):
+        return docs.selectExpr("raise_error('stopped')")
+
+    with pytest.raises(Exception, match="stopped"):
+        stages = [*corpus_pipeline.STAGES[:3], ("source_mixing", stop)]
+        corpus_pipeline.run(spark, folder, f"{folder}/out", stages)
+    sequences = sorted(corpus_pipeline.write_sequences(spark, folder, f"{folder}/out").collect())
+    assert os.listdir(f"{folder}/out/substring_dedup") == ["v00000001"]
+
+    mixed = spark.read.parquet(f"{folder}/out/source_mixing/v00000002/rows")
+    assert mixed.columns == ["doc_id", "text", "lang", "source"]
+    tokenizer, found = Tokenizer.from_file(tokenizer_file()), []
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        for offset, length, _, start in sequence.boundaries:
+            found += [[]] * (start == 0)
+            found[-1] += ids[offset : offset + length]
+    encoded = [tokenizer.encode(row.text, add_special_tokens=False) for row in mixed.collect()]
+    assert sorted(found) == sorted(text.ids + [2] for text in encoded)
+
+
+def test_pipeline_on_an_empty_table(spark, empty_corpus, tmp_path):
+    assert corpus_pipeline.write_sequences(spark, empty_corpus, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, empty_corpus, str(tmp_path)).isEmpty()
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
