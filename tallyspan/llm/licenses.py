@@ -312,7 +312,8 @@ def scan_licenses(
     sorted and distinct. ``score`` is the best coverage of a notice, or 0.5 for a name alone.
 
     Every row is scanned on its own, whatever its id. A null or empty text has no words, spans or
-    labels, and the score 0.
+    labels, and the score 0. A text of any length is scanned to its end. Input columns with the new
+    names are replaced, and an empty table stays empty.
     """
     matcher = TemplateMatcher(templates, min_match, max_gap, min_coverage)
 

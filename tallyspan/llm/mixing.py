@@ -111,7 +111,9 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     listed twice add up. Null and blank texts have size 0 and are never taken. Every row is a
-    document, also if its id is null or repeated. An empty table gives an empty mix.
+    document, also if its id is null or repeated; rows that tie in the random order are equal ones.
+    A very long text spans many blocks. Other columns are ignored, and an empty table gives an empty
+    mix.
     """
     if total_share <= 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("total_share, max_epochs and block_words must be positive")
@@ -202,7 +204,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A document stands where its first piece does and keeps its id in every epoch. One that the mix
     cuts short loses the rest of its text. Of rows that agree in id, source and text, one stands in
-    for all.
+    for all. Other columns pass through, and an empty mix gives no rows.
     """
     pieces = mix.pieces.withColumn("key", F.struct("doc_id", "content_hash"))
     visits = pieces.groupBy("key", "row_id", "epoch").agg(

@@ -3,8 +3,9 @@
 Streaming every document through every shard would be quadratic, so the text is sharded by content.
 A window's *anchor* is the smallest hash of the short phrases in it, and consecutive windows with
 one anchor form a *passage*. Equal windows have equal anchors, so a passage need only meet the
-passages of its own anchor, and none at all if no other document has that anchor. Hashes decide only
-where a passage goes. What is removed is decided by backward search on the words themselves.
+passages of its own anchor, and none at all if no other document has that anchor. Passages with the
+same 128-bit digest are taken to be equal and searched once. Otherwise hashes decide only where a
+passage goes, and what is removed is decided by backward search on the words themselves.
 """
 
 import zlib
@@ -381,8 +382,9 @@ def remove_repeated_passages(
     about twice ``shard_passages`` passages, however often a passage or its variants occur.
 
     Null, empty and short texts stay as they are. Rows without an id neither lose nor claim words.
-    Rows with one id do not precede each other, and repeated rows get the same result. An empty
-    table stays empty.
+    Rows with one id do not precede each other, and repeated rows get the same result. Texts of any
+    length are searched in full. Input columns with the new names are replaced, and an empty table
+    stays empty.
     """
     if window < 1 or not 1 <= shard_passages <= 1 << 20:
         raise ValueError("window must be at least 1, and shard_passages between 1 and 2 ** 20")
