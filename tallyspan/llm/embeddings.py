@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.llm.components import SALTS, connected_components, unite
+from tallyspan.operators.components import components_by_stars, unite
 from tallyspan.sources.folders import require_checkpoint_dir
 
+SALTS = 256
 MIN_COSINE = 0.95
 NEW_EDGES = 16
 MAX_EDGES = 32
@@ -343,7 +344,7 @@ def group_similar_vectors(
     index = build_index(vectors, shard_size, min_cosine, min_recall).checkpoint()
     found = search_index(index, min_cosine).checkpoint()
     link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(found.withColumnsRenamed({"node": "a", "root": "b"}))
+    components = components_by_stars(found.withColumnsRenamed({"node": "a", "root": "b"}))
 
     # The salt divides a large group of copies among tasks.
     verdicts = (

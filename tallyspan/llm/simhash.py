@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.batches import group_starts, whole_groups
-from tallyspan.llm.components import SALTS, connected_components, unite
+from tallyspan.operators.components import components_by_stars, unite
 from tallyspan.sources.folders import require_checkpoint_dir
 
+SALTS = 256
 BITS = 64
 BIT_VALUES = np.left_shift(1, np.arange(BITS, dtype=np.int64))
 HASH_SEED = 42
@@ -146,7 +147,8 @@ def group_near_duplicates(
     A text with fewer words than a shingle is one shingle. Null and blank texts have the fingerprint
     0 and link like any other. A row without an id links too, but names a component (as null) only
     if no other row can. Rows with one id are judged by their own texts, and repeated rows get the
-    same result. Other columns are ignored, and an empty table stays empty.
+    same result. Texts of any length count in full. Other columns are ignored, and an empty table
+    stays empty.
     """
     if shingle_words < 1 or max_distance < 0 or max_leaves < 2**max_distance:
         raise ValueError("need shingle_words >= 1 and 1 <= 2 ** max_distance <= max_leaves")
@@ -172,7 +174,7 @@ def group_near_duplicates(
         .agg(F.min("row").alias("node"), F.collect_set("salt").alias("salts"))
         .checkpoint()
     )
-    components = connected_components(link_fingerprints(leaves, max_distance, max_leaves))
+    components = components_by_stars(link_fingerprints(leaves, max_distance, max_leaves))
 
     # The salt divides a large group of copies among tasks.
     roots = leaves.join(components, "node", "left").select(

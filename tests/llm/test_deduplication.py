@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyspan.llm import embeddings, simhash, substrings
-from tallyspan.llm.components import connected_components
+from tallyspan.operators.components import components_by_stars
 from tests.llm.corpus import (
     assert_extra_columns_pass,
     awkward_documents,
@@ -41,7 +41,7 @@ def smallest_reachable(ids: list, linked: np.ndarray) -> list:
 def test_components_of_a_chain_a_hub_and_loops(spark):
     order = random.Random(0).sample(range(200), 200)
     links = [*zip(order, order[1:]), *((999, n) for n in range(500, 700)), (7, 7), (900, 900)]
-    found = connected_components(spark.createDataFrame(links * 2, "a long, b long"))
+    found = components_by_stars(spark.createDataFrame(links * 2, "a long, b long"))
     expected = [(n, 0) for n in range(1, 200)] + [(n, 500) for n in [*range(501, 700), 999]]
     assert sorted(found.collect()) == expected
 
