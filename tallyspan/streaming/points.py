@@ -21,7 +21,7 @@ from tallyspan.functions.arrays import (
 )
 from tallyspan.functions.columns import has_position, is_point
 from tallyspan.operators.blocks import summarize
-from tallyspan.operators.distances import nearest_center
+from tallyspan.operators.distances import distances_to_set, nearest_center
 from tallyspan.operators.matching import greedy_matching
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
 from tallyspan.plans.diversity import improve_by_swaps
@@ -216,75 +216,70 @@ def stream_diverse_vectors(
     files_per_batch: int = 1000,
     k: int = 8,
     dimension: int = 32,
-    min_share: float = 0.75,
 ) -> DataFrame:
     """Maintain a ``choice`` of ``k`` mutually distant feature vectors while they arrive.
 
-    The ``summary`` holds farthest-first centers, and up to ``k`` points from the cluster of each,
+    The ``summary`` holds farthest-first centers, and up to ``k`` delegates from each cluster,
     because the best choice may want several from one far corner (Ceccarello, Pietracaprina, Pucci
-    and Upfal, 2017). After each batch, the choice is a matching on the summary, improved by swaps.
+    and Upfal, 2017). It follows the points wherever they drift. After each batch, the choice is a
+    matching on the summary, improved by swaps; the earlier choice stays if it is better.
 
-    Its mean distance is at least ``min_share`` times that of a matching on all points. To prove
-    that, the summary also keeps the ``k`` points farthest from an ``anchor``, which bound the mean
-    distance of any ``k`` points; the choice is stored with that ``upper_bound``. Should it fall
-    short of the share, the table is read once more for the exact matching and a better anchor.
+    No summary of fixed size can promise a share of the best choice for every input in many
+    dimensions. So the choice is stored with an ``upper_bound`` on the mean distance of any ``k``
+    points that have arrived, which says how much it can have lost at most.
     """
     output_dir = output_dir or new_output_dir(spark, "diversity-stream")
     output = VersionedFolder(spark, output_dir)
-    table = f"{data_dir}/{{feature_vectors.parquet}}"
-    table_schema = "vec_id long, vec array<double>"
     points = (
-        spark.readStream.schema(table_schema)
+        spark.readStream.schema("vec_id long, vec array<double>")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table)
+        .parquet(f"{data_dir}/{{feature_vectors.parquet}}")
         .where(is_point("vec", dimension))
         .toDF("id", "vec")
     )
 
-    def keep_delegates(rows: pa.Table, anchor: np.ndarray) -> pa.Table:
+    def keep_delegates(rows: pa.Table) -> pa.Table:
         rows = in_id_order(rows)
         matrix = coordinates(rows)
-        centers, _ = traverse(matrix, CLUSTERS_PER_PICK * k - 1)
+        centers, _ = traverse(matrix, CLUSTERS_PER_PICK * k)
         cluster, _ = nearest(matrix, matrix[centers])
-        # The outermost points form a cluster of their own. The others keep their center, and then
-        # their points farthest from the anchor.
-        priority = sq_distances(matrix, anchor)
-        cluster[np.argsort(-priority, kind="stable")[:k]] = -1
+        # A cluster keeps its center, and then its outermost points.
+        priority = sq_distances(matrix, matrix[centers].mean(axis=0))
         priority[centers] = np.inf
         order = np.argsort(-priority, kind="stable")
         return rows.take(order[first_of_each(cluster[order], k)])
 
-    def choose(rows: DataFrame, anchor: np.ndarray, start: DataFrame | None) -> list[DataFrame]:
-        summary = summarize(rows, lambda part: keep_delegates(part, anchor)).checkpoint()
-        choice = improve_by_swaps(summary, start or greedy_matching(summary, k))
-        reach = np.sort(sq_distances(coordinates(summary.toArrow()), anchor))[-k:]
-        # A pair is no longer than the way through the anchor, and the mean squared distance of some
-        # points is twice their variance, which is no more than their spread around the anchor.
-        spread = math.sqrt(2 * reach.sum() / max(len(reach) - 1, 1))
-        upper_bound = min(2 * float(np.sqrt(reach).mean()), spread)
-        proof = {"anchor": F.lit(anchor), "upper_bound": F.lit(upper_bound)}
-        return [summary, choice.withColumnRenamed("id", "vec_id").withColumns(proof)]
-
     def update_choice(batch: DataFrame, batch_id: int) -> None:
+        offered, known = batch, []
         if previous := output.current():
-            anchor = spark.read.parquet(f"{previous}/choice").first().anchor
-            batch = batch.union(spark.read.parquet(f"{previous}/summary"))
-        else:
-            anchor = batch.agg(*[F.avg(F.get("vec", axis)) for axis in range(dimension)]).first()
-            if anchor[0] is None:
-                return
-        summary, choice = choose(batch, np.array(anchor), None)
-
-        is_unproven = F.col("avg_dist") < min_share * F.col("upper_bound")
-        if not choice.where(is_unproven).isEmpty():
-            seen = spark.read.schema(table_schema).parquet(table).where(is_point("vec", dimension))
-            seen = seen.toDF("id", "vec")
-            matched = greedy_matching(seen, k).checkpoint()
-            summary, choice = choose(seen, coordinates(matched.toArrow()).mean(axis=0), matched)
+            offered = batch.union(spark.read.parquet(f"{previous}/summary"))
+            earlier = spark.read.parquet(f"{previous}/choice").withColumnRenamed("vec_id", "id")
+            known = earlier.collect()
+        summary = summarize(offered, keep_delegates).checkpoint()
+        if summary.isEmpty():
+            return
+        choice = improve_by_swaps(summary, greedy_matching(summary, k))
+        if len(known) == k > 1 and known[0].avg_dist > choice.first().avg_dist:
+            choice = improve_by_swaps(summary, earlier)
+
+        # The k largest distances of any points from the middle of the choice. For the points of
+        # earlier batches, these have grown by no more than the middle has moved.
+        middle = coordinates(choice.toArrow()).mean(axis=0)
+        probe = spark.createDataFrame([(0, middle.tolist())], "id long, vec array<double>")
+        outermost = distances_to_set(batch, probe).orderBy(F.desc("sq_dist")).take(k)
+        reach = [math.sqrt(row.sq_dist) for row in outermost]
+        if known:
+            reach += [dist + math.dist(known[0].middle, middle) for dist in known[0].reach]
+        reach = np.sort(reach)[-k:]
+        # The mean squared distance of some points is twice their variance, which is no more than
+        # their spread around the middle. Nor is a pair longer than the way through the middle.
+        spread = math.sqrt(2 * np.square(reach).sum() / max(len(reach) - 1, 1))
+        bound = {"middle": middle, "reach": reach, "upper_bound": min(spread, 2 * reach.mean())}
+        choice = choice.withColumns({name: F.lit(value) for name, value in bound.items()})
 
         with output.new_version() as version:
             summary.write.parquet(f"{version}/summary")
-            choice.coalesce(1).write.parquet(f"{version}/choice")
+            choice.withColumnRenamed("id", "vec_id").coalesce(1).write.parquet(f"{version}/choice")
 
     (
         points.writeStream.foreachBatch(update_choice)

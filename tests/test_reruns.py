@@ -1,5 +1,6 @@
 """Incremental and streaming jobs give the same tables however runs are divided, repeated or cut."""
 
+import os
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -298,17 +299,40 @@ def test_summary_streams_resume(spark, tmp_path, job, check):
         assert spark.read.parquet(f"{version}/summary").count() <= most_kept[job] < len(rows)
 
 
-def test_an_unproven_diverse_choice_is_checked_against_the_whole_table(spark, tmp_path):
-    # The first file lies far from the others, which leaves the anchor badly placed.
-    matrix = np.random.default_rng(0).normal(size=(300, 32)) + (np.arange(300) >= 20)[:, None] * 9
-    rows = [(i, None, START.date(), vec) for i, vec in enumerate(matrix.tolist())]
-    data_dir = write_tables(tmp_path / "in", feature_vectors=rows[:20])
-    output_dir = tmp_path / "out"
-    point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
-    add_file(data_dir, "feature_vectors", rows[20:])
-    point_streams.stream_diverse_vectors(spark, data_dir, str(output_dir))
-
-    points = PointSet.of_vectors(data_dir)
-    stored = spark.read.parquet(f"{VersionedFolder(spark, output_dir).current()}/choice").first()
-    assert stored.upper_bound >= stored.avg_dist >= 0.75 * stored.upper_bound
-    assert stored.avg_dist >= points.subset(points.matching(8)).mean_distance() * (1 - 1e-12)
+def drifting_vectors(kind: str) -> np.ndarray:
+    """Four deliveries of 300 made-up vectors, in an order that is hard on a summary."""
+    rng, delivery = np.random.default_rng(0), np.arange(1200)[:, None] // 300
+    noise = rng.normal(size=(1200, 32))
+    return {
+        "moving": noise + 9 * delivery,
+        "growing": noise * 1.5**delivery,
+        "turning": noise * np.where(np.arange(32) // 8 == delivery, 1, 0.05),
+        "sphere": noise / np.linalg.norm(noise, axis=1, keepdims=True),
+    }[kind]
+
+
+@pytest.mark.parametrize("kind", ["moving", "growing", "turning", "sphere"])
+def test_the_diverse_choice_follows_drifting_files(spark, tmp_path, monkeypatch, kind):
+    matrix = drifting_vectors(kind)
+    for first in range(0, len(matrix), 300):
+        rows = [(i, None, START.date(), matrix[i].tolist()) for i in range(first, first + 300)]
+        add_file(tmp_path / "in", "feature_vectors", rows)
+        os.utime(max((tmp_path / "in").glob("*/part-*")), (1e9 + first, 1e9 + first))
+
+    new_version, choices = VersionedFolder.new_version, []
+
+    @contextmanager
+    def recording(folder):
+        with new_version(folder) as version:
+            yield version
+        choices.append(spark.read.parquet(f"{version}/choice").collect())
+
+    monkeypatch.setattr(VersionedFolder, "new_version", recording)
+    point_streams.stream_diverse_vectors(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1)
+    assert len(choices) == 4
+    for n_files, choice in enumerate(choices, 1):
+        arrived = PointSet(range(300 * n_files), matrix)
+        assert len(choice) == 8 and all(row.vec_id in arrived.index for row in choice)
+        matched = arrived.subset(arrived.matching(8)).mean_distance()
+        assert 0.95 * matched <= choice[0].avg_dist
+        assert max(matched, choice[0].avg_dist) <= choice[0].upper_bound
