@@ -94,7 +94,9 @@ def k_center_clusters(
     return centers.join(clusters, "pick", "left").fillna(0, ["n_points", "radius", "top_cnt"])
 
 
-def k_center_per_depot(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def k_center_per_depot(
+    spark: SparkSession, data_dir: str, k: int = 6, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Choose ``k`` centers among each depot's pickups, with the covering radius after each."""
     points = (
         spark.read.parquet(f"{data_dir}/pickups.parquet")
@@ -103,13 +105,15 @@ def k_center_per_depot(spark: SparkSession, data_dir: str, k: int = 6) -> DataFr
     )
     radius = F.lead("dist", default=0.0).over(Window.partitionBy("depot_id").orderBy("pick"))
     return (
-        farthest_first(points, k + 1, by=["depot_id"])
+        farthest_first(points, k + 1, by=["depot_id"], start_order=draw_order("id", seed))
         .select("depot_id", "pick", F.col("id").alias("pickup_id"), radius.alias("radius"))
         .where(F.col("pick") <= k)
     )
 
 
-def center_count_curve(spark: SparkSession, data_dir: str, max_k: int = 32) -> DataFrame:
+def center_count_curve(
+    spark: SparkSession, data_dir: str, max_k: int = 32, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The covering radius, diameter and mean distance of the first ``k`` centers, for each ``k``.
 
     The picks for a smaller ``k`` are the first of those for a larger one, so one traversal gives
@@ -122,7 +126,7 @@ def center_count_curve(spark: SparkSession, data_dir: str, max_k: int = 32) -> D
         .select(F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
     )
     picks = (
-        farthest_first(points, max_k + 1)
+        farthest_first(points, max_k + 1, start_order=draw_order("id", seed))
         .withColumn("radius", F.lead("dist", default=0.0).over(Window.orderBy("pick")))
         .where(F.col("pick") <= max_k)
         .checkpoint()

@@ -39,6 +39,7 @@ def weighted_coreset(
     output_dir: str | None = None,
     k: int = 16,
     n_groups: int = 64,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Store ``k`` centers per group of pickups, each with the number it represents and how well.
 
@@ -56,7 +57,9 @@ def weighted_coreset(
         F.col("pickup_id").alias("id"),
         F.array("lat", "lon").alias("vec"),
     ]
-    picks = farthest_first(pickups.select(as_point), k, by=["group_no"]).checkpoint()
+    start_order = draw_order("id", seed)
+    picks = farthest_first(pickups.select(as_point), k, ["group_no"], start_order=start_order)
+    picks = picks.checkpoint()
 
     points = pickups.dropDuplicates(["pickup_id"]).select(as_point)
     centers = picks.select("group_no", F.col("pick").alias("id"), "vec")

@@ -167,7 +167,7 @@ def diameter_sampled(
 
 
 def diameter_k_center(
-    spark: SparkSession, data_dir: str, k: int = 32, dimension: int = 32
+    spark: SparkSession, data_dir: str, k: int = 32, dimension: int = 32, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Bracket the diameter of the feature vectors by that of ``k`` farthest-first centers.
 
@@ -181,7 +181,7 @@ def diameter_k_center(
         .select(F.col("vec_id").alias("id"), "vec")
     )
     # The distance of one more pick is the covering radius of those before it.
-    picks = farthest_first(points, k + 1).checkpoint()
+    picks = farthest_first(points, k + 1, start_order=draw_order("id", seed)).checkpoint()
     next_pick = picks.where(F.col("pick") > k).first()
     radius = next_pick.dist if next_pick else 0.0
     return pair_statistics(picks.where(F.col("pick") <= k)).select(

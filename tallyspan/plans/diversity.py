@@ -86,7 +86,12 @@ def diversity_report_job(
 
 
 def diverse_embeddings(
-    spark: SparkSession, data_dir: str, k: int = 7, n_groups: int = 4, dimension: int = 64
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 7,
+    n_groups: int = 4,
+    dimension: int = 64,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose ``k`` distant ``embeddings`` in two rounds, scored by their mean distance."""
     if n_groups < 1:
@@ -98,12 +103,13 @@ def diverse_embeddings(
         .where(is_point("vec", dimension))
         .withColumn("group_no", F.pmod("id", n_groups))
     )
-    coreset = farthest_first(points, k, by=["group_no"]).checkpoint()
+    coreset = farthest_first(points, k, ["group_no"], start_order=draw_order("id", seed))
+    coreset = coreset.checkpoint()
     return greedy_matching(coreset, k).select("pick", F.col("id").alias("vec_id"), "avg_dist")
 
 
 def diverse_pickups(
-    spark: SparkSession, data_dir: str, k: int = 16, n_groups: int = 64
+    spark: SparkSession, data_dir: str, k: int = 16, n_groups: int = 64, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Choose ``k`` distant ``pickups`` in two rounds; they outline the area that is served."""
     if n_groups < 1:
@@ -115,7 +121,8 @@ def diverse_pickups(
         .select(F.col("pickup_id").alias("id"), F.array("lat", "lon").alias("vec"))
         .withColumn("group_no", F.pmod("id", n_groups))
     )
-    coreset = farthest_first(points, k, by=["group_no"]).checkpoint()
+    coreset = farthest_first(points, k, ["group_no"], start_order=draw_order("id", seed))
+    coreset = coreset.checkpoint()
     return greedy_matching(coreset, k).select(
         "pick",
         F.col("id").alias("pickup_id"),
@@ -138,7 +145,12 @@ def diversity_matching(
 
 
 def diversity_per_label(
-    spark: SparkSession, data_dir: str, k: int = 6, n_groups: int = 8, dimension: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 6,
+    n_groups: int = 8,
+    dimension: int = 32,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose ``k`` distant representatives of each label, null included, in two rounds."""
     if n_groups < 1:
@@ -150,7 +162,9 @@ def diversity_per_label(
         .select("label", F.col("vec_id").alias("id"), "vec")
         .withColumn("group_no", F.pmod("id", n_groups))
     )
-    coresets = farthest_first(points, k, by=["label", "group_no"]).checkpoint()
+    start_order = draw_order("id", seed)
+    coresets = farthest_first(points, k, ["label", "group_no"], start_order=start_order)
+    coresets = coresets.checkpoint()
     chosen = greedy_matching(coresets, k, by=["label"])
     return chosen.select("label", "pick", F.col("id").alias("vec_id"))
 

@@ -23,6 +23,7 @@ from tallyspan.operators.blocks import (
     summarize,
 )
 from tallyspan.operators.distances import nearest_center
+from tallyspan.operators.joins import look_up
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -282,7 +283,7 @@ def approx_label_medoids(
         )
         favorites = measure(favorites).checkpoint()
         rivals = (
-            bounds.join(favorites.select("label", "total"), "label")
+            look_up(bounds, favorites.select("label", "total"), ["label"])
             .where((1 + tolerance) * F.col("low") < F.col("total"))
             .groupBy("label", "vec")
             .agg(F.min("id").alias("id"))
