@@ -69,10 +69,10 @@ def is_point(vec: str, dimension: int) -> Column:
     return (F.size(vec) == dimension) & all_finite(vec)
 
 
-def draw_order(key: str, seed: int = DEFAULT_SEED) -> Column:
+def draw_order(key: str, seed: int | Column = DEFAULT_SEED) -> Column:
     """A random sort key for rows: the MD5 of the text ``<seed>:<key>``.
 
     Unlike ``rand()``, it is the same for any partitioning, after any task retry, and in any SQL
     engine.
     """
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), F.col(key).cast("string")))

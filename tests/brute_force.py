@@ -65,9 +65,9 @@ class PointSet:
         nearest = np.min([self.distances_to(i) for i in center_ids], axis=0)
         return np.sort(nearest)[-1 - n_outliers]
 
-    def farthest_first(self, k, first_id=None):
+    def farthest_first(self, k, first_id=None, seed=1211142):
         if first_id is None:
-            first_id = min(self.ids, key=lambda i: hashlib.md5(f"1211142:{i}".encode()).digest())
+            first_id = min(self.ids, key=lambda i: hashlib.md5(f"{seed}:{i}".encode()).digest())
         picks, nearest = [first_id], np.full(len(self), np.inf)
         while len(picks) < min(k, len(self)):
             nearest = np.minimum(nearest, self.sq_distances_to(picks[-1]))

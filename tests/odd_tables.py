@@ -34,6 +34,7 @@ SCHEMAS = {
         "changed_at": TIME,
         "received_at": TIME,
     },
+    "events": {"event_id": LONG, "event_type": TEXT},
     "pickups": {
         "pickup_id": LONG,
         "depot_id": LONG,
@@ -186,6 +187,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "probe_vectors": list(enumerate(broken(32) + [vector(32) for _ in range(40)])),
         "shortlists": members,
         "embeddings": list(enumerate(broken(64) + [vector(64) for _ in range(150)], -20)),
+        "events": [(skewed(ids(9)), or_null(skewed(NAMES))) for _ in range(1200)],
     }
 
 
@@ -198,6 +200,7 @@ def single_rows() -> dict[str, list[tuple]]:
         "class_lines": [(1, "f.txt", today, "1 Unsorted")],
         "point_lines": [(1, "f.txt", today, "1,2,3,4")],
         "label_changes": [(1, 1, "a", START, START)],
+        "events": [(-1, "")],
         "pickups": [(1, None, None, START, START, 1.0, 2.0)] * 2,
         "site_plans": [(1, "only", 0.0, 0.0)],
         "feature_vectors": [(7, "a", today, [1.0] * 32)],
