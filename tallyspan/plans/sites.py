@@ -4,12 +4,16 @@ The jobs in ``plans.centers`` look after the worst-served point. These weigh eve
 stray matters little. A pickup counts once, if it has a finite position.
 """
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import has_position
 from tallyspan.operators.distances import nearest_center
 from tallyspan.operators.medians import REHEARSAL_POINTS, k_median
+from tallyspan.operators.transport import assign_with_capacity
 from tallyspan.operators.traversal import grid_summary
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -50,3 +54,23 @@ def k_median_sites(
             F.sum("n_points").over(Window.partitionBy()).alias("total_points"),
         )
     )
+
+
+def capacitated_assignment(
+    spark: SparkSession, data_dir: str, headroom: float = 1.25, tolerance: float = 0.01
+) -> DataFrame:
+    """Assign every pickup to a depot so that none is overloaded and the summed distance is small.
+
+    A depot takes at most ``headroom`` times an even share of the pickups, rounded up. The summed
+    distance is proven to be within the share ``tolerance`` of the least that this allows.
+    """
+    require_checkpoint_dir(spark)
+    points = _positions(spark, f"{data_dir}/pickups.parquet", "pickup_id").checkpoint()
+    depots = _positions(spark, f"{data_dir}/depots.parquet", "depot_id")
+    capacity = math.ceil(Fraction(str(headroom)) * points.count() / max(depots.count(), 1))
+    return assign_with_capacity(points, depots, capacity, tolerance).select(
+        F.col("id").alias("pickup_id"),
+        F.col("center_id").alias("assigned_depot_id"),
+        "dist",
+        F.lit(capacity).cast("long").alias("capacity"),
+    )

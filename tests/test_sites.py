@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyspan.functions.arrays import sq_distances, vector_column
-from tallyspan.operators import medians
+from tallyspan.operators import medians, transport
 from tallyspan.plans import sites
 from tallyspan.plans.geometry_sql import HAS_POSITION
 from tests.brute_force import PointSet
@@ -71,3 +71,67 @@ def test_full_passes_mend_a_misleading_rehearsal(spark, small_blocks, monkeypatc
 def test_sites_are_opened_even_without_points(spark):
     candidates = spark.range(9).selectExpr("id", "array(double(id)) AS vec")
     assert medians.k_median(candidates.limit(0), candidates, 3).count() == 3
+
+
+def assert_cheapest_within(dist: np.ndarray, assigned: np.ndarray, capacity: int, share: float):
+    """Cancel negative cycles of moves, one point at a time, to find the least possible cost."""
+    cost, assigned, m = dist[np.arange(len(dist)), assigned].sum(), assigned.copy(), dist.shape[1]
+    assert np.bincount(assigned).max() <= capacity
+    while True:
+        # Node m stands for spare room: any center may give a point up, and one with room take one.
+        steps = np.full((m + 1, m + 1), np.inf)
+        extra = dist - dist[np.arange(len(dist)), assigned, None]
+        np.minimum.at(steps[:, :m], assigned, extra)
+        steps[m, :m], steps[:m, m][np.bincount(assigned, minlength=m) < capacity] = 0, 0
+        reach, before = np.zeros(m + 1), np.arange(m + 1)
+        for _ in range(m + 2):
+            offers = reach[:, None] + steps + 1e-9
+            is_nearer = offers.min(axis=0) < reach
+            reach[is_nearer] = offers.min(axis=0)[is_nearer]
+            before[is_nearer] = offers.argmin(axis=0)[is_nearer]
+        if not is_nearer.any():
+            least = dist[np.arange(len(dist)), assigned].sum()
+            assert cost <= (1 + share) * least + 1e-6
+            return
+        walk = [is_nearer.argmax()]
+        while before[walk[-1]] not in walk:
+            walk.append(before[walk[-1]])
+        cycle = walk[walk.index(before[walk[-1]]) :]
+        moves = [(before[j], j) for j in cycle if m not in (j, before[j])]
+        movers = [np.where(assigned == i, extra[:, j], np.inf).argmin() for i, j in moves]
+        assigned[movers] = [j for _, j in moves]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 40), st.integers(1, 5), st.integers(0, 3))
+def test_the_transport_plan_is_the_cheapest_and_its_prices_prove_it(seed, n_cells, m, spare):
+    rng = np.random.default_rng(seed)
+    costs, weights = rng.integers(0, 9, (n_cells, m)).astype(float), rng.integers(1, 6, n_cells)
+    capacity = -(-weights.sum() // m) + spare
+    flows, prices = transport.solve_transport(costs, weights, capacity)
+    assert (flows.sum(axis=1) == weights).all() and flows.min() >= 0
+    bound = weights @ (costs + prices).min(axis=1) - capacity * prices.sum()
+    assert (flows * costs).sum() == pytest.approx(bound, abs=1e-9)
+    cell, center = np.divmod(np.arange(flows.size).repeat(flows.ravel()), m)
+    assert_cheapest_within(costs[cell], center, capacity, 0)
+
+
+def test_depots_are_filled_at_nearly_the_least_cost(spark, data_dir, sample_dir, monkeypatch):
+    if data_dir != sample_dir:
+        monkeypatch.setattr(transport, "FIRST_CELLS", 8)
+    found = sites.capacitated_assignment(spark, data_dir).orderBy("pickup_id").collect()
+    points, depots = PointSet.of_pickups(data_dir), places(data_dir, "depots", "depot_id")
+    assert [row.pickup_id for row in found] == (points.ids if len(depots) else [])
+    if found:
+        (capacity,) = {row.capacity for row in found}
+        assert capacity == -(-5 * len(points) // (4 * len(depots)))
+        dist = distances(points, depots)
+        assigned = np.array([depots.index[row.assigned_depot_id] for row in found])
+        assert [row.dist for row in found] == dist[np.arange(len(dist)), assigned].tolist()
+        assert_cheapest_within(dist, assigned, capacity, 0.01)
+
+
+def test_too_little_capacity_is_refused(spark):
+    points = spark.range(9).selectExpr("id", "array(double(id), 0D) AS vec")
+    with pytest.raises(ValueError, match="cannot take all"):
+        transport.assign_with_capacity(points, points.limit(2), 4)
