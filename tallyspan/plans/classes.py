@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.columns import most_frequent
 from tallyspan.operators.blocks import block_rows
 from tallyspan.operators.ranking import with_running_total
+from tallyspan.sources.buckets import DEFAULT_BUCKETS, Buckets
 from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 from tallyspan.sources.loaders import parse_class_lines
 
@@ -181,48 +182,67 @@ def top_class_per_depot_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_label_changes(changes: DataFrame, output_dir: str) -> DataFrame:
+def apply_label_changes(
+    changes: DataFrame, output_dir: str, n_buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Upsert label changes into the stored ``items`` and ``class_counts``; return the counts.
 
     An item keeps its latest change by ``changed_at``, then ``change_id``, so changes may come in
     any order and any number of times. A withdrawn item stays stored with a null label, or a late
-    older change would bring it back. Both tables are replaced together.
+    older change would bring it back. All tables are replaced together.
+
+    The items are partitioned by a hash of their id, and each partition has its own
+    ``partial_counts``. So a run reads and rewrites only the partitions of the items that change.
     """
     spark = changes.sparkSession
     output = VersionedFolder(spark, output_dir)
+    buckets = Buckets(output, ["item_id"], n_buckets)
     history = changes.where(F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()).select(
         "item_id", "changed_at", "change_id", "label", "received_at"
     )
-    untouched = history.limit(0)
-    if previous := output.current():
-        stored = spark.read.parquet(f"{previous}/items")
-        # A small batch of changes is broadcast, so that the other items need no shuffle.
-        if history.count() <= MAX_BROADCAST_CHANGES:
-            touched = F.broadcast(history.select("item_id").distinct())
-            untouched = stored.join(touched, "item_id", "left_anti")
-            stored = stored.join(touched, "item_id", "left_semi")
-        history = history.unionByName(stored)
+    touched = buckets.touched_by(history)
+    stored, untouched = buckets.read("items", history, touched), history.limit(0)
+    # A small batch of changes is broadcast, so that the other items need no aggregation.
+    if output.current() and history.count() <= MAX_BROADCAST_CHANGES:
+        changed = F.broadcast(history.select("item_id").distinct())
+        untouched = stored.join(changed, "item_id", "left_anti")
+        stored = stored.join(changed, "item_id", "left_semi")
     items = (
-        history.groupBy("item_id")
+        history.unionByName(stored)
+        .groupBy("item_id")
         .agg(F.max(F.struct("changed_at", "change_id", "label", "received_at")).alias("latest"))
         .select("item_id", "latest.*")
         .unionByName(untouched)
     )
 
     with output.new_version() as version:
-        items.write.parquet(f"{version}/items")
+        buckets.write(items, "items", version)
+        buckets.move_to(version, touched)
+        partials = buckets.read("items", items, touched).groupBy(buckets.number, "label")
+        partials = partials.agg(
+            F.count("*").alias("cnt"),
+            F.max("changed_at").alias("changed_at"),
+            F.max("received_at").alias("received_at"),
+        )
+        buckets.write(partials, "partial_counts", version)
+        partials = buckets.read("partial_counts", partials.drop("bucket"))
         counts = (
-            spark.read.parquet(f"{version}/items")
-            .where(F.col("label").isNotNull())
+            partials.where(F.col("label").isNotNull())
             .groupBy("label")
-            .agg(F.count("*").alias("cnt"), F.max("changed_at").alias("last_changed_at"))
+            .agg(F.sum("cnt").alias("cnt"), F.max("changed_at").alias("last_changed_at"))
         )
         counts.write.parquet(f"{version}/class_counts")
+        progress = partials.agg(F.to_date(F.max("received_at")).alias("last_day"))
+        progress.write.parquet(f"{version}/progress")
     return spark.read.parquet(f"{version}/class_counts")
 
 
 def upsert_class_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, recent_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recent_days: int = 7,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring the stored items and class counts up to date with ``label_changes``.
 
@@ -237,10 +257,9 @@ def upsert_class_counts(
     if not output.current():
         (cutoff,) = changes.agg(F.date_sub(F.to_date(F.max(received_at)), recent_days)).first()
         older = changes.where(received_at < F.lit(cutoff).cast("timestamp_ntz"))
-        apply_label_changes(older, output_dir)
+        apply_label_changes(older, output_dir, n_buckets)
 
-    stored = spark.read.parquet(f"{output.current()}/items")
-    (last_day,) = stored.agg(F.to_date(F.max(received_at))).first()
+    (last_day,) = spark.read.parquet(f"{output.current()}/progress").first()
     if last_day:
         changes = changes.where(received_at >= F.lit(last_day).cast("timestamp_ntz"))
     return apply_label_changes(changes, output_dir)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import DEFAULT_SEED, utf16_length, words
-from tallyspan.sources.folders import VersionedFolder, new_output_dir
+from tallyspan.sources.buckets import DEFAULT_BUCKETS, Buckets
+from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
 
 def word_report(lines: DataFrame, n_partitions: int) -> DataFrame:
@@ -178,51 +179,62 @@ def word_counts_by_partition(
     return count_words_by_partition(docs, n_partitions)
 
 
-def merge_word_counts(offered: DataFrame, output_dir: str) -> DataFrame:
+def merge_word_counts(
+    offered: DataFrame, output_dir: str, n_buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge whole deliveries of documents into the stored counts, and return those.
 
     A delivery is the documents of one ``landed_on``. The table ``deliveries`` lists the ones
     merged so far. It is replaced together with ``counts``, so each delivery is counted exactly
-    once, however often it is offered and wherever a run stops.
+    once, however often it is offered and wherever a run stops. The counts are partitioned by a hash
+    of the word, and only the partitions in which a delivery has words are read and rewritten.
     """
     spark = offered.sparkSession
+    require_checkpoint_dir(spark)
     output = VersionedFolder(spark, output_dir)
-    previous = output.current()
+    buckets = Buckets(output, ["word"], n_buckets)
 
-    deliveries = offered.select("landed_on").distinct()
-    if previous:
-        merged = spark.read.parquet(f"{previous}/deliveries")
-        # One row per day. As a filter, the days let the scan skip the files of old deliveries.
-        unmerged = deliveries.subtract(merged).collect()
-        new_days = [F.lit(str(row.landed_on)).cast("date") for row in unmerged]
-        if not new_days:
-            return spark.read.parquet(f"{previous}/counts")
-        offered = offered.where(F.col("landed_on").isin(new_days))
-        deliveries = merged.union(deliveries).distinct()
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("feed", "word").agg(
+            F.sum("cnt").alias("cnt"),
+            F.min("first_landed_on").alias("first_landed_on"),
+            F.max("last_landed_on").alias("last_landed_on"),
+        )
 
-    counts = offered.select(
+    uses = offered.select(
         "feed",
         F.explode(words("line")).alias("word"),
         F.lit(1).cast("long").alias("cnt"),
         F.col("landed_on").alias("first_landed_on"),
         F.col("landed_on").alias("last_landed_on"),
     )
-    if previous:
-        counts = counts.unionByName(spark.read.parquet(f"{previous}/counts"))
-    counts = counts.groupBy("feed", "word").agg(
-        F.sum("cnt").alias("cnt"),
-        F.min("first_landed_on").alias("first_landed_on"),
-        F.max("last_landed_on").alias("last_landed_on"),
-    )
+    deliveries = offered.select("landed_on").distinct()
+    if previous := output.current():
+        merged = spark.read.parquet(f"{previous}/deliveries")
+        # One row per day. As a filter, the days let the scan skip the files of old deliveries.
+        unmerged = deliveries.subtract(merged).collect()
+        new_days = [F.lit(str(row.landed_on)).cast("date") for row in unmerged]
+        if not new_days:
+            return buckets.read("counts", uses)
+        uses = uses.where(F.col("first_landed_on").isin(new_days))
+        deliveries = merged.union(deliveries).distinct()
 
+    new_counts = add_up(uses).checkpoint()
+    touched = buckets.touched_by(new_counts)
     with output.new_version() as version:
-        counts.write.parquet(f"{version}/counts")
+        counts = add_up(new_counts.union(buckets.read("counts", uses, touched)))
+        buckets.write(counts, "counts", version)
+        buckets.move_to(version, touched)
         deliveries.write.parquet(f"{version}/deliveries")
-    return spark.read.parquet(f"{version}/counts")
+    return buckets.read("counts", uses)
 
 
 def merge_daily_word_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookback_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lookback_days: int = 7,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring the stored word counts of each feed up to date with ``doc_lines``.
 
@@ -234,7 +246,7 @@ def merge_daily_word_counts(
     latest = docs.agg(F.max("landed_on")).first()[0] or date.max
     is_recent = F.col("landed_on") > F.date_sub(F.lit(latest), lookback_days)
 
-    merge_word_counts(docs.where(~is_recent), output_dir)
+    merge_word_counts(docs.where(~is_recent), output_dir, n_buckets)
     merge_word_counts(docs.where(is_recent), output_dir)
     return merge_word_counts(docs.where(F.col("landed_on") == latest), output_dir)
 

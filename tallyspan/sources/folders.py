@@ -67,7 +67,7 @@ class VersionedFolder:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = str(root).rstrip("/")
+        self.spark, self.root = spark, str(root).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written_here: list[str] = []

@@ -96,6 +96,28 @@ def test_label_changes_apply_in_any_order(spark, odd_dir, tmp_path):
     assert_same_rows(counts, run_sql(counting_sql.CURRENT_CLASS_COUNTS, odd_dir))
 
 
+def test_a_small_delivery_rewrites_only_its_partitions(spark, odd_dir, tmp_path):
+    def partitions(table: str) -> list[int]:
+        versions = sorted((tmp_path / table).iterdir())
+        return [len(list(version.glob(f"{table}/bucket=*"))) for version in versions]
+
+    docs = spark.read.parquet(f"{odd_dir}/doc_lines.parquet")
+    is_last = F.col("doc_id") == 9003
+    docs = docs.withColumn("landed_on", F.date_add("landed_on", is_last.cast("int") * 99))
+    words.merge_word_counts(docs.where(~is_last), f"{tmp_path}/counts", n_buckets=8)
+    counts = words.merge_word_counts(docs, f"{tmp_path}/counts")
+    expected = run_sql(f"SELECT feed, word, cnt FROM ({counting_sql.FEED_WORD_COUNTS})", odd_dir)
+    assert_same_rows(counts.select("feed", "word", "cnt"), expected)
+    assert partitions("counts") == [8, 1]
+
+    changes = spark.read.parquet(f"{odd_dir}/label_changes.parquet")
+    is_last = F.col("item_id").eqNullSafe(0) & (F.col("change_id") % 2 == 0)
+    classes.apply_label_changes(changes.where(~is_last), f"{tmp_path}/items", n_buckets=8)
+    counts = classes.apply_label_changes(changes.where(is_last), f"{tmp_path}/items")
+    assert_same_rows(counts, run_sql(counting_sql.CURRENT_CLASS_COUNTS, odd_dir))
+    assert partitions("items") == [8, 1]
+
+
 def test_late_points_refresh_only_their_day(spark, odd_dir, tmp_path):
     pickups = spark.read.parquet(f"{odd_dir}/pickups.parquet")
     of_the_day = F.to_date("picked_at").eqNullSafe(date(2025, 2, 5))
