@@ -3,7 +3,7 @@
 A parser gives every line a ``status`` rather than failing. The loaders append good rows to a typed
 table and the others to a quarantine; in strict mode one bad row stops the job before it writes.
 They create a missing table empty and skip rows that are already stored, so a rerun adds nothing
-and completes a stopped run. A text file is read once; one that has changed since is refused.
+and completes a stopped run. A text file is loaded once; one that has changed since is refused.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,9 @@ DECIMALS_PATTERN = r"\A[0-9eE+\-., ]*\z"
 # Spark writes one large file as numbered parts in a folder that is named after it.
 FILE_IN_PARTS_PATTERN = r"\A(.*/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*))/[^/]*\z"
 
+# With more tasks than this for each core, splits have their full size however the cluster changes.
+STORED_TASKS_PER_CORE = 4
+
 
 class MalformedInputError(ValueError):
     """An input row was rejected in strict mode."""
@@ -37,9 +40,10 @@ class ChangedFileError(ValueError):
 class FileLedger:
     """The table ``files`` of a loader's output: which files it has begun, and which completed.
 
-    Opening the ledger lists ``path`` without reading any file. ``unread`` is then the files that
-    are not complete. Stored rows are known by file and line number, so a begun file whose size or
-    modification time has changed would mix two texts, and raises ``ChangedFileError``.
+    Opening the ledger lists ``path`` without reading any file. ``unread`` is then a table of the
+    files that are not complete, and ``is_resuming`` says whether one was begun before. Stored rows
+    are known by file and line number, so a begun file whose size or modification time has changed
+    would mix two texts, and raises ``ChangedFileError``.
     """
 
     def __init__(self, spark: SparkSession, path: str, output_dir: str):
@@ -54,7 +58,7 @@ class FileLedger:
                 F.struct(
                     F.sum("length").alias("size"), F.max("modificationTime").alias("modified_at")
                 ).alias("stamp"),
-                F.collect_list(part_path).alias("parts"),
+                F.collect_list(F.struct(part_path, "modificationTime")).alias("parts"),
             )
             .checkpoint()
         )
@@ -67,8 +71,8 @@ class FileLedger:
             raise ChangedFileError(f"{file.file_path} has changed since it was loaded")
         complete = known.where(F.col("is_complete"))
         self._pending = listed.join(complete, "file_path", "left_anti").checkpoint()
-        # Spark already holds the listing of these files on the driver.
-        self.unread = [part for row in self._pending.collect() for part in row.parts]
+        self.unread = self._pending.select(F.inline("parts")).toDF("part_path", "modified_at")
+        self.is_resuming = not self._pending.join(known, "file_path", "left_semi").isEmpty()
 
     @contextmanager
     def loading(self) -> Iterator[None]:
@@ -79,33 +83,43 @@ class FileLedger:
         files.withColumn("is_complete", F.lit(True)).write.mode("append").parquet(self.table)
 
 
-def read_numbered_lines(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """``(line_id, file_path, file_name, line_no, line)`` for a text file, folder or glob.
 
     LF, CR and CRLF all end a line. ``line_no`` counts from 1 within a file, and ``line_id`` from 0
     through all files in order of their paths. Neither depends on how the files are split among
-    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name. If ``only``
-    lists the URIs of some files, the others are not opened.
+    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name. ``only`` may
+    name the wanted files by ``(part_path, modified_at)``; those older than all of them stay closed.
 
-    The text is not sorted: lines are numbered within their split and shifted by the lengths of the
-    splits before it. The scan is checkpointed so that both steps see the same splits.
+    The text is neither sorted nor copied. A first scan counts the lines of each split, and the
+    second numbers them within their split and shifts them by the splits before it. Both must see
+    the same splits. Those of a small input depend on the cores at hand, so it is stored instead.
     """
     require_checkpoint_dir(spark)
     text = spark.read.text(str(path), recursiveFileLookup=True)
-    scanned = (
-        text.where(F.lit(True) if only is None else F.col("_metadata.file_path").isin(only))
-        .select(
-            F.col("_metadata.file_path").alias("part_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        .checkpoint()
+    if only is not None:
+        (oldest,) = only.agg(F.unix_micros(F.min("modified_at"))).first()
+        modified_at = F.unix_micros("_metadata.file_modification_time")
+        text = text.where(modified_at >= F.lit(oldest).cast("long"))
+    scanned = text.select(
+        F.col("_metadata.file_path").alias("part_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("line"),
     )
+    n_cores = spark.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() <= STORED_TASKS_PER_CORE * n_cores:
+        scanned = scanned.checkpoint()
 
-    split_key = ["part_path", "split_start"]
+    split_key = ["part_path", "split_start", "split_length"]
     splits = scanned.groupBy(split_key).agg(F.count("*").alias("n"), F.min("place").alias("origin"))
-    splits = with_running_total(splits, split_key, "n")
+    if only is None:
+        splits = splits.withColumn("is_wanted", F.lit(True))
+    else:
+        wanted = only.select("part_path", F.lit(True).alias("is_wanted"))
+        splits = splits.join(wanted, "part_path", "left").fillna(False, "is_wanted")
+    splits = with_running_total(splits.checkpoint(), split_key, "n")
 
     # Paths are URIs, in which a plus sign stands for itself. A folder of parts has its name escaped
     # twice, and a placeholder in place of the empty name.
@@ -120,6 +134,9 @@ def read_numbered_lines(spark: SparkSession, path: str, only: list[str] | None =
     first_line_id = F.col("running_total") - F.col("n")
     offsets = splits.select(
         *split_key,
+        "origin",
+        "n",
+        "is_wanted",
         file_path.alias("file_path"),
         name.alias("file_name"),
         (first_line_id - F.col("origin")).alias("shift"),
@@ -128,8 +145,12 @@ def read_numbered_lines(spark: SparkSession, path: str, only: list[str] | None =
     if splits.count() <= block_rows(spark):
         offsets = F.broadcast(offsets)
 
+    is_as_counted = (F.col("place") - F.col("origin")).between(0, F.col("n") - 1)
+    resplit = F.raise_error("the splits changed between scans; set spark.sql.files.minPartitionNum")
+    is_wanted = F.when(is_as_counted, F.col("is_wanted")).otherwise(resplit)
     line_id = F.col("place") + F.col("shift")
-    return scanned.join(offsets, split_key).select(
+    lines = scanned.join(offsets, split_key, "left").where(is_wanted)
+    return lines.select(
         line_id.alias("line_id"),
         "file_path",
         "file_name",
@@ -208,16 +229,18 @@ def parse_point_lines(
 def load_document_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Load text files, one document per line, into the table ``documents`` and return that table.
 
-    A document is known by its file and line number. Blank and repeated lines are kept.
+    A document is known by its file and line number. Blank and repeated lines are kept. The text is
+    written once, and shuffled only to complete a stopped run.
     """
     ledger = FileLedger(spark, path, output_dir)
     documents = read_numbered_lines(spark, path, ledger.unread).drop("line_id")
     table = f"{output_dir}/documents"
     documents.limit(0).write.mode("ignore").parquet(table)
-    stored = spark.read.schema(documents.schema).parquet(table)
-    new_documents = documents.join(stored, ["file_path", "line_no"], "left_anti")
+    if ledger.is_resuming:
+        stored = spark.read.schema(documents.schema).parquet(table)
+        documents = documents.join(stored, ["file_path", "line_no"], "left_anti")
     with ledger.loading():
-        new_documents.write.mode("append").parquet(table)
+        documents.write.mode("append").parquet(table)
     return spark.read.parquet(table).select("file_name", "line_no", "line")
 
 

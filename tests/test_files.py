@@ -38,6 +38,53 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
         assert sorted(map(tuple, rows)) == [(i, *line) for i, line in enumerate(lines)]
 
 
+@pytest.fixture
+def many_splits(spark, monkeypatch):
+    monkeypatch.setattr(loaders, "STORED_TASKS_PER_CORE", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_input_is_numbered_without_a_copy(spark, tmp_path, many_splits, capsys):
+    files = {name: [f"{name} {i}" for i in range(900)] for name in ("a.txt", "b.txt", "c.txt")}
+    pattern, output = f"{tmp_path}/*.txt", f"{tmp_path}/out"
+    # Each file is older than the one loaded before it, which is then opened but adds nothing.
+    for age, (name, lines) in enumerate(files.items()):
+        (tmp_path / name).write_text("\n".join(lines))
+        os.utime(tmp_path / name, (1e9 - age, 1e9 - age))
+        loaded = loaders.load_document_files(spark, pattern, output)
+    expected = [(name, no, line) for name in files for no, line in enumerate(files[name], 1)]
+    assert sorted(loaded.collect()) == expected
+
+    (tmp_path / "new.txt").write_text("new")
+    unread = loaders.FileLedger(spark, pattern, output).unread
+    lines = loaders.read_numbered_lines(spark, pattern, unread)
+    lines.explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and " IN (" not in plan and " INSET " not in plan
+    assert [row.line for row in lines.collect()] == ["new"]
+
+
+def test_splits_that_change_between_the_scans_are_noticed(spark, tmp_path, many_splits):
+    (tmp_path / "lines.txt").write_text("line\n" * 2000)
+    lines = loaders.read_numbered_lines(spark, tmp_path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    with pytest.raises(Exception, match="splits changed"):
+        lines.collect()
+
+
+def test_a_stopped_load_is_completed(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    path, output = f"{tmp_path}/a.txt", f"{tmp_path}/out"
+    with pytest.raises(InterruptedError), loaders.FileLedger(spark, path, output).loading():
+        first = loaders.read_numbered_lines(spark, path).drop("line_id").where("line_no = 1")
+        first.write.parquet(f"{output}/documents")
+        raise InterruptedError
+    loaded = loaders.load_document_files(spark, path, output)
+    assert sorted(loaded.collect()) == [("a.txt", 1, "one"), ("a.txt", 2, "two")]
+
+
 def test_a_file_in_parts_is_one_file(spark, tmp_path):
     folder = tmp_path / "file_name=a%2Fb.txt"
     folder.mkdir()
