@@ -27,6 +27,7 @@ WINDOW_WORDS = 50
 SHARD_PASSAGES = 4096
 OUTPUT_ROWS = 50_000
 SALTS = 64
+BLOCK = 16
 HASH_BASE = 0x5851F42D4C957F2D
 IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
@@ -55,29 +56,73 @@ class WaveletTree:
         symbols = symbols.astype(np.int32)
         for bit in range(int(symbols.max()).bit_length()):
             is_one = symbols & (1 << bit) > 0
-            padded = np.pad(is_one, (0, 32 - len(is_one) % 32))
-            blocks = np.packbits(padded, bitorder="little").view("<u4")
+            padded = np.pad(is_one, (0, 64 - len(is_one) % 64))
+            blocks = np.packbits(padded, bitorder="little").view("<u8")
             ones_after = np.cumsum(np.bitwise_count(blocks), dtype=np.int32)
-            self.levels.append((blocks, ones_after, len(symbols) - ones_after[-1]))
+            # The count after a block is that of its run of 512 blocks, plus two bytes of its own.
+            of_run = ones_after[::512].copy()
+            own = (ones_after - of_run.repeat(512)[: len(blocks)]).astype(np.uint16)
+            self.levels.append((blocks, of_run, own, len(symbols) - ones_after[-1]))
             symbols = np.concatenate([symbols.compress(~is_one), symbols.compress(is_one)])
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols, plus that of equal ones before each position."""
         symbols, positions = symbols.astype(np.int32), positions.astype(np.int32, order="C")
-        for bit, (blocks, ones_after, n_zeros) in enumerate(self.levels):
-            block, within = (positions >> 5).astype(np.intp), (positions & 31).view(np.uint32)
-            ones = ones_after.take(block) - np.bitwise_count(blocks.take(block) >> within)
+        for bit, (blocks, of_run, own, n_zeros) in enumerate(self.levels):
+            block, within = (positions >> 6).astype(np.intp), (positions & 63).view(np.uint32)
+            ones_after = of_run.take(block >> 9) + own.take(block)
+            ones = ones_after - np.bitwise_count(blocks.take(block) >> within)
             zeros = positions - ones
             # Arithmetic chooses the side several times as fast as np.where does on random bits.
             positions = zeros + ((symbols >> bit) & 1) * (n_zeros + ones - zeros)
         return positions
 
 
+class MinimumTree:
+    """Small numbers in as few bytes as they need, under the minima of their blocks of 16."""
+
+    def __init__(self, values: np.ndarray):
+        values, self.levels = values.astype(np.min_scalar_type(int(values.max()) + 1)), []
+        while not self.levels or len(self.levels[-1]) > 2:
+            # A last block of large values ends a search that runs off either side.
+            padding = (0, BLOCK + -len(values) % BLOCK)
+            padded = np.pad(values, padding, constant_values=np.iinfo(values.dtype).max)
+            self.levels.append(padded.reshape(-1, BLOCK))
+            values = self.levels[-1][:-1].min(axis=1)
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.levels[0].ravel()
+
+    def nearest_below(self, starts: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
+        """From each start on, going by ``step``, the first place whose value is below the limit.
+
+        Where there is none, the place is beyond the last value.
+        """
+        places = np.arange(BLOCK, dtype=np.int8)[::step]
+        limits = np.minimum(limits, np.iinfo(self.values.dtype).max).astype(self.values.dtype)
+        found, searching = np.full(len(starts), len(self.values)), np.arange(len(starts))
+        for height, level in enumerate(self.levels):
+            block, within = np.divmod(starts, BLOCK)
+            is_ahead = step * places >= step * within.astype(np.int8)[:, None]
+            is_below = (level[block, ::step] < limits[searching, None]) & is_ahead
+            first = is_below.argmax(axis=1)
+            is_here = is_below[np.arange(len(first)), first]
+
+            done, at = searching[is_here], (block * BLOCK + places[first])[is_here]
+            for lower in reversed(self.levels[:height]):
+                at = at * BLOCK + places[(lower[at, ::step] < limits[done, None]).argmax(axis=1)]
+            found[done] = at
+            searching, starts = searching[~is_here], block[~is_here] + step
+        return found
+
+
 class FMIndex:
     """An index of passages of positive symbols, each ended by a 0 and owned by a document.
 
     It keeps the Burrows-Wheeler transform as a wavelet tree, the common prefixes of neighbouring
-    suffixes, and range minima of their owners. Neither the text nor its suffix array is kept.
+    suffixes, and their owners: about six bytes a word. Neither the text nor its suffix array is
+    kept.
     """
 
     def __init__(self, text: np.ndarray, owners: np.ndarray):
@@ -96,34 +141,30 @@ class FMIndex:
         self.transform = WaveletTree(text[suffixes - 1])
 
         # common[i] is the length of the prefix that the suffixes i - 1 and i share.
-        self.common = np.zeros(size + 1, np.int32)
+        common = np.zeros(size + 1, np.int32)
         rows, length = np.arange(1, size), 0
         while len(rows):
             symbols = text[suffixes[rows] + length]
             rows = rows.compress((symbols == text[suffixes[rows - 1] + length]) & (symbols > 0))
-            self.common[rows] = length = length + 1
-
-        # The range that shares common[i] symbols ends at the nearest smaller value on each side.
-        self.ranges = np.zeros((2, size + 1), np.int32)
-        self.ranges[1] = size
-        for bound, step in zip(self.ranges, (-1, 1)):
-            moving = np.flatnonzero(self.common)
-            bound[moving] = moving + step
-            while len(moving := moving[self.common[bound[moving]] >= self.common[moving]]):
-                bound[moving] = bound[bound[moving]]
-
-        # first_owner[n, i] is the smallest owner of the 2 ** n suffixes from i on.
-        self.first_owner = np.tile(owners[suffixes], (size.bit_length(), 1))
-        for level in range(1, size.bit_length()):
-            below, half = self.first_owner[level - 1], 1 << (level - 1)
-            self.first_owner[level, :-half] = np.minimum(below[:-half], below[half:])
+            common[rows] = length = length + 1
+        self.size, self.common = size, MinimumTree(common)
+        self.owners = MinimumTree(owners[suffixes])
 
     def _occurs_before(self, ranges: np.ndarray, readers: np.ndarray) -> np.ndarray:
         low, high = ranges
-        level = np.frexp(np.maximum(high - low, 1))[1] - 1
-        row = level.astype(np.intp) * self.first_owner.shape[1]
-        halves = self.first_owner.take([row + low, row + high - (1 << level)], mode="clip")
-        return (low < high) & (np.minimum(*halves) < readers)
+        occurs = (low < high) & (self.owners.values.take(low) < readers)
+        unsure = np.flatnonzero(~occurs & (low + 1 < high))
+        occurs[unsure] = self.owners.nearest_below(low[unsure], readers[unsure], 1) < high[unsure]
+        return occurs
+
+    def _widened(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The longest shorter match of each range that more suffixes share, and its own range."""
+        lengths = np.maximum(self.common.values[low], self.common.values[high])
+        wider = np.stack([lengths, 0 * low, 0 * high + self.size])
+        some = np.flatnonzero(lengths)
+        wider[1, some] = self.common.nearest_below(low[some], lengths[some], -1)
+        wider[2, some] = self.common.nearest_below(high[some], lengths[some], 1)
+        return wider
 
     def matching_statistics(
         self, text: np.ndarray, readers: np.ndarray, shortest: int = 1
@@ -138,7 +179,7 @@ class FMIndex:
         statistics = np.zeros(len(text), np.int32)
         at = np.flatnonzero(text == 0) - 1
         n_left = np.diff(at, prepend=-2) - 1
-        lanes = np.array([at, n_left, readers, 0 * at, 0 * at, 0 * at + len(self.common) - 1])
+        lanes = np.array([at, n_left, readers, 0 * at, 0 * at, 0 * at + self.size])
         while lanes.size:
             _, n_left, _, lengths, _, _ = lanes
             lanes = lanes.compress((n_left > 0) & (n_left + lengths >= shortest), axis=1)
@@ -148,10 +189,9 @@ class FMIndex:
             advance = found | (lengths == 0)
 
             stuck = np.flatnonzero(~found)
-            low, high = low[stuck], high[stuck]
-            edge = np.where(self.common[low] >= self.common[high], low, high)
+            widened = self._widened(low[stuck], high[stuck])
             lanes[3], lanes[4:] = lengths + 1, extended
-            lanes[3, stuck], lanes[4:, stuck] = self.common[edge], self.ranges[:, edge]
+            lanes[3:, stuck] = widened
             statistics[at] = lanes[3] * found
             lanes[:2] -= advance
         return statistics

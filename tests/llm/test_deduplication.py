@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -259,3 +260,23 @@ def test_matching_statistics_match_brute_force(indexed, streamed):
         for i in range(len(text) + 1):
             expected.append(max(n for n in range(len(text) - i + 1) if text[i : i + n] in earlier))
     assert found.tolist() == expected
+
+
+@settings(deadline=None)
+@given(st.integers(0, 2**32), st.integers(1, 5000), st.sampled_from([1, -1]))
+def test_minimum_tree_finds_the_nearest_smaller_value(seed, size, step):
+    rng = np.random.default_rng(seed)
+    values = 300 - np.minimum(rng.geometric(0.3, size), 300)
+    starts, limits = rng.integers(0, size, 50), rng.integers(270, 302, 50)
+    found = substrings.MinimumTree(values).nearest_below(starts, limits, step)
+    for start, limit, place in zip(starts, limits, found):
+        ahead = [i for i in range(size)[start::step] if values[i] < limit]
+        assert place == ahead[0] if ahead else place >= size
+
+
+def test_the_index_is_smaller_than_its_text(sample_dir):
+    words = [word for row in read_rows(sample_dir) for word in words_of(row["text"])][:240_000]
+    symbols = np.unique([hash(word) for word in words], return_inverse=True)[1] + 1
+    text = np.pad(symbols.reshape(-1, 60), [(0, 0), (0, 1)])
+    index = substrings.FMIndex(text.ravel(), np.arange(len(text)).repeat(61))
+    assert len(pickle.dumps(index)) < len(" ".join(words).encode())
