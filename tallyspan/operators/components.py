@@ -12,6 +12,9 @@ from tallyspan.sources.folders import checkpoint_counted
 
 SALTS = 32
 
+# A link is far smaller than a point, so a task holds this many for each point of a block.
+LINKS_PER_POINT = 16
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of ``left[i]`` and ``right[i]``, in place.
@@ -30,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links ``(a, b)`` between BIGINT nodes to ``(node, root)``, the smallest node in reach.
 
     Roots themselves get no row, and links that loop or have a null end are ignored. Each task first
-    replaces its links by stars. If those fit in a block, one task finishes the work.
+    replaces its links by stars. If those are few, up to a million, one task finishes the work.
     """
-    size = block_rows(links.sparkSession)
+    size = LINKS_PER_POINT * block_rows(links.sparkSession)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):

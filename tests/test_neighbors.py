@@ -163,7 +163,7 @@ def test_matching_sends_unit_vectors_to_few_cells(spark, blocks_of, rows_sent, s
 def test_components_of_a_long_chain_a_hub_and_loops(spark, blocks_of, find):
     chain = np.random.default_rng(6).permutation(400).tolist()
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 800)), (1000, 1000)]
-    blocks_of(100)
+    blocks_of(10)
     rows = spark.createDataFrame([*links, *links[:9], (None, 3)], "a long, b long")
     expected = {node: root for node, root in components(links).items() if node != root}
     assert dict(find(rows).collect()) == expected
