@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,8 @@ MOST_BROADCAST_BYTES = 128 << 20
 # A task merges at most this many summaries of a set.
 FAN_IN = 32
 
+Measure = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
+
 
 def block_rows(spark: SparkSession) -> int:
     """The points in a block. A task holds a few blocks at most, and a broadcast one."""
@@ -119,21 +121,21 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 def map_with_targets(
     points: DataFrame,
     targets: DataFrame,
-    measure: Callable[[pa.Table, pa.Table], Iterator[pa.Table]],
+    measure: Measure,
     schema: StructType | str,
     by: Sequence[str] = (),
     combine: Callable[[DataFrame], DataFrame] | None = None,
     whole_sets: bool = False,
-    only_broadcast: bool = False,
-) -> DataFrame | None:
+    instead_of_tiles: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Call ``measure(points, targets)`` so that each point meets each target of its set once.
 
     Targets that fit in one block are broadcast, and the points stay where they are. Otherwise both
     sides are cut into blocks, and every block of points is grouped with every block of targets
     of its set. A point may then meet its targets in several calls, whose results ``combine`` puts
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
-    each set to be small, such as k centers. A caller that has a better way than all pairs of
-    blocks sets ``only_broadcast``, and gets None if the targets are too many.
+    each set to be small, such as k centers. A caller that can avoid most pairs of blocks gives its
+    own way as ``instead_of_tiles``.
 
     Both sides have an ``id``; a repeated row is measured each time. Neither table passed to
     ``measure`` is ever empty, and the targets come in id order.
@@ -155,17 +157,37 @@ def map_with_targets(
                             yield from result.to_batches()
 
         return points.mapInArrow(measure_partition, schema)
-    if only_broadcast:
-        return None
+    if instead_of_tiles:
+        return instead_of_tiles()
 
     # All tiles must see the same rows, also after a retry. Points are dealt by their place and not
     # by their id, or the copies of a row would all fall into one block.
     require_checkpoint_dir(spark)
-    targets = targets.checkpoint()
     numbered = points.withColumn("place", F.monotonically_increasing_id()).checkpoint()
-    point_blocks = count_blocks(numbered, by, size)
-    sides = [point_blocks.attach(side) for side in (numbered, targets)]
-    if whole_sets:
+    target_rows = None if whole_sets else target_rows
+    results = map_tiles(numbered, targets.checkpoint(), measure, schema, by, target_rows)
+    return combine(results) if combine else results
+
+
+def map_tiles(
+    points: DataFrame,
+    targets: DataFrame,
+    measure: Measure,
+    schema: StructType | str,
+    by: Sequence[str],
+    target_rows: int | None = None,
+    first_task: Column | None = None,
+) -> DataFrame:
+    """Group each block of a set's points with each block of its targets, and ``measure`` them.
+
+    Points are dealt to blocks by their column ``place``, and are read twice. Targets are cut into
+    blocks of ``target_rows``, if that is given. A set's tiles go to consecutive tasks, from
+    ``first_task`` on; by default that is a hash of its key.
+    """
+    spark = points.sparkSession
+    point_blocks = count_blocks(points, by, block_rows(spark))
+    sides = [point_blocks.attach(side) for side in (points, targets)]
+    if target_rows is None:
         sides = [side.withColumn("n_target_blocks", F.lit(1)) for side in sides]
     else:
         target_blocks = count_blocks(targets, by, target_rows)
@@ -180,7 +202,7 @@ def map_with_targets(
         n_target_blocks,
         F.pmod(F.xxhash64("place"), n_point_blocks).alias("point_block"),
         F.explode(F.sequence(F.lit(0), n_target_blocks - 1)).alias("target_block"),
-        F.struct(*points.columns).alias("point"),
+        F.struct(*points.drop("place").columns).alias("point"),
     )
     target_side = sides[1].select(
         *by,
@@ -203,14 +225,14 @@ def map_with_targets(
     # Tiles are dealt to partitions in turn; hashing would give some several and others none.
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tile_no = F.col("point_block") * n_target_blocks + F.col("target_block")
-    results = (
+    first_task = F.hash(F.lit(0), *by) if first_task is None else first_task
+    return (
         point_side.unionByName(target_side, allowMissingColumns=True)
-        .withColumn("task", F.pmod(F.hash(F.lit(0), *by) + tile_no, n_partitions).cast("int"))
+        .withColumn("task", F.pmod(first_task + tile_no, n_partitions).cast("int"))
         .repartitionById(n_partitions, "task")
         .groupBy(*by, "point_block", "target_block", "task")
         .applyInArrow(measure_tile, schema)
     )
-    return combine(results) if combine else results
 
 
 def summarize(

@@ -12,18 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspan.functions.arrays import coordinates, distinct_positions, sq_distances
 from tallyspan.functions.batches import expand_ranges
 from tallyspan.functions.boxes import BoxTree, leaf_bounds, leaf_of, median_splits
-from tallyspan.operators.blocks import MOST_BROADCAST_BYTES, block_rows, chunks
+from tallyspan.operators.blocks import MOST_BROADCAST_BYTES, Measure, block_rows, chunks, map_tiles
 from tallyspan.sources.folders import require_checkpoint_dir
 
 SAMPLED_PER_CELL = 32
 
-# The columns that say where a point lies. A cell with points has a slice 0, and most have no other.
-PLACE = ["cell", "slice"]
-
 
 class Cells(NamedTuple):
     """What every task is told about the cells: a box and a ball around each, and its slices."""
@@ -45,8 +43,8 @@ def divide_into_cells(
 
     A cell holds up to about half a block. The number of cells is bounded, such that their sample
     fits in a broadcast: 131,072 cells in four dimensions. A cell that is larger than a block all
-    the same is hashed into slices. ``thin`` may drop points of a chunk that no search needs, such
-    as the copies of a position, which no split could separate.
+    the same is hashed into slices, of which the first is 0 and never empty. ``thin`` may drop
+    points of a chunk that no search needs, such as copies of a position, which no split parts.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
@@ -109,3 +107,15 @@ def divide_into_cells(
         hashed = F.pmod(F.xxhash64("id"), "n_slices")
         slice_no = F.when(F.col("id") == F.col("first_id"), slice_no).otherwise(hashed)
     return placed.select(*points.columns, "cell", slice_no.alias("slice")), cells
+
+
+def map_in_cells(
+    visitors: DataFrame, placed: DataFrame, measure: Measure, schema: StructType | str
+) -> DataFrame:
+    """Call ``measure(visitors, points)`` for the ``cell`` and ``slice`` that each visitor names.
+
+    Many visitors of one slice are divided by their ids into blocks, and each gets a copy of it.
+    """
+    visitors = visitors.withColumn("place", F.col("id"))
+    in_turn = F.col("cell") + F.col("slice")
+    return map_tiles(visitors, placed, measure, schema, ["cell", "slice"], first_task=in_turn)

@@ -70,12 +70,10 @@ def nearest_center(
         return partial.groupBy("row_no").agg(best.alias("best")).select("best.*")
 
     centers = centers.select(*by, "id", "vec", *carry)
-    has_index = not by and not farthest
+    by_index = None if by or farthest else lambda: _nearest_by_index(points, centers).select(names)
     assigned = map_with_targets(
-        points, centers, assign, schema, by, combine=best_of_blocks, only_broadcast=has_index
+        points, centers, assign, schema, by, combine=best_of_blocks, instead_of_tiles=by_index
     )
-    if assigned is None:
-        assigned = _nearest_by_index(points, centers).select(names)
     return assigned.drop("row_no")
 
 

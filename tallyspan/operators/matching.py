@@ -35,7 +35,7 @@ from tallyspan.operators.blocks import (
     split_sets,
     summarize,
 )
-from tallyspan.operators.cells import PLACE, divide_into_cells
+from tallyspan.operators.cells import divide_into_cells, map_in_cells
 from tallyspan.operators.distances import STACKED_SET_ROWS
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -325,16 +325,14 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
             keys = [pa.repeat(rows[name][0], len(pairs)) for name in by]
             yield pa.table([*keys, *pairs.columns], schema.names)
 
-    def farthest_in_cell(ends: pa.Table, rows: pa.Table) -> Iterator[pa.Table]:
-        return farthest_partners(rows, ends)
+    def in_far_cells() -> DataFrame:
+        visits = _send_to_far_cells(outer, contenders)
+        return map_in_cells(*visits, lambda ends, rows: farthest_partners(rows, ends), schema)
 
+    by_cells = None if by else in_far_cells
     pairs = map_with_targets(
-        contenders, outer, farthest_partners, schema, by, only_broadcast=not by
+        contenders, outer, farthest_partners, schema, by, instead_of_tiles=by_cells
     )
-    if pairs is None:
-        ends, partners = _send_to_far_cells(outer, contenders)
-        pairs = map_with_targets(ends, partners, farthest_in_cell, schema, PLACE, whole_sets=True)
-
     longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
     reachable = pairs.where(F.col("id_a") != F.col("id_b")).distinct()
     for end in ("id_a", "id_b"):

@@ -30,7 +30,7 @@ from tallyspan.functions.arrays import (
 )
 from tallyspan.functions.boxes import BoxTree, leaf_bounds, median_splits
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
-from tallyspan.operators.cells import PLACE, Cells, divide_into_cells
+from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
 
 # Whether a query's tag admits some target whose tag lies between the least and the greatest.
 ADMITS = {
@@ -75,11 +75,7 @@ def nearest_neighbors(
 
     Both sides are read more than once, so persist them if they are costly to compute.
     """
-    settled, unsettled = _search(queries, targets, _Search(k, among, per_tag=False), radius)
-    if unsettled is not None:
-        pos = F.row_number().over(Window.partitionBy("id").orderBy("sq_dist", "neighbor_id"))
-        settled = settled.unionByName(unsettled.withColumn("pos", pos).where(F.col("pos") <= k))
-    return settled
+    return _search(queries, targets, _Search(k, among, per_tag=False), radius)
 
 
 def closest_pairs(points: DataFrame) -> DataFrame:
@@ -88,14 +84,13 @@ def closest_pairs(points: DataFrame) -> DataFrame:
     Pairs list the smaller id first, and ties go to the smallest first id, then second. The points
     of a tag share one search radius, so those deep inside it are ruled out at the top of the tree.
     """
-    settled, unsettled = _search(points, points, _Search(1, "other", per_tag=True), math.inf)
+    found = _search(points, points, _Search(1, "other", per_tag=True), math.inf)
     pair = F.struct(
         "sq_dist",
         F.least("id", "neighbor_id").alias("id_a"),
         F.greatest("id", "neighbor_id").alias("id_b"),
         "neighbor_tag",
     )
-    found = settled if unsettled is None else settled.unionByName(unsettled)
     shortest = found.groupBy("tag").agg(F.min(pair).alias("pair"))
     return shortest.select("tag", "pair.neighbor_tag", "pair.sq_dist", "pair.id_a", "pair.id_b")
 
@@ -197,10 +192,7 @@ class _Search(NamedTuple):
             yield query[i], j, sq_distances(points[query[i]], others[j])
 
 
-def _search(
-    queries: DataFrame, targets: DataFrame, search: _Search, radius: float
-) -> tuple[DataFrame, DataFrame | None]:
-    """The final neighbours of some queries, and candidates for the others if there can be any."""
+def _search(queries: DataFrame, targets: DataFrame, search: _Search, radius: float) -> DataFrame:
     if search.k < 1 or search.among not in ADMITS or not radius >= 0:
         raise ValueError(f"need k >= 1, radius >= 0 and among in {list(ADMITS)}")
 
@@ -214,16 +206,20 @@ def _search(
     def find(rows: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
         yield search.run(rows, held)[0]
 
-    if (found := map_with_targets(queries, targets, find, FOUND, only_broadcast=True)) is not None:
-        return found, None
+    def in_two_passes() -> DataFrame:
+        placed, cells = divide_into_cells(targets, search.thin)
+        first_pass = _search_nearest_cell(queries, placed, cells, search).checkpoint()
+        requests = first_pass.select(*queries.columns, "cell", "slice").dropna(subset="cell")
+        second_pass = map_in_cells(requests, placed, find, FOUND)
+
+        # Most queries made no request, and their neighbours need no further shuffle.
+        settled = first_pass.where(F.col("is_settled")).select(second_pass.columns)
+        unsettled = first_pass.where(~F.col("is_settled")).select(second_pass.columns)
+        pos = F.row_number().over(Window.partitionBy("id").orderBy("sq_dist", "neighbor_id"))
+        ranked = unsettled.union(second_pass).withColumn("pos", pos)
+        return settled.union(ranked.where(F.col("pos") <= search.k))
 
-    targets, cells = divide_into_cells(targets, search.thin)
-    first_pass = _search_nearest_cell(queries, targets, cells, search).checkpoint()
-    requests = first_pass.where(F.col("cell").isNotNull()).select(*queries.columns, *PLACE)
-    second_pass = map_with_targets(requests, targets, find, FOUND, PLACE, whole_sets=True)
-    settled = first_pass.where(F.col("is_settled")).select(second_pass.columns)
-    unsettled = first_pass.where(~F.col("is_settled")).select(second_pass.columns)
-    return settled, unsettled.unionByName(second_pass)
+    return map_with_targets(queries, targets, find, FOUND, instead_of_tiles=in_two_passes)
 
 
 def _search_nearest_cell(
@@ -263,4 +259,4 @@ def _search_nearest_cell(
 
     sent = queries.mapInArrow(send_partition, queries.schema.toNullable().add("cell", "long"))
     sent = sent.withColumn("slice", F.lit(0).cast("long"))
-    return map_with_targets(sent, targets, find_and_request, schema, PLACE, whole_sets=True)
+    return map_in_cells(sent, targets, find_and_request, schema)

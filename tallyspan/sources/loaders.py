@@ -88,8 +88,9 @@ def read_numbered_lines(spark: SparkSession, path: str, only: DataFrame | None =
 
     LF, CR and CRLF all end a line. ``line_no`` counts from 1 within a file, and ``line_id`` from 0
     through all files in order of their paths. Neither depends on how the files are split among
-    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name. ``only`` may
-    name the wanted files by ``(part_path, modified_at)``; those older than all of them stay closed.
+    tasks. The parts in a folder ``file_name=<name>`` are read as one file of that name. ``only``
+    may name the wanted files by ``(part_path, modified_at)``; files older than all of those are not
+    opened.
 
     The text is neither sorted nor copied. A first scan counts the lines of each split, and the
     second numbers them within their split and shifts them by the splits before it. Both must see

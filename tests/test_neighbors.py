@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.arrays import sq_distances, vector_column
 from tallyspan.operators import matching, neighbors
 from tallyspan.operators.blocks import BLOCK_ROWS_SETTING
-from tallyspan.operators.cells import divide_into_cells
+from tallyspan.operators.cells import divide_into_cells, map_in_cells
 from tallyspan.operators.clusters import density_clusters
 from tallyspan.operators.components import components_by_stars, connected_components
 from tallyspan.operators.distances import nearest_center
@@ -117,15 +117,15 @@ def test_cells_are_bounded_although_a_third_of_the_points_coincide(spark, blocks
 
 @pytest.fixture
 def rows_sent(monkeypatch):
-    """Records how many rows each call of ``map_with_targets`` sends to cells."""
+    """Records how many rows each pass sends to cells."""
     counts = []
-    for module in (neighbors, matching):
 
-        def counting(points, *args, original=module.map_with_targets, **options):
-            counts.extend([points.count()] if "cell" in points.columns else [])
-            return original(points, *args, **options)
+    def counting(visitors, *args):
+        counts.append(visitors.count())
+        return map_in_cells(visitors, *args)
 
-        monkeypatch.setattr(module, "map_with_targets", counting)
+    for module in (neighbors, matching):
+        monkeypatch.setattr(module, "map_in_cells", counting)
     return counts
 
 
@@ -142,7 +142,7 @@ def test_points_meet_few_of_many_blocks_of_centers(spark, blocks_of, rows_sent,
     assert [row.center_id for row in assigned] == sq_dist.argmin(axis=1).tolist()
     assert [row.sq_dist for row in assigned] == sq_dist.min(axis=1).tolist()
     assert all(row.name == -row.center_id and row.id == 7 for row in assigned)
-    assert sum(rows_sent) < 0.25 * len(assigned) * 6000 / 250
+    assert 0 < sum(rows_sent) < 0.25 * len(assigned) * 6000 / 250
 
 
 @pytest.mark.parametrize("shape", ["circle", "clusters"])
