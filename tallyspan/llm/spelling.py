@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.batches import expand_ranges
@@ -278,3 +278,9 @@ def group_spellings(
     return words.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
+    """The frequent longer words of the documents, each with the spelling that it is a slip for."""
+    runs = letter_runs(spark.read.parquet(f"{data_dir}/documents.parquet"), min_length)
+    return group_spellings(runs, min_length)

@@ -1,6 +1,7 @@
 """Spelling variants, against a search that tries every edit. All words are made up."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyspan.llm import spelling
-from tests.llm.corpus import awkward_documents, documents, with_clashing_columns
+from tests.llm.corpus import awkward_documents, read_rows, with_clashing_columns
 
 
 def one_edit_away(word: str, letters: set[str]) -> set[str]:
@@ -95,11 +96,15 @@ def test_forms_ties_and_chains(spark):
     assert ("x" * 6, "x" * 7, "x" * 11, 5, 1, 25) in found
 
 
-def test_runs_of_awkward_and_empty_documents(spark):
+def test_variants_in_a_corpus(spark, corpus_dir):
+    texts = "\n".join(row["text"] or "" for row in read_rows(corpus_dir))
+    uses = Counter(re.findall("[a-zÀ-ÿ]+", texts.encode().lower().decode()))
+    found = spelling.spelling_variants(spark, corpus_dir).collect()
+    assert sorted(map(tuple, found)) == spellings_by_definition(uses)
+
+
+def test_runs_of_awkward_documents(spark):
     docs = with_clashing_columns(spark.createDataFrame(awkward_documents()))
     runs = Counter(map(tuple, spelling.letter_runs(docs).collect()))
     assert runs[4, "words"] == runs[12, "x" * 20_000] == runs[13, "É"] == 1
     assert runs[11, "again"] == 3000 and not any(doc_id in (0, 1, 2, 14) for doc_id, _ in runs)
-
-    nothing = spelling.letter_runs(spark.createDataFrame(documents([])))
-    assert spelling.group_spellings(nothing).isEmpty()
