@@ -45,6 +45,19 @@ def targets_by_definition(sizes: Counter) -> dict:
         capped |= above
 
 
+def taken_by_definition(docs, targets: dict) -> Counter:
+    """Go through each source in the random order of each epoch, until its target is reached."""
+    draws = [f"xxhash64(0, {epoch}, doc_id, xxhash64(source, text))" for epoch in (0, 1)]
+    rows = docs.selectExpr(*draws, "doc_id", "source", "text").collect()
+    left, taken = {source: int(target + 0.5) for source, target in targets.items()}, Counter()
+    for epoch in (0, 1):
+        for i in sorted(range(len(rows)), key=lambda i: rows[i][epoch]):
+            n_words = min(len(words_of(rows[i].text)), left[rows[i].source])
+            taken[i] += n_words
+            left[rows[i].source] -= n_words
+    return Counter((row.doc_id, taken[i]) for i, row in enumerate(rows))
+
+
 def test_each_source_gives_its_target(spark, corpus_dir, all_plans_of):
     rows = [(r["doc_id"], r["source"], len(words_of(r["text"]))) for r in read_rows(corpus_dir)]
     sizes, taken = Counter(), Counter()
@@ -62,6 +75,9 @@ def test_each_source_gives_its_target(spark, corpus_dir, all_plans_of):
         assert abs(row.taken - row.size * row.target / max(row.source_size, 1)) <= row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 0.5 + 1e-6 for source in sizes)
+    assert Counter((row.doc_id, row.taken) for row in found) == taken_by_definition(
+        spark.read.parquet(f"{corpus_dir}/documents.parquet"), targets
+    )
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", all_plans_of(mix))
 
 
@@ -233,6 +249,20 @@ def test_propagation_cuts_few_links_of_a_clustered_graph(spark):
     assert cuts[0] > cuts[1] > cuts[2] and cuts[2] < 0.2 * cuts[0]
 
 
+def test_propagation_ends_only_when_no_move_helps(spark):
+    rng = random.Random(1)
+    links = {tuple(sorted(rng.sample(range(40), 2))) for _ in range(45)}
+    links |= {(n, n + 1) for n in range(0, 40, 2)}
+    rows = spark.createDataFrame([(n, 1) for n in range(40)], "doc_id long, size long")
+    placed = sharding.assign_shards(rows, spark.createDataFrame(sorted(links), ["a", "b"]), 3, 0.15)
+    shard_of = dict(placed.select("doc_id", "shard").collect())
+    with_room = [s for s, load in Counter(shard_of.values()).items() if load + 1 <= 1.15 * 40 / 3]
+    assert with_room
+    for doc_id, home in shard_of.items():
+        votes = Counter(shard_of[a + b - doc_id] for a, b in links if doc_id in (a, b))
+        assert all(votes[shard] <= votes[home] for shard in with_room)
+
+
 def test_hubs_are_joined_in_parts_and_placed_as_if_whole(spark):
     pairs = [(0, n) for n in range(1, 600)] + [(n, 1) for n in range(2, 300)]
     pairs += [(n, n + 1) for n in range(2, 599, 2)]

@@ -273,6 +273,27 @@ def test_notices_are_chained_across_edits(spark):
     assert_extra_columns_pass(scanned, replaced={"n_words", "spans", "labels", "score"})
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 25), st.integers(0, 14), st.integers(1, 14)), max_size=8))
+def test_chains_match_their_definition(edits):
+    """A made-up notice in which, again and again, some words stay, some go and some are added."""
+    notice = [f"w{n}" for n in range(80)]
+    text, chains, at = [], [], 0
+    for n_kept, n_dropped, n_added in edits:
+        run = notice[at : at + n_kept]
+        if len(run) >= 4:
+            if not chains or max(len(text) - chains[-1][1], at - chains[-1][2]) > 12:
+                chains.append([len(text), 0, 0, 0])
+            chains[-1][1:] = len(text) + len(run), at + len(run), chains[-1][3] + len(run)
+        text += run + ["other"] * n_added
+        at += n_kept + n_dropped
+
+    template = licenses.Template(label="made-up", text=" ".join(notice), is_notice=True)
+    spans = licenses.TemplateMatcher([template], 4, 12, 0.6).spans([w.encode() for w in text])
+    expected = [(start, end, covered / 80) for start, end, _, covered in chains if covered >= 48]
+    assert [(s["first_word"], s["end_word"], s["coverage"]) for s in spans] == expected
+
+
 def test_related_notices_are_told_apart(spark):
     notices = [template for template in licenses.TEMPLATES if template.is_notice]
     labelled = [(notice.label, notice.text) for notice in notices]
