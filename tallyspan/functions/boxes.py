@@ -6,11 +6,15 @@ distances themselves, so rounding can never make them rule out a point, not even
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from tallyspan.functions.arrays import sq_distances
 
+# The branches that are followed side by side.
+MOST_BRANCHES = 2**13
+
 
 def median_splits(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Halve at least ``2 ** depth`` points that often, each time along the most scattered axis.
@@ -46,6 +50,21 @@ def leaf_of(points: np.ndarray, axes: np.ndarray, thresholds: np.ndarray) -> np.
     return node - len(axes)
 
 
+class Branches(NamedTuple):
+    """Nodes that queries have yet to enter, with their scores."""
+
+    query: np.ndarray
+    node: np.ndarray
+    score: np.ndarray
+
+    def only(self, is_kept: np.ndarray) -> "Branches":
+        kept = np.flatnonzero(is_kept)
+        return Branches(self.query[kept], self.node[kept], self.score[kept])
+
+    def within(self, limit: Callable[[np.ndarray], np.ndarray]) -> "Branches":
+        return self.only(self.score <= limit(self.query))
+
+
 class BoxTree:
     """The bounding box and the range of tags of every node, given those of the leaves."""
 
@@ -63,7 +82,7 @@ class BoxTree:
 
     def sq_to_near_side(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """No point of a node is nearer than this, squared, to the point given for it."""
-        inside = np.minimum(np.maximum(points, self.low[nodes]), self.high[nodes])
+        inside = np.minimum(np.maximum(points, self.low.take(nodes, 0)), self.high.take(nodes, 0))
         return sq_distances(points, inside)
 
     def sq_to_far_side(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -73,30 +92,37 @@ class BoxTree:
 
     def walk(
         self,
-        queries: np.ndarray,
+        n_queries: int,
         score: Callable[[np.ndarray, np.ndarray], np.ndarray],
         limit: Callable[[np.ndarray], np.ndarray],
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield each query with each leaf whose ``score`` is at most the query's ``limit``.
+        """Yield queries, each with each leaf whose ``score`` is at most the query's ``limit``.
 
         A node must score no more than its children, or NaN to be left out. A round follows the
-        better child all the way down and puts the other off, so the first round yields at most one
-        leaf for each query. Limits may be lowered between rounds.
+        better child all the way down and puts the other off, so a query's first leaf is a good one
+        and comes alone. Limits may be lowered between yields. Queries that put off many branches
+        are walked in smaller groups, which bounds the memory even if nothing can be ruled out.
         """
-        roots = np.ones_like(queries)
-        nothing = (queries[:0], roots[:0], np.empty(0))
-        put_off = [(queries, roots, score(queries, roots))]
-        put_off += [nothing] * (self.n_leaves.bit_length() - 1)
-        while any(len(query) for query, _, _ in put_off):
-            current, next_round = nothing, [nothing]
-            for level, waiting in enumerate(put_off, 1):
-                query, node, scores = map(np.concatenate, zip(current, waiting))
-                is_open = scores <= limit(query)
-                query, node = query[is_open], node[is_open]
-                if level < len(put_off):
-                    left, right = score(query, 2 * node), score(query, 2 * node + 1)
+        queries, roots = np.arange(n_queries), np.ones(n_queries, np.int64)
+        nothing = Branches(queries[:0], roots[:0], np.empty(0))
+        below = [nothing] * (self.n_leaves.bit_length() - 1)
+        stack = [[Branches(queries, roots, score(queries, roots)), *below]]
+        while stack:
+            by_level = [put_off.within(limit) for put_off in stack.pop()]
+            waiting = np.concatenate([put_off.query for put_off in by_level])
+            if len(waiting) > MOST_BRANCHES and waiting.min() < waiting.max():
+                middle = (waiting.min() + waiting.max()) // 2
+                stack.append([put_off.only(put_off.query > middle) for put_off in by_level])
+                stack.append([put_off.only(put_off.query <= middle) for put_off in by_level])
+            elif len(waiting):
+                followed, next_round = by_level[0], [nothing]
+                for put_off in by_level[1:]:
+                    query, node = followed.query, 2 * followed.node
+                    left, right = score(query, node), score(query, node + 1)
                     is_right = (right < left) | np.isnan(left)
-                    current = (query, 2 * node + is_right, np.where(is_right, right, left))
-                    next_round.append((query, current[1] ^ 1, np.where(is_right, left, right)))
-            yield query, node - self.n_leaves
-            put_off = next_round
+                    better = Branches(query, node + is_right, np.where(is_right, right, left))
+                    followed = Branches(*map(np.concatenate, zip(better.within(limit), put_off)))
+                    other = Branches(query, better.node ^ 1, np.where(is_right, left, right))
+                    next_round.append(other)
+                stack.append(next_round)
+                yield followed.query, followed.node - self.n_leaves

@@ -283,7 +283,7 @@ def _send_to_far_cells(ends: DataFrame, partners: DataFrame) -> tuple[DataFrame,
             is_empty = boxes.least[node] > boxes.greatest[node]
             return np.where(is_empty, np.nan, -np.sqrt(boxes.sq_to_far_side(points[end], node)))
 
-        for end, cell in boxes.walk(np.arange(len(rows)), nearness, (-floor).take):
+        for end, cell in boxes.walk(len(rows), nearness, (-floor).take):
             to_middle = np.sqrt(sq_distances(points[end], cells.middles[cell]))
             reaches = (to_middle + cells.radii[cell]) / SAFETY >= floor[end]
             end, cell = end[reaches], cell[reaches]
@@ -291,8 +291,7 @@ def _send_to_far_cells(ends: DataFrame, partners: DataFrame) -> tuple[DataFrame,
                 yield pa.table([*rows.take(end[i]).columns, cell[i], slice_no], names)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An end may reach every cell, so a chunk is limited by the copies that it can give.
-        for rows in chunks(batches, max(4 * size // len(cells.radii), 16)):
+        for rows in chunks(batches, size):
             for copies in send(rows):
                 yield from copies.to_batches()
 

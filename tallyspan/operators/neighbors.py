@@ -44,9 +44,6 @@ SMALLEST_LEAF = 8
 # In more dimensions a matrix product over a whole cell is faster than walking a tree.
 MOST_TREE_DIMENSIONS = 8
 
-# The queries that walk a tree side by side.
-WALKERS = 4096
-
 # A row of the first pass is a neighbour that was found, or a request to search one more slice.
 FOUND = "id long, tag long, pos long, neighbor_id long, neighbor_tag long, sq_dist double"
 REQUEST = "vec array<double>, bound double, cell long, slice long"
@@ -120,16 +117,15 @@ class _Search(NamedTuple):
 
         def score(query: np.ndarray, node: np.ndarray) -> np.ndarray:
             is_admitted = ADMITS[self.among](tags[query], tree.least[node], tree.greatest[node])
-            return np.where(is_admitted, tree.sq_to_near_side(points[query], node), np.nan)
+            return np.where(is_admitted, tree.sq_to_near_side(points.take(query, 0), node), np.nan)
 
-        for first in range(0, len(points), WALKERS):
-            yield from tree.walk(np.arange(first, min(first + WALKERS, len(points))), score, limit)
+        return tree.walk(len(points), score, limit)
 
     def run(self, queries: pa.Table, targets: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """The neighbours that were found, the query of each, and every query's remaining bound."""
         targets = self.thin(targets)
         points, tags = coordinates(queries), queries["tag"].to_numpy()
-        others, other_tags = coordinates(targets), targets["tag"].to_numpy()
+        # Queries that share an owner share their bound.
         owner = np.unique(tags, return_inverse=True)[1] if self.per_tag else np.arange(len(tags))
         bounds = np.full(len(tags), np.inf)
         np.minimum.at(bounds, owner, queries["bound"].to_numpy())
@@ -140,8 +136,8 @@ class _Search(NamedTuple):
         has_tree = points.shape[1] <= MOST_TREE_DIMENSIONS
         propose = self._from_leaves if has_tree else self._from_products
         best_sq = np.full((len(tags), self.k), np.inf)
-        best = np.full((len(tags), self.k), len(others))
-        for query, target, sq_dist in propose(points, tags, others, other_tags, limit):
+        best = np.full((len(tags), self.k), len(targets))
+        for query, target, sq_dist in propose(points, tags, targets, limit):
             touched = np.unique(query)
             query = np.concatenate([touched.repeat(self.k), query])
             target = np.concatenate([best[touched].ravel(), target])
@@ -151,18 +147,22 @@ class _Search(NamedTuple):
             best[touched], best_sq[touched] = target[winners], sq_dist[winners]
             np.minimum.at(bounds, owner[touched], best_sq[touched, -1])
 
-        query, place = np.nonzero((best < len(others)) & (best_sq <= bounds[owner, None]))
+        query, place = np.nonzero((best < len(targets)) & (best_sq <= bounds[owner, None]))
         found = {
             "id": queries["id"].take(query),
             "tag": tags[query],
             "pos": place + 1,
             "neighbor_id": targets["id"].take(best[query, place]),
-            "neighbor_tag": other_tags[best[query, place]],
+            "neighbor_tag": targets["tag"].take(best[query, place]),
             "sq_dist": best_sq[query, place],
         }
         return pa.table(found), query, bounds[owner]
 
-    def _from_leaves(self, points, tags, others, other_tags, limit) -> Iterator[tuple]:
+    def _from_leaves(
+        self, points: np.ndarray, tags: np.ndarray, targets: pa.Table, limit: Callable
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Queries, targets and their distances, for the leaves that each query has to visit."""
+        others, other_tags = coordinates(targets), targets["tag"].to_numpy()
         depth = max((len(others) // max(SMALLEST_LEAF, self.k + 1)).bit_length() - 1, 0)
         bounds = leaf_bounds(len(others), depth)
         # A leaf that is one short repeats its last point, which is then masked.
@@ -176,20 +176,31 @@ class _Search(NamedTuple):
         for queries, leaves in self.walk(tree, points, tags, limit):
             for first in range(0, len(queries), step):
                 query, leaf = queries[first : first + step], leaves[first : first + step]
-                sq_dist = sq_distances(points[query, None], at[leaf])
+                sq_dist = sq_distances(points.take(query, 0)[:, None], at.take(leaf, 0))
                 is_admitted = ADMITS[self.among](tags[query, None], marks[leaf], marks[leaf])
                 i, j = np.nonzero((sq_dist <= limit(query)[:, None]) & is_admitted & is_real[leaf])
                 yield query[i], members[leaf[i], j], sq_dist[i, j]
 
-    def _from_products(self, points, tags, others, other_tags, limit) -> Iterator[tuple]:
-        last = min(self.k, len(others)) - 1
+    def _from_products(
+        self, points: np.ndarray, tags: np.ndarray, targets: pa.Table, limit: Callable
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The same for the pairs whose estimate, allowing for rounding, is among the best."""
+        others, other_tags = coordinates(targets), targets["tag"].to_numpy()
+        run_starts = np.arange(self.k) * len(others) // self.k
         for part, estimates, slack in estimate_sq_distances(points, others):
             query = np.arange(part.start, part.stop)
-            is_admitted = ADMITS[self.among](tags[query, None], other_tags, other_tags)
-            estimates = np.where(is_admitted, estimates, np.inf)
-            enough = np.minimum(np.partition(estimates, last, axis=1)[:, last], limit(query))
-            i, j = np.nonzero(is_admitted & ~(estimates > (enough + slack)[:, None]))
-            yield query[i], j, sq_distances(points[query[i]], others[j])
+            if self.among != "all":
+                estimates[~ADMITS[self.among](tags[query, None], other_tags, other_tags)] = np.inf
+            enough = limit(query)
+            if len(others) >= self.k:
+                # Each of k runs of targets has one at most this far, so farther ones cannot win.
+                k_as_near = np.minimum.reduceat(estimates, run_starts, axis=1).max(axis=1)
+                enough = np.minimum(enough, k_as_near)
+            is_close = ~(estimates > (enough + slack)[:, None])
+            i, target = np.divmod(np.flatnonzero(is_close), len(others))
+            is_admitted = ADMITS[self.among](tags[query[i]], other_tags[target], other_tags[target])
+            query, target = query[i[is_admitted]], target[is_admitted]
+            yield query, target, sq_distances(points[query], others[target])
 
 
 def _search(queries: DataFrame, targets: DataFrame, search: _Search, radius: float) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyspan.functions import boxes
 from tallyspan.functions.arrays import sq_distances, vector_column
 from tallyspan.operators import matching, neighbors
 from tallyspan.operators.blocks import BLOCK_ROWS_SETTING
@@ -76,6 +77,15 @@ def test_a_task_finds_what_all_pairs_give(seed, n_points, dimension, k, among, r
     assert listed(found) == neighbors_by_definition(matrix, tags, k, among, radius)
 
 
+def test_a_walk_that_rules_nothing_out_goes_in_bounded_steps(monkeypatch):
+    monkeypatch.setattr(boxes, "MOST_BRANCHES", 100)
+    corners, tags = np.zeros((64, 1)), np.zeros(64, np.int64)
+    tree = boxes.BoxTree(corners, corners, tags, tags)
+    steps = [list(zip(*step)) for step in tree.walk(500, lambda q, _: 0.0 * q, np.zeros_like)]
+    assert max(map(len, steps)) <= 100
+    assert sorted(visit for step in steps for visit in step) == list(np.ndindex(500, 64))
+
+
 def test_a_task_measures_far_fewer_than_all_pairs(monkeypatch):
     measured = []
 
