@@ -47,7 +47,8 @@ class CellCache:
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
-        # Cells about half as wide as the spread of the entries rule out many, and still recur.
+        # Cells wider than the spread of the entries rule out hardly any. Narrower ones recur less,
+        # and in long parts they recur only if the vectors are clustered.
         self.cell_bits = max(int(entries.std(axis=0).mean()).bit_length() - 1, 0)
         self._forget()
 
