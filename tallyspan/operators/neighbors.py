@@ -102,13 +102,16 @@ class _Search(NamedTuple):
     def thin(self, targets: pa.Table) -> pa.Table:
         """Put the targets in id order, without the copies of a position that could never win."""
         targets = in_id_order(targets)
-        position = distinct_positions(coordinates(targets))[1]
+        position = distinct_positions(coordinates(targets))[1].astype(np.int64)
         tag = np.unique(targets["tag"].to_numpy(), return_inverse=True)[1]
         kept = first_of_each(position * len(targets) + tag, self.k)
         if self.among != "earlier":
             # A query leaves out one tag at most.
-            kept = kept[first_of_each(position[kept], 2 * self.k)]
-        return targets.take(kept)
+            return targets.take(kept[first_of_each(position[kept], 2 * self.k)])
+        # A further copy matters only to a query that leaves out one of the first k.
+        firsts, latest = first_of_each(position, self.k), np.zeros_like(tag)
+        np.maximum.at(latest, position[firsts], tag[firsts])
+        return targets.take(np.union1d(firsts, kept[tag[kept] < latest[position[kept]]]))
 
     def walk(
         self, tree: BoxTree, points: np.ndarray, tags: np.ndarray, limit: Callable

@@ -77,6 +77,14 @@ def test_a_task_finds_what_all_pairs_give(seed, n_points, dimension, k, among, r
     assert listed(found) == neighbors_by_definition(matrix, tags, k, among, radius)
 
 
+@pytest.mark.parametrize("among", neighbors.ADMITS)
+def test_thinning_keeps_every_position_of_a_large_block_and_few_copies(among):
+    matrix = np.minimum(np.arange(2.0**17), 99_999)[:, None]
+    for tags in (None, np.zeros(len(matrix), np.int64)):
+        kept = neighbors._Search(1, among, per_tag=False).thin(as_table(matrix, tags))
+        assert 100_000 <= len(kept) <= 100_001
+
+
 def test_a_walk_that_rules_nothing_out_goes_in_bounded_steps(monkeypatch):
     monkeypatch.setattr(boxes, "MOST_BRANCHES", 100)
     corners, tags = np.zeros((64, 1)), np.zeros(64, np.int64)
