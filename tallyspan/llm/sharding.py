@@ -18,7 +18,8 @@ from tallyspan.sources.folders import checkpoint_counted, require_checkpoint_dir
 N_SHARDS = 24
 ID_BYTES = 8
 SALTS = 256
-LINKS_PER_SALT = 100_000
+LINKS_PER_SALT = 128
+MOST_HUB_SALTS = 65_536
 
 # The movers of a round are traded in about this many lots, and in one at least for two shards.
 LOTS = 65_536
@@ -79,10 +80,11 @@ def split_hubs(links: DataFrame, links_per_salt: int) -> tuple[DataFrame, DataFr
         .distinct()
         .checkpoint()
     )
+    n_salts = F.least(F.ceil(F.col("degree") / links_per_salt), F.lit(MOST_HUB_SALTS))
     degrees = (
         edges.groupBy("doc_id")
         .agg(F.count("*").alias("degree"))
-        .withColumn("n_salts", F.ceil(F.col("degree") / links_per_salt))
+        .withColumn("n_salts", n_salts)
         .checkpoint()
     )
     hubs = degrees.where(F.col("n_salts") > 1)
