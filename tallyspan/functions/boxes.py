@@ -16,25 +16,45 @@ from tallyspan.functions.arrays import sq_distances
 MOST_BRANCHES = 2**13
 
 
-def median_splits(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Splits(NamedTuple):
+    """Where each inner node is halved. The root is 1, and node i has children 2i and 2i + 1."""
+
+    axes: np.ndarray
+    sets: np.ndarray
+    thresholds: np.ndarray
+
+    def leaf_of(self, points: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, to which each point is sent."""
+        each, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(len(self.axes).bit_length() - 1):
+            is_beyond = points[each, self.axes[node]] >= self.thresholds[node]
+            node = 2 * node + np.where(sets == self.sets[node], is_beyond, sets > self.sets[node])
+        return node - len(self.axes)
+
+
+def median_splits(
+    points: np.ndarray, depth: int, sets: np.ndarray | None = None
+) -> tuple[np.ndarray, Splits]:
     """Halve at least ``2 ** depth`` points that often, each time along the most scattered axis.
 
-    Returns the points' indexes leaf by leaf, and the axis and threshold of each inner node. The
-    root is node 1, and node i has the children 2i and 2i + 1.
+    Returns the points' indexes leaf by leaf, and the splits. Points of different ``sets`` are
+    ordered by set first, so a split cuts one set at most and few leaves hold several.
     """
     order = np.arange(len(points))
-    axes, thresholds = np.zeros(2**depth, np.intp), np.zeros(2**depth)
+    splits = Splits(np.zeros(2**depth, np.intp), np.zeros(2**depth, np.int64), np.zeros(2**depth))
     for level in range(depth):
         bounds = leaf_bounds(len(points), level)
         starts, sizes = bounds[:-1], np.diff(bounds)
         node, placed = np.repeat(np.arange(len(sizes)), sizes), points[order]
         means = np.add.reduceat(placed, starts) / sizes[:, None]
         axis = np.add.reduceat(np.abs(placed - means[node]), starts).argmax(axis=1)
-        order = order[np.lexsort((points[order, axis[node]], node))]
+        by_set = [] if sets is None else [sets[order]]
+        order = order[np.lexsort((points[order, axis[node]], *by_set, node))]
         medians = order[leaf_bounds(len(points), level + 1)[1::2]]
-        axes[2**level : 2 ** (level + 1)] = axis
-        thresholds[2**level : 2 ** (level + 1)] = points[medians, axis]
-    return order, axes, thresholds
+        nodes = slice(2**level, 2 ** (level + 1))
+        splits.axes[nodes], splits.thresholds[nodes] = axis, points[medians, axis]
+        splits.sets[nodes] = 0 if sets is None else sets[medians]
+    return order, splits
 
 
 def leaf_bounds(n_points: int, depth: int) -> np.ndarray:
@@ -42,14 +62,6 @@ def leaf_bounds(n_points: int, depth: int) -> np.ndarray:
     return np.arange(2**depth + 1) * n_points >> depth
 
 
-def leaf_of(points: np.ndarray, axes: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """The leaf, from 0, to which the splits send each point."""
-    each, node = np.arange(len(points)), np.ones(len(points), np.int64)
-    for _ in range(len(axes).bit_length() - 1):
-        node = 2 * node + (points[each, axes[node]] >= thresholds[node])
-    return node - len(axes)
-
-
 class Branches(NamedTuple):
     """Nodes that queries have yet to enter, with their scores."""
 

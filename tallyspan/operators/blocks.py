@@ -126,7 +126,7 @@ def map_with_targets(
     by: Sequence[str] = (),
     combine: Callable[[DataFrame], DataFrame] | None = None,
     whole_sets: bool = False,
-    instead_of_tiles: Callable[[], DataFrame] | None = None,
+    instead_of_tiles: Callable[[], DataFrame | None] = lambda: None,
 ) -> DataFrame:
     """Call ``measure(points, targets)`` so that each point meets each target of its set once.
 
@@ -135,7 +135,7 @@ def map_with_targets(
     of its set. A point may then meet its targets in several calls, whose results ``combine`` puts
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
     each set to be small, such as k centers. A caller that can avoid most pairs of blocks gives its
-    own way as ``instead_of_tiles``.
+    own way as ``instead_of_tiles``, which returns None where tiles are as good.
 
     Both sides have an ``id``; a repeated row is measured each time. Neither table passed to
     ``measure`` is ever empty, and the targets come in id order.
@@ -157,8 +157,8 @@ def map_with_targets(
                             yield from result.to_batches()
 
         return points.mapInArrow(measure_partition, schema)
-    if instead_of_tiles:
-        return instead_of_tiles()
+    if (results := instead_of_tiles()) is not None:
+        return results
 
     # All tiles must see the same rows, also after a retry. Points are dealt by their place and not
     # by their id, or the copies of a row would all fall into one block.

@@ -5,7 +5,7 @@ bounds that searches rely on are measured on all points, so the sample affects o
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +16,19 @@ from pyspark.sql.types import StructType
 
 from tallyspan.functions.arrays import coordinates, distinct_positions, sq_distances
 from tallyspan.functions.batches import expand_ranges
-from tallyspan.functions.boxes import BoxTree, leaf_bounds, leaf_of, median_splits
+from tallyspan.functions.boxes import BoxTree, leaf_bounds, median_splits
 from tallyspan.operators.blocks import MOST_BROADCAST_BYTES, Measure, block_rows, chunks, map_tiles
-from tallyspan.sources.folders import require_checkpoint_dir
+from tallyspan.operators.joins import look_up
+from tallyspan.sources.folders import checkpoint_counted, require_checkpoint_dir
 
 SAMPLED_PER_CELL = 32
 
+# A ball is widened by this share of the distances that bound it, and by what a square could lose
+# to underflow, so that rounding cannot rule out a true answer.
+BALL_ROUNDING, BALL_UNDERFLOW = 1e-9, 1e-150
+
+Pairing = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Cells(NamedTuple):
     """What every task is told about the cells: a box and a ball around each, and its slices."""
@@ -35,9 +42,27 @@ class Cells(NamedTuple):
         """Indexes into ``cell``, each repeated for every slice of that cell, and those slices."""
         return expand_ranges(np.zeros_like(cell), self.n_slices[cell])
 
+    def tree_of_middles(self) -> BoxTree:
+        """The same tree, with each cell shrunk to its middle."""
+        leaves = slice(self.boxes.n_leaves, None)
+        return BoxTree(
+            self.middles, self.middles, self.boxes.least[leaves], self.boxes.greatest[leaves]
+        )
+
+    def ball_reach(self, points: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How near and how far a point of each cell can be from the point given for it.
+
+        In many dimensions a box is much wider than its points, and the ball is the tighter bound.
+        """
+        to_middle, radius = np.sqrt(sq_distances(points, self.middles[cell])), self.radii[cell]
+        radius = radius + (to_middle + radius) * BALL_ROUNDING + BALL_UNDERFLOW
+        return np.fmax(to_middle - radius, 0.0), to_middle + radius
+
 
 def divide_into_cells(
-    points: DataFrame, thin: Callable[[pa.Table], pa.Table] = lambda rows: rows
+    points: DataFrame,
+    thin: Callable[[pa.Table], pa.Table] = lambda rows: rows,
+    tags_apart: bool = False,
 ) -> tuple[DataFrame, Cells]:
     """Add ``cell`` and ``slice`` to points with a BIGINT ``tag``; there must be a point.
 
@@ -45,6 +70,7 @@ def divide_into_cells(
     fits in a broadcast: 131,072 cells in four dimensions. A cell that is larger than a block all
     the same is hashed into slices, of which the first is 0 and never empty. ``thin`` may drop
     points of a chunk that no search needs, such as copies of a position, which no split parts.
+    With ``tags_apart`` each tag is a set of its own, and shares cells only at its edges.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
@@ -54,18 +80,23 @@ def divide_into_cells(
     depth = min(math.ceil(2 * n_points / size - 1).bit_length(), most_cells.bit_length() - 1)
 
     n_sampled = SAMPLED_PER_CELL << depth
-    sample = points.select("vec").sample(min(n_sampled / n_points, 1.0), seed=0)
-    sample = coordinates(sample.limit(2 * n_sampled).toArrow())
-    sample = sample[distinct_positions(sample)[0]]
-    depth = min(depth, len(sample).bit_length() - 1)
-    order, axes, thresholds = median_splits(sample, depth)
+    sampled = points.select("vec", "tag").sample(min(n_sampled / n_points, 1.0), seed=0)
+    sampled = sampled.limit(2 * n_sampled).toArrow()
+
+    def sets_of(rows: pa.Table) -> np.ndarray:
+        return rows["tag"].to_numpy() if tags_apart else np.zeros(len(rows), np.int64)
+
+    set_no = np.unique(sets_of(sampled), return_inverse=True)[1]
+    sampled = sampled.take(distinct_positions(np.column_stack([coordinates(sampled), set_no]))[0])
+    sample, depth = coordinates(sampled), min(depth, len(sampled).bit_length() - 1)
+    order, splits = median_splits(sample, depth, sets_of(sampled))
     bounds = leaf_bounds(len(sample), depth)
     middles = np.add.reduceat(sample[order], bounds[:-1]) / np.diff(bounds)[:, None]
 
     def place_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(thin, chunks(batches, size)):
             matrix = coordinates(rows)
-            cell = leaf_of(matrix, axes, thresholds)
+            cell = splits.leaf_of(matrix, sets_of(rows))
             added = [cell, np.sqrt(sq_distances(matrix, middles[cell]))]
             yield from pa.table([*rows.columns, *added], names).to_batches()
 
@@ -119,3 +150,35 @@ def map_in_cells(
     visitors = visitors.withColumn("place", F.col("id"))
     in_turn = F.col("cell") + F.col("slice")
     return map_tiles(visitors, placed, measure, schema, ["cell", "slice"], first_task=in_turn)
+
+
+def index_large_sets(
+    points: DataFrame, targets: DataFrame, by: Sequence[str], in_cells: Pairing, in_tiles: Pairing
+) -> DataFrame | None:
+    """Pair the sets with more than a block of targets ``in_cells``, and the others ``in_tiles``.
+
+    The points of a small set meet its one block of targets, which no index improves on. The large
+    sets, however many, share one tree: ``in_cells`` gets both sides with a BIGINT ``set_no`` to
+    keep them apart. Without ``by`` the table is one large set. Returns None if no set is large.
+    """
+    spark = points.sparkSession
+    require_checkpoint_dir(spark)
+    if not by:
+        only_set = F.lit(0).cast("long")
+        return in_cells(*(side.withColumn("set_no", only_set) for side in (points, targets)))
+
+    # Inside a struct, null keys match each other.
+    key, number = F.struct(*by).alias("set_key"), F.monotonically_increasing_id()
+    large_sets = targets.groupBy(key).count().where(F.col("count") > block_rows(spark))
+    large_sets, n_large = checkpoint_counted(large_sets.select("set_key", number.alias("set_no")))
+    if not n_large:
+        return None
+
+    def numbered(side: DataFrame) -> DataFrame:
+        keyed = side.select("*", key, number.alias("set_place")).checkpoint()
+        found = look_up(keyed, large_sets, ["set_key"], "left", salt_by="set_place")
+        return found.drop("set_key", "set_place")
+
+    sides, is_large = [numbered(points), numbered(targets)], F.col("set_no").isNotNull()
+    of_small_sets = in_tiles(*(side.where(~is_large).drop("set_no") for side in sides))
+    return of_small_sets.unionByName(in_cells(*(side.where(is_large) for side in sides)))

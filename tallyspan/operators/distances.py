@@ -25,9 +25,9 @@ from tallyspan.functions.arrays import (
 )
 from tallyspan.functions.batches import group_starts, stack_by_size, whole_groups
 from tallyspan.operators.blocks import block_rows, count_blocks, map_with_targets
+from tallyspan.operators.cells import index_large_sets
 from tallyspan.operators.joins import look_up
-from tallyspan.operators.neighbors import nearest_neighbors
-from tallyspan.sources.folders import require_checkpoint_dir
+from tallyspan.operators.neighbors import farthest_neighbors, nearest_neighbors
 
 # A set of up to this many points is not worth dividing among tasks to pair it.
 SMALLEST_PAIR_BLOCK = 2048
@@ -51,8 +51,8 @@ def nearest_center(
     ``carry`` names further columns of that center to add. Ties go to the center with the smallest
     id. Points of a set without centers give no row, and all other rows one each, repeated or not.
 
-    Centers that fit in a block are broadcast. The nearest of more is found through an index that
-    sends a point to few of their blocks; with ``by`` or ``farthest``, to all blocks of its set.
+    Centers that fit in a block are broadcast. Otherwise a point is shuffled once to the centers of
+    its set or, if those fill several blocks, through an index that sends it to few of them.
     """
     points = points.withColumn("row_no", F.monotonically_increasing_id())
     added = centers.select(F.col("id").alias("center_id"), *carry, F.lit(0.0).alias("sq_dist"))
@@ -69,24 +69,32 @@ def nearest_center(
         best = F.min_by(F.struct(*names), order)
         return partial.groupBy("row_no").agg(best.alias("best")).select("best.*")
 
+    def in_tiles(rows: DataFrame, targets: DataFrame, **options: Callable) -> DataFrame:
+        return map_with_targets(rows, targets, assign, schema, by, best_of_blocks, **options)
+
+    def in_cells(rows: DataFrame, targets: DataFrame) -> DataFrame:
+        return _center_by_index(rows, targets, farthest, carry).select(names)
+
+    def by_set_size() -> DataFrame | None:
+        return index_large_sets(points, centers, by, in_cells, in_tiles)
+
     centers = centers.select(*by, "id", "vec", *carry)
-    by_index = None if by or farthest else lambda: _nearest_by_index(points, centers).select(names)
-    assigned = map_with_targets(
-        points, centers, assign, schema, by, combine=best_of_blocks, instead_of_tiles=by_index
-    )
-    return assigned.drop("row_no")
-
-
-def _nearest_by_index(points: DataFrame, centers: DataFrame) -> DataFrame:
-    require_checkpoint_dir(points.sparkSession)
-    points, centers = points.checkpoint(), centers.dropDuplicates(["id"]).checkpoint()
-    queries = points.select(F.col("row_no").alias("id"), "vec")
-    found = nearest_neighbors(queries, centers.select("id", "vec"), 1)
-    found = found.select("id", "neighbor_id", "sq_dist").toDF("row_no", "center_id", "sq_dist")
-    carried = centers.drop("vec").withColumnRenamed("id", "center_id")
-    if len(carried.columns) > 1:
-        found = look_up(found.checkpoint(), carried, ["center_id"], salt_by="row_no")
-    return points.join(found, "row_no")
+    return in_tiles(points, centers, instead_of_tiles=by_set_size).drop("row_no")
+
+
+def _center_by_index(
+    points: DataFrame, centers: DataFrame, farthest: bool, carry: Sequence[str]
+) -> DataFrame:
+    points, centers = points.checkpoint(), centers.dropDuplicates(["set_no", "id"]).checkpoint()
+    queries = points.select("row_no", "set_no", "vec").toDF("id", "tag", "vec")
+    targets = centers.select("id", "set_no", "vec").toDF("id", "tag", "vec")
+    found = (farthest_neighbors if farthest else nearest_neighbors)(queries, targets, 1, "same")
+    key = ["set_no", "center_id"]
+    found = found.select("id", "tag", "neighbor_id", "sq_dist").toDF("row_no", *key, "sq_dist")
+    if carry:
+        carried = centers.select("set_no", F.col("id").alias("center_id"), *carry)
+        found = look_up(found.checkpoint(), carried, key, salt_by="row_no")
+    return points.join(found.drop("set_no"), "row_no")
 
 
 def distances_to_set(points: DataFrame, probes: DataFrame) -> DataFrame:

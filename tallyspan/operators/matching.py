@@ -7,7 +7,7 @@ the compact cells of a tree, and a point is sent only to the cells that reach fa
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from tallyspan.operators.blocks import (
     split_sets,
     summarize,
 )
-from tallyspan.operators.cells import divide_into_cells, map_in_cells
+from tallyspan.operators.cells import divide_into_cells, index_large_sets, map_in_cells
 from tallyspan.operators.distances import STACKED_SET_ROWS
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -267,25 +267,26 @@ def _farthest_partners(rows: pa.Table, ends: pa.Table, k: int, floor: float) ->
 
 
 def _send_to_far_cells(ends: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide the partners into cells, and copy each end to those that reach its ``floor``.
+    """Divide each ``set_no`` into cells, and copy each end to those that reach its ``floor``.
 
     An end walks the tree of the cells' boxes, and leaves out whole subtrees whose far side is too
     near. In many dimensions a box is much wider than its points, so a cell's ball must reach too.
     """
-    partners, cells = divide_into_cells(partners.withColumn("tag", F.col("id")))
+    tagged = partners.select("id", "vec", "from_middle", "ball", F.col("set_no").alias("tag"))
+    partners, cells = divide_into_cells(tagged, tags_apart=True)
     schema = ends.schema.toNullable().add("cell", "long").add("slice", "long")
     names, size = schema.names, block_rows(ends.sparkSession)
 
     def send(rows: pa.Table) -> Iterator[pa.Table]:
         points, floor, boxes = coordinates(rows), rows["floor"].to_numpy(), cells.boxes
+        set_no = rows["set_no"].to_numpy()
 
         def nearness(end: np.ndarray, node: np.ndarray) -> np.ndarray:
-            is_empty = boxes.least[node] > boxes.greatest[node]
-            return np.where(is_empty, np.nan, -np.sqrt(boxes.sq_to_far_side(points[end], node)))
+            has_set = (boxes.least[node] <= set_no[end]) & (set_no[end] <= boxes.greatest[node])
+            return np.where(has_set, -np.sqrt(boxes.sq_to_far_side(points[end], node)), np.nan)
 
         for end, cell in boxes.walk(len(rows), nearness, (-floor).take):
-            to_middle = np.sqrt(sq_distances(points[end], cells.middles[cell]))
-            reaches = (to_middle + cells.radii[cell]) / SAFETY >= floor[end]
+            reaches = cells.ball_reach(points[end], cell)[1] >= floor[end]
             end, cell = end[reaches], cell[reaches]
             for i, slice_no in cells.slices_of(cell):
                 yield pa.table([*rows.take(end[i]).columns, cell[i], slice_no], names)
@@ -321,17 +322,23 @@ def _ends_of_longest_pairs(contenders: DataFrame, k: int, by: Sequence[str]) ->
         rows = rows.filter(rows["from_middle"].to_numpy() + longest_way >= floor)
         if len(rows):
             pairs = _farthest_partners(rows, ends, k, floor)
-            keys = [pa.repeat(rows[name][0], len(pairs)) for name in by]
+            keys = [pa.repeat(ends[name][0], len(pairs)) for name in by]
             yield pa.table([*keys, *pairs.columns], schema.names)
 
-    def in_far_cells() -> DataFrame:
-        visits = _send_to_far_cells(outer, contenders)
-        return map_in_cells(*visits, lambda ends, rows: farthest_partners(rows, ends), schema)
+    def partners_in_cell(ends: pa.Table, rows: pa.Table) -> Iterator[pa.Table]:
+        for (set_no,), of_set in split_sets(ends, ["set_no"]):
+            yield from farthest_partners(rows.filter(rows["tag"].to_numpy() == set_no), of_set)
 
-    by_cells = None if by else in_far_cells
-    pairs = map_with_targets(
-        contenders, outer, farthest_partners, schema, by, instead_of_tiles=by_cells
-    )
+    def in_cells(rows: DataFrame, ends: DataFrame) -> DataFrame:
+        return map_in_cells(*_send_to_far_cells(ends, rows), partners_in_cell, schema)
+
+    def in_tiles(rows: DataFrame, ends: DataFrame, **options: Callable) -> DataFrame:
+        return map_with_targets(rows, ends, farthest_partners, schema, by, **options)
+
+    def by_set_size() -> DataFrame | None:
+        return index_large_sets(contenders, outer, by, in_cells, in_tiles)
+
+    pairs = in_tiles(contenders, outer, instead_of_tiles=by_set_size)
     longest_first = [F.desc("sq_dist"), "id_a", "id_b"]
     reachable = pairs.where(F.col("id_a") != F.col("id_b")).distinct()
     for end in ("id_a", "id_b"):

@@ -1,8 +1,9 @@
-"""The exact nearest neighbours of many points among many points, without measuring all pairs.
+"""The exact nearest or farthest of many points for many points, without measuring all pairs.
 
 Targets that fit in a block are broadcast. Others are divided into the cells of a k-d tree. A query
 then searches its nearest cell, which gives it a radius, and in a second pass only those other cells
-whose box that radius reaches. Within a cell, the search walks a k-d tree of the cell's points.
+whose box and ball that radius reaches. Within a cell, the search walks a k-d tree of the cell's
+points. The farthest neighbours are the nearest by the negated distance, and are found alike.
 
 In a few dimensions, or among well separated clusters, a query meets few cells and few points. On
 data that fills many dimensions no exact index helps, and the work approaches that of all pairs.
@@ -25,9 +26,9 @@ from tallyspan.functions.arrays import (
     distinct_positions,
     estimate_sq_distances,
     first_of_each,
-    in_id_order,
     sq_distances,
 )
+from tallyspan.functions.batches import group_starts
 from tallyspan.functions.boxes import BoxTree, leaf_bounds, median_splits
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
 from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
@@ -37,6 +38,7 @@ ADMITS = {
     "all": lambda tag, least, greatest: least <= greatest,
     "other": lambda tag, least, greatest: (least < tag) | (greatest > tag),
     "earlier": lambda tag, least, greatest: least < tag,
+    "same": lambda tag, least, greatest: (least <= tag) & (tag <= greatest),
 }
 
 SMALLEST_LEAF = 8
@@ -66,15 +68,27 @@ def nearest_neighbors(
 
     Returns ``(id, tag, pos, neighbor_id, neighbor_tag, sq_dist)``. ``pos`` counts from 1, and ties
     go to the smallest id. Both sides may have a BIGINT ``tag``, which is otherwise the id.
-    ``among`` says which targets count for a query: ``"all"``, those with an ``"other"`` tag, or
-    those with an ``"earlier"``, smaller one. A query with fewer than ``k`` such targets has fewer
-    rows. Ids must be unique on each side.
+    ``among`` says which targets count for a query: ``"all"``, those with an ``"other"`` tag,
+    with an ``"earlier"``, smaller one, or with the ``"same"``. A query with fewer than ``k`` such
+    targets has fewer rows. Ids must be unique on each side; for ``"same"``, those of the targets
+    only within a tag.
 
     Both sides are read more than once, so persist them if they are costly to compute.
     """
     return _search(queries, targets, _Search(k, among, per_tag=False), radius)
 
 
+def farthest_neighbors(
+    queries: DataFrame, targets: DataFrame, k: int, among: str = "all"
+) -> DataFrame:
+    """The ``k`` farthest targets of each query, farthest first; otherwise as ``nearest_neighbors``.
+
+    Only cells on the far rim of the targets are searched, and each by many tasks if need be.
+    """
+    found = _search(queries, targets, _Search(k, among, per_tag=False, farthest=True), math.inf)
+    return found.withColumn("sq_dist", F.abs("sq_dist"))
+
+
 def closest_pairs(points: DataFrame) -> DataFrame:
     """``(tag, neighbor_tag, sq_dist, id_a, id_b)``: each tag's shortest pair with another tag.
 
@@ -93,18 +107,32 @@ def closest_pairs(points: DataFrame) -> DataFrame:
 
 
 class _Search(NamedTuple):
-    """What is wanted, and how one task finds it among the targets that it holds."""
+    """What is wanted, and how one task finds it among the targets that it holds.
+
+    If the ``farthest`` are wanted, all squared distances and their bounds are negated.
+    """
 
     k: int
     among: str
     per_tag: bool
+    farthest: bool = False
+
+    def signed(self, sq_dist: np.ndarray) -> np.ndarray:
+        return -sq_dist if self.farthest else sq_dist
+
+    def best_case(self, tree: BoxTree, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        to_side = tree.sq_to_far_side if self.farthest else tree.sq_to_near_side
+        return self.signed(to_side(points, nodes))
 
     def thin(self, targets: pa.Table) -> pa.Table:
         """Put the targets in id order, without the copies of a position that could never win."""
-        targets = in_id_order(targets)
+        targets = targets.sort_by([("id", "ascending"), ("tag", "ascending")])
+        targets = targets.take(group_starts(targets["id"], targets["tag"]))
         position = distinct_positions(coordinates(targets))[1].astype(np.int64)
         tag = np.unique(targets["tag"].to_numpy(), return_inverse=True)[1]
         kept = first_of_each(position * len(targets) + tag, self.k)
+        if self.among == "same":
+            return targets.take(kept)
         if self.among != "earlier":
             # A query leaves out one tag at most.
             return targets.take(kept[first_of_each(position[kept], 2 * self.k)])
@@ -116,11 +144,11 @@ class _Search(NamedTuple):
     def walk(
         self, tree: BoxTree, points: np.ndarray, tags: np.ndarray, limit: Callable
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The leaves that may hold an admitted target within each query's limit, nearest first."""
+        """The leaves that may hold an admitted target within each query's limit, best first."""
 
         def score(query: np.ndarray, node: np.ndarray) -> np.ndarray:
             is_admitted = ADMITS[self.among](tags[query], tree.least[node], tree.greatest[node])
-            return np.where(is_admitted, tree.sq_to_near_side(points.take(query, 0), node), np.nan)
+            return np.where(is_admitted, self.best_case(tree, points.take(query, 0), node), np.nan)
 
         return tree.walk(len(points), score, limit)
 
@@ -171,7 +199,8 @@ class _Search(NamedTuple):
         # A leaf that is one short repeats its last point, which is then masked.
         places = bounds[:-1, None] + np.arange(np.diff(bounds).max())
         is_real = places < bounds[1:, None]
-        members = median_splits(others, depth)[0][np.minimum(places, bounds[1:, None] - 1)]
+        order, _ = median_splits(others, depth, other_tags if self.among == "same" else None)
+        members = order[np.minimum(places, bounds[1:, None] - 1)]
         at, marks = others[members], other_tags[members]
         tree = BoxTree(at.min(axis=1), at.max(axis=1), marks.min(axis=1), marks.max(axis=1))
 
@@ -179,7 +208,7 @@ class _Search(NamedTuple):
         for queries, leaves in self.walk(tree, points, tags, limit):
             for first in range(0, len(queries), step):
                 query, leaf = queries[first : first + step], leaves[first : first + step]
-                sq_dist = sq_distances(points.take(query, 0)[:, None], at.take(leaf, 0))
+                sq_dist = self.signed(sq_distances(points[query, None], at.take(leaf, 0)))
                 is_admitted = ADMITS[self.among](tags[query, None], marks[leaf], marks[leaf])
                 i, j = np.nonzero((sq_dist <= limit(query)[:, None]) & is_admitted & is_real[leaf])
                 yield query[i], members[leaf[i], j], sq_dist[i, j]
@@ -191,7 +220,7 @@ class _Search(NamedTuple):
         others, other_tags = coordinates(targets), targets["tag"].to_numpy()
         run_starts = np.arange(self.k) * len(others) // self.k
         for part, estimates, slack in estimate_sq_distances(points, others):
-            query = np.arange(part.start, part.stop)
+            query, estimates = np.arange(part.start, part.stop), self.signed(estimates)
             if self.among != "all":
                 estimates[~ADMITS[self.among](tags[query, None], other_tags, other_tags)] = np.inf
             enough = limit(query)
@@ -203,7 +232,7 @@ class _Search(NamedTuple):
             i, target = np.divmod(np.flatnonzero(is_close), len(others))
             is_admitted = ADMITS[self.among](tags[query[i]], other_tags[target], other_tags[target])
             query, target = query[i[is_admitted]], target[is_admitted]
-            yield query, target, sq_distances(points[query], others[target])
+            yield query, target, self.signed(sq_distances(points[query], others[target]))
 
 
 def _search(queries: DataFrame, targets: DataFrame, search: _Search, radius: float) -> DataFrame:
@@ -221,7 +250,7 @@ def _search(queries: DataFrame, targets: DataFrame, search: _Search, radius: flo
         yield search.run(rows, held)[0]
 
     def in_two_passes() -> DataFrame:
-        placed, cells = divide_into_cells(targets, search.thin)
+        placed, cells = divide_into_cells(targets, search.thin, tags_apart=search.among == "same")
         first_pass = _search_nearest_cell(queries, placed, cells, search).checkpoint()
         requests = first_pass.select(*queries.columns, "cell", "slice").dropna(subset="cell")
         second_pass = map_in_cells(requests, placed, find, FOUND)
@@ -250,19 +279,29 @@ def _search_nearest_cell(
         return pa.table(columns, fields.names).cast(fields)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The far corner of a box is mostly empty, so a far cell is known by its middle.
+        tree = cells.tree_of_middles() if search.farthest else cells.boxes
         for rows in chunks(batches, size):
-            bounds, nearest_cell = rows["bound"].to_numpy().copy(), np.full(len(rows), -1)
+            bounds, best_cell = rows["bound"].to_numpy().copy(), np.full(len(rows), -1)
             points, tags = coordinates(rows), rows["tag"].to_numpy()
-            for query, cell in search.walk(cells.boxes, points, tags, bounds.take):
-                nearest_cell[query], bounds[query] = cell, -1.0
-            rows = rows.append_column("cell", pa.array(nearest_cell))
-            yield from rows.filter(nearest_cell >= 0).to_batches()
+            for query, cell in search.walk(tree, points, tags, bounds.take):
+                score = search.best_case(tree, points[query], cell + tree.n_leaves)
+                # Only a strictly better cell is looked for from here on.
+                to_beat = np.nextafter(score, -np.inf)
+                np.minimum.at(bounds, query, to_beat)
+                is_best = to_beat == bounds[query]
+                best_cell[query[is_best]] = cell[is_best]
+            rows = rows.append_column("cell", pa.array(best_cell))
+            yield from rows.filter(best_cell >= 0).to_batches()
 
     def find_and_request(rows: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
         found, asker, bounds = search.run(rows, held)
         points, tags, own_cell = coordinates(rows), rows["tag"].to_numpy(), held["cell"][0].as_py()
         is_settled = np.ones(len(rows), bool)
         for query, cell in search.walk(cells.boxes, points, tags, bounds.take):
+            near, far = cells.ball_reach(points[query], cell)
+            in_reach = (-far * far if search.farthest else near * near) <= bounds[query]
+            query, cell = query[in_reach], cell[in_reach]
             for i, slice_no in cells.slices_of(cell):
                 is_new = (cell[i] != own_cell) | (slice_no != 0)
                 i, slice_no = i[is_new], slice_no[is_new]

@@ -37,12 +37,13 @@ def as_table(matrix: np.ndarray, tags=None) -> pa.Table:
     return pa.table({"id": ids, "tag": ids if tags is None else tags, "vec": vector_column(matrix)})
 
 
-def neighbors_by_definition(matrix, tags, k, among, radius=math.inf) -> list[tuple]:
+def neighbors_by_definition(matrix, tags, k, among, radius=math.inf, sign=1) -> list[tuple]:
     found = []
     for i, point in enumerate(matrix):
         sq_dist = sq_distances(matrix, point)
-        admitted = {"all": tags == tags, "other": tags != tags[i], "earlier": tags < tags[i]}[among]
-        ranked = np.argsort(sq_dist, kind="stable")
+        admits = {"all": tags == tags, "other": tags != tags[i], "earlier": tags < tags[i]}
+        admitted = (admits | {"same": tags == tags[i]})[among]
+        ranked = np.argsort(sign * sq_dist, kind="stable")
         ranked = ranked[admitted[ranked] & (np.sqrt(sq_dist[ranked]) <= radius)][:k]
         found += [(i, pos, j, sq_dist[j]) for pos, j in enumerate(ranked, 1)]
     return found
@@ -77,7 +78,32 @@ def test_a_task_finds_what_all_pairs_give(seed, n_points, dimension, k, among, r
     assert listed(found) == neighbors_by_definition(matrix, tags, k, among, radius)
 
 
-@pytest.mark.parametrize("among", neighbors.ADMITS)
+@settings(max_examples=150, deadline=None)
+@given(
+    st.integers(0, 2**32),
+    st.integers(1, 150),
+    st.sampled_from([1, 3, 12]),
+    st.integers(1, 11),
+    st.sampled_from(list(neighbors.ADMITS)),
+)
+def test_a_task_finds_the_farthest_that_all_pairs_give(seed, n_points, dimension, k, among):
+    rng = np.random.default_rng(seed)
+    matrix = rng.integers(0, rng.integers(1, 9), (n_points, dimension)) * 0.1
+    tags = rng.integers(0, rng.integers(1, 99), n_points)
+    rows = as_table(matrix, tags)
+    queries = rows.append_column("bound", pa.repeat(math.inf, n_points))
+    found, _, _ = neighbors._Search(k, among, per_tag=False, farthest=True).run(queries, rows)
+    expected = neighbors_by_definition(matrix, tags, k, among, sign=-1)
+    assert [(*pair, -sq_dist) for *pair, sq_dist in listed(found)] == expected
+
+
+def test_thinning_keeps_the_first_copies_of_every_set():
+    rows = as_table(np.zeros((900, 2)), np.arange(900) % 30)
+    kept = neighbors._Search(2, "same", per_tag=False).thin(rows)
+    assert kept["id"].to_pylist() == list(range(60))
+
+
+@pytest.mark.parametrize("among", ["all", "other", "earlier"])
 def test_thinning_keeps_every_position_of_a_large_block_and_few_copies(among):
     matrix = np.minimum(np.arange(2.0**17), 99_999)[:, None]
     for tags in (None, np.zeros(len(matrix), np.int64)):
@@ -124,6 +150,27 @@ def test_cells_lose_no_neighbor_with_ties_copies_and_strays(
     assert listed(found) == neighbors_by_definition(matrix, tags, k, among, radius)
 
 
+@pytest.mark.parametrize(("among", "k", "dimension"), [("other", 3, 2), ("same", 40, 12)])
+def test_cells_lose_no_farthest_neighbor(spark, blocks_of, among, k, dimension):
+    matrix = np.round(clumps(2, 900, dimension, 0.1), 1)
+    matrix[::3], matrix[1:9:3] = matrix[0], [[1e6], [-1e9], [1e100]]
+    tags = np.arange(900) if among == "other" else np.minimum(np.arange(900) // 30, 4)
+    blocks_of(40)
+    points = spark.createDataFrame(as_table(matrix, tags)).repartition(5)
+    found = neighbors.farthest_neighbors(points, points, k, among).toArrow()
+    assert listed(found) == neighbors_by_definition(matrix, tags, k, among, sign=-1)
+
+
+def test_sets_that_overlap_get_cells_of_their_own(spark, blocks_of):
+    tags = np.repeat([7, -2, 2**62], [5400, 2600, 1000])
+    blocks_of(400)
+    points = spark.createDataFrame(as_table(clumps(3, 9000, 3), tags))
+    _, cells = divide_into_cells(points, tags_apart=True)
+    leaves = slice(cells.boxes.n_leaves, None)
+    n_mixed = (cells.boxes.least[leaves] < cells.boxes.greatest[leaves]).sum()
+    assert cells.n_slices.max() == 1 and n_mixed <= 0.2 * cells.boxes.n_leaves
+
+
 def test_cells_are_bounded_although_a_third_of_the_points_coincide(spark, blocks_of):
     matrix = clumps(3, 9000, 3)
     matrix[::3] = 0.0
@@ -163,6 +210,47 @@ def test_points_meet_few_of_many_blocks_of_centers(spark, blocks_of, rows_sent,
     assert 0 < sum(rows_sent) < 0.25 * len(assigned) * 6000 / 250
 
 
+@pytest.mark.parametrize(("farthest", "dimension"), [(False, 32), (True, 3)])
+def test_points_meet_few_blocks_of_their_own_set(spark, blocks_of, rows_sent, farthest, dimension):
+    # Two large sets whose keys hash alike, a small one, and one without centers. Ids recur.
+    keys, n_centers = [(None, 1), (1, None), (2, 2), (3, 3)], [4000, 3000, 20, 0]
+    matrix = clumps(9, 9000, dimension)
+    of_set = np.split(matrix[1980:], np.cumsum(n_centers)[:-1])
+    points = [(*keys[i % 4], i, matrix[i].tolist()) for i in range(1980)]
+    centers = [
+        (*key, i, vec.tolist(), 10 * i + set_no)
+        for set_no, key in enumerate(keys)
+        for i, vec in enumerate(of_set[set_no])
+    ]
+    schema = "a int, b int, id long, vec array<double>"
+    points = spark.createDataFrame(points, schema)
+    centers = spark.createDataFrame(centers * 2, f"{schema}, name long")
+    blocks_of(125)
+    assigned = nearest_center(points, centers, ["a", "b"], farthest, ["name"]).collect()
+
+    assert sorted(row.id for row in assigned) == [i for i in range(1980) if i % 4 < 3]
+    for row in assigned:
+        sq_dist = sq_distances(of_set[row.id % 4], matrix[row.id])
+        best = sq_dist.argmax() if farthest else sq_dist.argmin()
+        assert (row.center_id, row.sq_dist) == (best, sq_dist[best])
+        assert (row.a, row.b, row.name) == (*keys[row.id % 4], 10 * best + row.id % 4)
+    assert 0 < sum(rows_sent) < 0.25 * 495 * 7000 / 125
+
+
+def test_matching_sends_the_points_of_each_set_to_few_of_its_cells(spark, blocks_of, rows_sent):
+    matrix = np.random.default_rng(10).normal(size=(2440, 2))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    sets = {None: matrix[:1400], "large": matrix[1400:2400] * 3, "small": matrix[2400:]}
+    rows = [(key, i, vec.tolist()) for key in sets for i, vec in enumerate(sets[key])]
+    blocks_of(64)
+    points = spark.createDataFrame(rows, "tag string, id long, vec array<double>")
+    chosen = matching.greedy_matching(points, 5, ["tag"]).orderBy("pick").collect()
+    for key, members in sets.items():
+        expected = PointSet(range(len(members)), members).matching(5)
+        assert [row.id for row in chosen if row.tag == key] == expected
+    assert 0 < sum(rows_sent) < 0.25 * (1400**2 + 1000**2) / 64
+
+
 @pytest.mark.parametrize("shape", ["circle", "clusters"])
 def test_matching_sends_unit_vectors_to_few_cells(spark, blocks_of, rows_sent, shape):
     if shape == "circle":
