@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import coordinates, sq_distances
+from tallyspan.functions.arrays import coordinates, nearest, sq_distances
 from tallyspan.functions.columns import (
     DEFAULT_SEED,
     draw_order,
@@ -21,7 +21,7 @@ from tallyspan.functions.columns import (
     is_point,
     most_frequent,
 )
-from tallyspan.operators.blocks import block_rows, map_with_targets
+from tallyspan.operators.blocks import block_rows, map_with_targets, summarize
 from tallyspan.operators.distances import nearest_center, pair_statistics
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.operators.traversal import CELLS_PER_CENTER, farthest_first, grid_summary
@@ -30,6 +30,9 @@ from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_c
 # The search for centers with outliers tries to cover with these shares of its best radius so far.
 TRIAL_SHARES = (0.15, 0.4, 0.7)
 
+# A pass of its greedy cover gathers the heaviest disks, with at most this many blocks of cells.
+POOLED_BLOCKS = 16
+
 
 def k_center_traversal(
     spark: SparkSession, data_dir: str, k: int = 50, dimension: int = 32, seed: int = DEFAULT_SEED
@@ -280,7 +283,9 @@ def k_center_with_outliers(
     n_points = points.count()
     n_outliers = n_points // points_per_outlier
     ids = [row.id for row in farthest_first(points, k, start_order=F.col("id")).collect()]
-    radius = _radius_without_outliers(points, ids, n_points, n_outliers) if n_points > k else 0.0
+    radius = 0.0
+    if n_points > k:
+        (radius,) = _radii_without_outliers(points, [ids], n_points, n_outliers)
 
     lower_bound, cells_per_guess = 0.0, 4
     while lower_bound < (guess := radius / 3 * (1 - 1e-12)):
@@ -291,8 +296,8 @@ def k_center_with_outliers(
         disks.unpersist()
 
         # A cover may need fewer than k centers; earlier ones make up the number.
-        covers = {tuple(dict.fromkeys(picks + list(ids)))[:k] for picks in covers}
-        best = min((_radius_without_outliers(points, c, n_points, n_outliers), c) for c in covers)
+        covers = list({tuple(dict.fromkeys(picks + list(ids)))[:k] for picks in covers})
+        best = min(zip(_radii_without_outliers(points, covers, n_points, n_outliers), covers))
         if best[0] < radius:
             radius, ids = best
         else:
@@ -347,37 +352,89 @@ def _cover_greedily(disks: DataFrame, guess: float, k: int) -> tuple[list[list[i
     for the cells, leave only outliers (Charikar, Khuller, Mount and Narasimhan, 2001). Smaller
     claims carry no guarantee but mostly do better, so they are tried in the same jobs. Returns the
     centers for each claim, and the number of points that the widest leaves.
+
+    A pass weighs all disks and gathers a bounded pool of the heaviest. Claims only lighten a disk,
+    so picks are made from the pool for as long as they outweigh every disk that was left out.
     """
     weight = F.col("member.weight")
     cells = disks.where(F.col("center.id") == F.col("member.id"))
     (diagonal,) = cells.agg(F.max("member.diagonal")).first()
     claims = [3 * guess * share for share in TRIAL_SHARES] + [3 * guess + 4 * diagonal]
-
-    def is_within(distance: float, lat: Column | float, lon: Column | float) -> Column:
-        d_lat, d_lon = F.col("member.lat") - lat, F.col("member.lon") - lon
-        return d_lat * d_lat + d_lon * d_lon <= distance * distance
-
+    place = F.col("member.lat"), F.col("member.lon")
     own_place = F.col("center.lat"), F.col("center.lon")
-    in_disk = [is_within(claim / 1.5, *own_place) for claim in claims[:-1]] + [F.lit(True)]
-    unclaimed, picks = [F.lit(True)] * len(claims), [[] for _ in claims]
-    for _ in range(k):
-        gains = [F.sum(F.when(near & free, weight)) for near, free in zip(in_disk, unclaimed)]
-        heaviest = (
-            disks.groupBy("center.id", "center.lat", "center.lon")
-            .agg(F.array(*gains).alias("gains"))
-            .select(F.posexplode("gains").alias("trial", "gain"), "id", "lat", "lon")
-            .where(F.col("gain") > 0)
-            .groupBy("trial")
-            .agg(F.max(F.struct("gain", "id", "lat", "lon")))
-            .collect()
-        )
-        for trial, center in heaviest:
-            picks[trial].append(center.id)
-            unclaimed[trial] &= ~is_within(claims[trial], center.lat, center.lon)
+    in_disk = [_is_within(claim / 1.5, place, own_place) for claim in claims[:-1]] + [F.lit(True)]
+
+    picks, unclaimed = [[] for _ in claims], [F.lit(True)] * len(claims)
+    open_trials = list(range(len(claims)))
+    while open_trials:
+        gains = {f"gain_{t}": F.when(in_disk[t] & unclaimed[t], weight) for t in open_trials}
+        pool, rivals = _heaviest_disks(disks, gains)
+        for trial, name in zip(list(open_trials), gains):
+            for disk in _picks_from_pool(pool, name, rivals[name], claims[trial]):
+                picks[trial].append(disk["id"])
+                unclaimed[trial] &= ~_is_within(claims[trial], place, (disk["lat"], disk["lon"]))
+                if len(picks[trial]) == k:
+                    break
+            if len(picks[trial]) == k or rivals[name] is None:
+                open_trials.remove(trial)
 
     return picks, cells.where(unclaimed[-1]).agg(F.sum(weight)).first()[0] or 0
 
 
+def _is_within(distance: float, place: tuple, other: tuple) -> Column | np.ndarray:
+    """Compares two ``(lat, lon)`` by the same arithmetic for columns, arrays and numbers."""
+    d_lat, d_lon = place[0] - other[0], place[1] - other[1]
+    return d_lat * d_lat + d_lon * d_lon <= distance * distance
+
+
+def _heaviest_disks(disks: DataFrame, gains: dict[str, Column]) -> tuple[pa.Table, dict]:
+    """The cells of the disks with the largest sum of each gain, in the order of the disks' ids.
+
+    Also returns, for each gain, ``(sum, id)`` of its best disk beyond those, or None.
+    """
+    cells = disks.select(
+        "center.id",
+        "center.lat",
+        "center.lon",
+        F.col("member.lat").alias("member_lat"),
+        F.col("member.lon").alias("member_lon"),
+        *(F.coalesce(gain, F.lit(0)).alias(name) for name, gain in gains.items()),
+    )
+    sums = [F.sum(name).alias(name) for name in gains]
+    weighed = cells.groupBy("id").agg(F.count("*").alias("n_cells"), *sums).checkpoint()
+    largest, n_pairs = weighed.agg(F.max("n_cells"), F.sum("n_cells")).first()
+    room = POOLED_BLOCKS * block_rows(disks.sparkSession)
+    rivals = dict.fromkeys(gains)
+    if n_pairs > room:
+        n_leaders, leaders = max(room // (largest * len(gains)), 1), set()
+        for name in gains:
+            ranked = weighed.where(F.col(name) > 0).orderBy(F.desc(name), F.desc("id"))
+            top = ranked.select(name, "id").take(n_leaders + 1)
+            rivals[name] = tuple(top.pop()) if len(top) > n_leaders else None
+            leaders.update(row.id for row in top)
+        leaders = disks.sparkSession.createDataFrame(pa.table({"id": np.fromiter(leaders, "i8")}))
+        cells = cells.join(F.broadcast(leaders), "id", "left_semi")
+    return cells.toArrow().sort_by("id"), rivals
+
+
+def _picks_from_pool(
+    pool: pa.Table, gain: str, rival: tuple[int, int] | None, claim: float
+) -> Iterator[dict]:
+    """Yield the heaviest disk and claim the cells around it, until ``rival`` could be heavier."""
+    pool = pool.filter(pool[gain].to_numpy() > 0)
+    ids, first_cells = np.unique(pool["id"].to_numpy(), return_index=True)
+    place = pool["member_lat"].to_numpy(), pool["member_lon"].to_numpy()
+    weights = pool[gain].to_numpy().copy()
+    while weights.any():
+        sums = np.add.reduceat(weights, first_cells)
+        best = len(sums) - 1 - sums[::-1].argmax()
+        if rival and (sums[best], ids[best]) < rival:
+            return
+        (disk,) = pool.slice(first_cells[best], 1).to_pylist()
+        yield disk
+        weights[_is_within(claim, place, (disk["lat"], disk["lon"]))] = 0
+
+
 def _least_uncovered(disks: DataFrame, k: int, n_outliers: int) -> float:
     """A lower bound on the number of points that any ``k`` of the disks leave uncovered.
 
@@ -399,16 +456,41 @@ def _least_uncovered(disks: DataFrame, k: int, n_outliers: int) -> float:
     return cells.agg(F.greatest(*uncovered)).first()[0]
 
 
-def _radius_without_outliers(
-    points: DataFrame, center_ids: Sequence[int], n_points: int, n_outliers: int
-) -> float:
-    """The largest distance to a nearest center once the ``n_outliers`` largest are dropped."""
-    centers = points.where(F.col("id").isin(*center_ids))
-    distances = nearest_center(points, centers).select(F.sqrt("sq_dist").alias("dist"))
-    if n_outliers < block_rows(points.sparkSession):
-        worst = distances.orderBy(F.desc("dist")).limit(n_outliers + 1)
-        return worst.agg(F.min("dist")).first()[0]
+def _radii_without_outliers(
+    points: DataFrame, choices: Sequence[Sequence[int]], n_points: int, n_outliers: int
+) -> list[float]:
+    """For each choice of center ids, the radius once the ``n_outliers`` worst points are dropped.
+
+    One pass measures all choices, and only the worst distances of each task are shuffled.
+    """
+    centers = points.where(F.col("id").isin(*set().union(*choices)))
+    n_kept, size = n_outliers + 1, block_rows(points.sparkSession)
+
+    def measure(rows: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
+        matrix, ids = coordinates(rows), held["id"].to_numpy()
+        for number, choice in enumerate(choices):
+            _, sq_dist = nearest(matrix, coordinates(held)[np.isin(ids, choice)])
+            worst = np.sqrt(np.sort(sq_dist)[-n_kept:])
+            yield pa.table({"choice": np.full(len(worst), number), "dist": worst})
+
+    schema = "choice long, dist double"
+    distances = map_with_targets(points, centers, measure, schema, whole_sets=True)
+    if n_kept <= size:
+        worst = summarize(
+            distances, lambda rows: rows.sort_by([("dist", "descending")])[:n_kept], ["choice"]
+        )
+        return [radius for _, radius in sorted(worst.groupBy("choice").min("dist").collect())]
+
+    # With more outliers than a block holds, no distance was left out above.
+    distances = distances.checkpoint()
+    return [
+        _ranked_distance(distances.where(F.col("choice") == number), n_points, n_outliers)
+        for number in range(len(choices))
+    ]
+
 
+def _ranked_distance(distances: DataFrame, n_points: int, n_outliers: int) -> float:
+    """The largest ``dist`` once the ``n_outliers`` largest are dropped, however many those are."""
     # A quantile sketch finds a value safely below the answer, and only the tail above it is ranked.
     rank_error = 0.0005
     share_below = max(1 - (n_outliers + 1) / n_points - 2 * rank_error, 0.0)

@@ -342,6 +342,31 @@ def test_centers_with_outliers(spark, data_dir):
         assert rows[0].radius <= points.radius(points.farthest_first(16, points.ids[0]), n_outliers)
 
 
+@pytest.mark.parametrize("block", [300, 65_536])
+def test_a_pool_of_any_size_gives_the_plain_greedy_cover(spark, monkeypatch, block):
+    # Made-up points, a few at each place of a grid that is coarser than the cells.
+    rng = np.random.default_rng(1)
+    places = np.unique(rng.normal(0, 6, (500, 2)).round(), axis=0)
+    weights = rng.integers(1, 4, len(places))
+    rows = [(i, place.tolist()) for i, place in enumerate(places.repeat(weights, axis=0))]
+    ids, guess, k = np.cumsum(weights) - weights, 2.5, 5
+    disks = centers._disks(spark.createDataFrame(rows, "id long, vec array<double>"), guess, 4)
+    monkeypatch.setattr(centers, "block_rows", lambda _: block)
+    covers, n_unclaimed = centers._cover_greedily(disks, guess, k)
+
+    apart = np.sqrt(np.square(places[:, None] - places).sum(axis=2))
+    for share, found in zip([*centers.TRIAL_SHARES, 1], covers, strict=True):
+        claim, left, expected = 3 * guess * share, weights.copy(), []
+        for _ in range(k):
+            gains = (apart <= min(guess, claim / 1.5)) @ left
+            best = max(range(len(places)), key=lambda i: (gains[i], i))
+            if gains[best]:
+                expected.append(ids[best])
+                left[apart[best] <= claim] = 0
+        assert found == expected
+    assert n_unclaimed == left.sum()
+
+
 def test_strays_take_no_centers(spark, tmp_path, small_blocks):
     rng = np.random.default_rng(0)
     towns = rng.uniform(-50, 50, (16, 2))
