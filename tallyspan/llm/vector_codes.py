@@ -37,6 +37,31 @@ class Codebooks(NamedTuple):
         """The SHA-256 of all components in order, as decimals joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each entry of each part, to be stored beside the codes that need them."""
+        rows = [
+            (part, entry, self.entries[part, entry].tolist(), self.dimension, self.scale)
+            for part, entry in np.ndindex(self.entries.shape[:2])
+        ]
+        schema = "part int, entry int, components array<long>, dimension int, scale long"
+        return spark.createDataFrame(rows, schema)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """Read what ``to_table`` gave, in any order. No rows are empty codebooks.
+
+        Missing or repeated entries raise a ``ValueError``, since the codes would be misread.
+        """
+        rows = table.orderBy("part", "entry").collect()
+        if not rows:
+            return cls(np.empty((1, 0, 0), np.int64), 0, SCALE)
+        shape = rows[-1].part + 1, rows[-1].entry + 1
+        is_whole = [(row.part, row.entry) for row in rows] == list(np.ndindex(shape))
+        if not is_whole or shape[0] * len(rows[0].components) < rows[0].dimension:
+            raise ValueError("the table must hold every entry of every part exactly once")
+        entries = np.array([row.components for row in rows], np.int64).reshape(*shape, -1)
+        return cls(entries, rows[0].dimension, rows[0].scale)
+
 
 class CellCache:
     """Finds the nearest entries of one codebook, and remembers which can win in each grid cell.

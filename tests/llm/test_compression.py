@@ -119,3 +119,20 @@ def test_components_that_would_overflow_are_refused(spark):
     rows = spark.createDataFrame([(1, [1e30] * 8)], "vec_id long, embedding array<double>")
     with pytest.raises(ValueError, match="too large"):
         vector_codes.train_codebooks(rows)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 40])
+def test_stored_codebooks_encode_as_the_learned_ones(spark, tmp_path, n_vectors):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(n_vectors, 7)).tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    learned = vector_codes.train_codebooks(vectors, n_parts=3, n_entries=5, n_rounds=1, scale=100)
+    learned.to_table(spark).write.parquet(str(tmp_path / "codebooks"))
+    table = spark.read.parquet(str(tmp_path / "codebooks"))
+
+    stored = vector_codes.Codebooks.from_table(table.orderBy("components"))
+    codes = [vector_codes.encode_vectors(vectors, books).collect() for books in (learned, stored)]
+    assert stored.digest() == learned.digest()
+    assert codes[0] == codes[1] and len(codes[0]) == n_vectors
+    for damaged in [table.union(table), table.where("part < 2")] if n_vectors else []:
+        with pytest.raises(ValueError, match="every entry"):
+            vector_codes.Codebooks.from_table(damaged)
