@@ -2,17 +2,21 @@
 
 Distinct vectors are dealt into shards at random, and each shard gets a graph (Malkov and Yashunin,
 2018). Every vector then searches every graph. Both directions between two shards are searched in
-one task, so a link is counted once and is found if either of its ends finds the other.
+one task, so a link is counted once and is found if either of its ends finds the other. A task holds
+a band of as many shards as fit in memory and lets those of another band pass by, so a vector is
+shuffled once for each band and not for each shard.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspan.functions.batches import whole_groups
 from tallyspan.operators.components import components_by_stars, unite
 from tallyspan.sources.folders import require_checkpoint_dir
 
@@ -26,6 +30,10 @@ FULL_SCAN = 0
 BATCH = 512
 SCANNED_PAIRS = 1 << 21
 AUDITED_VECTORS = 256
+HELD_BYTES = 256 << 20
+
+# What a held vector takes: each component in double and single precision; its edges and its name.
+BYTES_PER_COMPONENT, BYTES_PER_NODE = 12, 200
 
 
 class Graph:
@@ -231,90 +239,127 @@ def build_index(
     return sharded.groupBy("dims", "shard", "task").applyInArrow(build_shard, schema)
 
 
-def search_index(index: DataFrame, min_cosine: float) -> DataFrame:
-    """Let every indexed vector query every shard; returns ``(node, root, n_links)``.
+class Shard(NamedTuple):
+    """A shard of the index as a task holds it, in the order of its graph."""
+
+    nodes: pa.Array
+    copies: np.ndarray
+    graph: Graph
+    beam: int
+
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> "Shard":
+        edges = rows["edges"].combine_chunks()
+        lists = edges.flatten().to_numpy().reshape(-1, MAX_EDGES)
+        heights = edges.value_lengths().to_numpy() // MAX_EDGES
+        lowest = np.cumsum(heights) - heights
+        layers = [lists[lowest[heights > level] + level] for level in range(heights[0])]
+        # Copies are taken so that the batches that the rows came in can be freed.
+        nodes, copies = pa.concat_arrays(rows["node"].chunks), rows["copies"].to_numpy().copy()
+        return cls(nodes, copies, Graph(rows["vector"], layers), rows["beam"][0].as_py())
+
+
+def link_shards(shards: list[Shard], min_cosine: float) -> pa.RecordBatch:
+    """``(node, root, n_links)`` for the links within one shard, or between two."""
+    copies = np.concatenate([shard.copies for shard in shards])
+    offsets = np.array([0, len(shards[0].copies)])
+    found, scans, is_scanned = [], [], np.zeros(len(copies), bool)
+    for asking, asked in [(0, 0)] if len(shards) == 1 else [(0, 1), (1, 0)]:
+        queries, graph = shards[asking].graph.exact, shards[asked].graph
+        pairs, crowded = graph.search(queries, shards[asked].beam, min_cosine)
+        found.append(pairs + offsets[[asking, asked], None])
+        is_scanned[offsets[asking] + crowded] = True
+        batches = graph.scan(queries[crowded], min_cosine)
+        scans.append((offsets[asking] + crowded, offsets[asked], batches))
+
+    roots, n_links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
+
+    def record(a: np.ndarray, b: np.ndarray, is_new: np.ndarray) -> None:
+        a, b = a[is_new], b[is_new]
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
+        unite(roots, a, b)
+
+    # A link counts once: in the scan of its first scanned end, or else among the search results.
+    a, b = np.unique(np.sort(np.hstack(found), axis=0), axis=1)
+    record(a, b, (a < b) & ~is_scanned[a] & ~is_scanned[b])
+    for askers, offset, batches in scans:
+        for queries, nodes in batches:
+            a, b = askers[queries], offset + nodes
+            record(a, b, (a < b) | ~is_scanned[b])
+
+    linked, names = np.flatnonzero(n_links), pa.concat_arrays([shard.nodes for shard in shards])
+    return pa.record_batch(
+        {"node": names.take(linked), "root": names.take(roots[linked]), "n_links": n_links[linked]}
+    )
 
-    A vector gets a row for each pair of shards in which it has links, with their number (copies
-    counted) and a vector that they connect it with. The links themselves never leave the task.
-    """
 
-    def search_pair(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("shard", "ascending"), ("position", "ascending")])
-        _, offsets, sizes = np.unique(rows["shard"], return_index=True, return_counts=True)
-        graphs = []
-        for offset, size in zip(offsets, sizes):
-            shard = rows.slice(offset, size)
-            edges = shard["edges"].combine_chunks()
-            lists = edges.flatten().to_numpy().reshape(-1, MAX_EDGES)
-            heights = edges.value_lengths().to_numpy() // MAX_EDGES
-            lowest = np.cumsum(heights) - heights
-            layers = [lists[lowest[heights > level] + level] for level in range(heights[0])]
-            graphs.append(Graph(shard["vector"], layers))
-
-        # A shard that no vector was dealt to leaves its partner with nothing to search.
-        across = permutations(range(len(graphs)), 2)
-        found, scans, is_scanned = [np.empty((2, 0), np.int64)], [], np.zeros(len(rows), bool)
-        for asking, asked in [(0, 0)] if rows["low"][0] == rows["high"][0] else across:
-            queries, beam = graphs[asking].exact, rows["beam"][offsets[asked]].as_py()
-            pairs, crowded = graphs[asked].search(queries, beam, min_cosine)
-            found.append(pairs + offsets[[asking, asked], None])
-            is_scanned[offsets[asking] + crowded] = True
-            batches = graphs[asked].scan(queries[crowded], min_cosine)
-            scans.append((offsets[asking] + crowded, offsets[asked], batches))
-
-        copies = rows["copies"].to_numpy()
-        roots, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-
-        def record(a: np.ndarray, b: np.ndarray, is_new: np.ndarray) -> None:
-            a, b = a[is_new], b[is_new]
-            np.add.at(n_links, a, copies[b])
-            np.add.at(n_links, b, copies[a])
-            unite(roots, a, b)
-
-        # A link counts once: in the scan of its first scanned end, or else among the search
-        # results.
-        a, b = np.unique(np.sort(np.hstack(found), axis=0), axis=1)
-        record(a, b, (a < b) & ~is_scanned[a] & ~is_scanned[b])
-        for askers, offset, batches in scans:
-            for queries, nodes in batches:
-                a, b = askers[queries], offset + nodes
-                record(a, b, (a < b) | ~is_scanned[b])
-
-        linked = np.flatnonzero(n_links)
-        return pa.table(
-            {
-                "node": rows["node"].take(linked),
-                "root": rows["node"].take(roots[linked]),
-                "n_links": n_links[linked],
-            }
-        )
+def pair_bands(index: DataFrame, shard_size: int, held_bytes: int) -> DataFrame:
+    """Copy each vector to the pairs of bands, ``low <= high``, that its own ``band`` is part of.
 
-    schema = index.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
+    There are as few bands as fit in ``held_bytes`` each, or as give every shuffle partition a pair.
+    """
     n_partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_bytes = shard_size * (BYTES_PER_COMPONENT * F.col("dims").cast("long") + BYTES_PER_NODE)
+    fewest = F.ceil(F.col("n_shards") / F.greatest(F.floor(held_bytes / shard_bytes), F.lit(1)))
+    n_bands = F.greatest(fewest, F.least("n_shards", F.lit(math.isqrt(2 * n_partitions) + 1)))
     pair_no = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
     return (
-        index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+        index.withColumn("band", F.col("shard") % n_bands)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_bands - 1)))
+        .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
         .withColumn("task", F.pmod(F.col("dims") + pair_no, F.lit(n_partitions)).cast("int"))
+        .drop("n_shards", "recall", "other")
         .repartitionById(n_partitions, "task")
-        .groupBy("dims", "low", "high", "task")
-        .applyInArrow(search_pair, schema.schema)
     )
 
 
+def search_index(
+    index: DataFrame, min_cosine: float, shard_size: int, held_bytes: int = HELD_BYTES
+) -> DataFrame:
+    """Let every indexed vector query every shard; returns ``(node, root, n_links)``.
+
+    A vector gets a row for each pair of shards in which it has links, with their number (copies
+    counted) and a vector that they connect it with. The links themselves never leave the task.
+    """
+    key = ["dims", "low", "high", "band", "shard"]
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_for = [], None
+        for rows in whole_groups(batches, key, 1):
+            dims, low, high, band, _ = (rows[name][0].as_py() for name in key)
+            if held_for != (dims, low, high):
+                held, held_for = [], (dims, low, high)
+            shard = Shard.of_rows(rows)
+            if low == high:
+                yield link_shards([shard], min_cosine)
+            if band == high:
+                yield from (link_shards([other, shard], min_cosine) for other in held)
+            if band == low:
+                held.append(shard)
+
+    schema = index.select("node", F.col("node").alias("root"), F.col("copies").alias("n_links"))
+    paired = pair_bands(index, shard_size, held_bytes).sortWithinPartitions(*key, "position")
+    return paired.mapInArrow(search_partition, schema.schema)
+
+
 def group_similar_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
     min_recall: float = 0.97,
     shard_size: int = 32_768,
+    held_bytes: int = HELD_BYTES,
 ) -> DataFrame:
     """For each row of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
     No link has a cosine below ``min_cosine``. Each shard's beam is widened until one search finds
     ``min_recall`` of the weakest links, and every link is searched from both ends. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest id within reach, and
-    ``kept`` marks that id. A task holds two shards. Each vector is shuffled to and searches every
-    shard, so choose ``shard_size`` as large as memory allows.
+    ``kept`` marks that id.
+
+    Each vector searches every shard, so the work falls as ``shard_size`` grows. A task holds
+    ``held_bytes`` of shards, at least one, and one more in passing. The shuffle falls as
+    ``held_bytes`` grows, which never changes the result.
 
     Equal vectors are merged first and always link, and so do repeated rows. Vectors that are null,
     empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
@@ -342,7 +387,7 @@ def group_similar_vectors(
         .checkpoint()
     )
     index = build_index(vectors, shard_size, min_cosine, min_recall).checkpoint()
-    found = search_index(index, min_cosine).checkpoint()
+    found = search_index(index, min_cosine, shard_size, held_bytes).checkpoint()
     link_counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = components_by_stars(found.withColumnsRenamed({"node": "a", "root": "b"}))
 

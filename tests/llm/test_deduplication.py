@@ -146,6 +146,24 @@ def test_links_across_shards_have_high_recall_and_are_never_too_weak(spark):
     assert max(row.n_links for row in found) > max(embeddings.BEAMS)
 
 
+def test_bands_of_shards_cut_the_shuffle_and_change_no_link(spark):
+    rows = [(i, 1, vector) for i, vector in enumerate(planted_vectors(700, 16).tolist())]
+    vectors = spark.createDataFrame(rows, "node long, copies long, vector array<double>")
+    index = embeddings.build_index(vectors, 65, 0.95, 0.97).checkpoint()
+    assert index.select("shard").distinct().count() == 20
+
+    one_shard, many_shards = 1, embeddings.HELD_BYTES
+    assert embeddings.pair_bands(index, 65, one_shard).count() == 20 * len(rows)
+    assert embeddings.pair_bands(index, 65, many_shards).count() == 5 * len(rows)
+
+    def link_counts(held_bytes: int) -> dict[int, int]:
+        found = embeddings.search_index(index, 0.95, 65, held_bytes)
+        return dict(found.groupBy("node").sum("n_links").collect())
+
+    truth = vector_groups_by_brute_force([(i, vector) for i, _, vector in rows])
+    assert link_counts(many_shards) == link_counts(one_shard) == {i: n for i, n, _ in truth if n}
+
+
 @pytest.mark.parametrize("n_rows", [0, 3, 100])
 def test_awkward_vectors(spark, n_rows):
     rows = [(1, None), (2, []), (3, [0.0, -0.0]), (4, [1.0, None]), (5, [math.nan, 1.0])]
