@@ -470,7 +470,7 @@ def _radii_without_outliers(
         matrix, ids = coordinates(rows), held["id"].to_numpy()
         for number, choice in enumerate(choices):
             _, sq_dist = nearest(matrix, coordinates(held)[np.isin(ids, choice)])
-            worst = np.sqrt(np.sort(sq_dist)[-n_kept:])
+            worst = np.sqrt(np.sort(sq_dist)[-n_kept:] if n_kept <= size else sq_dist)
             yield pa.table({"choice": np.full(len(worst), number), "dist": worst})
 
     schema = "choice long, dist double"
@@ -481,7 +481,7 @@ def _radii_without_outliers(
         )
         return [radius for _, radius in sorted(worst.groupBy("choice").min("dist").collect())]
 
-    # With more outliers than a block holds, no distance was left out above.
+    # More outliers than a block holds are ranked among all distances.
     distances = distances.checkpoint()
     return [
         _ranked_distance(distances.where(F.col("choice") == number), n_points, n_outliers)

@@ -367,6 +367,16 @@ def test_a_pool_of_any_size_gives_the_plain_greedy_cover(spark, monkeypatch, blo
     assert n_unclaimed == left.sum()
 
 
+@pytest.mark.parametrize("n_outliers", [0, 31, 32])
+def test_radii_of_several_choices_in_one_pass(spark, small_blocks, n_outliers):
+    # Made-up points, and more centers than a broadcast takes.
+    matrix = np.random.default_rng(2).normal(size=(3000, 2)).round(2)
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), "id long, vec array<double>")
+    choices, points = [range(30), range(20, 45)], PointSet(range(3000), matrix)
+    radii = centers._radii_without_outliers(rows, choices, 3000, n_outliers)
+    assert radii == [points.radius(choice, n_outliers) for choice in choices]
+
+
 def test_strays_take_no_centers(spark, tmp_path, small_blocks):
     rng = np.random.default_rng(0)
     towns = rng.uniform(-50, 50, (16, 2))
