@@ -156,12 +156,15 @@ def test_bands_of_shards_cut_the_shuffle_and_change_no_link(spark):
     assert embeddings.pair_bands(index, 65, one_shard).count() == 20 * len(rows)
     assert embeddings.pair_bands(index, 65, many_shards).count() == 5 * len(rows)
 
-    def link_counts(held_bytes: int) -> dict[int, int]:
-        found = embeddings.search_index(index, 0.95, 65, held_bytes)
-        return dict(found.groupBy("node").sum("n_links").collect())
-
     truth = vector_groups_by_brute_force([(i, vector) for i, _, vector in rows])
-    assert link_counts(many_shards) == link_counts(one_shard) == {i: n for i, n, _ in truth if n}
+    for held_bytes in (one_shard, many_shards):
+        n_links, linked = Counter(), np.zeros((len(rows), len(rows)), bool)
+        for node, root, count in embeddings.search_index(index, 0.95, 65, held_bytes).collect():
+            n_links[node] += count
+            linked[node, root] = linked[root, node] = True
+        ids = list(range(len(rows)))
+        components = smallest_reachable(ids, linked)
+        assert Counter((i, n_links[i], root) for i, root in zip(ids, components)) == truth
 
 
 @pytest.mark.parametrize("n_rows", [0, 3, 100])
