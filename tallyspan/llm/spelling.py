@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.batches import expand_ranges
 from tallyspan.operators.blocks import map_with_targets
-from tallyspan.sources.folders import require_checkpoint_dir
+from tallyspan.sources.folders import checkpoint_counted, require_checkpoint_dir
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 N_GROUPS = 12
@@ -266,20 +266,27 @@ def group_spellings(
         .checkpoint()
     )
 
-    # Each step along the forms multiplies the count, which bounds the length of a chain. Roots are
-    # handed down from form to word, since a join on the root could have a hot key.
-    variants = words.where(F.col("form").isNotNull()).select("word", "form")
-    (most_uses,) = counts.agg(F.max("n")).first()
-    roots, uses_needed = variants.toDF("word", "root"), min_count * min_ratio**2
-    while uses_needed <= (most_uses or 0):
-        handed_down = variants.join(roots.toDF("form", "root"), "form", "left")
-        roots = handed_down.select("word", F.coalesce("root", "form").alias("root"))
-        uses_needed *= min_ratio
-    return words.join(roots, "word", "left").select(
+    return words.join(_roots(words), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
 
+def _roots(words: DataFrame) -> DataFrame:
+    """``(word, root)`` for the words that have a ``form``.
+
+    Roots are handed down from form to word, a step each round, since a join on the root could have
+    a hot key. A form is used more than its word, so there is no cycle, and each round settles some.
+    """
+    variants = words.where(F.col("form").isNotNull()).select("word", "form")
+    reached = words.where(F.col("form").isNull()).select("word", F.col("word").alias("root"))
+    roots, n_left = reached.limit(0), variants.count()
+    while n_left:
+        handed_down = variants.join(reached.toDF("form", "root"), "form").select("word", "root")
+        reached, n_reached = checkpoint_counted(handed_down)
+        roots, n_left = roots.union(reached), n_left - n_reached
+    return roots
+
+
 def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
     """The frequent longer words of the documents, each with the spelling that it is a slip for."""
     runs = letter_runs(spark.read.parquet(f"{data_dir}/documents.parquet"), min_length)

@@ -96,6 +96,18 @@ def test_forms_ties_and_chains(spark):
     assert ("x" * 6, "x" * 7, "x" * 11, 5, 1, 25) in found
 
 
+def test_a_ratio_near_one_takes_only_as_many_steps_as_the_longest_chain(spark):
+    uses = Counter({"spelling": 3000, "speling": 2000, "spelin": 1999, "unrelated": 5})
+    rows = spark.createDataFrame([(word,) for word in uses.elements()], "word string")
+    found = spelling.group_spellings(rows, min_ratio=1.0001).select("word", "form", "root")
+    assert sorted(map(tuple, found.collect())) == [
+        ("spelin", "speling", "spelling"),
+        ("speling", "spelling", "spelling"),
+        ("spelling", None, "spelling"),
+        ("unrelated", None, "unrelated"),
+    ]
+
+
 def test_variants_in_a_corpus(spark, corpus_dir):
     texts = "\n".join(row["text"] or "" for row in read_rows(corpus_dir))
     uses = Counter(re.findall("[a-zÀ-ÿ]+", texts.encode().lower().decode()))
