@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,12 +198,20 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
 
 def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """Add or replace ``embedding``: the vector that ``code`` stands for. Null codes are dropped."""
+    """Add or replace ``embedding``: the vector that ``code`` stands for. Null codes are dropped.
+
+    A code of the wrong length, or with a byte that names no entry, comes from other codebooks and
+    fails the job. Every other row gives one, and an empty table stays empty.
+    """
     entries, dimension, scale = codebooks
 
     @F.arrow_udf("array<double>")
     def decode(code: pa.Array) -> pa.Array:
-        numbers = np.frombuffer(b"".join(code.to_pylist()), np.uint8).reshape(len(code), -1)
+        numbers = np.frombuffer(b"".join(code.to_pylist()), np.uint8)
+        lengths = pc.binary_length(code).to_numpy()
+        if (lengths != len(entries)).any() or (numbers >= entries.shape[1]).any():
+            raise ValueError("a code does not belong to these codebooks")
+        numbers = numbers.reshape(len(code), -1)
         units = entries[np.arange(len(entries)), numbers].reshape(len(code), -1)
         return vector_column(units[:, :dimension] / scale)
 

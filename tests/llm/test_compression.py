@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tallyspan.llm import vector_codes
 from tests.llm.corpus import read_rows, with_clashing_columns
@@ -136,3 +137,11 @@ def test_stored_codebooks_encode_as_the_learned_ones(spark, tmp_path, n_vectors)
     for damaged in [table.union(table), table.where("part < 2")] if n_vectors else []:
         with pytest.raises(ValueError, match="every entry"):
             vector_codes.Codebooks.from_table(damaged)
+
+
+@pytest.mark.parametrize("codes", [[b"\0", b"\0\1\1"], [b"\0\2"]])
+def test_codes_of_other_codebooks_are_refused(spark, codes):
+    codebooks = vector_codes.Codebooks(np.arange(4).reshape(2, 2, 1), 2, 1)
+    rows = spark.createDataFrame([(code,) for code in codes], "code binary").coalesce(1)
+    with pytest.raises(PythonException, match="does not belong"):
+        vector_codes.decode_vectors(rows, codebooks).collect()
