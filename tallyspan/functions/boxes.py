@@ -62,6 +62,20 @@ def leaf_bounds(n_points: int, depth: int) -> np.ndarray:
     return np.arange(2**depth + 1) * n_points >> depth
 
 
+def leaf_members(
+    points: np.ndarray, smallest_leaf: int, sets: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the points, a row for each leaf of a tree, and which of them are real.
+
+    A leaf that is one short repeats its last point.
+    """
+    depth = max((len(points) // smallest_leaf).bit_length() - 1, 0)
+    bounds = leaf_bounds(len(points), depth)
+    places = bounds[:-1, None] + np.arange(np.diff(bounds).max())
+    order, _ = median_splits(points, depth, sets)
+    return order[np.minimum(places, bounds[1:, None] - 1)], places < bounds[1:, None]
+
+
 class Branches(NamedTuple):
     """Nodes that queries have yet to enter, with their scores."""
 
@@ -92,6 +106,10 @@ class BoxTree:
             levels.insert(0, merge(levels[0][::2], levels[0][1::2]))
         return np.concatenate([levels[0], *levels])
 
+    def totals(self, leaf_values: np.ndarray) -> np.ndarray:
+        """For every node, the sum of the values of its leaves."""
+        return self._up_to_root(leaf_values, np.add)
+
     def sq_to_near_side(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """No point of a node is nearer than this, squared, to the point given for it."""
         inside = np.minimum(np.maximum(points, self.low.take(nodes, 0)), self.high.take(nodes, 0))

@@ -29,7 +29,7 @@ from tallyspan.functions.arrays import (
     sq_distances,
 )
 from tallyspan.functions.batches import group_starts
-from tallyspan.functions.boxes import BoxTree, leaf_bounds, median_splits
+from tallyspan.functions.boxes import BoxTree, leaf_members
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
 from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
 
@@ -89,13 +89,14 @@ def farthest_neighbors(
     return found.withColumn("sq_dist", F.abs("sq_dist"))
 
 
-def closest_pairs(points: DataFrame) -> DataFrame:
+def closest_pairs(points: DataFrame, radius: float = math.inf) -> DataFrame:
     """``(tag, neighbor_tag, sq_dist, id_a, id_b)``: each tag's shortest pair with another tag.
 
     Pairs list the smaller id first, and ties go to the smallest first id, then second. The points
     of a tag share one search radius, so those deep inside it are ruled out at the top of the tree.
+    A tag with no other within ``radius`` has no row.
     """
-    found = _search(points, points, _Search(1, "other", per_tag=True), math.inf)
+    found = _search(points, points, _Search(1, "other", per_tag=True), radius)
     pair = F.struct(
         "sq_dist",
         F.least("id", "neighbor_id").alias("id_a"),
@@ -194,13 +195,8 @@ class _Search(NamedTuple):
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Queries, targets and their distances, for the leaves that each query has to visit."""
         others, other_tags = coordinates(targets), targets["tag"].to_numpy()
-        depth = max((len(others) // max(SMALLEST_LEAF, self.k + 1)).bit_length() - 1, 0)
-        bounds = leaf_bounds(len(others), depth)
-        # A leaf that is one short repeats its last point, which is then masked.
-        places = bounds[:-1, None] + np.arange(np.diff(bounds).max())
-        is_real = places < bounds[1:, None]
-        order, _ = median_splits(others, depth, other_tags if self.among == "same" else None)
-        members = order[np.minimum(places, bounds[1:, None] - 1)]
+        sets = other_tags if self.among == "same" else None
+        members, is_real = leaf_members(others, max(SMALLEST_LEAF, self.k + 1), sets)
         at, marks = others[members], other_tags[members]
         tree = BoxTree(at.min(axis=1), at.max(axis=1), marks.min(axis=1), marks.max(axis=1))
 

@@ -366,6 +366,45 @@ links AS MATERIALIZED (
 SELECT a.*, b.pos IS NOT NULL AS is_mutual
 FROM links a LEFT JOIN links b ON a.line_id = b.neighbor_id AND a.neighbor_id = b.line_id"""
 
+LOCAL_OUTLIER_FACTORS = f"""
+WITH {FLAT_LINE_POINTS},
+places AS MATERIALIZED (SELECT min(id) AS id, x1, x2, x3, x4 FROM points GROUP BY ALL),
+reach AS MATERIALIZED (SELECT a.id, list_max(min({LINE_SQ_DIST}, 10)) AS sq_reach
+                       FROM places a JOIN places b ON a.id <> b.id GROUP BY a.id),
+links AS MATERIALIZED (
+  SELECT a.id, b.id AS neighbor_id, sqrt({LINE_SQ_DIST}) AS dist
+  FROM (places JOIN reach USING (id)) a JOIN places b ON a.id <> b.id AND {LINE_SQ_DIST} <= sq_reach
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY {LINE_SQ_DIST}, b.id) <= 10),
+spacings AS (SELECT links.id, max(dist) AS k_dist, avg(greatest(dist, sqrt(sq_reach))) AS spacing
+             FROM links JOIN reach ON neighbor_id = reach.id GROUP BY links.id),
+scores AS (SELECT a.id, a.k_dist, a.spacing * avg(1 / nullif(b.spacing, 0)) AS factor
+           FROM links JOIN spacings a USING (id) JOIN spacings b ON neighbor_id = b.id
+           GROUP BY a.id, a.k_dist, a.spacing)
+SELECT points.id AS line_id, k_dist, factor
+FROM points JOIN places USING (x1, x2, x3, x4) LEFT JOIN scores ON places.id = scores.id"""
+
+RADIUS_NEIGHBOR_COUNTS = f"""
+WITH {RIDES},
+pairs AS (SELECT a.id, sqrt({PLANE_SQ_DIST}) AS dist
+          FROM rides a JOIN rides b ON b.lat BETWEEN a.lat - 0.01 AND a.lat + 0.01)
+SELECT id AS pickup_id, radius, count(*) - 1 AS n_neighbors
+FROM pairs JOIN unnest([0.00055, 0.00205, 0.00505]::DOUBLE[]) radii(radius) ON dist <= radius
+GROUP BY id, radius"""
+
+PAIR_COUNT_CURVE = f"""
+WITH {FLAT_LINE_POINTS},
+pairs AS (SELECT a.id, sqrt({LINE_SQ_DIST}) AS dist
+          FROM points a JOIN points b ON sqrt({LINE_SQ_DIST}) <= 2),
+counts AS (
+  SELECT radius, count(*) - 1 AS n
+  FROM pairs JOIN unnest([0.25, 0.5, 1, 2]::DOUBLE[]) radii(radius) ON dist <= radius
+  GROUP BY id, radius),
+curve AS (SELECT radius, (sum(n) // 2)::BIGINT AS n_pairs, avg(n) AS avg_neighbors,
+                 max(n) AS max_neighbors, count(*) FILTER (n = 0) AS n_isolated
+          FROM counts GROUP BY radius)
+SELECT *, ln(n_pairs / nullif(lag(n_pairs) OVER w, 0)) / ln(radius / lag(radius) OVER w) AS growth
+FROM curve WINDOW w AS (ORDER BY radius)"""
+
 DELIVERY_NOVELTY = f"""
 WITH {FLAT_LINE_POINTS},
 matches AS (

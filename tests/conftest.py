@@ -42,6 +42,13 @@ def small_blocks(spark, monkeypatch):
     spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@pytest.fixture
+def blocks_of(spark):
+    """Gives a function that sets the rows of a block until the test ends."""
+    yield lambda rows: spark.conf.set(BLOCK_ROWS_SETTING, str(rows))
+    spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
 @pytest.fixture
 def all_plans_of(spark, monkeypatch, capsys):
     """Gives the plan of a result together with those of the checkpoints that led to it."""

@@ -61,6 +61,9 @@ GEOMETRY_JOBS = {
     distances.farthest_point_per_plan: geometry_sql.FARTHEST_POINT_PER_PLAN,
     distances.isolated_pickups: geometry_sql.ISOLATED_PICKUPS,
     neighborhoods.nearest_neighbor_graph: geometry_sql.NEAREST_NEIGHBOR_GRAPH,
+    neighborhoods.local_outlier_scores: geometry_sql.LOCAL_OUTLIER_FACTORS,
+    neighborhoods.radius_neighbor_counts: geometry_sql.RADIUS_NEIGHBOR_COUNTS,
+    neighborhoods.pair_count_curve: geometry_sql.PAIR_COUNT_CURVE,
     neighborhoods.delivery_novelty_report: geometry_sql.DELIVERY_NOVELTY,
     shortlists.pairwise_distances: geometry_sql.SHORTLIST_PAIR_DISTANCES,
     shortlists.shortlist_diversity_scores: geometry_sql.SHORTLIST_SCORES,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyspan.functions import boxes
 from tallyspan.functions.arrays import sq_distances, vector_column
 from tallyspan.operators import matching, neighbors
-from tallyspan.operators.blocks import BLOCK_ROWS_SETTING
 from tallyspan.operators.cells import divide_into_cells, map_in_cells
 from tallyspan.operators.clusters import density_clusters
 from tallyspan.operators.components import components_by_stars, connected_components
@@ -26,12 +25,6 @@ from tests.brute_force import PointSet, clusters_by_density, components, linkage
 from tests.comparing import run_sql
 
 
-@pytest.fixture
-def blocks_of(spark):
-    yield lambda rows: spark.conf.set(BLOCK_ROWS_SETTING, str(rows))
-    spark.conf.unset(BLOCK_ROWS_SETTING)
-
-
 def as_table(matrix: np.ndarray, tags=None) -> pa.Table:
     ids = np.arange(len(matrix))
     return pa.table({"id": ids, "tag": ids if tags is None else tags, "vec": vector_column(matrix)})
