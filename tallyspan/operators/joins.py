@@ -13,11 +13,11 @@ SALTS = 256
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str = "id"
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``table`` that has at most one row for each key.
+    """Join ``rows`` to a narrow ``table`` that has a bounded number of rows for each key.
 
     A table that fits in a block is broadcast. Otherwise the rows of a key are divided by a hash of
-    the column ``salt_by``, and the key's entry is sent to each part that has rows. Both inputs are
-    read twice, so they should be stored.
+    the column ``salt_by``, and the key's entries are sent to each part that has rows. Both inputs
+    are read twice, so they should be stored.
     """
     size = block_rows(rows.sparkSession)
     if table.limit(size + 1).count() <= size:

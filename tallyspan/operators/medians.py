@@ -37,12 +37,12 @@ def k_median(
         raise ValueError("need k >= 1 and 0 < min_gain < 1")
     spark = points.sparkSession
     candidates = candidates.select("id", "vec")
-    shortlist = _at_most(candidates, max(REHEARSAL_CANDIDATES, k + 1)).sort_by("id")
+    shortlist = at_most(candidates, max(REHEARSAL_CANDIDATES, k + 1)).sort_by("id")
     if len(shortlist) <= k:
         return candidates
 
-    points = _weighted(points)
-    rehearsed = _at_most(points if stand_in is None else _weighted(stand_in), REHEARSAL_POINTS)
+    points = with_weight(points)
+    rehearsed = at_most(points if stand_in is None else with_weight(stand_in), REHEARSAL_POINTS)
     chosen = shortlist.take(_rehearse(rehearsed, coordinates(shortlist), k, min_gain / 4))
     while True:
         cost, swap = _best_swap(points, candidates, coordinates(chosen))
@@ -121,12 +121,13 @@ def _rehearse(points: pa.Table, candidates: np.ndarray, k: int, min_gain: float)
         slot, chosen[slot] = np.unravel_index(costs.argmin(), costs.shape)
 
 
-def _weighted(points: DataFrame) -> DataFrame:
+def with_weight(points: DataFrame) -> DataFrame:
+    """``(id, vec, weight)``, with a weight of 1 if the points have none."""
     weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     return points.select("id", "vec", weight.cast("double").alias("weight"))
 
 
-def _at_most(rows: DataFrame, limit: int) -> pa.Table:
+def at_most(rows: DataFrame, limit: int) -> pa.Table:
     """All rows if they are that few, and otherwise ``limit`` random ones."""
     head = rows.limit(limit + 1).toArrow()
     if len(head) <= limit:

@@ -416,3 +416,26 @@ SELECT landed_on, count(*) AS n_points, max(n_centers) AS n_centers,
        arg_min(id, (-gap, id)) FILTER (gap IS NOT NULL) AS farthest_id,
        arg_min(match_id, (-gap, id)) AS match_id
 FROM matches GROUP BY landed_on"""
+
+DEPOT_RELOCATIONS = f"""
+WITH {RIDES},
+sites AS (SELECT * FROM depots WHERE {HAS_POSITION}),
+places AS (SELECT min(site_id) AS site_id, lat, lon FROM site_plans WHERE {HAS_POSITION}
+           GROUP BY ALL),
+ways AS MATERIALIZED (
+  SELECT a.id, a.lat, a.lon, arg_min(b.depot_id, ({PLANE_SQ_DIST}, b.depot_id)) AS depot_id,
+         sqrt(min({PLANE_SQ_DIST})) AS nearest,
+         coalesce(sqrt(min({PLANE_SQ_DIST}, 2)[2]), 'infinity') AS second
+  FROM rides a, sites b GROUP BY a.id, a.lat, a.lon),
+offers AS (SELECT depot_id, site_id, nearest, second, sqrt({PLANE_SQ_DIST}) AS dist
+           FROM ways a, places b),
+openings AS (SELECT site_id, sum(least(dist, nearest) - nearest) AS change FROM offers GROUP BY 1),
+detours AS (SELECT depot_id, site_id, sum(least(dist, second) - least(dist, nearest)) AS detour
+            FROM offers GROUP BY ALL),
+moves AS (SELECT depot_id, site_id, change + coalesce(detour, 0) AS moving_change
+          FROM (FROM sites, openings) LEFT JOIN detours USING (depot_id, site_id)
+          QUALIFY row_number() OVER (PARTITION BY depot_id ORDER BY moving_change, site_id) = 1),
+closings AS (SELECT depot_id, sum(second - nearest) AS change FROM ways GROUP BY 1)
+SELECT depot_id, coalesce(change, 0) AS closing_change, site_id, moving_change
+FROM sites LEFT JOIN closings USING (depot_id) LEFT JOIN moves USING (depot_id)
+WHERE EXISTS (FROM rides)"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import has_position
 from tallyspan.operators.distances import nearest_center
+from tallyspan.operators.facilities import best_moves, locate_facilities, price_moves
 from tallyspan.operators.medians import REHEARSAL_POINTS, k_median
 from tallyspan.operators.transport import assign_with_capacity
 from tallyspan.operators.traversal import grid_summary
@@ -36,13 +37,49 @@ def k_median_sites(
     points = _positions(spark, f"{data_dir}/pickups.parquet", "pickup_id").checkpoint()
     proposals = _positions(spark, f"{data_dir}/site_plans.parquet", "site_id").checkpoint()
     stand_in = grid_summary(points, REHEARSAL_POINTS)
-    sites = k_median(points, proposals, k, min_gain, stand_in)
+    return _site_report(points, k_median(points, proposals, k, min_gain, stand_in))
+
+
+def facility_location_sites(
+    spark: SparkSession, data_dir: str, least_saving: float = 0.0002, min_gain: float = 0.01
+) -> DataFrame:
+    """Open as many of the proposed sites as pay off, without choosing their number.
+
+    A site costs as much as ``least_saving`` more distance for every pickup, so it stays open only
+    if it shortens the mean way by about that much. No closing, opening or exchange of one site
+    saves more than ``min_gain`` times that cost. The columns are those of ``k_median_sites``.
+    """
+    require_checkpoint_dir(spark)
+    points = _positions(spark, f"{data_dir}/pickups.parquet", "pickup_id").checkpoint()
+    proposals = _positions(spark, f"{data_dir}/site_plans.parquet", "site_id").checkpoint()
+    opening_cost = least_saving * max(points.count(), 1)
+    stand_in = grid_summary(points, REHEARSAL_POINTS)
+    sites = locate_facilities(points, proposals, opening_cost, min_gain, stand_in)
+    return _site_report(points, sites)
+
+
+def depot_relocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each depot what closing it would cost, and to which proposed site it would best move.
+
+    Both changes are of the summed distance from all pickups to their nearest depot, with the other
+    depots left as they are; a negative ``moving_change`` is a saving. Of proposals at one position
+    the smallest id is named. Without pickups there are no rows.
+    """
+    points = _positions(spark, f"{data_dir}/pickups.parquet", "pickup_id")
+    depots = _positions(spark, f"{data_dir}/depots.parquet", "depot_id")
+    proposals = _positions(spark, f"{data_dir}/site_plans.parquet", "site_id")
+    places = proposals.groupBy("vec").agg(F.min("id").alias("id"))
+    moves = best_moves(price_moves(points, depots, places))
+    return moves.withColumnsRenamed({"closed_id": "depot_id", "opened_id": "site_id"})
+
+
+def _site_report(points: DataFrame, sites: DataFrame) -> DataFrame:
     served = (
         nearest_center(points, sites)
         .groupBy(F.col("center_id").alias("id"))
         .agg(F.count("*").alias("n_points"), F.sum(F.sqrt("sq_dist")).alias("sum_dist"))
     )
-    # The windows hold the k sites.
+    # The windows hold only the open sites.
     return (
         sites.join(served, "id", "left")
         .fillna(0, ["n_points", "sum_dist"])

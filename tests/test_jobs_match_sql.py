@@ -14,6 +14,7 @@ from tallyspan.plans import (
     learning,
     neighborhoods,
     shortlists,
+    sites,
     vocabulary,
     words,
 )
@@ -80,6 +81,7 @@ GEOMETRY_JOBS = {
     centers.center_count_curve: geometry_sql.CENTER_COUNT_CURVE,
     centers.cover_within_radius: geometry_sql.COVER_WITHIN_RADIUS,
     centers.extend_depots: geometry_sql.NEW_DEPOT_SITES,
+    sites.depot_relocation_report: geometry_sql.DEPOT_RELOCATIONS,
     coresets.coreset_by_group: geometry_sql.CORESET_BY_GROUP,
     coresets.weighted_coreset: geometry_sql.WEIGHTED_CORESET,
     coresets.merge_daily_coresets: geometry_sql.TIERED_CORESETS,

@@ -312,6 +312,16 @@ def test_density_clusters_of_awkward_shapes(spark, blocks_of, block):
     assert {row.id: (row.is_dense, row.cluster_id) for row in found} == expected
 
 
+def test_sparse_points_find_neighbors_across_the_edges_of_tiles_and_the_axes(spark):
+    # On this lattice many pairs lie exactly one radius apart, and many points on a tile's edge.
+    matrix = np.random.default_rng(9).integers(-24, 25, (500, 2)) * 0.25
+    matrix[:4] = [[0.0, -0.0], [-0.0, 0.0], [-0.25, 0.0], [0.0, 0.5]]
+    found = density_clusters(spark.createDataFrame(as_table(matrix)), 0.5, 5).collect()
+    expected = clusters_by_density(PointSet(range(len(matrix)), matrix), 0.5, 5)
+    assert len(found) == len(matrix)
+    assert {row.id: (row.is_dense, row.cluster_id) for row in found} == expected
+
+
 def test_hotspots_and_their_stored_members(spark, data_dir, sample_dir, tmp_path):
     options = {} if data_dir == sample_dir else {"radius": 0.0056, "min_points": 5}
     report = neighborhoods.pickup_hotspots(spark, data_dir, str(tmp_path), **options).collect()
