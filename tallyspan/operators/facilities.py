@@ -68,7 +68,8 @@ def price_in_task(
             gained, serving, added = move_changes(to_sites, to_part, weight)
             opening[part] += gained
             changes[serving[:, None], part] += added[:, :-1]
-        changes[serving, -1] += added[:, -1]
+        # To this group, opening a candidate out of reach is the same as opening nothing.
+        changes[serving[:, None], np.delete(np.arange(len(opening)), near)] += added[:, -1:]
     return changes + opening
 
 
