@@ -417,6 +417,26 @@ SELECT landed_on, count(*) AS n_points, max(n_centers) AS n_centers,
        arg_min(match_id, (-gap, id)) AS match_id
 FROM matches GROUP BY landed_on"""
 
+DENSITY_PEAKS = f"""
+WITH RECURSIVE {FLAT_LINE_POINTS},
+positions AS (SELECT min(id) AS id, x1, x2, x3, x4 FROM points GROUP BY ALL),
+crowds AS MATERIALIZED (
+  SELECT a.*, count(*) AS density
+  FROM positions a JOIN points b ON sqrt({LINE_SQ_DIST}) <= 2 GROUP BY ALL),
+steps AS MATERIALIZED (
+  SELECT a.id, arg_min(b.id, ({LINE_SQ_DIST}, b.id)) AS parent_id,
+         sqrt(min({LINE_SQ_DIST})) AS parent_dist
+  FROM crowds a JOIN crowds b
+    ON sqrt({LINE_SQ_DIST}) <= 8
+   AND (b.density > a.density OR b.density = a.density AND b.id < a.id)
+  GROUP BY a.id),
+trees AS (SELECT id, id AS peak_id FROM crowds ANTI JOIN steps USING (id)
+          UNION ALL
+          SELECT steps.id, peak_id FROM steps JOIN trees ON parent_id = trees.id),
+results AS (FROM crowds JOIN trees USING (id) LEFT JOIN steps USING (id))
+SELECT points.id AS line_id, density, parent_id, parent_dist, peak_id
+FROM points JOIN results USING (x1, x2, x3, x4)"""
+
 DEPOT_RELOCATIONS = f"""
 WITH {RIDES},
 sites AS (SELECT * FROM depots WHERE {HAS_POSITION}),

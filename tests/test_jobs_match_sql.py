@@ -65,6 +65,7 @@ GEOMETRY_JOBS = {
     neighborhoods.local_outlier_scores: geometry_sql.LOCAL_OUTLIER_FACTORS,
     neighborhoods.radius_neighbor_counts: geometry_sql.RADIUS_NEIGHBOR_COUNTS,
     neighborhoods.pair_count_curve: geometry_sql.PAIR_COUNT_CURVE,
+    neighborhoods.density_peak_clusters: geometry_sql.DENSITY_PEAKS,
     neighborhoods.delivery_novelty_report: geometry_sql.DELIVERY_NOVELTY,
     shortlists.pairwise_distances: geometry_sql.SHORTLIST_PAIR_DISTANCES,
     shortlists.shortlist_diversity_scores: geometry_sql.SHORTLIST_SCORES,
