@@ -50,6 +50,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
 
 
+def with_partition_no(rows: DataFrame, n_partitions: int, exactly: bool) -> DataFrame:
+    """Add ``partition_no``, after dealing the rows to ``n_partitions`` if they lie in fewer.
+
+    More partitions keep their numbers, or with ``exactly`` share ``n_partitions`` numbers in turn.
+    Either way they stay separate tasks, so a small ``n_partitions`` does not hold up a large table.
+    """
+    if n_partitions < 1:
+        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
+    if rows.rdd.getNumPartitions() < n_partitions:
+        rows = rows.repartition(n_partitions)
+    number = F.spark_partition_id()
+    return rows.withColumn("partition_no", number % n_partitions if exactly else number)
+
+
 class BlockCounts(NamedTuple):
     """Into how many blocks each set is cut. ``table`` and ``total`` cover those with several."""
 

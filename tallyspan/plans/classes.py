@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import most_frequent
-from tallyspan.operators.blocks import block_rows
+from tallyspan.operators.blocks import block_rows, with_partition_no
 from tallyspan.operators.ranking import with_running_total
 from tallyspan.sources.buckets import DEFAULT_BUCKETS, Buckets
 from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
@@ -110,21 +110,18 @@ def class_counts_by_id_bucket(spark: SparkSession, data_dir: str, n_buckets: int
     return count_classes_in_buckets(parsed.where(F.col("status") == "ok"), n_buckets)
 
 
-def count_classes_by_partition(items: DataFrame, n_partitions: int) -> DataFrame:
-    """Count each ``label`` within each of at least ``n_partitions``, and over all of them.
+def count_classes_by_partition(
+    items: DataFrame, n_partitions: int, exactly: bool = False
+) -> DataFrame:
+    """Count each ``label`` within at least ``n_partitions``, or ``exactly`` so many, and overall.
 
     In the result, ``n_partitions`` and ``max_partial`` show whether a class is bunched in a few
     partitions, and ``max_partition_size`` is the number of items in the fullest. These depend on
     the layout; ``cnt`` does not.
     """
-    if n_partitions < 1:
-        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
     require_checkpoint_dir(items.sparkSession)
-    items = items.select("label")
-    if items.rdd.getNumPartitions() < n_partitions:
-        items = items.repartition(n_partitions)
     partials = (
-        items.select(F.spark_partition_id().alias("partition_no"), "label")
+        with_partition_no(items.select("label"), n_partitions, exactly)
         .groupBy("partition_no", "label")
         .agg(F.count("*").alias("partial"))
         .checkpoint()
@@ -140,11 +137,11 @@ def count_classes_by_partition(items: DataFrame, n_partitions: int) -> DataFrame
 
 
 def class_counts_by_partition(
-    spark: SparkSession, data_dir: str, n_partitions: int = 7
+    spark: SparkSession, data_dir: str, n_partitions: int = 7, exactly: bool = False
 ) -> DataFrame:
     """Count each class per partition and then overall, and report the fullest partition."""
     parsed = parse_class_lines(spark.read.parquet(f"{data_dir}/class_lines.parquet"))
-    return count_classes_by_partition(parsed.where(F.col("status") == "ok"), n_partitions)
+    return count_classes_by_partition(parsed.where(F.col("status") == "ok"), n_partitions, exactly)
 
 
 def conflicting_item_classes(spark: SparkSession, data_dir: str) -> DataFrame:

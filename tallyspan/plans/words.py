@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.columns import DEFAULT_SEED, utf16_length, words
+from tallyspan.operators.blocks import with_partition_no
 from tallyspan.sources.buckets import DEFAULT_BUCKETS, Buckets
 from tallyspan.sources.folders import VersionedFolder, new_output_dir, require_checkpoint_dir
 
@@ -146,19 +147,16 @@ def word_counts_random_buckets(
     return count_words_in_buckets(docs, n_buckets, seed)
 
 
-def count_words_by_partition(docs: DataFrame, n_partitions: int) -> DataFrame:
-    """Count words within each of at least ``n_partitions``, and then overall.
+def count_words_by_partition(
+    docs: DataFrame, n_partitions: int, exactly: bool = False
+) -> DataFrame:
+    """Count words within each of at least ``n_partitions``, or ``exactly`` so many, then overall.
 
     In the result, ``n_partitions`` is the number of partial counts that a word sends into the
     shuffle, and ``max_partial`` the largest. Both depend on the layout; ``cnt`` does not.
     """
-    if n_partitions < 1:
-        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
-    docs = docs.select("line")
-    if docs.rdd.getNumPartitions() < n_partitions:
-        docs = docs.repartition(n_partitions)
     return (
-        docs.select(F.spark_partition_id().alias("partition_no"), "line")
+        with_partition_no(docs.select("line"), n_partitions, exactly)
         .select("partition_no", F.explode(words("line")).alias("word"))
         .groupBy("partition_no", "word")
         .agg(F.count("*").alias("partial"))
@@ -172,11 +170,11 @@ def count_words_by_partition(docs: DataFrame, n_partitions: int) -> DataFrame:
 
 
 def word_counts_by_partition(
-    spark: SparkSession, data_dir: str, n_partitions: int = 7
+    spark: SparkSession, data_dir: str, n_partitions: int = 7, exactly: bool = False
 ) -> DataFrame:
     """Count words per partition and then overall, showing what combining in tasks saves."""
     docs = spark.read.parquet(f"{data_dir}/doc_lines.parquet")
-    return count_words_by_partition(docs, n_partitions)
+    return count_words_by_partition(docs, n_partitions, exactly)
 
 
 def merge_word_counts(

@@ -125,6 +125,19 @@ def test_counts_by_partition_report_an_uneven_layout(spark):
     assert all(3 <= row.max_partition_size <= 4 for row in spread)
 
 
+def test_counts_in_exactly_as_many_partitions_as_asked(spark):
+    rows = [(0, "a")] * 5 + [(0, "b")] * 2 + [(1, "a"), (2, "b"), (2, "b"), (2, "b"), (2, "c")]
+    items = spark.createDataFrame(rows, "part int, label string").repartitionById(3, "part")
+    expected = [("a", 6, 2, 5, 11), ("b", 5, 1, 5, 11), ("c", 1, 1, 1, 11)]
+    assert sorted(classes.count_classes_by_partition(items, 2, exactly=True).collect()) == expected
+    lines = items.select(F.col("label").alias("line"))
+    by_word = words.count_words_by_partition(lines, 2, exactly=True)
+    assert sorted(by_word.collect()) == [row[:4] for row in expected]
+    for n_stored in (1, 5, 12):
+        same = spark.range(0, 60, 1, n_stored).select(F.lit("a").alias("label"))
+        assert classes.count_classes_by_partition(same, 5, exactly=True).first().n_partitions == 5
+
+
 @without_blocks
 def test_rebalancing_keeps_every_row(spark, data_dir, tmp_path):
     sizes = classes.rebalance_pickups(spark, data_dir, str(tmp_path)).collect()
