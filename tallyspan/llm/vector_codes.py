@@ -80,12 +80,12 @@ class CellCache:
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each part's nearest entry, with ties to the lower one, and the squared distance to it."""
-        is_candidate = self.candidates(parts)
-        row, entry = np.nonzero(is_candidate)
-        steps = parts[row] - self.entries[entry]
-        sq_dist = np.full(is_candidate.shape, np.iinfo(np.int64).max)
-        sq_dist[row, entry] = np.einsum("ij,ij->i", steps, steps)
-        return sq_dist.argmin(axis=1), sq_dist.min(axis=1)
+        sq_dist = np.full((len(self.entries), len(parts)), np.iinfo(np.int64).max)
+        for entry, is_candidate in enumerate(self.candidates(parts).T):
+            rows = np.flatnonzero(is_candidate)
+            steps = parts.take(rows, axis=0) - self.entries[entry]
+            sq_dist[entry, rows] = np.einsum("ij,ij->i", steps, steps)
+        return sq_dist.argmin(axis=0), sq_dist.min(axis=0)
 
     def candidates(self, parts: np.ndarray) -> np.ndarray:
         """For each part, which entries are not dominated in its cell."""
@@ -104,11 +104,13 @@ class CellCache:
 
     def _undominated(self, corners: np.ndarray) -> np.ndarray:
         smallest, largest = np.zeros((2, len(corners), len(self.entries)), np.int64)
-        for low, components in zip(corners.T, self.entries.T):
+        for lows, components in zip(corners.T, self.entries.T):
+            # Along one axis the cells lie in few intervals, and each of those is measured once.
+            low, interval = np.unique(lows, return_inverse=True)
             below = low[:, None] - components
             above = -below - (2**self.cell_bits - 1)
-            smallest += np.square(np.maximum(np.maximum(below, above), 0))
-            largest += np.square(np.minimum(below, above))
+            smallest += np.square(np.maximum(np.maximum(below, above), 0)).take(interval, axis=0)
+            largest += np.square(np.minimum(below, above)).take(interval, axis=0)
         return smallest <= largest.min(axis=1, keepdims=True)
 
     def _forget(self) -> None:
@@ -122,7 +124,7 @@ def integer_parts(vectors: pa.Array, n_parts: int, scale: int) -> np.ndarray:
     if np.abs(units).max() > 2**29 / math.sqrt(units.shape[1] + n_parts):
         raise ValueError(f"components are too large for 64-bit errors at the scale {scale}")
     units = np.pad(units.astype(np.int64), [(0, 0), (0, -units.shape[1] % n_parts)])
-    return units.reshape(len(vectors), n_parts, -1).swapaxes(0, 1)
+    return np.ascontiguousarray(units.reshape(len(vectors), n_parts, -1).swapaxes(0, 1))
 
 
 def train_codebooks(
