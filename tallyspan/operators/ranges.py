@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyspan.functions.arrays import coordinates, distinct_positions, sq_distances
+from tallyspan.functions.arrays import MATRIX_CELLS, coordinates, distinct_positions, sq_distances
 from tallyspan.functions.boxes import MOST_BRANCHES, BoxTree, leaf_members
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
 from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
@@ -39,6 +39,14 @@ class RingCounts:
     def add(self, query: np.ndarray, sq_dist: np.ndarray, weights: np.ndarray) -> None:
         np.add.at(self.counts, (query, np.searchsorted(self.sq_radii, sq_dist)), weights)
 
+    def add_rows(self, query: np.ndarray, sq_dist: np.ndarray, weights: np.ndarray) -> None:
+        """Add a row of points for each query, summed first so that a ring is updated once a row."""
+        inner = 0
+        for ring, bound in enumerate(self.sq_radii):
+            within = np.einsum("ij,ij->i", sq_dist <= bound, weights)
+            np.add.at(self.counts[:, ring], query, within - inner)
+            inner = within
+
     def add_whole(
         self, query: np.ndarray, sq_near: np.ndarray, sq_far: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
@@ -81,9 +89,15 @@ def count_in_task(
     members, is_real = leaf_members(targets, SMALLEST_LEAF)
     at, weights = targets[members], weights[members] * is_real
     tree = BoxTree(at.min(axis=1), at.max(axis=1), members[:, 0], members[:, 0])
-    for query, leaf in rings.descend(tree, weights.sum(axis=1)):
-        sq_dist = sq_distances(rings.points[query, None], at.take(leaf, 0))
-        rings.add(query[:, None], sq_dist, weights.take(leaf, 0))
+    # Each coordinate is made contiguous, because the sum goes through them one at a time.
+    by_axis = np.moveaxis(at, -1, 0).copy()
+    step = max(MATRIX_CELLS // at[0].size, 1)
+    for queries, leaves in rings.descend(tree, weights.sum(axis=1)):
+        for first in range(0, len(queries), step):
+            query, leaf = queries[first : first + step], leaves[first : first + step]
+            others = np.moveaxis(by_axis.take(leaf, 1), 0, -1)
+            sq_dist = sq_distances(rings.points.take(query, 0)[:, None], others)
+            rings.add_rows(query, sq_dist, weights.take(leaf, 0))
     return rings.within()[position]
 
 
