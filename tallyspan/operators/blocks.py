@@ -250,16 +250,20 @@ def map_tiles(
 
 
 def summarize(
-    rows: DataFrame, shrink: Callable[[pa.Table], pa.Table], by: Sequence[str] = ()
+    rows: DataFrame,
+    shrink: Callable[[pa.Table], pa.Table],
+    by: Sequence[str] = (),
+    most_rows: float = math.inf,
 ) -> DataFrame:
     """Reduce every set to a bounded summary in one pass. Only summaries are shuffled.
 
     ``shrink`` takes rows of one set and returns a bounded number with the same columns. Like the
     combiner of an aggregate, it is applied again to unions of its own results: within each task,
-    then up a tree that is as deep as the number of tasks requires.
+    then up a tree that is as deep as the number of tasks requires. A task takes in a block at a
+    time, or ``most_rows`` if that is less, which is for rows much wider than a point.
     """
     spark = rows.sparkSession
-    size = block_rows(spark)
+    size = min(block_rows(spark), most_rows)
     schema = rows.schema.toNullable()
 
     def shrink_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

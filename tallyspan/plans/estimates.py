@@ -6,6 +6,7 @@ for every partitioning of its input.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,9 @@ STRATA_PER_RING = 512
 FIRST_PIVOTS = 16
 SHELL_GROWTH = 1.4
 
+# The moments of a cell take 9 kB in 32 dimensions, so a whole block of cells would take 600 MB.
+CELLS_PER_BATCH = 1024
+
 
 def sample_rows(rows: DataFrame, key: str, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly ``k`` rows with distinct ``key`` uniformly: those with the smallest hash of it.
@@ -330,22 +334,28 @@ def _summarize_labels(points: DataFrame, n_pivots: int) -> DataFrame:
 
     def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size):
-            firsts, moments = [], []
-            for _, rows in split_sets(chunk, cell):
-                offsets = coordinates(rows) - rows["pivot"][0].as_py()
-                lifted = np.column_stack([offsets, (offsets**2).sum(axis=1), np.ones(len(rows))])
-                firsts.append(rows[:1])
-                moments.append((lifted.T @ lifted).ravel())
-            cells = pa.concat_tables(firsts).select([*cell, "pivot"]).rename_columns([*cell, "vec"])
-            cells = cells.append_column("moments", vector_column(np.array(moments)))
-            yield from cells.combine_chunks().to_batches()
+            all_cells = (rows for _, rows in split_sets(chunk, cell))
+            while some_cells := list(islice(all_cells, CELLS_PER_BATCH)):
+                yield from moments_of(some_cells).combine_chunks().to_batches()
+
+    def moments_of(some_cells: list[pa.Table]) -> pa.Table:
+        firsts, moments = [], []
+        for rows in some_cells:
+            offsets = coordinates(rows) - rows["pivot"][0].as_py()
+            lifted = np.column_stack([offsets, (offsets**2).sum(axis=1), np.ones(len(rows))])
+            firsts.append(rows[:1])
+            moments.append((lifted.T @ lifted).ravel())
+        cells = pa.concat_tables(firsts).select([*cell, "pivot"]).rename_columns([*cell, "vec"])
+        return cells.append_column("moments", vector_column(np.array(moments)))
 
     def add_moments(parts: pa.Table) -> pa.Table:
         total = np.sum(parts["moments"].to_numpy(), axis=0)
-        return parts[:1].drop_columns("moments").append_column("moments", pa.array([total]))
+        # A slice would keep the whole batch that it came from in memory.
+        first = parts[:1].drop_columns("moments").take([0])
+        return first.append_column("moments", vector_column(total[None]))
 
     schema = "label string, id long, shell long, vec array<double>, moments array<double>"
-    return summarize(members.mapInArrow(sum_moments, schema), add_moments, cell)
+    return summarize(members.mapInArrow(sum_moments, schema), add_moments, cell, CELLS_PER_BATCH)
 
 
 def _bound_total_distances(points: DataFrame, n_pivots: int, by: Sequence[str]) -> DataFrame:
