@@ -17,6 +17,9 @@ MATRIX_CELLS = 2**17
 # Up to this many pairs, the time goes into calling NumPy rather than into arithmetic.
 FEW_PAIRS = 512
 
+# Beside a squared distance of this size, what a square loses to underflow is nothing.
+SMALLEST_UNIT = 1e-290
+
 
 def coordinates(rows: pa.Table) -> np.ndarray:
     """The ``vec`` column as a matrix with one row per point."""
@@ -113,6 +116,25 @@ def estimate_sq_distances(
         yield slice(start, start + len(norms)), estimates, rounding * (norms + largest_norm)
 
 
+def rough_sq_distances(points: np.ndarray, by_axis: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Squared distances in single precision to other points, given as a row for each axis.
+
+    Returns the estimates, the unit in which they are given, and in that unit twice the most that
+    rounding can have moved one. The unit follows the spread of the points, so their place and scale
+    do not matter. If it overflows, every estimate is 0 or NaN.
+    """
+    origin = points[0]
+    points, by_axis = points - origin, by_axis - origin[:, None]
+    norms = np.einsum("ij,ij->i", points, points)
+    other_norms = np.einsum("ij,ij->j", by_axis, by_axis)
+    unit = float(norms.max() + other_norms.max()) + SMALLEST_UNIT
+    left = np.ones((len(points), len(origin) + 2), np.float32)
+    right = np.ones((len(origin) + 2, len(other_norms)), np.float32)
+    left[:, :-2], left[:, -2] = points * (-2 * unit**-0.5), norms / unit
+    right[:-2], right[-1] = by_axis * unit**-0.5, other_norms / unit
+    return left @ right, unit, (len(origin) + 8) * 2.0**-22
+
+
 def nearest(
     points: np.ndarray, targets: np.ndarray, farthest: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ distances themselves, so rounding can never make them rule out a point, not even
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -120,6 +121,15 @@ class BoxTree:
         low, high = self.low[nodes], self.high[nodes]
         return sq_distances(points, np.where(points - low > high - points, low, high))
 
+    def sq_to_sides(self, by_axis: np.ndarray, node: int) -> tuple[np.ndarray, np.ndarray]:
+        """Both bounds from one node to many points, which are given as a row for each axis."""
+        if len(by_axis) != self.low.shape[1]:
+            raise ValueError(f"points differ in dimension: {len(by_axis)} and {self.low.shape[1]}")
+        below, above = self.low[node, :, None] - by_axis, by_axis - self.high[node, :, None]
+        near, far = np.maximum(below, above), np.minimum(below, above, out=below)
+        np.maximum(near, 0.0, out=near)
+        return reduce(np.add, np.square(near, out=near)), reduce(np.add, np.square(far, out=far))
+
     def walk(
         self,
         n_queries: int,

@@ -18,66 +18,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyspan.functions.arrays import MATRIX_CELLS, coordinates, distinct_positions, sq_distances
-from tallyspan.functions.boxes import MOST_BRANCHES, BoxTree, leaf_members
+from tallyspan.functions.arrays import (
+    coordinates,
+    distinct_positions,
+    rough_sq_distances,
+    sq_distances,
+)
+from tallyspan.functions.boxes import BoxTree, leaf_members
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
 from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
 from tallyspan.operators.neighbors import sq_radius
 from tallyspan.sources.folders import require_checkpoint_dir
 
-SMALLEST_LEAF = 16
+# A leaf has at least this many points, times the square of the dimension up to the fourth. The more
+# dimensions, the less a further split rules out.
+LEAF_POINTS = 16
+
+# The queries that are measured against a leaf at once.
+QUERIES_PER_PRODUCT = 1024
 
 
 class RingCounts:
     """For each of some points, the weight that has been found in each ring around it."""
 
     def __init__(self, points: np.ndarray, sq_radii: np.ndarray):
-        self.points, self.sq_radii = points, sq_radii
+        # Each coordinate is made contiguous, because the sums go through them one at a time.
+        self.by_axis, self.sq_radii = np.array(points.T, float, order="C"), sq_radii
         # The last ring is what lies beyond all radii.
-        self.counts = np.zeros((len(points), len(sq_radii) + 1), np.int64)
-
-    def add(self, query: np.ndarray, sq_dist: np.ndarray, weights: np.ndarray) -> None:
-        np.add.at(self.counts, (query, np.searchsorted(self.sq_radii, sq_dist)), weights)
+        self.counts = np.zeros((len(sq_radii) + 1, len(points)), np.int64)
 
-    def add_rows(self, query: np.ndarray, sq_dist: np.ndarray, weights: np.ndarray) -> None:
-        """Add a row of points for each query, summed first so that a ring is updated once a row."""
-        inner = 0
-        for ring, bound in enumerate(self.sq_radii):
-            within = np.einsum("ij,ij->i", sq_dist <= bound, weights)
-            np.add.at(self.counts[:, ring], query, within - inner)
-            inner = within
+    def add(self, query: np.ndarray, sq_dist: np.ndarray, weight: int) -> None:
+        self.counts[self.sq_radii.searchsorted(sq_dist), query] += weight
 
     def add_whole(
-        self, query: np.ndarray, sq_near: np.ndarray, sq_far: np.ndarray, weights: np.ndarray
+        self, query: np.ndarray, sq_near: np.ndarray, sq_far: np.ndarray, weight: int
     ) -> np.ndarray:
-        """Add the groups of points that lie in one ring, and mark the others, which are cut."""
-        is_cut = np.searchsorted(self.sq_radii, sq_near) < np.searchsorted(self.sq_radii, sq_far)
-        self.add(query[~is_cut], sq_far[~is_cut], weights[~is_cut])
-        return is_cut
+        """Add a group of points where it lies in one ring, and say which of the queries cut it."""
+        bounds = self.sq_radii[:, None]
+        is_cut = ((sq_near <= bounds) & (bounds < sq_far)).any(axis=0)
+        (whole,) = (~is_cut & (sq_far <= self.sq_radii[-1])).nonzero()
+        if len(whole):
+            self.add(query[whole], sq_far[whole], weight)
+        return is_cut.nonzero()[0]
+
+    def add_leaf(
+        self, query: np.ndarray, sq_near: np.ndarray, targets: np.ndarray, weights: np.ndarray
+    ) -> None:
+        """Add the points of a leaf one by one, for queries in ascending distance from its box.
+
+        A matrix product decides for a query whose pairs are all clear of a radius. Any other query
+        is measured exactly.
+        """
+        at = self.by_axis.take(query, 1)
+        estimates, unit, margin = rough_sq_distances(targets, at)
+        (heavy,) = (weights != 1).nonzero()
+        surplus = (weights[heavy] - 1).astype(np.float32 if weights.sum() < 2**24 else float)
+        for ring, n_reaching in enumerate(sq_near.searchsorted(self.sq_radii, side="right")):
+            if not n_reaching:
+                continue
+            bound, reaching = self.sq_radii[ring], estimates[:, :n_reaching]
+            # No estimate is much above 2, so a larger bound need not fit single precision.
+            in_units = min(float(bound) / unit, 4.0)
+            inside, outside = reaching < in_units - margin, reaching > in_units + margin
+            (unsure,) = (~(inside | outside).all(axis=0)).nonzero()
+            if len(unsure):
+                inside[:, unsure] = sq_distances(at.T[unsure, None], targets).T <= bound
+            marks = inside.view(np.uint8)
+            within = (surplus @ marks[heavy].astype(surplus.dtype)).astype(np.int64)
+            # Bytes add up fastest, as many rows at a time as a byte can count.
+            for first in range(0, len(marks), 255):
+                within += np.add.reduce(marks[first : first + 255], dtype=np.uint8)
+            np.add.at(self.counts[ring], query[:n_reaching], within)
+            np.subtract.at(self.counts[ring + 1], query[:n_reaching], within)
 
     def descend(
         self, tree: BoxTree, leaf_weights: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Add the nodes that lie in one ring, and yield the queries with the leaves they cut."""
-        weights, n_points = tree.totals(leaf_weights), len(self.points)
-        stack = [(np.arange(n_points), np.ones(n_points, np.int64))]
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Add the nodes that lie in one ring, and yield each leaf that is cut, once.
+
+        It comes with the queries that cut it, and their squared distances to its box.
+        """
+        weights = tree.totals(leaf_weights)
+        stack = [(1, np.arange(self.by_axis.shape[1]), self.by_axis)]
         while stack:
-            query, node = stack.pop()
-            if len(query) > MOST_BRANCHES:
-                stack += zip(np.array_split(query, 2), np.array_split(node, 2))
-                continue
-            at = self.points.take(query, 0)
-            sides = tree.sq_to_near_side(at, node), tree.sq_to_far_side(at, node)
-            is_cut = self.add_whole(query, *sides, weights[node])
-            query, node = query[is_cut], node[is_cut]
-            if len(node) and node[0] >= tree.n_leaves:
-                yield query, node - tree.n_leaves
-            elif len(node):
-                stack.append((query.repeat(2), (2 * node[:, None] + [0, 1]).ravel()))
+            node, query, by_axis = stack.pop()
+            sq_near, sq_far = tree.sq_to_sides(by_axis, node)
+            cut = self.add_whole(query, sq_near, sq_far, weights[node])
+            if len(cut) and node >= tree.n_leaves:
+                yield node - tree.n_leaves, query[cut], sq_near[cut]
+            elif len(cut):
+                if len(cut) < len(query):
+                    query, by_axis = query[cut], by_axis.take(cut, 1)
+                stack += [(2 * node + 1, query, by_axis), (2 * node, query, by_axis)]
 
     def within(self) -> np.ndarray:
         """A column for each radius, with the weight of all rings up to it."""
-        return self.counts[:, :-1].cumsum(axis=1)
+        return self.counts[:-1].cumsum(axis=0).T
 
 
 def count_in_task(
@@ -86,18 +122,14 @@ def count_in_task(
     """``counts[point, radius]``: the weight of the targets within it. Copies search only once."""
     distinct, position = distinct_positions(points)
     rings = RingCounts(points[distinct], sq_radii)
-    members, is_real = leaf_members(targets, SMALLEST_LEAF)
-    at, weights = targets[members], weights[members] * is_real
+    members, is_real = leaf_members(targets, LEAF_POINTS * min(targets.shape[1], 4) ** 2)
+    at, weights = targets[members].astype(float, copy=False), weights[members] * is_real
     tree = BoxTree(at.min(axis=1), at.max(axis=1), members[:, 0], members[:, 0])
-    # Each coordinate is made contiguous, because the sum goes through them one at a time.
-    by_axis = np.moveaxis(at, -1, 0).copy()
-    step = max(MATRIX_CELLS // at[0].size, 1)
-    for queries, leaves in rings.descend(tree, weights.sum(axis=1)):
-        for first in range(0, len(queries), step):
-            query, leaf = queries[first : first + step], leaves[first : first + step]
-            others = np.moveaxis(by_axis.take(leaf, 1), 0, -1)
-            sq_dist = sq_distances(rings.points.take(query, 0)[:, None], others)
-            rings.add_rows(query, sq_dist, weights.take(leaf, 0))
+    for leaf, query, sq_near in rings.descend(tree, weights.sum(axis=1)):
+        order = sq_near.argsort()
+        for first in range(0, len(order), QUERIES_PER_PRODUCT):
+            part = order[first : first + QUERIES_PER_PRODUCT]
+            rings.add_leaf(query[part], sq_near[part], at[leaf], weights[leaf])
     return rings.within()[position]
 
 
@@ -164,10 +196,10 @@ def _count_whole_cells(
     def route_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, size):
             rings = RingCounts(coordinates(rows), sq_radii)
-            for query, cell in rings.descend(cells.boxes, weights):
-                near, far = cells.ball_reach(rings.points[query], cell)
-                is_cut = rings.add_whole(query, near * near, far * far, weights[cell])
-                query, cell = query[is_cut], cell[is_cut]
+            for leaf, query, _ in rings.descend(cells.boxes, weights):
+                near, far = cells.ball_reach(rings.by_axis.take(query, 1).T, leaf)
+                query = query[rings.add_whole(query, near * near, far * far, weights[leaf])]
+                cell = np.full(len(query), leaf)
                 for i, slice_no in cells.slices_of(cell):
                     visitors = rows.take(query[i])
                     no_counts = [pa.nulls(len(i), pa.int64())] * len(sq_radii)

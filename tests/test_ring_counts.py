@@ -1,8 +1,11 @@
 """Range counts within one task. All points are made up."""
 
 import numpy as np
+import pytest
 
 from tallyspan.functions.arrays import sq_distances
+from tallyspan.operators import ranges
+from tallyspan.operators.neighbors import sq_radius
 from tallyspan.operators.ranges import RingCounts, count_in_task
 
 
@@ -20,3 +23,43 @@ def test_leaves_are_counted_exactly_without_an_update_for_each_pair(monkeypatch)
     expected = np.column_stack([(sq_dist <= bound) @ weights for bound in sq_radii])
     assert np.array_equal(count_in_task(points, points, weights, sq_radii), expected)
     assert sum(updates) < np.count_nonzero(sq_dist <= sq_radii[-1])
+
+
+def test_hardly_any_pair_of_a_clump_is_measured_coordinate_by_coordinate(monkeypatch):
+    points, measured = np.random.default_rng(1).normal(100, 1, (3000, 4)), []
+
+    def counted(a, b):
+        measured.append(np.broadcast(a, b).size // a.shape[-1])
+        return sq_distances(a, b)
+
+    monkeypatch.setattr(ranges, "sq_distances", counted)
+    found = count_in_task(points, points, np.ones(3000, np.int64), np.array([4.0]))
+    assert np.array_equal(found[:, 0], (sq_distances(points[:, None], points) <= 4).sum(axis=1))
+    assert sum(measured) < 0.05 * found.sum()
+
+
+def test_products_cover_only_the_rim_of_a_sphere(monkeypatch):
+    points, estimated = np.random.default_rng(1).uniform(size=(2**16, 2)), []
+    estimate = ranges.rough_sq_distances
+
+    def counted(targets, by_axis):
+        estimated.append(len(targets) * by_axis.shape[1])
+        return estimate(targets, by_axis)
+
+    monkeypatch.setattr(ranges, "rough_sq_distances", counted)
+    found = count_in_task(points[:500], points, np.ones(2**16, np.int64), np.array([0.25]))
+    assert sum(estimated) < 0.15 * found.sum()
+
+
+@pytest.mark.parametrize(
+    ("step", "shift", "stray"),
+    [(0.1, 0, 1e200), (0.1, 1e9, 0), (1e-160, 0, 0), (1e-30, 0, 1), (1e150, 0, 0), (3e153, 0, 0)],
+)
+def test_pairs_on_a_sphere_are_counted_exactly_at_any_scale(step, shift, stray):
+    random = np.random.default_rng(2)
+    points, weights = random.integers(0, 7, (1200, 4)) * step + shift, random.integers(1, 4, 1200)
+    points[0], sq_radii = stray, np.array([sq_radius(n * step) for n in (0, 1, 2, 3)])
+    with np.errstate(over="ignore", invalid="ignore"):
+        sq_dist = sq_distances(points[:, None], points)
+        found = count_in_task(points, points, weights, sq_radii)
+    assert np.array_equal(found.T, [(sq_dist <= bound) @ weights for bound in sq_radii])
