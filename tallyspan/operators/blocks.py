@@ -81,12 +81,14 @@ class BlockCounts(NamedTuple):
         return joined.drop("set_hash").fillna(1, name)
 
 
-def count_blocks(rows: DataFrame, by: Sequence[str], size: int) -> BlockCounts:
-    """Measure the sets, and say into how many blocks of about ``size`` rows each must be cut."""
+def count_blocks(
+    rows: DataFrame, by: Sequence[str], size: int, points_per_row: Column | int = 1
+) -> BlockCounts:
+    """Measure the sets, and say into how many blocks of about ``size`` points each must be cut."""
     spark = rows.sparkSession
     large_sets = (
         rows.groupBy(F.xxhash64(F.lit(0), *by).alias("set_hash"))
-        .agg(F.ceil(F.count("*") / size).alias("n_blocks"))
+        .agg(F.ceil(F.sum(F.lit(points_per_row)) / size).alias("n_blocks"))
         .where(F.col("n_blocks") > 1)
     )
     head = large_sets.limit(block_rows(spark) + 1).toArrow()
@@ -191,15 +193,17 @@ def map_tiles(
     by: Sequence[str],
     target_rows: int | None = None,
     first_task: Column | None = None,
+    points_per_row: Column | int = 1,
 ) -> DataFrame:
     """Group each block of a set's points with each block of its targets, and ``measure`` them.
 
     Points are dealt to blocks by their column ``place``, and are read twice. Targets are cut into
     blocks of ``target_rows``, if that is given. A set's tiles go to consecutive tasks, from
-    ``first_task`` on; by default that is a hash of its key.
+    ``first_task`` on; by default that is a hash of its key. A row of ``points`` takes up as much of
+    a block as ``points_per_row`` says.
     """
     spark = points.sparkSession
-    point_blocks = count_blocks(points, by, block_rows(spark))
+    point_blocks = count_blocks(points, by, block_rows(spark), points_per_row)
     sides = [point_blocks.attach(side) for side in (points, targets)]
     if target_rows is None:
         sides = [side.withColumn("n_target_blocks", F.lit(1)) for side in sides]

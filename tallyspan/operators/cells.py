@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,7 @@ def divide_into_cells(
     points: DataFrame,
     thin: Callable[[pa.Table], pa.Table] = lambda rows: rows,
     tags_apart: bool = False,
+    size: int | None = None,
 ) -> tuple[DataFrame, Cells]:
     """Add ``cell`` and ``slice`` to points with a BIGINT ``tag``; there must be a point.
 
@@ -71,10 +72,11 @@ def divide_into_cells(
     the same is hashed into slices, of which the first is 0 and never empty. ``thin`` may drop
     points of a chunk that no search needs, such as copies of a position, which no split parts.
     With ``tags_apart`` each tag is a set of its own, and shares cells only at its edges.
+    ``size`` takes the place of the rows of a block.
     """
     spark = points.sparkSession
     require_checkpoint_dir(spark)
-    size = block_rows(spark)
+    size = size or block_rows(spark)
     n_points, dimension = points.agg(F.count("*"), F.max(F.size("vec"))).first()
     most_cells = max(MOST_BROADCAST_BYTES // (8 * dimension * SAMPLED_PER_CELL), 1)
     depth = min(math.ceil(2 * n_points / size - 1).bit_length(), most_cells.bit_length() - 1)
@@ -141,7 +143,11 @@ def divide_into_cells(
 
 
 def map_in_cells(
-    visitors: DataFrame, placed: DataFrame, measure: Measure, schema: StructType | str
+    visitors: DataFrame,
+    placed: DataFrame,
+    measure: Measure,
+    schema: StructType | str,
+    points_per_row: Column | int = 1,
 ) -> DataFrame:
     """Call ``measure(visitors, points)`` for the ``cell`` and ``slice`` that each visitor names.
 
@@ -149,7 +155,10 @@ def map_in_cells(
     """
     visitors = visitors.withColumn("place", F.col("id"))
     in_turn = F.col("cell") + F.col("slice")
-    return map_tiles(visitors, placed, measure, schema, ["cell", "slice"], first_task=in_turn)
+    by = ["cell", "slice"]
+    return map_tiles(
+        visitors, placed, measure, schema, by, first_task=in_turn, points_per_row=points_per_row
+    )
 
 
 def index_large_sets(

@@ -24,7 +24,9 @@ from tallyspan.functions.arrays import (
     rough_sq_distances,
     sq_distances,
 )
+from tallyspan.functions.batches import group_starts
 from tallyspan.functions.boxes import BoxTree, leaf_members
+from tallyspan.functions.parcels import PARCEL, pack, unpack
 from tallyspan.operators.blocks import block_rows, chunks, map_with_targets
 from tallyspan.operators.cells import Cells, divide_into_cells, map_in_cells
 from tallyspan.operators.neighbors import sq_radius
@@ -37,6 +39,12 @@ LEAF_POINTS = 16
 # The queries that are measured against a leaf at once.
 QUERIES_PER_PRODUCT = 1024
 
+# A sphere cuts fewer cells the larger they are. So once a table fills this many tiles, they grow
+# instead of their number, up to what a block of points with this many coordinates would take.
+FEWEST_TILES, TILE_COORDINATES = 64, 32
+
+ADDRESS = "id long, cell long, slice long"
+
 
 class RingCounts:
     """For each of some points, the weight that has been found in each ring around it."""
@@ -155,59 +163,123 @@ def count_within(queries: DataFrame, targets: DataFrame, radii: Sequence[float])
         .withColumns({"id": F.monotonically_increasing_id(), "tag": F.lit(0).cast("long")})
         .checkpoint()
     )
+    n_positions, dimension = positions.agg(F.count("*"), F.max(F.size("vec"))).first()
 
     def count(rows: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
         weights = held["weight"].to_numpy()
         counts = count_in_task(coordinates(rows), coordinates(held), weights, sq_radii)
-        yield pa.table([rows["id"], *counts.T], schema.names).filter(counts[:, -1] > 0)
+        yield pa.table([rows["id"], *counts.T], schema.names)
 
     def in_cells() -> DataFrame:
-        placed, cells = divide_into_cells(positions)
-        routed = _count_whole_cells(queries, placed, cells, sq_radii, schema).checkpoint()
-        is_visitor = F.col("cell").isNotNull()
-        visitors = routed.where(is_visitor).select("id", "vec", "cell", "slice")
-        of_whole_cells = routed.where(~is_visitor).select(schema.names)
-        return of_whole_cells.union(map_in_cells(visitors, placed, count, schema))
-
-    parts = map_with_targets(queries, positions, count, schema, instead_of_tiles=in_cells)
+        wanted = n_positions // (FEWEST_TILES * block_rows(queries.sparkSession))
+        n_blocks = max(min(wanted, TILE_COORDINATES // max(dimension, 4)), 1)
+        return _count_in_cells(queries, positions, sq_radii, n_blocks, schema)
+
+    if n_positions:
+        parts = map_with_targets(queries, positions, count, schema, instead_of_tiles=in_cells)
+    else:
+        parts = queries.select("id", *(F.lit(0).alias(name) for name in names))
     per_radius = [
         F.struct(F.lit(float(radius)).alias("radius"), F.sum(name).alias("n_within"))
         for radius, name in zip(radii, names)
     ]
+    counted = parts.groupBy("id").agg(F.array(*per_radius).alias("counts"))
+    return counted.select("id", F.inline("counts"))
+
+
+def _count_in_cells(
+    queries: DataFrame,
+    positions: DataFrame,
+    sq_radii: np.ndarray,
+    n_blocks: int,
+    schema: StructType,
+) -> DataFrame:
+    """A row of counts for each query. A task takes about ``n_blocks`` blocks of either side.
+
+    A chunk of queries sends one parcel to each cell that it cuts, and gets one back. So however
+    many cells a query visits, it is a row of its own only when it is read and when it is done.
+    """
+    size = n_blocks * block_rows(queries.sparkSession)
+    placed, cells = divide_into_cells(positions, size=size)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, size):
+            rows = rows.sort_by([("cell", "ascending"), ("slice", "ascending")])
+            starts = group_starts(rows["cell"], rows["slice"])
+            keys = {name: rows[name].to_numpy()[starts] for name in ("id", "cell", "slice")}
+            weights = rows["weight"].to_numpy()
+            parcels = np.split(np.column_stack([weights, coordinates(rows)]), starts[1:])
+            yield from pack(parcels, **keys, weight=np.add.reduceat(weights, starts)).to_batches()
+
+    def answer(visits: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
+        asked, targets = (np.concatenate([*unpack(side)]) for side in (visits, held))
+        weights = targets[:, 0].astype(np.int64)
+        counts = count_in_task(asked[:, 1:], targets[:, 1:], weights, sq_radii)
+        ends = visits["n_rows"].to_numpy().cumsum()
+        parcels = np.split(np.column_stack([asked[:, 0], counts]), ends[:-1])
+        yield pack(parcels, id=visits["id"].to_numpy())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, ids = np.zeros((len(sq_radii), size)), []
+        for batch in batches:
+            ids.append(batch["query_ids"].flatten())
+            for parcel in unpack(batch):
+                totals[:, parcel[:, 0].astype(np.intp)] += parcel[:, 1:].T
+        ids = pa.concat_arrays(ids)
+        yield pa.record_batch([ids, *totals[:, : len(ids)].astype(np.int64)], schema.names)
+
+    held = placed.mapInArrow(pack_partition, f"{ADDRESS}, weight long, {PARCEL}").checkpoint()
+    routed = _route(queries, held, cells, sq_radii, size).checkpoint()
+    is_visit = F.col("cell").isNotNull()
+    visits = routed.where(is_visit).drop("query_ids")
     return (
-        parts.union(queries.select("id", *[F.lit(0)] * len(radii)))
+        map_in_cells(visits, held, answer, f"id long, {PARCEL}", F.col("n_rows") / n_blocks)
+        .withColumn("query_ids", F.array().cast("array<long>"))
+        .unionByName(routed.where(~is_visit).drop("cell", "slice"))
         .groupBy("id")
-        .agg(F.array(*per_radius).alias("counts"))
-        .select("id", F.inline("counts"))
+        .applyInArrow(add_up, schema)
     )
 
 
-def _count_whole_cells(
-    queries: DataFrame, placed: DataFrame, cells: Cells, sq_radii: np.ndarray, counts: StructType
+def _route(
+    queries: DataFrame, held: DataFrame, cells: Cells, sq_radii: np.ndarray, size: int
 ) -> DataFrame:
-    """Rows of ``counts`` for the cells in one ring, and of ``vec, cell, slice`` for the others."""
-    size = block_rows(queries.sparkSession)
-    totals = placed.groupBy("cell").sum("weight").toArrow()
+    """The parcels of each chunk of queries, whose ``id`` names the chunk.
+
+    One for each slice of a cell that is cut has the places in the chunk and the coordinates of the
+    queries that cut it. One without a cell has all places with the counts from whole cells, and the
+    ``query_ids``.
+    """
+    totals = held.groupBy("cell").sum("weight").toArrow()
     weights = np.zeros(cells.boxes.n_leaves, np.int64)
     weights[totals[0].to_numpy()] = totals[1].to_numpy()
-    visit = StructType.fromDDL("vec array<double>, cell long, slice long")
-    schema = StructType([*counts, *visit])
+
+    def addressed(name: int, parcels: list[tuple], ids: pa.Array) -> list[pa.RecordBatch]:
+        cell, slice_no, matrices = zip(*parcels)
+        rows = pack(matrices, id=[name] * len(cell), cell=cell, slice=slice_no)
+        listed = pa.ListArray.from_arrays([0] + [len(ids)] * len(rows), ids)
+        return rows.append_column("query_ids", listed).to_batches()
 
     def route_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches, size):
             rings = RingCounts(coordinates(rows), sq_radii)
-            for leaf, query, _ in rings.descend(cells.boxes, weights):
-                near, far = cells.ball_reach(rings.by_axis.take(query, 1).T, leaf)
-                query = query[rings.add_whole(query, near * near, far * far, weights[leaf])]
-                cell = np.full(len(query), leaf)
-                for i, slice_no in cells.slices_of(cell):
-                    visitors = rows.take(query[i])
-                    no_counts = [pa.nulls(len(i), pa.int64())] * len(sq_radii)
-                    columns = [visitors["id"], *no_counts, visitors["vec"], cell[i], slice_no]
-                    yield from pa.table(columns, schema.names).to_batches()
-            within = rings.within()
-            types = rows["vec"].type, pa.int64(), pa.int64()
-            columns = [rows["id"], *within.T, *(pa.nulls(len(rows), kind) for kind in types)]
-            yield from pa.table(columns, schema.names).filter(within[:, -1] > 0).to_batches()
-
-    return queries.mapInArrow(route_partition, schema)
+            name, ids = rows["row_no"][0].as_py(), rows["id"].combine_chunks()
+            parcels, n_waiting = [], 0
+            for cell, query, _ in rings.descend(cells.boxes, weights):
+                at = rings.by_axis.take(query, 1).T
+                near, far = cells.ball_reach(at, cell)
+                cut = rings.add_whole(query, near * near, far * far, weights[cell])
+                if len(cut):
+                    asked = np.column_stack([query, at])[cut]
+                    for slice_no in range(cells.n_slices[cell]):
+                        if n_waiting >= size:
+                            yield from addressed(name, parcels, ids[:0])
+                            parcels, n_waiting = [], 0
+                        parcels.append((cell, slice_no, asked))
+                        n_waiting += len(cut)
+            of_whole_cells = np.column_stack([np.arange(len(rows)), rings.within()])
+            yield from addressed(name, [(None, None, of_whole_cells), *parcels], ids)
+
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    numbered = queries.select(F.col("id").cast("long"), "vec", row_no)
+    return numbered.mapInArrow(route_partition, f"{ADDRESS}, {PARCEL}, query_ids array<long>")
