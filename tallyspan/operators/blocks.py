@@ -143,6 +143,7 @@ def map_with_targets(
     combine: Callable[[DataFrame], DataFrame] | None = None,
     whole_sets: bool = False,
     instead_of_tiles: Callable[[], DataFrame | None] = lambda: None,
+    points_per_row: int = 1,
 ) -> DataFrame:
     """Call ``measure(points, targets)`` so that each point meets each target of its set once.
 
@@ -151,7 +152,8 @@ def map_with_targets(
     of its set. A point may then meet its targets in several calls, whose results ``combine`` puts
     together. ``whole_sets`` keeps the targets of a set in one piece; it is for callers that know
     each set to be small, such as k centers. A caller that can avoid most pairs of blocks gives its
-    own way as ``instead_of_tiles``, which returns None where tiles are as good.
+    own way as ``instead_of_tiles``, which returns None where tiles are as good. If a row packs up
+    to ``points_per_row`` points, a block has that many times fewer rows.
 
     Both sides have an ``id``; a repeated row is measured each time. Neither table passed to
     ``measure`` is ever empty, and the targets come in id order.
@@ -166,7 +168,7 @@ def map_with_targets(
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             targets_of = dict(split_sets(shared.value, by))
-            for chunk in chunks(batches, size):
+            for chunk in chunks(batches, max(size // points_per_row, 1)):
                 for key, rows in split_sets(chunk, by):
                     if key in targets_of:
                         for result in measure(rows, targets_of[key]):
@@ -181,7 +183,8 @@ def map_with_targets(
     require_checkpoint_dir(spark)
     numbered = points.withColumn("place", F.monotonically_increasing_id()).checkpoint()
     target_rows = None if whole_sets else target_rows
-    results = map_tiles(numbered, targets.checkpoint(), measure, schema, by, target_rows)
+    stored, per_row = targets.checkpoint(), min(points_per_row, size)
+    results = map_tiles(numbered, stored, measure, schema, by, target_rows, points_per_row=per_row)
     return combine(results) if combine else results
 
 

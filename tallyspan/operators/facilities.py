@@ -7,16 +7,26 @@ candidate matters to a point only if it is nearer than the second-nearest site,
 points is measured against the few candidates that reach its box.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import MATRIX_CELLS, coordinates, distinct_positions, sq_distances
-from tallyspan.functions.boxes import leaf_members
-from tallyspan.operators.blocks import map_with_targets
+from tallyspan.functions.arrays import coordinates
+from tallyspan.operators.demand import (
+    Group,
+    compact_groups,
+    distances_to,
+    in_reach,
+    likely_sites,
+    map_groups,
+    pack_groups,
+    store_groups,
+    two_nearest,
+    unpack_groups,
+)
 from tallyspan.operators.medians import (
     REHEARSAL_CANDIDATES,
     REHEARSAL_POINTS,
@@ -39,37 +49,40 @@ def move_changes(
     ``added[site, candidate]`` has one more column, for closing the site and opening nothing. That
     is infinite for the only site. There must be a point, and the weights must be positive.
     """
-    own = to_sites.argmin(axis=1)
-    to_sites, to_candidates = (
-        np.pad(dist, [(0, 0), (0, 1)], constant_values=np.inf) for dist in (to_sites, to_candidates)
-    )
-    nearest, second = np.partition(to_sites, 1, axis=1)[:, :2].T[:, :, None]
-    if_own_stays = np.minimum(to_candidates, nearest)
-    opening = ((if_own_stays - nearest) * weights[:, None]).sum(axis=0)
-    closing = (np.minimum(to_candidates, second) - if_own_stays) * weights[:, None]
-    serving = np.unique(own)
-    return opening[:-1], serving, np.array([closing[own == site].sum(axis=0) for site in serving])
+    own, nearest, second = two_nearest(to_sites)
+    if_own_stays = np.minimum(to_candidates, nearest[:, None])
+    closing = np.minimum(to_candidates, second[:, None])
+    closing -= if_own_stays
+    if_own_stays -= nearest[:, None]
+    serving = np.flatnonzero(np.bincount(own))
+    # Unlike a matrix product, these sums give candidates at one position the same bits.
+    opening = np.einsum("i,ij->j", weights, if_own_stays)
+    added = [np.einsum("i,ij->j", weights * (own == site), closing) for site in serving]
+    unreplaced = np.bincount(own, (second - nearest) * weights)[serving]
+    return opening, serving, np.column_stack([added, unreplaced])
 
 
 def price_in_task(
     points: np.ndarray, weights: np.ndarray, sites: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """``changes[site, candidate]``. The last row closes nothing; the last column opens nothing."""
+    return _sum_changes(compact_groups(points, weights, GROUP_POINTS), sites, candidates)
+
+
+def _sum_changes(groups: Iterable[Group], sites: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     opening = np.zeros(len(candidates) + 1)
     changes = np.zeros((len(sites) + 1, len(opening)))
-    for members, is_real in zip(*leaf_members(points, GROUP_POINTS)):
-        group, weight = points[members[is_real]], weights[members[is_real]]
-        to_sites = np.sqrt(sq_distances(group[:, None], sites))
-        reach = np.partition(to_sites, 1, axis=1)[:, 1].max() if len(sites) > 1 else np.inf
-        in_box = np.clip(candidates, group.min(axis=0), group.max(axis=0))
-        near = np.flatnonzero(np.sqrt(sq_distances(candidates, in_box)) <= reach)
-        for part in np.array_split(near, len(near) * len(group) // MATRIX_CELLS + 1):
-            to_part = np.sqrt(sq_distances(group[:, None], candidates[part]))
-            gained, serving, added = move_changes(to_sites, to_part, weight)
+    for group, weights in groups:
+        likely, is_far = likely_sites(group, sites), np.ones(len(opening), bool)
+        to_sites = distances_to(group, sites[likely])
+        for part in in_reach(group, to_sites, candidates):
+            to_part = distances_to(group, candidates[part])
+            gained, serving, added = move_changes(to_sites, to_part, weights)
             opening[part] += gained
-            changes[serving[:, None], part] += added[:, :-1]
+            changes[likely[serving, None], part] += added[:, :-1]
+            is_far[part] = False
         # To this group, opening a candidate out of reach is the same as opening nothing.
-        changes[serving[:, None], np.delete(np.arange(len(opening)), near)] += added[:, -1:]
+        changes[likely[serving, None], np.flatnonzero(is_far)] += added[:, -1:]
     return changes + opening
 
 
@@ -84,19 +97,24 @@ def price_moves(points: DataFrame, sites: DataFrame, candidates: DataFrame) -> D
     There may be 2,048 sites and any number of candidates, each with unique ids. Up to a block of
     candidates the points are read once and stay where they are; only sums are shuffled.
     """
+    return _price_groups(pack_groups(_demand(points)), sites, candidates)
+
+
+def _demand(points: DataFrame) -> DataFrame:
+    return with_weight(points).where(F.col("weight") > 0)
+
+
+def _price_groups(groups: DataFrame, sites: DataFrame, candidates: DataFrame) -> DataFrame:
     held = sites.select("id", "vec").limit(MOST_SITES + 1).toArrow().sort_by("id")
     if len(held) > MOST_SITES:
         raise ValueError(f"there may be at most {MOST_SITES} sites")
     closed_ids = pa.array([*held["id"].to_pylist(), None], pa.int64())
 
     def price(rows: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
-        matrix = coordinates(rows)
-        first, position = distinct_positions(matrix)
-        matrix, weights = matrix[first], np.bincount(position, rows["weight"].to_numpy())
         step = HELD_PRICES // len(closed_ids)
         for start in range(0, len(offered), step):
             part = offered[start : start + step]
-            changes = price_in_task(matrix, weights, coordinates(held), coordinates(part))
+            changes = _sum_changes(unpack_groups(rows), coordinates(held), coordinates(part))
             column = np.where(part["id"].is_null(), len(part), np.arange(len(part)))
             site, candidate = np.divmod(np.arange(len(closed_ids) * len(part)), len(part))
             ids = {"closed_id": closed_ids.take(site), "opened_id": part["id"].take(candidate)}
@@ -105,9 +123,9 @@ def price_moves(points: DataFrame, sites: DataFrame, candidates: DataFrame) -> D
     # Opening nothing is one more candidate, so each point meets it once however they are divided.
     nothing = sites.select(F.lit(None).cast("long").alias("id"), "vec").limit(1)
     offers = candidates.select("id", "vec").union(nothing)
-    demand = with_weight(points).where((F.col("weight") > 0) & F.lit(len(held) > 0))
+    served = groups.where(F.lit(len(held) > 0))
     return (
-        map_with_targets(demand, offers, price, "closed_id long, opened_id long, change double")
+        map_groups(served, offers, price, "closed_id long, opened_id long, change double")
         .dropna("all", subset=["closed_id", "opened_id"])
         .groupBy("closed_id", "opened_id")
         .agg(F.sum("change").alias("change"))
@@ -129,7 +147,8 @@ def locate_facilities(
     and a ``ValueError`` says so if more than 2,048 would be.
 
     As for ``k_median``, the search is rehearsed on a bounded number of rows of ``stand_in``, and
-    every move after that is priced on all points and candidates. Persist costly points.
+    every move after that is priced on all points and candidates. The points are merged, grouped and
+    stored once for all those passes.
     """
     if not (0 < opening_cost < np.inf and min_gain > 0):
         raise ValueError("need a finite opening_cost > 0 and min_gain > 0")
@@ -142,9 +161,10 @@ def locate_facilities(
     rehearsed = at_most(with_weight(points if stand_in is None else stand_in), REHEARSAL_POINTS)
     chosen = shortlist.take(_rehearse(rehearsed, coordinates(shortlist), opening_cost, least_gain))
     n_more = F.isnull("closed_id").cast("int") - F.isnull("opened_id").cast("int")
+    groups = store_groups(_demand(points))
     while True:
         sites = spark.createDataFrame(chosen, candidates.schema)
-        moves = price_moves(points, sites, candidates)
+        moves = _price_groups(groups, sites, candidates)
         net = moves.withColumn("change", F.col("change") + n_more * float(opening_cost))
         best = net.orderBy("change", "closed_id", "opened_id").first()
         # Half the allowed gain leaves room for the rounding of sums.
