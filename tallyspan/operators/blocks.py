@@ -218,29 +218,44 @@ def map_tiles(
     n_target_blocks = F.col("n_target_blocks")
     finer = F.least(8 * F.col("n_blocks"), F.lit(2 * spark.sparkContext.defaultParallelism))
     n_point_blocks = F.greatest("n_blocks", F.when(n_target_blocks > 1, finer))
+
+    # Spark's Arrow writer takes quadratic time over a run of null arrays. So an array that both
+    # sides have gets one column for both, outside the struct that is null for the other side.
+    names = {"point": points.drop("place").columns, "target": targets.columns}
+    common = [field for field in points.dtypes if field in targets.dtypes]
+    shared = {name: f"shared_{name}" for name, kind in common if kind.startswith("array")}
+
+    def columns_of(side: str) -> list[Column]:
+        own = F.struct(*(name for name in names[side] if name not in shared))
+        return [own.alias(side), *(F.col(name).alias(alias) for name, alias in shared.items())]
+
+    def rows_of(tile: pa.Table, side: str) -> pa.Table:
+        rows = tile.select([side, *shared.values()]).filter(tile[side].is_valid())
+        own = pa.Table.from_struct_array(rows[side])
+        columns = [rows[shared[name]] if name in shared else own[name] for name in names[side]]
+        return pa.table(columns, names[side])
+
     point_side = sides[0].select(
         *by,
         n_target_blocks,
         F.pmod(F.xxhash64("place"), n_point_blocks).alias("point_block"),
         F.explode(F.sequence(F.lit(0), n_target_blocks - 1)).alias("target_block"),
-        F.struct(*points.drop("place").columns).alias("point"),
+        *columns_of("point"),
     )
     target_side = sides[1].select(
         *by,
         n_target_blocks,
         F.explode(F.sequence(F.lit(0), n_point_blocks - 1)).alias("point_block"),
         F.pmod(F.xxhash64("id"), n_target_blocks).alias("target_block"),
-        F.struct(*targets.columns).alias("target"),
+        *columns_of("target"),
     )
     schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def measure_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        tile_points, tile_targets = tile["point"].drop_null(), tile["target"].drop_null()
-        if len(tile_points) and len(tile_targets):
-            rows = pa.Table.from_struct_array(tile_points)
-            for result in measure(rows, pa.Table.from_struct_array(tile_targets).sort_by("id")):
+        if 0 < tile["point"].null_count < len(tile):
+            for result in measure(rows_of(tile, "point"), rows_of(tile, "target").sort_by("id")):
                 yield from result.cast(arrow_schema).to_batches()
 
     # Tiles are dealt to partitions in turn; hashing would give some several and others none.

@@ -9,19 +9,27 @@ from tallyspan.operators.blocks import block_rows
 
 SALTS = 256
 
+# Of a key with a block of rows, a sample holds this many. It is all but certain to hold a quarter.
+SAMPLED_PER_BLOCK = 64
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str = "id"
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``table`` that has a bounded number of rows for each key.
 
-    A table that fits in a block is broadcast. Otherwise the rows of a key are divided by a hash of
-    the column ``salt_by``, and the key's entries are sent to each part that has rows. Both inputs
-    are read twice, so they should be stored.
+    A table that fits in a block is broadcast. Otherwise, if a sample shows that a key may have a
+    block of rows, the rows of each key are divided by a hash of the column ``salt_by``, and the
+    key's entries are sent to each part that has rows. The sample affects only the balance. Both
+    inputs are read more than once, so they should be stored.
     """
     size = block_rows(rows.sparkSession)
     if table.limit(size + 1).count() <= size:
         return rows.join(F.broadcast(table), list(keys), how)
+    sampled = rows.select(*keys).sample(min(SAMPLED_PER_BLOCK / size, 1.0), seed=0)
+    per_key = sampled.groupBy(*keys).agg(F.count("*").alias("n_sampled"))
+    if per_key.where(F.col("n_sampled") >= min(SAMPLED_PER_BLOCK, size) / 4).isEmpty():
+        return rows.join(table, list(keys), how)
     salted = rows.withColumn("key_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
     entries = salted.select(*keys, "key_salt").distinct().join(table, list(keys))
     return salted.join(entries, [*keys, "key_salt"], how).drop("key_salt")

@@ -47,9 +47,12 @@ SMALLEST_LEAF = 8
 # In more dimensions a matrix product over a whole cell is faster than walking a tree.
 MOST_TREE_DIMENSIONS = 8
 
-# A row of the first pass is a neighbour that was found, or a request to search one more slice.
+# A row of the first pass lists neighbours that were found, or asks to search one more slice.
 FOUND = "id long, tag long, pos long, neighbor_id long, neighbor_tag long, sq_dist double"
-REQUEST = "vec array<double>, bound double, cell long, slice long"
+REQUEST = "id long, tag long, vec array<double>, bound double, cell long, slice long"
+
+# That pass is stored and read several times, which Spark pays for by the row.
+FOUND_PER_ROW = 64
 
 
 def sq_radius(radius: float) -> float:
@@ -185,7 +188,7 @@ class _Search(NamedTuple):
             query = np.concatenate([touched.repeat(self.k), query])
             target = np.concatenate([best[touched].ravel(), target])
             sq_dist = np.concatenate([best_sq[touched].ravel(), sq_dist])
-            order = np.lexsort((target, sq_dist, query))
+            order = _best_first(query, sq_dist, target)
             winners = order[np.searchsorted(query[order], touched)[:, None] + np.arange(self.k)]
             best[touched], best_sq[touched] = target[winners], sq_dist[winners]
             np.minimum.at(bounds, owner[touched], best_sq[touched, -1])
@@ -242,6 +245,13 @@ class _Search(NamedTuple):
             yield query, target, self.signed(sq_distances(points[query], others[target]))
 
 
+def _best_first(query: np.ndarray, sq_dist: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The order by query, distance and target. Sorts by one integer are far faster than lexsort."""
+    rank = np.unique(sq_dist, return_inverse=True)[1]
+    order = np.argsort(rank * (target.max(initial=0) + 1) + target)
+    return order[np.argsort(query[order] * len(order) + np.arange(len(order)))]
+
+
 def _search(
     queries: DataFrame,
     targets: DataFrame,
@@ -272,8 +282,8 @@ def _search(
         second_pass = map_in_cells(requests, placed, find, FOUND)
 
         # Most queries made no request, and their neighbours need no further shuffle.
-        settled = first_pass.where(F.col("is_settled")).select(second_pass.columns)
-        unsettled = first_pass.where(~F.col("is_settled")).select(second_pass.columns)
+        settled = first_pass.where(F.col("is_settled")).select(F.inline("found"))
+        unsettled = first_pass.where(~F.col("is_settled")).select(F.inline("found"))
         pos = F.row_number().over(Window.partitionBy("id").orderBy("sq_dist", "neighbor_id"))
         ranked = unsettled.union(second_pass).withColumn("pos", pos)
         return settled.union(ranked.where(F.col("pos") <= search.k))
@@ -286,7 +296,7 @@ def _search_nearest_cell(
 ) -> DataFrame:
     """The first pass: neighbours in one slice, and requests to the slices still within reach."""
     size = block_rows(queries.sparkSession)
-    schema = StructType.fromDDL(f"{FOUND}, is_settled boolean, {REQUEST}")
+    schema = StructType.fromDDL(f"found array<struct<{FOUND}>>, is_settled boolean, {REQUEST}")
     fields = to_arrow_schema(schema)
 
     def padded(rows: pa.Table, **added: np.ndarray) -> pa.Table:
@@ -324,7 +334,11 @@ def _search_nearest_cell(
                 is_settled[query[i]] = False
                 asking = rows.select(["id", "tag", "vec"]).take(query[i])
                 yield padded(asking, bound=bounds[query[i]], cell=cell[i], slice=slice_no)
-        yield padded(found, is_settled=is_settled[asker])
+        for flag in np.unique(is_settled[asker]):
+            listed = found.filter(is_settled[asker] == flag).to_struct_array().combine_chunks()
+            offsets = np.append(np.arange(0, len(listed), FOUND_PER_ROW), len(listed))
+            lists = pa.ListArray.from_arrays(offsets, listed)
+            yield padded(pa.table({"found": lists}), is_settled=np.full(len(lists), flag))
 
     sent = queries.mapInArrow(send_partition, queries.schema.toNullable().add("cell", "long"))
     sent = sent.withColumn("slice", F.lit(0).cast("long"))

@@ -23,11 +23,22 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     """
     require_checkpoint_dir(points.sparkSession)
     positions = points.groupBy("vec").agg(F.min("id").alias("id")).checkpoint()
-    links = (
-        nearest_neighbors(positions, positions, k, among="other")
-        .select("id", "neighbor_id", F.sqrt("sq_dist").alias("dist"))
-        .checkpoint()
-    )
+    found = nearest_neighbors(positions, positions, k, among="other")
+    # The links are many and narrow, so a cache gives them back much faster than a checkpoint.
+    links = found.select("id", "neighbor_id", F.sqrt("sq_dist").alias("dist")).persist()
+    try:
+        scores = _factors(links).join(positions, "id").drop("id").checkpoint()
+    finally:
+        links.unpersist()
+
+    # Sorting by a hash first spares the join nearly all comparisons of arrays.
+    sides = points.select("id", "vec"), scores
+    hashed = (side.withColumn("hash", F.xxhash64("vec")) for side in sides)
+    return look_up(*hashed, ["hash", "vec"], "left").drop("hash", "vec")
+
+
+def _factors(links: DataFrame) -> DataFrame:
+    """``(id, k_dist, factor)``, from the links ``(id, neighbor_id, dist)`` of the positions."""
 
     # In many dimensions one point can be the neighbour of very many, so these joins are look-ups.
     def with_neighbors(values: DataFrame) -> DataFrame:
@@ -39,13 +50,10 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
         .agg(F.max("dist").alias("k_dist"), F.avg(F.greatest("dist", "theirs")).alias("spacing"))
         .checkpoint()
     )
-    scores = (
+    return (
         with_neighbors(spacings.select("id", F.try_divide(F.lit(1.0), "spacing")))
         .groupBy("id")
         .agg(F.avg("theirs").alias("density_around"))
         .join(spacings, "id")
-        .join(positions, "id")
-        .select("vec", "k_dist", (F.col("spacing") * F.col("density_around")).alias("factor"))
-        .checkpoint()
+        .select("id", "k_dist", (F.col("spacing") * F.col("density_around")).alias("factor"))
     )
-    return look_up(points.select("id", "vec"), scores, ["vec"], "left").drop("vec")
