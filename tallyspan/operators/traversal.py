@@ -24,6 +24,7 @@ from tallyspan.functions.columns import draw_order
 from tallyspan.operators.blocks import (
     MOST_BROADCAST_SETS,
     block_rows,
+    chunks,
     count_blocks,
     map_with_targets,
     summarize,
@@ -43,6 +44,9 @@ CANDIDATE_SHARE = 0.25
 # Storing the points anew costs about as much as measuring them against this many picks.
 PICKS_PER_STORE = 64
 
+# Measuring copies the points, so a pass takes this many of a block at a time.
+MEASURED_ROWS = 8192
+
 FARTHEST = [("sq_dist", "descending"), ("id", "ascending")]
 
 # With this many grid cells per center, a cell's diagonal is below the best possible radius:
@@ -158,10 +162,14 @@ def _traverse_in_passes(
     def farthest_of_chunk(rows: pa.Table, picked: pa.Table) -> pa.Table:
         """A chunk's share of the candidates. If it has more points, the last is a ``fence``."""
         quota = math.ceil(CANDIDATE_SHARE * len(rows) / rows["n_blocks"][0].as_py()) + 3
-        rows = update_distances(rows, picked)
-        if len(rows) >= quota:
-            rows = rows.take(pc.select_k_unstable(rows, quota, FARTHEST)).sort_by(FARTHEST)
-        return rows.append_column("fence", pa.array(np.arange(1, len(rows) + 1) == quota))
+        earlier = []
+        for part in chunks(rows.to_batches(), MEASURED_ROWS):
+            best = pa.concat_tables([*earlier, update_distances(part, picked)])
+            if len(best) >= quota:
+                best = best.take(pc.select_k_unstable(best, quota, FARTHEST))
+            earlier = [best]
+        best = best.sort_by(FARTHEST)
+        return best.append_column("fence", pa.array(np.arange(1, len(best) + 1) == quota))
 
     def merge_candidates(rows: pa.Table) -> pa.Table:
         """The ranking ends at the first fence, past which it may lack held-back points."""
@@ -233,6 +241,9 @@ def _traverse_in_passes(
 
         recent = unfinished.where(F.col("pick") > n_stored)
         proposed = meet(points, recent, farthest_of_chunk, candidate_schema)
+        if fits:
+            # Unless the few candidates are stored, merging them takes a second worker per core.
+            proposed = proposed.checkpoint()
         # Checkpoints keep their size estimate. A join or cogroup here would square it in every
         # pass, until planning spends minutes on the digits; a union only adds to it.
         picks = (
