@@ -7,8 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.arrays import MATRIX_CELLS, coordinates, distinct_positions, sq_distances
-from tallyspan.operators.blocks import map_with_targets
+from tallyspan.functions.arrays import coordinates, distinct_positions, sq_distances
+from tallyspan.operators.demand import (
+    distances_to,
+    in_reach,
+    map_groups,
+    store_groups,
+    unpack_groups,
+)
 
 # The bounded rehearsal that gives the search its start.
 REHEARSAL_POINTS = 8192
@@ -31,7 +37,8 @@ def k_median(
     One pass over the points prices every swap, and shuffles only sums for each candidate. To need
     few passes, the search is first rehearsed on a bounded number of rows of ``stand_in``, a small
     set that is spread like the points; by default a sample. The last pass is always over all points
-    and candidates. Ids of candidates must be unique. Persist points that are costly to compute.
+    and candidates. The points are merged, grouped and stored once for all passes. Ids of candidates
+    must be unique. Without a ``stand_in``, persist points that are costly to compute.
     """
     if k < 1 or not 0 < min_gain < 1:
         raise ValueError("need k >= 1 and 0 < min_gain < 1")
@@ -44,8 +51,9 @@ def k_median(
     points = with_weight(points)
     rehearsed = at_most(points if stand_in is None else with_weight(stand_in), REHEARSAL_POINTS)
     chosen = shortlist.take(_rehearse(rehearsed, coordinates(shortlist), k, min_gain / 4))
+    groups = store_groups(points)
     while True:
-        cost, swap = _best_swap(points, candidates, coordinates(chosen))
+        cost, swap = _best_swap(groups, candidates, coordinates(chosen))
         # Half the allowed gain leaves room for the rounding of sums.
         if swap is None or swap.cost >= cost * (1 - min_gain / 2):
             return spark.createDataFrame(chosen, candidates.schema)
@@ -68,24 +76,28 @@ def swap_costs(to_sites: np.ndarray, to_candidates: np.ndarray, weights: np.ndar
     return (is_own * weights) @ if_own_closes + (~is_own * weights) @ if_own_stays
 
 
-def _best_swap(points: DataFrame, candidates: DataFrame, sites: np.ndarray) -> tuple:
+def _best_swap(groups: DataFrame, candidates: DataFrame, sites: np.ndarray) -> tuple:
     """The cost of ``sites``, and the row ``(id, slot, cost)`` of the cheapest exchange."""
 
     def price(rows: pa.Table, offered: pa.Table) -> Iterator[pa.Table]:
-        matrix, others = coordinates(rows), np.asfortranarray(coordinates(offered))
-        first, position = distinct_positions(matrix)
-        matrix, weights = matrix[first], np.bincount(position, rows["weight"].to_numpy())
+        # Candidates at one position are priced once, so that they tie to the last bit.
+        first, position = distinct_positions(coordinates(offered))
+        others = coordinates(offered)[first]
         costs, cost_now = np.zeros((len(sites), len(others))), 0.0
-        step = max(MATRIX_CELLS // len(others), 1)
-        for start in range(0, len(matrix), step):
-            part, weight = matrix[start : start + step, None], weights[start : start + step]
-            to_sites = np.sqrt(sq_distances(part, sites))
-            costs += swap_costs(to_sites, np.sqrt(sq_distances(part, others)), weight)
-            cost_now += weight @ to_sites.min(axis=1)
+        for group, weights in unpack_groups(rows):
+            to_sites, is_far = distances_to(group, sites), np.ones(len(others), bool)
+            for part in in_reach(group, to_sites, others):
+                costs[:, part] += swap_costs(to_sites, distances_to(group, others[part]), weights)
+                is_far[part] = False
+            # No point of the group would move to a candidate out of reach, so one stands for all.
+            to_far = distances_to(group, others[is_far][:1])
+            costs[:, is_far] += swap_costs(to_sites, to_far, weights)
+            cost_now += weights @ to_sites.min(axis=1)
+        costs = costs[:, position]
         yield pa.table(
             {
                 "id": np.tile(offered["id"].to_numpy(), len(sites)),
-                "slot": np.arange(len(sites)).repeat(len(others)),
+                "slot": np.arange(len(sites)).repeat(len(offered)),
                 "cost": costs.ravel(),
                 "cost_now": np.full(costs.size, cost_now),
             }
@@ -93,7 +105,7 @@ def _best_swap(points: DataFrame, candidates: DataFrame, sites: np.ndarray) -> t
 
     schema = "id long, slot long, cost double, cost_now double"
     swap = (
-        map_with_targets(points, candidates, price, schema)
+        map_groups(groups, candidates, price, schema)
         .groupBy("id", "slot")
         .agg(F.sum("cost").alias("cost"), F.sum("cost_now").alias("cost_now"))
         .orderBy("cost", "id", "slot")

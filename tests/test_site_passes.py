@@ -1,11 +1,14 @@
 """What the passes of a search for sites read and measure. All points are made up."""
 
 import numpy as np
+import pytest
 
 from tallyspan.functions.arrays import sq_distances
-from tallyspan.operators import facilities
+from tallyspan.operators import facilities, medians
+from tallyspan.operators.demand import store_groups
 from tests.test_facilities import assert_no_move_pays
 from tests.test_neighbors import as_table
+from tests.test_sites import assert_no_swap_gains
 
 
 def with_read_count(rows):
@@ -28,3 +31,26 @@ def test_points_are_read_once_however_many_sites_are_opened(spark):
     chosen = [row.id for row in found.collect()]
     assert_no_move_pays(np.sqrt(sq_distances(matrix[:, None], matrix[:30])), chosen, 240)
     assert len(chosen) > 1 and n_read.value == len(matrix)
+
+
+def test_points_are_read_once_however_many_sites_are_swapped(spark):
+    matrix = np.tile(np.random.default_rng(4).exponential(size=(1200, 2)), (2, 1))
+    rows = spark.createDataFrame(as_table(matrix)).coalesce(2)
+    points, n_read = with_read_count(rows)
+    found = medians.k_median(points, rows.where("id < 30"), 4, stand_in=rows.limit(1)).collect()
+    dist = np.sqrt(sq_distances(matrix[:, None], matrix[:30]))
+    assert_no_swap_gains(dist, [row.id for row in found], 0.001)
+    assert n_read.value == len(matrix)
+
+
+def test_a_swap_costs_the_same_when_groups_leave_out_far_candidates(spark):
+    towns = np.tile([[0.0, 0.0], [40.0, 0.0], [80.0, 0.0], [120.0, 0.0]], (1100, 1))
+    matrix = towns + np.random.default_rng(5).normal(size=towns.shape)
+    matrix[40:80] = matrix[:40]
+    rows = spark.createDataFrame(as_table(matrix))
+    groups = store_groups(medians.with_weight(rows))
+    cost, swap = medians._best_swap(groups, rows.where("id < 80"), matrix[:8])
+    dist = np.sqrt(sq_distances(matrix[:, None], matrix[:40]))
+    costs = medians.swap_costs(dist[:, :8], dist, np.ones(len(matrix)))
+    assert (swap.slot, swap.id) == np.unravel_index(costs.argmin(), costs.shape)
+    assert (cost, swap.cost) == pytest.approx((dist[:, :8].min(axis=1).sum(), costs.min()))
